@@ -1,0 +1,53 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select`` and ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def struct(**fields: str) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+
+
+def unfold(structs: Iterable[str]) -> Column:
+    """Turn each input row into one row per struct, with the struct's fields as columns."""
+    return F.expr(f"inline({array(structs)})")
+
+
+def computed_once(**expressions: str) -> Column:
+    """Columns that are too costly to repeat.
+
+    The optimiser copies an ordinary column's expression into every filter that mentions it. It
+    does not look through a generator.
+    """
+    return unfold([struct(**expressions)])
+
+
+def sorted_list(*fields: str, where: str = "true") -> str:
+    """Aggregate a bounded group into structs of ``fields``, ordered by those fields."""
+    return f"sort_array(collect_list(struct({', '.join(fields)})) FILTER (WHERE {where}))"
+
+
+def joined(text: str, *order: str, separator: str = "") -> str:
+    """Aggregate a bounded group's ``text`` into one string, in the given order."""
+    return f"array_join({sorted_list(*order, f'{text} AS piece')}.piece, {literal(separator)})"
+
+
+def dot(left: str, right: str) -> str:
+    """The dot product of two equally long arrays."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
