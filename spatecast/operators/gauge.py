@@ -27,8 +27,14 @@ def typed_readings(readings: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def day_totals(readings: DataFrame, *keys: str) -> DataFrame:
-    """Mean level and summed rain per watershed, ``keys`` and date. Undated lines fall under a null date."""
+def undated_lines(readings: DataFrame) -> DataFrame:
+    """How many lines each watershed loses for want of a readable date. Only two columns are read."""
+    undated = readings.where(f"{readable_date('reading_date')} IS NULL")
+    return undated.groupBy("watershed_id").agg(*named(dropped_rows="count(*)"))
+
+
+def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
+    """Mean level and summed rain per ``keys``, watershed and day. Days with a level are the *observed* days."""
     return (
         typed_readings(readings, *keys)
         .groupBy(*keys, "watershed_id", "date")
@@ -38,22 +44,13 @@ def day_totals(readings: DataFrame, *keys: str) -> DataFrame:
                 precip_mm="coalesce(sum(precip_mm), 0D)",
                 precip_was_filled="sum(precip_mm) IS NULL",
                 reading_count="count(date)",
-                undated_rows="count(*) - count(date)",
             )
         )
+        # A filter on the date itself would be pushed to the scan and parse every date a second time.
+        .where("reading_count > 0")
     )
 
 
-def dated(totals: DataFrame) -> DataFrame:
-    # A filter on the date itself would be pushed to the scan and parse every date a second time.
-    return totals.where("reading_count > 0").drop("undated_rows")
-
-
-def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
-    """One row per day with at least one reading. Those with a level are the *observed* days."""
-    return dated(day_totals(readings, *keys))
-
-
 def observed_days(days: DataFrame) -> DataFrame:
     return days.where("wl_m IS NOT NULL").select("watershed_id", "date", "wl_m", "precip_mm")
 

@@ -1,17 +1,12 @@
 """Jobs on the gauge records: cleaning, profiling and observed floods."""
 
-import logging
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from spatecast.functions.expressions import named
 from spatecast.operators import floods, gauge, sketches
 from spatecast.plans.inputs import Inputs
 from spatecast.sinks.output import Output
 from spatecast.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge.typed_readings(read_table(spark, data_dir, "gauge_readings"))
@@ -24,12 +19,12 @@ def gauge_typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_daily_clean(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store one gap-free daily series of level and rain per watershed, and report the lines dropped for their date."""
-    output, dropped = Output(spark, out_dir), Observation()
-    totals = gauge.day_totals(read_table(spark, data_dir, "gauge_readings"))
-    counted = totals.observe(dropped, *named(rows="coalesce(sum(undated_rows), 0L)"))
-    stored = output.table("gauge_daily").replace(gauge.fill_calendar(gauge.dated(counted)))
-    log.info("Dropped %d gauge lines without a readable date.", dropped.get["rows"])
-    output.report_table("undated_gauge_lines").replace(spark.sql(f"SELECT {dropped.get['rows']}L AS dropped_rows"))
+    readings, output = read_table(spark, data_dir, "gauge_readings"), Output(spark, out_dir)
+    stored, _ = concurrently(
+        spark,
+        lambda: output.table("gauge_daily").replace(gauge.fill_calendar(gauge.reported_days(readings))),
+        lambda: output.report("undated_gauge_lines", gauge.undated_lines(readings)),
+    )
     return stored
 
 
