@@ -1,6 +1,7 @@
 """Glue between SQL expression text and the DataFrame API."""
 
 from collections.abc import Iterable
+from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,9 +44,19 @@ def sorted_list(*fields: str, where: str = "true") -> str:
     return f"sort_array(collect_list(struct({', '.join(fields)})) FILTER (WHERE {where}))"
 
 
-def joined(text: str, *order: str, separator: str = "") -> str:
+def joined(text: str, *order: str, separator: str = "", where: str = "true") -> str:
     """Aggregate a bounded group's ``text`` into one string, in the given order."""
-    return f"array_join({sorted_list(*order, f'{text} AS piece')}.piece, {literal(separator)})"
+    return f"array_join({sorted_list(*order, f'{text} AS piece', where=where)}.piece, {literal(separator)})"
+
+
+def template(text: str, **values: str) -> str:
+    """``text`` with each ``{name}`` filled from ``values``, or else from that column. Null if any part is null."""
+    parts = []
+    for fixed, name, _, _ in Formatter().parse(text):
+        parts.append(literal(fixed))
+        if name:
+            parts.append(f"string({values.get(name, name)})")
+    return f"concat({', '.join(parts)})"
 
 
 def dot(left: str, right: str) -> str:

@@ -16,6 +16,7 @@ from spatecast.models.recursion import (
     window_rain,
 )
 from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, RAIN_MEMORY, seasonal_features
+from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.scenarios import baseline_only, under_scenarios
 from spatecast.operators.splits import with_sequences
 from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
@@ -97,7 +98,7 @@ def _advance(state: str, daily_rain: str) -> str:
 def forecast(models: DataFrame, ready: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
     """Forecast recursively, entirely in Spark expressions: across the bridge once, then per scenario."""
     observed = struct(day="last_observed", rain=f"slice(rain_tail, -{RAIN_MEMORY}, {RAIN_MEMORY})", levels="level_tail")
-    bridged = ready.join(models, "watershed_id").select(
+    bridged = join_by_watershed(ready, models).select(
         "*", computed_once(before_window=_advance(observed, "slice(future_rain, 1, bridge_days)"))
     )
     starts = baseline_only(bridged) if scenarios is None else under_scenarios(bridged, scenarios)

@@ -6,6 +6,7 @@ A feature's ``rings`` are lists of ``[x, y]`` vertices. A point is one ring of o
 from pyspark.sql import DataFrame
 
 from spatecast.functions.expressions import joined, named
+from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.geojson import decode_geojson
 from spatecast.sources.shapefile import decode_shapefiles
 
@@ -90,7 +91,7 @@ def points_in_boundary(watersheds: DataFrame, features: DataFrame) -> DataFrame:
     crosses = f"(y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1)"
     is_testable = "count(feature_no) > 0 AND lat IS NOT NULL AND lon IS NOT NULL"
     return (
-        points.join(polygons.hint("merge"), "watershed_id", "left")
+        join_by_watershed(points, polygons, "left")
         .selectExpr(*points.columns, "feature_no", f"inline_outer({level_with_point})")
         .groupBy(*points.columns, "feature_no")
         .agg(*named(in_feature=f"count_if({touches}) > 0 OR count_if({crosses}) % 2 = 1"))

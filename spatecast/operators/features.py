@@ -33,16 +33,14 @@ class History(NamedTuple):
         steps = range(self.newest, self.oldest + 1)
         return dict.fromkeys(steps, 1 / len(steps) if self.combine == "avg" else 1.0)
 
-    @property
-    def expression(self) -> str:
-        """The feature as a window expression that is null unless all its steps have a value."""
-        newest, oldest = (f"lag({self.source}, {steps}) OVER ({BY_DATE})" for steps in (self.newest, self.oldest))
-        if self.combine == "lag":
-            return newest
-        if self.combine == "difference":
-            return f"{newest} - {oldest}"
+    def expression(self, lags: dict[tuple[str, int], str]) -> str:
+        """The feature in SQL, null unless all its steps have a value. Ready ``lags`` are cheaper than a window frame."""
+        steps = [lags.get((self.source, steps_back)) for steps_back in self.weights]
+        if all(steps):
+            total = (" - " if self.combine == "difference" else " + ").join(steps)
+            return f"({total}) / {len(steps)}" if self.combine == "avg" else total
         over = f"({self.source}) OVER ({BY_DATE} ROWS BETWEEN {self.oldest} PRECEDING AND {self.newest} PRECEDING)"
-        return f"IF(count{over} = {len(self.weights)}, {self.combine}{over}, NULL)"
+        return f"IF(count{over} = {len(steps)}, {self.combine}{over}, NULL)"
 
 
 HISTORY_FEATURES = (
@@ -70,8 +68,10 @@ MEMORY = max(RAIN_MEMORY, LEVEL_MEMORY)
 
 def add_features(observed: DataFrame) -> DataFrame:
     """Append the features to observed days. All windows share one shuffle and one sort."""
-    history = {feature.name: feature.expression for feature in HISTORY_FEATURES}
-    return observed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in (history | seasonal_features("date")).items()))
+    lags = {(source, steps): f"{source}_back_{steps}" for source in (RAIN, LEVEL) for steps in range(LEVEL_MEMORY + 1)}
+    lagged = (f"lag({source}, {steps}) OVER ({BY_DATE}) AS {name}" for (source, steps), name in lags.items())
+    features = {feature.name: feature.expression(lags) for feature in HISTORY_FEATURES} | seasonal_features("date")
+    return observed.selectExpr("*", *lagged).select(*observed.columns, *named(**features))
 
 
 def features_around(observed: DataFrame, changed: str) -> DataFrame:

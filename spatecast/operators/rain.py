@@ -10,7 +10,8 @@ from spatecast.sources.weather import point_rain
 
 # In rising precedence: where both give a day, the forecast endpoint has the fresher data.
 ENDPOINTS = ("archive", "forecast")
-ENDPOINT_RANK = f"array_position({array(map(literal, ENDPOINTS))}, endpoint)"
+_ENDPOINTS = array(map(literal, ENDPOINTS))
+ENDPOINT_RANK = f"array_position({_ENDPOINTS}, endpoint)"
 
 
 def fetched_on(responses: DataFrame, today: date) -> DataFrame:
@@ -30,12 +31,12 @@ def response_basin_rain(parsed: DataFrame, *keep: str) -> DataFrame:
     return _basin_means(parsed.where("status = 'ok'"), "response_id", "watershed_id", "endpoint", "run_date", *keep)
 
 
-def latest_answers(parsed: DataFrame) -> DataFrame:
-    """One row per watershed with its last usable answer of each endpoint, null if there is none."""
+def latest_answers(parsed: DataFrame, *keys: str) -> DataFrame:
+    """One row per watershed and ``keys`` with the last usable answer of each endpoint, null if there is none."""
     last = "max(struct(fetched_at, response_id, points))"
     return (
         parsed.where(f"status = 'ok' AND {ENDPOINT_RANK} > 0")
-        .groupBy("watershed_id")
+        .groupBy("watershed_id", *keys)
         .agg(*named(**{name: f"{last} FILTER (WHERE endpoint = '{name}')" for name in ENDPOINTS}))
     )
 
@@ -49,16 +50,14 @@ def changed_answers(arrived: DataFrame, in_use: DataFrame) -> DataFrame:
 
 
 def merged_basin_rain(answers: DataFrame) -> DataFrame:
-    """One rain series per watershed from its latest answers. It reuses their partitioning and adds no shuffle."""
-    per_endpoint = answers.select(
-        "watershed_id", unfold(struct(endpoint=literal(name), points=f"{name}.points") for name in ENDPOINTS)
-    )
-    precedence = f"row_number() OVER (PARTITION BY watershed_id, date ORDER BY {ENDPOINT_RANK} DESC)"
+    """One rain series per row of latest answers. It reuses their partitioning and adds no shuffle."""
+    keys = [name for name in answers.columns if name not in ENDPOINTS]
+    each = unfold(struct(endpoint=literal(name), points=f"{name}.points") for name in ENDPOINTS)
+    winner = {name: f"max_by({name}, {ENDPOINT_RANK})" for name in ("precip_mm", "point_count")}
     return (
-        _basin_means(per_endpoint, "watershed_id", "endpoint")
-        .select("*", *named(precedence=precedence))
-        .where("precedence = 1")
-        .select("watershed_id", "date", "precip_mm", "point_count", "endpoint")
+        _basin_means(answers.select(*keys, each), *keys, "endpoint")
+        .groupBy(*keys, "date")
+        .agg(*named(**winner, endpoint=f"element_at({_ENDPOINTS}, int(max({ENDPOINT_RANK})))"))
     )
 
 

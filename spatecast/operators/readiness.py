@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from spatecast.functions.dates import date_literal
-from spatecast.functions.expressions import array, literal, named, sorted_list, struct, unfold
+from spatecast.functions.expressions import array, computed_once, literal, named, sorted_list, struct, unfold
 from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, MEMORY, RAIN_MEMORY, add_features
 from spatecast.operators.gauge import BY_DATE
+from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.splits import model_row_count, train_row_count
 from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
 
@@ -100,7 +101,7 @@ def add_window(records: DataFrame, today: str) -> DataFrame:
 
 def forecast_windows(watersheds: DataFrame, records: DataFrame, today: date) -> DataFrame:
     """Every configured watershed with its record and window."""
-    known = watersheds.join(records, "watershed_id", "left").fillna({"observed_days": 0})
+    known = join_by_watershed(watersheds, records, "left").fillna({"observed_days": 0})
     return add_window(known, date_literal(today))
 
 
@@ -160,8 +161,8 @@ def assess(windows: DataFrame, basin_rain: DataFrame) -> DataFrame:
     future_rain = f"""CASE WHEN rain_source = 'gauge' THEN slice({gauge_rain}, 1, needed_days)
         WHEN size(usable) = needed_days THEN usable.precip_mm END"""
     return (
-        windows.join(weather, "watershed_id", "left")
-        .select("*", *named(usable=usable))
+        join_by_watershed(windows, weather, "left")
+        .select("*", computed_once(usable=usable))
         .select(
             "*",
             *named(

@@ -4,64 +4,53 @@ Spark ML's scaler is global, divides by the sample deviation and zeroes constant
 watershed has its own population deviation, and a constant column keeps the scale 1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from spatecast.functions.expressions import array, literal, named, struct, unfold
-from spatecast.operators.features import FEATURE_NAMES, FEATURE_VECTOR, LEVEL
+from spatecast.functions.expressions import array, literal, named, sorted_list
+from spatecast.operators.features import FEATURE_NAMES, LEVEL
+from spatecast.operators.joins import join_by_watershed
 from spatecast.settings import TOLERANCE
 
 _SCALED_COLUMNS = (*FEATURE_NAMES, LEVEL)
+_COLUMN_NAME = f"{array(map(literal, _SCALED_COLUMNS))}[position]"
 
 
-def _scale(deviation: str) -> str:
-    return f"IF({deviation} < {TOLERANCE}, 1D, {deviation})"
+def _per_column(rows: DataFrame, columns: tuple[str, ...]) -> GroupedData:
+    """The training rows' values grouped by watershed and column.
+
+    Stacking the columns needs no shuffle and keeps the aggregate narrow enough for generated code.
+    """
+    values = array(f"double({name})" for name in columns)
+    stacked = rows.where("split = 'train'").selectExpr("watershed_id", "wl_m", f"posexplode({values}) AS (position, value)")
+    return stacked.groupBy("watershed_id", "position")
 
 
 def fit_scalers(rows: DataFrame) -> DataFrame:
-    """One row per watershed with training rows: ``centers`` and ``scales`` of the features, then of the level."""
-    return (
-        rows.where("split = 'train'")
-        .groupBy("watershed_id")
-        .agg(
-            *named(
-                fitted_rows="count(*)",
-                centers=array(f"avg({name})" for name in _SCALED_COLUMNS),
-                scales=array(_scale(f"stddev_pop({name})") for name in _SCALED_COLUMNS),
-            )
+    """``center`` and ``scale`` of each feature and of the level, which ``position`` numbers in that order."""
+    return _per_column(rows, _SCALED_COLUMNS).agg(
+        *named(
+            column_name=_COLUMN_NAME,
+            train_rows="count(*)",
+            center="avg(value)",
+            scale=f"IF(stddev_pop(value) < {TOLERANCE}, 1D, stddev_pop(value))",
         )
     )
 
 
-def scaler_table(scalers: DataFrame) -> DataFrame:
-    """The scalers with one row per watershed and column."""
-    entries = (
-        struct(column_name=literal(name), train_rows="fitted_rows", center=f"centers[{at}]", scale=f"scales[{at}]")
-        for at, name in enumerate(_SCALED_COLUMNS)
-    )
-    return scalers.select("watershed_id", unfold(entries))
-
-
 def standardise(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    *features, level = (f"({name} - centers[{at}]) / scales[{at}]" for at, name in enumerate(_SCALED_COLUMNS))
-    return rows.join(scalers.hint("merge"), "watershed_id").select(
+    listed = scalers.groupBy("watershed_id").agg(*named(fit=sorted_list("position", "center", "scale")))
+    *features, level = (f"({name} - fit[{at}].center) / fit[{at}].scale" for at, name in enumerate(_SCALED_COLUMNS))
+    return join_by_watershed(rows, listed).select(
         "watershed_id", "date", "split", *named(scaled_values=array(features), scaled_wl=level)
     )
 
 
 def level_correlations(rows: DataFrame) -> DataFrame:
     """Pearson correlation of each feature with the level; null where either is constant."""
-    deviations = "stddev_pop(value), stddev_pop(wl_m)"
-    pearson = "covar_pop(value, wl_m) / stddev_pop(value) / stddev_pop(wl_m)"
+    is_constant = f"least(stddev_pop(value), stddev_pop(wl_m)) < {TOLERANCE}"
+    pearson = "greatest(-1D, least(1D, covar_pop(value, wl_m) / stddev_pop(value) / stddev_pop(wl_m)))"
     return (
-        rows.where("split = 'train'")
-        .selectExpr("watershed_id", "wl_m", f"posexplode({FEATURE_VECTOR}) AS (position, value)")
-        .groupBy("watershed_id", "position")
-        .agg(
-            *named(
-                feature=f"{array(map(literal, FEATURE_NAMES))}[position]",
-                train_rows="count(*)",
-                correlation=f"IF(least({deviations}) < {TOLERANCE}, NULL, greatest(-1D, least(1D, {pearson})))",
-            )
-        )
+        _per_column(rows, FEATURE_NAMES)
+        .agg(*named(feature=_COLUMN_NAME, train_rows="count(*)", correlation=f"IF({is_constant}, NULL, {pearson})"))
         .drop("position")
     )

@@ -58,7 +58,7 @@ class Inputs:
 
     @property
     def features(self) -> DataFrame:
-        return features.add_features(gauge.observed_days(self.gauge_days))
+        return features.add_features(spread(gauge.observed_days(self.gauge_days), "watershed_id"))
 
     @property
     def model_rows(self) -> DataFrame:
@@ -99,7 +99,7 @@ class Inputs:
     @property
     def ready_rows(self) -> DataFrame:
         """The model rows of the ready watersheds only, so that nothing is trained for a refused one."""
-        return splits.model_rows(features.add_features(self.ready_days))
+        return splits.model_rows(features.add_features(spread(self.ready_days, "watershed_id")))
 
     @cached_property
     def climate_days(self) -> DataFrame:

@@ -93,8 +93,10 @@ def store_forests(
 
 
 def score_stored_forests(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
-    """Predict every complete feature row with the forests stored in ``out_dir``, without training."""
-    return forest.score(Output(spark, out_dir).table("forests").read(), Inputs(spark, data_dir).features)
+    """Store a prediction for every complete feature row from the forests in ``out_dir``, without training."""
+    output = Output(spark, out_dir)
+    scored = forest.score(output.table("forests").read(), Inputs(spark, data_dir).features)
+    return output.table("forest_scores").replace(scored)
 
 
 def stored_model_scoring(

@@ -1,22 +1,17 @@
 """Jobs on the stored answers of the weather service."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spatecast.functions.dates import run_zone_date
 from spatecast.operators import gauge, rain
 from spatecast.plans import exports
 from spatecast.plans.inputs import Inputs
-from spatecast.runtime import concurrently
+from spatecast.runtime import concurrently, materialize
 from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sinks.output import Output
-from spatecast.sinks.tables import StoredTable
 from spatecast.sources import weather
 
-_PUBLISHED_RAIN = "watershed_id bigint, date date, precip_mm double, point_count bigint, endpoint string, run_date date"
-
 
 def weather_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored answer with its status: ``ok``, or why it is refused."""
@@ -54,17 +49,14 @@ def basin_rain_refresh(
     return stored
 
 
-def publish_run_day(store: StoredTable, responses: DataFrame, day: date) -> None:
-    """Replace the stored rain of exactly the watersheds for which that day's answers give any."""
-    answers = rain.latest_answers(weather.parse_responses(rain.fetched_on(responses, day)))
-    store.upsert(rain.merged_basin_rain(answers).withColumn("run_date", F.lit(day)))
-
-
 def daily_rerun_overwrite(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Publish the basin rain of each run day in turn. A watershed keeps the rain of the last day that refreshed it."""
-    responses = Inputs(spark, data_dir).table("weather_responses")
-    store = Output(spark, out_dir).table("published_basin_rain", ["watershed_id"], _PUBLISHED_RAIN)
-    run_days = responses.selectExpr(f"{run_zone_date('fetched_at')} AS day").distinct()
-    for (day,) in sorted(run_days.collect()):
-        publish_run_day(store, responses, day)
+    """Publish the basin rain of each run day in turn, replacing only the watersheds that the day refreshed.
+
+    The answers of all days are parsed in one pass. Each publication then reads only its own day's rain.
+    """
+    parsed = weather.parse_responses(Inputs(spark, data_dir).documents("weather_responses"))
+    by_day = materialize(rain.merged_basin_rain(rain.latest_answers(parsed, "run_date")), partition_by="run_date")
+    store = Output(spark, out_dir).table("published_basin_rain", ["watershed_id"], by_day.schema)
+    for (day,) in sorted(by_day.select("run_date").distinct().collect()):
+        store.upsert(by_day.where(by_day["run_date"] == day))
     return store.read()

@@ -38,10 +38,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/spatecast-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once for several readers. The copy is in shared storage and outlives executors."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -52,8 +52,9 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     parse documents or train models. It leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
-    for_cores = tasks_per_core * spark.sparkContext.defaultParallelism
-    return rows.repartition(max(for_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

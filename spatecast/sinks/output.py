@@ -44,14 +44,17 @@ class Output:
         if not table.replace(findings).isEmpty():
             log.warning("There are %s; see %s", name.replace("_", " "), table.path)
 
-    def publish(self, suffix: str, documents: DataFrame) -> DataFrame:
-        """Write each watershed's ``content`` to ``<slug>_<suffix>`` and return the list of files."""
+    def publish(self, suffix: str, documents: DataFrame, part: str | None = None) -> DataFrame:
+        """Write each watershed's ``content`` to ``<slug>_<suffix>`` and return the list of files.
+
+        If a watershed has several documents, the column ``part`` tells them apart: ``<slug>_<part>_<suffix>``.
+        """
         prefix = "concat('watershed-', watershed_id)"
         if self.watersheds is not None:
             documents = documents.join(self.watersheds.select("watershed_id", "slug"), "watershed_id", "left")
             prefix = f"coalesce(slug, {prefix})"
-        file_name = named(file_name=f"concat({prefix}, '_', {literal(suffix)})")
-        return self.publish_named(suffix, documents.select("watershed_id", *file_name, "content"))
+        file_name = f"concat_ws('_', {prefix}, {part or 'NULL'}, {literal(suffix)})"
+        return self.publish_named(suffix, documents.select("*", *named(file_name=file_name)).drop("slug"))
 
     def publish_named(self, listing: str, documents: DataFrame) -> DataFrame:
         """Write documents that carry their ``file_name``, replacing earlier files of those names."""

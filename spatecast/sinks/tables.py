@@ -34,7 +34,7 @@ class StoredTable:
     """A table with one writer at a time.
 
     ``keys`` says what an update replaces; a key may have many rows. With a ``schema``, a table that
-    was never written reads as empty. After ``max_updates`` updates the next one writes a full copy.
+    was never written reads as empty. Every ``max_updates`` updates are folded into a new full copy.
     """
 
     def __init__(
@@ -81,9 +81,9 @@ class StoredTable:
         live, number = self._versions()
         if label and live and live[-1].label == label:
             return
-        if len(live) > self.max_updates:
-            rows, live = rows.unionByName(self.read().join(rows, self.keys, "left_anti")), []
         self._write(rows, _Version(number, _CHANGES if live else _FULL, label))
+        if len(live) >= self.max_updates:
+            self.replace(self.read(), label)
 
     def _write(self, rows: DataFrame, version: _Version) -> DataFrame:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
