@@ -30,7 +30,7 @@ _MODEL_SCHEMA = f"""intercept double, centers array<double>, scales array<double
 
 
 def _ridge(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights, shaped like one input, and the unpenalised intercept. Blocks keep sequence views from being copied whole."""
+    """Weights, shaped like one input, and the free intercept. Overlapping sequences are copied a block at a time."""
     mean_input, mean_target = inputs.mean(axis=0), Scaler.of(target).center
     gram, moments = PENALTY * np.eye(mean_input.size), np.zeros(mean_input.size)
     for start in range(0, len(inputs), _BLOCK_ROWS):

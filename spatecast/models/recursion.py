@@ -58,7 +58,9 @@ def _seasons(dates: np.ndarray) -> np.ndarray:
 
 def roll_forward(predict: Predictor, starts: pa.Table) -> np.ndarray:
     """The levels of the forecast window for each of one watershed's scenario rows."""
-    known_levels, future_rain, known_dates = (matrix(starts[name]) for name in ("level_tail", "future_rain", "date_tail"))
+    known_levels, future_rain, known_dates = (
+        matrix(starts[name]) for name in ("level_tail", "future_rain", "date_tail")
+    )
     known_rows, needed_days = known_dates.shape[1], future_rain.shape[1]
     rain = np.hstack([matrix(starts["rain_tail"]), future_rain])
     levels = np.hstack([known_levels, np.zeros_like(future_rain)])
@@ -102,7 +104,9 @@ def forecast_each(sources: DataFrame, starts: DataFrame, build: Callable[..., Pr
     """
     group_by = ["watershed_id", *keys]
     starts = starts.select("*", *named(window_rain=window_rain())).select(*group_by, *_CARRIED_COLUMNS, *_START_COLUMNS)
-    result_type = StructType([*starts.drop(*_START_COLUMNS).schema, StructField("window_levels", ArrayType(DoubleType()))])
+    result_type = StructType(
+        [*starts.drop(*_START_COLUMNS).schema, StructField("window_levels", ArrayType(DoubleType()))]
+    )
 
     def forecast_group(key: tuple[pa.Scalar, ...], source_rows: pa.Table, scenario_rows: pa.Table) -> pa.Table:
         levels = []

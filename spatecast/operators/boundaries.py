@@ -5,7 +5,7 @@ A feature's ``rings`` are lists of ``[x, y]`` vertices. A point is one ring of o
 
 from pyspark.sql import DataFrame
 
-from spatecast.functions.expressions import joined, named
+from spatecast.functions.expressions import joined, named, struct
 from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.geojson import decode_geojson
 from spatecast.sources.shapefile import decode_shapefiles
@@ -68,7 +68,8 @@ def feature_collections(decoded: DataFrame, files: DataFrame) -> DataFrame:
         geom_type, IF(geom_type = 'Point', to_json(rings[0][0]), to_json(rings)))"""
     collection = f"""format_string('{{"type":"FeatureCollection","bbox":%s,"features":[%s]}}',
         to_json(array({", ".join(_extent().values())})), {joined(feature, "feature_no", separator=",")})"""
-    built = map_features(decoded.where("file_kind != 'geojson'")).groupBy("watershed_id").agg(*named(content=collection))
+    from_shapefiles = map_features(decoded.where("file_kind != 'geojson'"))
+    built = from_shapefiles.groupBy("watershed_id").agg(*named(content=collection))
     return own.select("watershed_id", *named(content="string(file_bytes)")).unionByName(built)
 
 
@@ -81,8 +82,9 @@ def points_in_boundary(watersheds: DataFrame, features: DataFrame) -> DataFrame:
     points = watersheds.selectExpr("watershed_id", "posexplode(forecast_points) AS (position, point)").select(
         "watershed_id", *named(point_id="position + 1"), "point.lat", "point.lon"
     )
-    edges = """flatten(transform(rings, ring -> transform(ring, (vertex, i) -> named_struct(
-        'x1', vertex[0], 'y1', vertex[1], 'x2', ring[(i + 1) % size(ring)][0], 'y2', ring[(i + 1) % size(ring)][1]))))"""
+    following = "ring[(i + 1) % size(ring)]"
+    edge = struct(x1="vertex[0]", y1="vertex[1]", x2=f"{following}[0]", y2=f"{following}[1]")
+    edges = f"flatten(transform(rings, ring -> transform(ring, (vertex, i) -> {edge})))"
     polygons = features.where("geom_type != 'Point'").select("watershed_id", "feature_no", *named(edges=edges))
 
     level_with_point = "filter(edges, e -> lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"

@@ -18,8 +18,8 @@ PERIOD_YEARS = {"historical": (1970, 2010), "future": (2026, 2100)}
 _VARIABLES = ("precip", "tmean")
 _STATISTICS = {"mean": "avg", "min": "min", "max": "max"}
 _BANDS = {
-    f"{variable}_{statistic}_{period}": f"{function}({variable}_monthly_mean) FILTER (WHERE climate_period = '{period}')"
-    for period, variable, (statistic, function) in product(PERIOD_YEARS, _VARIABLES, _STATISTICS.items())
+    f"{variable}_{name}_{period}": f"{function}({variable}_monthly_mean) FILTER (WHERE climate_period = '{period}')"
+    for period, variable, (name, function) in product(PERIOD_YEARS, _VARIABLES, _STATISTICS.items())
 }
 
 

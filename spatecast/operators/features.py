@@ -34,7 +34,7 @@ class History(NamedTuple):
         return dict.fromkeys(steps, 1 / len(steps) if self.combine == "avg" else 1.0)
 
     def expression(self, lags: dict[tuple[str, int], str]) -> str:
-        """The feature in SQL, null unless all its steps have a value. Ready ``lags`` are cheaper than a window frame."""
+        """The feature in SQL, null unless all its steps have a value. Adding ``lags`` is cheaper than a frame."""
         steps = [lags.get((self.source, steps_back)) for steps_back in self.weights]
         if all(steps):
             total = (" - " if self.combine == "difference" else " + ").join(steps)
@@ -69,9 +69,13 @@ MEMORY = max(RAIN_MEMORY, LEVEL_MEMORY)
 def add_features(observed: DataFrame) -> DataFrame:
     """Append the features to observed days. All windows share one shuffle and one sort."""
     lags = {(source, steps): f"{source}_back_{steps}" for source in (RAIN, LEVEL) for steps in range(LEVEL_MEMORY + 1)}
+    # Lags that are features get their final name at once. Each rename would double the constraints that
+    # the optimiser derives from a filter on all features, such as dropna.
+    lags |= {(feature.source, feature.newest): feature.name for feature in HISTORY_FEATURES if feature.combine == "lag"}
     lagged = (f"lag({source}, {steps}) OVER ({BY_DATE}) AS {name}" for (source, steps), name in lags.items())
     features = {feature.name: feature.expression(lags) for feature in HISTORY_FEATURES} | seasonal_features("date")
-    return observed.selectExpr("*", *lagged).select(*observed.columns, *named(**features))
+    derived = (name if value == name else f"{value} AS {name}" for name, value in features.items())
+    return observed.selectExpr("*", *lagged).selectExpr(*observed.columns, *derived)
 
 
 def features_around(observed: DataFrame, changed: str) -> DataFrame:

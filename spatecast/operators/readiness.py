@@ -62,7 +62,9 @@ def gauge_records(days: DataFrame) -> DataFrame:
     return records.select(
         "*",
         *named(
-            rain_tail=tail("precip_mm", RAIN_TAIL), level_tail=tail("wl_m", LEVEL_TAIL), date_tail=tail("date", DATE_TAIL)
+            rain_tail=tail("precip_mm", RAIN_TAIL),
+            level_tail=tail("wl_m", LEVEL_TAIL),
+            date_tail=tail("date", DATE_TAIL),
         ),
     ).drop("recent")
 
@@ -169,7 +171,7 @@ def assess(windows: DataFrame, basin_rain: DataFrame) -> DataFrame:
                 first_available="get(offered, 0).date",
                 last_available="try_element_at(offered, -1).date",
                 available_days="bigint(size(usable))",
-                first_missing_date=f"IF(size(usable) < needed_days, date_add(last_observed, {unbroken_days} + 1), NULL)",
+                first_missing_date=f"IF(size(usable) < needed_days, last_observed + {unbroken_days} + 1, NULL)",
                 min_point_count="array_min(usable.point_count)",
                 expected_points="size(forecast_points)",
                 coverage=coverage,

@@ -21,7 +21,9 @@ def _per_column(rows: DataFrame, columns: tuple[str, ...]) -> GroupedData:
     Stacking the columns needs no shuffle and keeps the aggregate narrow enough for generated code.
     """
     values = array(f"double({name})" for name in columns)
-    stacked = rows.where("split = 'train'").selectExpr("watershed_id", "wl_m", f"posexplode({values}) AS (position, value)")
+    stacked = rows.where("split = 'train'").selectExpr(
+        "watershed_id", "wl_m", f"posexplode({values}) AS (position, value)"
+    )
     return stacked.groupBy("watershed_id", "position")
 
 

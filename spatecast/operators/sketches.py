@@ -52,7 +52,9 @@ def network_coverage(typed: DataFrame) -> DataFrame:
     def distinct(value: str) -> str:
         return f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))"
 
-    months = typed.select("watershed_id", "date", *named(month_start="IF(wl_m IS NOT NULL, trunc(date, 'month'), NULL)"))
+    months = typed.select(
+        "watershed_id", "date", *named(month_start="IF(wl_m IS NOT NULL, trunc(date, 'month'), NULL)")
+    )
     return (
         months.groupBy("month_start")
         .agg(

@@ -37,7 +37,7 @@ def validation_count(train_rows: str) -> str:
 
 
 def model_rows(features: DataFrame) -> DataFrame:
-    """Keep the complete rows. Adds ``row_pos`` from 0, the watershed's ``row_count`` and ``train_rows``, and ``split``."""
+    """The complete rows, with ``row_pos``, ``split``, and their watershed's ``row_count`` and ``train_rows``."""
     numbered = features.select(
         "*",
         *named(

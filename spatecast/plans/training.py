@@ -95,7 +95,7 @@ def store_forests(
 def score_stored_forests(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
     """Store a prediction for every complete feature row from the forests in ``out_dir``, without training."""
     output = Output(spark, out_dir)
-    scored = forest.score(output.table("forests").read(), Inputs(spark, data_dir).features)
+    scored = forest.score(output.table("forests").read(), Inputs(spark, data_dir).model_rows)
     return output.table("forest_scores").replace(scored)
 
 
@@ -129,7 +129,9 @@ def boosted_sequence_holdout(
     return boosted.holdout(Inputs(spark, data_dir).model_rows, boosting)
 
 
-def pooled_forest_holdout(spark: SparkSession, data_dir: str, *, pooling: PooledSettings = PooledSettings()) -> DataFrame:
+def pooled_forest_holdout(
+    spark: SparkSession, data_dir: str, *, pooling: PooledSettings = PooledSettings()
+) -> DataFrame:
     """Test predictions of one forest for all watersheds, which also serves records too short for their own."""
     return pooled.holdout(Inputs(spark, data_dir).model_rows, pooling)
 

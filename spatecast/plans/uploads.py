@@ -66,6 +66,8 @@ def merge_uploads(table: StoredTable, gauge_uploads: DataFrame) -> None:
 def gauge_upload_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store the daily gauge table and merge the correction files into it. The newest file wins each day it holds."""
     data, table = Inputs(spark, data_dir), Output(spark, out_dir).table("gauge_corrected", DAY_KEYS)
-    table.replace(data.gauge_days.selectExpr("*", "CAST(NULL AS timestamp_ltz) AS landed_at", "bigint(NULL) AS upload_id"))
+    table.replace(
+        data.gauge_days.selectExpr("*", "CAST(NULL AS timestamp_ltz) AS landed_at", "bigint(NULL) AS upload_id")
+    )
     merge_uploads(table, data.documents("gauge_uploads"))
     return table.read().drop("landed_at")

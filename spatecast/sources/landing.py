@@ -80,6 +80,8 @@ def landed_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
         "climate_readings": uploads.file_readings(climate, uploads.CLIMATE_COLUMNS, "watershed_id", "climate_period"),
         "climate_uploads": climate_files,
         "weather_responses": answers.toDF("response_id", "watershed_id", "endpoint", "fetched_at", "payload"),
-        "boundary_files": outlines.select(*named(file_id="id"), "watershed_id", *named(file_kind="name", file_bytes="content")),
+        "boundary_files": outlines.select(
+            *named(file_id="id"), "watershed_id", *named(file_kind="name", file_bytes="content")
+        ),
     }
     return tables, uploads.refused_files(gauges).unionByName(uploads.refused_files(climate))

@@ -22,7 +22,9 @@ def _with_header(uploads: DataFrame) -> DataFrame:
         uploads.select("*", computed_once(lines=csv_lines("csv_text")))
         .drop("csv_text")
         .select("*", computed_once(header=csv_fields("get(lines, 0)")))
-        .select("*", *named(header_fields="coalesce(array_size(header), 0)", data_rows="greatest(size(lines) - 1L, 0L)"))
+        .select(
+            "*", *named(header_fields="coalesce(array_size(header), 0)", data_rows="greatest(size(lines) - 1L, 0L)")
+        )
     )
 
 

@@ -22,9 +22,10 @@ _UPLOADED_DAYS = """watershed_id bigint, date date, wl_m double, precip_mm doubl
 def stream_gauge_daily(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep every day's level and rain current. The sums live in Spark's state store, and only changed days are written."""
+    """Keep every day's level and rain current. Spark's state store holds the sums; only changes are written."""
     output = Output(spark, out_dir)
-    days = gauge.reported_days(stream_table(spark, data_dir, "gauge_readings", files_per_batch)).drop("precip_was_filled")
+    readings = stream_table(spark, data_dir, "gauge_readings", files_per_batch)
+    days = gauge.reported_days(readings).drop("precip_was_filled")
     table = output.table("live_gauge_days", merging.DAY_KEYS, days.schema)
     # A replayed batch must be computed to rebuild the state. It yields the same totals, so it needs no label.
     consume(days, output, "live_gauge_days", lambda changed, _: table.upsert(changed))

@@ -68,7 +68,8 @@ def stream_forecast_refresh(
         return answers.select("watershed_id").join(days, "watershed_id", "left")
 
     name = f"live_forecast_{data.today:%Y%m%d}"
-    responses = parse_responses(rain.fetched_on(stream_table(spark, data_dir, "weather_responses", files_per_batch), data.today))
+    landed = stream_table(spark, data_dir, "weather_responses", files_per_batch)
+    responses = parse_responses(rain.fetched_on(landed, data.today))
     in_use = output.table(f"{name}_answers", ["watershed_id"], rain.latest_answers(responses).schema)
     table = output.table(name, ["watershed_id"], reissue(in_use.read()).schema)
 

@@ -38,6 +38,7 @@ STATUS = {
 READY = sorted(number for number, status in STATUS.items() if status == "ok")
 MARKUP_NAME = 'Côte "d\'Or" <b>& Co</b> 100%s , Nord'
 
+_BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SPECIAL = {
     HEALTHY: {"name": MARKUP_NAME, "points": [(1, 1), (5, 5), (4, 5), (0, 0), (10, 3), (11, 3), (1, 1)]},
     OWN_RAIN: {"start_mode": "ToMoRrow", "name": "No comma", "slug": "../up one/é%20"},
@@ -123,7 +124,12 @@ def weather_responses() -> list[tuple]:
         (SILENT, "forecast", NOON, json.dumps(point(0, [True, "x", [1], {"mm": 1}, " 2e0 ", -1, "NaN"]))),
         (NO_LEVELS, "forecast", NOON - timedelta(days=9), payload(0, 2)),
         (NO_LEVELS, "forecast", NOON, json.dumps(point(0, []))),
-        (UNDATED, "archive", NOON, json.dumps({"daily": {"time": [f"{day(0)}T00:00"] * 2, "precipitation_sum": [1, 3]}})),
+        (
+            UNDATED,
+            "archive",
+            NOON,
+            json.dumps({"daily": {"time": [f"{day(0)}T00:00"] * 2, "precipitation_sum": [1, 3]}}),
+        ),
     ]
     numbered = [(100 + at, *row) for at, row in enumerate(rows)]
     return numbered + numbered[::5]
@@ -133,11 +139,11 @@ def gauge_uploads() -> list[tuple]:
     texts = [
         None,
         "",
-        "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\n",
+        _BOM + "\r\n\n",
         "date;level;rain\n2026-06-01;1;2\n",
         'day,"stage, m"\n2026-06-01,1\n',
         "date,daily_water_level_m,precip_mm",
-        "\N{ZERO WIDTH NO-BREAK SPACE}\r\n PRECIP_MM ,Date,daily_water_level_m,date\r\n1,2026-06-01,2,x\r\n\r\n3,2026-06-01,4\r\n5\r\n",
+        _BOM + "\r\n PRECIP_MM ,Date,daily_water_level_m,date\r\n1,2026-06-01,2,x\r\n\r\n3,2026-06-01,4\r\n5\r\n",
         'note,"date",daily_water_level_m,precip_mm\n"gate ""B"", open",2026-06-05,"1,5","2"\n,2026-06-01,,,extra\n',
         "Tag,Höhe,Regen\n2026-06-05,9\n2026-06-02,bad,1.5\n2026-06-31,1,1\n \n",
         ",,\n2026-07-01,1,1",
@@ -175,7 +181,8 @@ def climate_uploads() -> list[tuple]:
         "date,precip_mm_day,tmean_c\n2030-01-01,1,1",
         "date, precip_mm_day, tmean_C\n2030-01-01,1,1",
         "day\n",
-        'cell,tmean_C,date,"precip_mm_day",tmean_C\r\n"1,2",3,2030-01-01,1,9\r\n"1,3",,2030-01-01,2,9\r\nx,4,2030-01-05\r\nx\r\n',
+        'cell,tmean_C,date,"precip_mm_day",tmean_C\r\n"1,2",3,2030-01-01,1,9\r\n'
+        '"1,3",,2030-01-01,2,9\r\nx,4,2030-01-05\r\nx\r\n',
     ]
     return [(at, HEALTHY, "future", NOON, text) for at, text in enumerate(texts)]
 

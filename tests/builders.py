@@ -67,7 +67,9 @@ def day(offset: int) -> date:
     return TODAY + timedelta(offset)
 
 
-def watershed(number, start_mode="today", thresholds=(1.6, 1.9, 2.2, 2.6), points=((1, 1), (2, 2)), slug=None, name=None):
+def watershed(
+    number, start_mode="today", thresholds=(1.6, 1.9, 2.2, 2.6), points=((1, 1), (2, 2)), slug=None, name=None
+):
     name = name or f"River {number}, Upper Basin"
     return number, slug or f"river-{number}", f"River {number}", name, start_mode, thresholds, list(points)
 

@@ -23,7 +23,9 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    exact = {name: rows[name] for name, kind in zip(rows.column_names, rows.schema.types) if not pa.types.is_nested(kind)}
+    exact = {
+        name: rows[name] for name, kind in zip(rows.column_names, rows.schema.types) if not pa.types.is_nested(kind)
+    }
     floats = {name: pc.round(exact.pop(name), 6) for name in list(exact) if pa.types.is_floating(exact[name].type)}
     keys = pa.table(exact | floats)
     return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

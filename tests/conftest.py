@@ -1,15 +1,19 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from spatecast.runtime import build_session
+from spatecast.sinks.tables import StoredTable
 from tests import awkward_network
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -31,3 +35,24 @@ def tiny_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A hand-built network in which every watershed has some defect or sits on some limit."""
     return awkward_network.write(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A context in which the process seems to die just after, or just before, updating the named table."""
+
+    @contextmanager
+    def crashing(table: str, after_writing: bool = True):
+        upsert = StoredTable.upsert
+
+        def dying(self, *arguments, **options):
+            if after_writing or not self.path.endswith(f"/{table}"):
+                upsert(self, *arguments, **options)
+            if self.path.endswith(f"/{table}"):
+                raise RuntimeError("staged crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+            patch.setattr(StoredTable, "upsert", dying)
+            yield
+
+    return crashing

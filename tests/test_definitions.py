@@ -25,7 +25,9 @@ def running_jobs(request, spark):
     cases = (item.callspec.params for item in request.session.items if "running_jobs" in item.fixturenames)
     selected = [case["name"] for case in cases if case["running_jobs"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield data_dir, {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), DEFINED_JOBS[name]) for name in selected}
+    yield data_dir, {
+        name: pool.submit(lambda job: job(spark, data_dir).toArrow(), DEFINED_JOBS[name]) for name in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 
