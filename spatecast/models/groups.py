@@ -10,21 +10,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spatecast.functions.expressions import array, literal, named
 from spatecast.operators.features import FEATURE_VECTOR
 from spatecast.operators.splits import validation_count
+from spatecast.runtime import task_count
 from spatecast.settings import SEQUENCE_STEPS, TOLERANCE
 
-# Training time varies widely between watersheds. Many small tasks even that out.
-TRAINING_TASKS_PER_CORE = 8
-
 HOLDOUT_SCHEMA = "test_days array<int>, test_levels array<double>, test_rain array<double>, estimates array<double>"
 
 _GRID = 2.0**-32
+_TRAINING_TASKS_PER_CORE = 8
 
 
 def snap(values: np.ndarray) -> np.ndarray:
@@ -80,8 +79,7 @@ class Record(NamedTuple):
     def of(cls, group: pa.Table) -> "Record":
         rows = group.sort_by("day")
         days, levels, rain = (rows[name].to_numpy() for name in ("day", "wl_m", "precip_mm"))
-        sizes = (rows[name][0].as_py() for name in ("train_rows", "validation_rows"))
-        return cls(days, levels, rain, matrix(rows["features"]), *sizes)
+        return cls(days, levels, rain, matrix(rows["features"]), **first_row(rows, "train_rows", "validation_rows"))
 
     @property
     def train(self) -> slice:
@@ -107,7 +105,7 @@ class Record(NamedTuple):
         return {"test_days": days, "test_levels": levels, "test_rain": rain, "estimates": estimates}
 
 
-def task_rows(rows: DataFrame) -> DataFrame:
+def task_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """The columns of the model rows that make a ``Record``."""
     return rows.select(
         "watershed_id",
@@ -115,6 +113,7 @@ def task_rows(rows: DataFrame) -> DataFrame:
         "precip_mm",
         "train_rows",
         *named(day="unix_date(date)", features=FEATURE_VECTOR, validation_rows=validation_count("train_rows")),
+        *keep,
     )
 
 
@@ -123,17 +122,31 @@ def for_models(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     return rows.select("*", *named(model=f"explode({array(map(literal, models))})"))
 
 
+def balance(prepared: DataFrame, *keys: str) -> DataFrame:
+    """Deal the groups to tasks for slow training: equal numbers of rows, and the longest records first."""
+    tasks = task_count(prepared.sparkSession, _TRAINING_TASKS_PER_CORE)
+    return prepared.repartitionByRange(tasks, prepared["train_rows"].desc(), "watershed_id", *keys)
+
+
+def grouped(prepared: DataFrame, *keys: str) -> GroupedData:
+    # A watershed has a single train_rows. Naming it lets Spark keep the partitioning of ``balance``.
+    return prepared.groupBy("train_rows", "watershed_id", *keys)
+
+
+def first_row(group: pa.Table, *columns: str) -> dict:
+    return {name: group[name][0].as_py() for name in columns}
+
+
 def fit_each(prepared: DataFrame, fit: Callable[..., dict], schema: str, *keys: str) -> DataFrame:
-    """Call ``fit(record, *keys)`` once per watershed and ``keys``. Each call gives one row of ``schema``."""
-    group_by = ["watershed_id", *keys]
-    result_type = StructType([prepared.schema[name] for name in group_by] + StructType.fromDDL(schema).fields)
+    """Call ``fit(record, **keys)`` once per watershed and ``keys``. Each call gives one row of ``schema``."""
+    result_type = StructType([*prepared.select("watershed_id", *keys).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result_type)
 
-    def fit_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        values = [part.as_py() for part in key]
-        return pa.Table.from_pylist([dict(zip(group_by, values)) | fit(Record.of(group), *values[1:])], arrow_schema)
+    def fit_group(group: pa.Table) -> pa.Table:
+        fitted = fit(Record.of(group), **first_row(group, *keys))
+        return pa.Table.from_pylist([first_row(group, "watershed_id", *keys) | fitted], arrow_schema)
 
-    return prepared.groupBy(*group_by).applyInArrow(fit_group, result_type)
+    return grouped(prepared, *keys).applyInArrow(fit_group, result_type)
 
 
 def holdout_rows(fitted: DataFrame, *keep: str) -> DataFrame:

@@ -5,15 +5,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spatecast.functions.expressions import array, computed_once, dot, literal, named, struct
-from spatecast.models.groups import HOLDOUT_SCHEMA, Record, Scaler, fit_each, for_models, holdout_rows, sequences, task_rows
+from spatecast.models.groups import (
+    HOLDOUT_SCHEMA,
+    Record,
+    Scaler,
+    fit_each,
+    for_models,
+    holdout_rows,
+    sequences,
+    task_rows,
+)
 from spatecast.models.recursion import (
     LEVEL_TAPS,
     RAIN_TAPS,
     SEASONAL,
+    WINDOW_RAIN,
     Predictor,
     forecast_days,
     forecast_each,
-    window_rain,
+    with_starts,
 )
 from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, RAIN_MEMORY, seasonal_features
 from spatecast.operators.joins import join_by_watershed
@@ -102,8 +112,8 @@ def forecast(models: DataFrame, ready: DataFrame, scenarios: DataFrame | None =
         "*", computed_once(before_window=_advance(observed, "slice(future_rain, 1, bridge_days)"))
     )
     starts = baseline_only(bridged) if scenarios is None else under_scenarios(bridged, scenarios)
-    levels = f"slice({_advance('before_window', window_rain())}.levels, -{HORIZON_DAYS}, {HORIZON_DAYS})"
-    return forecast_days(starts.select("*", computed_once(window_rain=window_rain(), window_levels=levels)))
+    levels = f"slice({_advance('before_window', WINDOW_RAIN)}.levels, -{HORIZON_DAYS}, {HORIZON_DAYS})"
+    return forecast_days(starts.select("*", computed_once(window_rain=WINDOW_RAIN, window_levels=levels)))
 
 
 def hindcast_skill(models: DataFrame) -> DataFrame:
@@ -158,7 +168,7 @@ def sequence_forecast(rows: DataFrame, ready: DataFrame) -> DataFrame:
     def build(group: pa.Table) -> Predictor:
         return _sequence_predictor(Record.of(group))
 
-    return forecast_each(task_rows(rows), baseline_only(ready), build)
+    return forecast_each(task_rows(with_starts(rows, baseline_only(ready)), "starts"), build)
 
 
 def both_holdouts(rows: DataFrame) -> DataFrame:

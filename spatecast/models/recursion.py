@@ -8,13 +8,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from spatecast.functions.expressions import named
 from spatecast.functions.stages import stage_name
-from spatecast.models.groups import TRAINING_TASKS_PER_CORE, matrix
+from spatecast.models.groups import first_row, grouped, matrix
 from spatecast.operators.features import (
     DAYS_PER_YEAR,
     FEATURE_NAMES,
@@ -24,16 +26,17 @@ from spatecast.operators.features import (
     RAIN,
     RAIN_MEMORY,
 )
-from spatecast.runtime import spread
+from spatecast.operators.joins import join_by_watershed
 from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
 
 # Takes unscaled sequences (count x steps x features) and gives the level at the end of each.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 SEASONAL = slice(len(HISTORY_FEATURES), None)
+WINDOW_RAIN = f"slice(future_rain, -{HORIZON_DAYS}, {HORIZON_DAYS})"
 
 _START_COLUMNS = ("rain_tail", "level_tail", "date_tail", "future_rain")
-_CARRIED_COLUMNS = ("scenario", "forecast_start", "stage_thresholds_m", "window_rain")
+_CARRIED_COLUMNS = ("watershed_id", "scenario", "forecast_start", "stage_thresholds_m", "window_rain")
 
 
 def _taps(source: str, oldest: int, newest: int) -> np.ndarray:
@@ -76,10 +79,6 @@ def roll_forward(predict: Predictor, starts: pa.Table) -> np.ndarray:
     return levels[:, -HORIZON_DAYS:]
 
 
-def window_rain() -> str:
-    return f"slice(future_rain, -{HORIZON_DAYS}, {HORIZON_DAYS})"
-
-
 def forecast_days(paths: DataFrame, *keys: str) -> DataFrame:
     """Unpack each scenario's ``window_levels`` and ``window_rain`` to one classified row per day."""
     return paths.selectExpr("*", "posexplode(window_levels) AS (step, level)").select(
@@ -96,26 +95,37 @@ def forecast_days(paths: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def forecast_each(sources: DataFrame, starts: DataFrame, build: Callable[..., Predictor], *keys: str) -> DataFrame:
-    """Forecast every watershed and ``keys`` with the model that ``build(source_rows, *keys)`` returns.
+def with_starts(sources: DataFrame, starts: DataFrame, carrier: str = "row_pos = 0") -> DataFrame:
+    """Keep the watersheds in ``starts``, which has a row per scenario, and list those rows in the column ``starts``.
 
-    ``starts`` has one row per scenario of each ready watershed. ``sources`` holds whatever the model is
-    built from, such as stored trees or rows to train on.
+    Only the one source row that meets the condition ``carrier`` holds the list.
     """
-    group_by = ["watershed_id", *keys]
-    starts = starts.select("*", *named(window_rain=window_rain())).select(*group_by, *_CARRIED_COLUMNS, *_START_COLUMNS)
-    result_type = StructType(
-        [*starts.drop(*_START_COLUMNS).schema, StructField("window_levels", ArrayType(DoubleType()))]
+    scenario = f"struct({', '.join(_CARRIED_COLUMNS + _START_COLUMNS)})"
+    listed = (
+        starts.select("*", *named(window_rain=WINDOW_RAIN))
+        .groupBy("watershed_id")
+        .agg(*named(starts=f"collect_list({scenario})"))
     )
+    return join_by_watershed(sources, listed).withColumn("starts", F.expr(f"IF({carrier}, starts, NULL)"))
 
-    def forecast_group(key: tuple[pa.Scalar, ...], source_rows: pa.Table, scenario_rows: pa.Table) -> pa.Table:
-        levels = []
-        if source_rows.num_rows and scenario_rows.num_rows:
-            levels = list(roll_forward(build(source_rows, *(part.as_py() for part in key[1:])), scenario_rows))
-        carried = scenario_rows.drop_columns(list(_START_COLUMNS))[: len(levels)]
-        return carried.append_column("window_levels", pa.array(levels, pa.list_(pa.float64())))
 
-    left, right = (
-        spread(side, *group_by, tasks_per_core=TRAINING_TASKS_PER_CORE).groupBy(*group_by) for side in (sources, starts)
-    )
-    return forecast_days(left.cogroup(right).applyInArrow(forecast_group, result_type), *keys)
+def forecast_each(prepared: DataFrame, build: Callable[..., Predictor], *keys: str) -> DataFrame:
+    """Forecast every watershed and ``keys`` with the model that ``build(group, **keys)`` returns.
+
+    ``prepared`` holds the ``starts`` and whatever the model is built from: rows to train on, or grown trees.
+    """
+    scenario_type = prepared.schema["starts"].dataType.elementType
+    result_type = StructType([scenario_type[name] for name in _CARRIED_COLUMNS])
+    for name in keys:
+        result_type.add(prepared.schema[name])
+    result_type.add("window_levels", ArrayType(DoubleType()))
+
+    def forecast_group(group: pa.Table) -> pa.Table:
+        starts, identity = pa.Table.from_struct_array(pc.list_flatten(group["starts"])), first_row(group, *keys)
+        return pa.table(
+            {name: starts[name] for name in _CARRIED_COLUMNS}
+            | {name: [value] * len(starts) for name, value in identity.items()}
+            | {"window_levels": list(roll_forward(build(group, **identity), starts))}
+        )
+
+    return forecast_days(grouped(prepared, *keys).applyInArrow(forecast_group, result_type), *keys)

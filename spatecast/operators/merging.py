@@ -26,7 +26,8 @@ def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add two tables of day sums. ``is_changed`` marks the days that ``arrived`` holds."""
     both = arrived.selectExpr("*", "true AS is_changed").unionByName(stored.selectExpr("*", "false AS is_changed"))
     sums = {name: f"sum({name})" for name in arrived.columns if name not in DAY_KEYS}
-    return both.groupBy(*DAY_KEYS).agg(*named(**sums, is_changed="bool_or(is_changed)"))
+    # Both sides have one row per day already, so one shuffle serves this and the windows that follow.
+    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*named(**sums, is_changed="bool_or(is_changed)"))
 
 
 def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:

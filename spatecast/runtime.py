@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -20,6 +21,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Raw text compresses about twentyfold and is costly to parse, so small files are worth splitting.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Streaming state grows with the days on record, so it is kept off the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("spatecast").config(map=defaults | (settings or {}))
@@ -38,23 +42,40 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/spatecast-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once for several readers. The copy is in shared storage and outlives executors."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path with its scheme."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(located)
 
 
-def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
-    """Partition by ``keys`` ahead of work that is heavy per byte.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once for several readers.
 
-    Adaptive execution merges partitions by size, which would leave cores idle while a few tasks
-    parse documents or train models. It leaves an explicit partition count alone.
+    The copy is a new table in shared storage, so it survives lost executors. It is removed when the
+    application ends.
     """
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    files, created = hadoop_path(spark, path)
+    files.deleteOnExit(created)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """The session's number of shuffle partitions, or more if that leaves under ``per_core`` tasks for each core."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by ``key`` ahead of work that is heavy per byte.
+
+    Adaptive execution merges partitions by size, which would leave cores idle while a few tasks
+    parse documents or build features. It leaves an explicit partition count alone.
+    """
+    return rows.repartition(task_count(rows.sparkSession), key)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spatecast.functions.expressions import literal, named
-from spatecast.runtime import scratch_path
+from spatecast.runtime import hadoop_path, scratch_path
 from spatecast.sinks.files import read_files, write_files
 from spatecast.sinks.tables import StoredTable
 
@@ -29,8 +29,8 @@ class Output:
     @cached_property
     def files_uri(self) -> str:
         """The folder of named files with its scheme, so that every executor resolves it alike."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/files")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        _, qualified = hadoop_path(self.spark, f"{self.folder}/files")
+        return qualified.toString()
 
     def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/tables/{name}", keys, schema)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spatecast.runtime import hadoop_path
+
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -100,13 +102,12 @@ class StoredTable:
 
     def _versions(self) -> tuple[list[_Version], int]:
         """The finished versions from the last full copy on, and the next free number."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        files = hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files, pattern = hadoop_path(self.spark, f"{self.path}/[0-9]*-*")
         live, highest = [], 0
-        for entry in reversed(files.globStatus(hadoop_path(f"{self.path}/[0-9]*-*")) or []):
+        for entry in reversed(files.globStatus(pattern) or []):
             version = _Version.of(entry.getPath().getName())
             highest = max(highest, version.number)
-            if files.exists(hadoop_path(entry.getPath(), "_SUCCESS")):
+            if files.exists(entry.getPath().suffix("/_SUCCESS")):
                 live.insert(0, version)
                 if version.kind == _FULL:
                     break

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spatecast.runtime import hadoop_path
+
 SCHEMAS = {
     "watersheds": """watershed_id bigint, slug string, short_name string, full_name string, start_mode string,
         stage_thresholds_m struct<action: double, minor: double, moderate: double, major: double>,
@@ -34,6 +36,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The table's files as a stream, in the order in which they landed."""
+    files, path = hadoop_path(spark, table_path(data_dir, name))
+    if not files.exists(path):
+        raise FileNotFoundError(f"There is no table at {path}.")
     # Written as a pattern, the path may match a single file as well as a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
