@@ -2,38 +2,39 @@
 
 from pyspark.sql import DataFrame
 
-from spatecast.functions.expressions import computed_once, struct
+from spatecast.functions.expressions import array, computed_once, struct
 from spatecast.functions.parsing import is_json, strict_json
 
+_TYPE = "try_variant_get(geometry, '$.type', 'string')"
+_COORDINATES = "to_json(try_variant_get(geometry, '$.coordinates'))"
+
 # Wrapping gives the coordinates of every supported geometry the depth of a multi-polygon.
-_AS_MULTI_POLYGON = """CASE geometry.type
-    WHEN 'Point' THEN concat('[[[', to_json(geometry.coordinates), ']]]')
-    WHEN 'Polygon' THEN concat('[', to_json(geometry.coordinates), ']')
-    WHEN 'MultiPolygon' THEN to_json(geometry.coordinates) END"""
+_AS_MULTI_POLYGON = f"""CASE {_TYPE}
+    WHEN 'Point' THEN concat('[[[', {_COORDINATES}, ']]]')
+    WHEN 'Polygon' THEN concat('[', {_COORDINATES}, ']')
+    WHEN 'MultiPolygon' THEN {_COORDINATES} END"""
+
 
-_WELL_SHAPED = """forall(shape.rings, ring -> forall(ring, vertex ->
-    abs(get(vertex, 0)) < double('inf') AND abs(get(vertex, 1)) < double('inf')))"""
+def _geometries(text: str) -> str:
+    """Each feature's geometry as a variant, so that a misshapen one does not spoil its neighbours."""
+    of_objects = strict_json(text, "features array<struct<geometry: variant>>") + ".features.geometry"
+    # The first way skips the properties unread, but gives up on a list that holds anything but objects.
+    any_values = strict_json(text, "features array<variant>") + ".features"
+    return f"coalesce({of_objects}, transform({any_values}, feature -> try_variant_get(feature, '$.geometry')))"
 
 
 def decode_geojson(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by the file's point and polygon ``features`` and its ``problem``, if any.
-
-    Features are parsed one by one, so a misshapen one does not spoil its neighbours.
-    """
-    text = "try_validate_utf8(string(file_bytes))"
-    listed = strict_json("text", "features array<string>") + ".features"
-    geometry = strict_json("feature", "geometry struct<type: string, coordinates: variant>") + ".geometry"
-    rings = f"flatten({strict_json(_AS_MULTI_POLYGON, 'array<array<array<array<double>>>>')})"
-    flat_rings = "transform(shape.rings, ring -> transform(ring, vertex -> slice(vertex, 1, 2)))"
-
-    geometries = f"transform(listed, feature -> {geometry})"
-    shapes = f"transform({geometries}, geometry -> {struct(geom_type='geometry.type', rings=rings)})"
-    kept = f"filter({shapes}, shape -> {_WELL_SHAPED})"
-    features = f"transform({kept}, shape -> {struct(geom_type='shape.geom_type', rings=flat_rings)})"
-    problem = "IF(listed IS NULL, 'not a JSON object with a list of features', NULL)"
+    """Replace ``file_bytes`` by the file's point and polygon ``features`` and its ``problem``, if any."""
+    # Only a JSON number's text can be cast: strings keep their quotes.
+    vertex = array(f"try_cast(to_json(get(vertex, {axis})) AS double)" for axis in (0, 1))
+    polygons = strict_json(_AS_MULTI_POLYGON, "array<array<array<array<variant>>>>")
+    rings = f"transform(flatten({polygons}), ring -> transform(ring, vertex -> {vertex}))"
+    shapes = f"transform(geometries, geometry -> {struct(geom_type=_TYPE, rings=rings)})"
+    features = f"filter({shapes}, shape -> forall(flatten(flatten(shape.rings)), value -> abs(value) < double('inf')))"
+    problem = "IF(geometries IS NULL, 'not a JSON object with a list of features', NULL)"
     return (
-        files.select("*", computed_once(text=text))
-        .select("*", computed_once(listed=f"IF({is_json('text')}, {listed}, NULL)"))
+        files.select("*", computed_once(text="try_validate_utf8(string(file_bytes))"))
+        .select("*", computed_once(geometries=f"IF({is_json('text')}, {_geometries('text')}, NULL)"))
         .select("*", computed_once(features=f"coalesce({features}, array())", problem=problem))
-        .drop("file_bytes", "text", "listed")
+        .drop("file_bytes", "text", "geometries")
     )
