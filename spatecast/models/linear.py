@@ -29,6 +29,7 @@ from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, RAIN_MEMOR
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.scenarios import baseline_only, under_scenarios
 from spatecast.operators.splits import with_sequences
+from spatecast.runtime import spread
 from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
 
 PENALTY = 1.0
@@ -79,6 +80,16 @@ def fit_models(rows: DataFrame) -> DataFrame:
     return fit_each(task_rows(rows.where("train_rows > 0")), _fit, _MODEL_SCHEMA)
 
 
+def evaluate_and_refit(rows: DataFrame) -> DataFrame:
+    """Each watershed's model on all its rows, beside the holdout estimates of a model on its training rows."""
+
+    def fit_twice(record: Record) -> dict:
+        estimates = _fit(record)["estimates"]
+        return _fit(record._replace(train_rows=len(record.days))) | record.holdout(estimates)
+
+    return fit_each(task_rows(rows.where("train_rows > 0")), fit_twice, _MODEL_SCHEMA)
+
+
 def model_terms(models: DataFrame) -> DataFrame:
     """One row per feature, and one for the intercept."""
     names = array(map(literal, (*FEATURE_NAMES, "intercept")))
@@ -108,7 +119,7 @@ def _advance(state: str, daily_rain: str) -> str:
 def forecast(models: DataFrame, ready: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
     """Forecast recursively, entirely in Spark expressions: across the bridge once, then per scenario."""
     observed = struct(day="last_observed", rain=f"slice(rain_tail, -{RAIN_MEMORY}, {RAIN_MEMORY})", levels="level_tail")
-    bridged = join_by_watershed(ready, models).select(
+    bridged = join_by_watershed(ready, spread(models, "watershed_id")).select(
         "*", computed_once(before_window=_advance(observed, "slice(future_rain, 1, bridge_days)"))
     )
     starts = baseline_only(bridged) if scenarios is None else under_scenarios(bridged, scenarios)

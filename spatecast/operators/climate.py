@@ -41,14 +41,31 @@ def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def annual_projection(days: DataFrame) -> DataFrame:
+def month_totals(days: DataFrame) -> DataFrame:
+    """Sums and counts of the daily means per month. The yearly and the monthly summaries both follow from these."""
+    return days.groupBy("watershed_id", "climate_period", *named(month_start="trunc(date, 'month')")).agg(
+        *named(
+            # As an aggregate, the year keeps filters on it from being pushed down to a second parse of each date.
+            year="year(min(date))",
+            day_count="count(*)",
+            precip_sum="sum(precip_mm_day)",
+            precip_days="count(precip_mm_day)",
+            tmean_sum="sum(tmean_c)",
+            tmean_days="count(tmean_c)",
+        )
+    )
+
+
+def annual_projection(months: DataFrame) -> DataFrame:
     """Total rain and mean temperature of every projected year, complete or not."""
     return (
-        days.where("climate_period = 'future'")
-        .groupBy("watershed_id", *named(year="year(date)"))
+        months.where("climate_period = 'future'")
+        .groupBy("watershed_id", "year")
         .agg(
             *named(
-                annual_precip_mm="coalesce(sum(precip_mm_day), 0D)", avg_tmean_c="avg(tmean_c)", day_count="count(*)"
+                annual_precip_mm="coalesce(sum(precip_sum), 0D)",
+                avg_tmean_c="try_divide(sum(tmean_sum), sum(tmean_days))",
+                day_count="sum(day_count)",
             )
         )
     )
@@ -64,25 +81,23 @@ def annual_series(annual: DataFrame) -> DataFrame:
     )
 
 
-def month_year_means(days: DataFrame) -> DataFrame:
-    """Mean daily rain and temperature of every month of the comparison years."""
-    compared = " OR ".join(
-        f"(climate_period = '{period}' AND year BETWEEN {first} AND {last})"
+def is_compared(year: str) -> str:
+    """Whether ``year`` is one of the comparison years of the row's period."""
+    return " OR ".join(
+        f"(climate_period = '{period}' AND {year} BETWEEN {first} AND {last})"
         for period, (first, last) in PERIOD_YEARS.items()
     )
-    return (
-        days.groupBy("watershed_id", "climate_period", *named(month_start="trunc(date, 'month')"))
-        .agg(
-            *named(
-                year="year(min(date))",
-                month="month(min(date))",
-                day_count="count(*)",
-                precip_monthly_mean="avg(precip_mm_day)",
-                tmean_monthly_mean="avg(tmean_c)",
-            )
-        )
-        .where(compared)
-        .drop("month_start")
+
+
+def month_year_means(months: DataFrame) -> DataFrame:
+    """Mean daily rain and temperature of every month of the comparison years."""
+    return months.where(is_compared("year")).selectExpr(
+        "watershed_id",
+        "climate_period",
+        "year",
+        "month(month_start) AS month",
+        "day_count",
+        *(f"try_divide({variable}_sum, {variable}_days) AS {variable}_monthly_mean" for variable in _VARIABLES),
     )
 
 

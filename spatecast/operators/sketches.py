@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spatecast.functions.expressions import array, named
-from spatecast.operators.climate import PERIOD_YEARS
+from spatecast.operators.climate import is_compared
 
 LEVEL_PERCENTILES = (5, 50, 90, 95, 99)
 RAIN_PER_MILLE = (900, 950, 990, 995)
@@ -35,12 +35,8 @@ def level_quantiles(typed: DataFrame) -> DataFrame:
 
 def rain_extremes(climate_days: DataFrame) -> DataFrame:
     """Upper quantiles of daily rain in the comparison years of each period, dry days included."""
-    in_period = " ".join(
-        f"WHEN climate_period = '{period}' AND year(date) BETWEEN {first} AND {last} THEN precip_mm_day"
-        for period, (first, last) in PERIOD_YEARS.items()
-    )
     keys = ["watershed_id", "climate_period"]
-    compared = climate_days.select(*keys, *named(rain=f"CASE {in_period} END"))
+    compared = climate_days.select(*keys, *named(rain=f"IF({is_compared('year(date)')}, precip_mm_day, NULL)"))
     return _quantiles(compared, keys, "rain", RAIN_PER_MILLE, of=1000, accuracy=10_000).toDF(
         *keys, "per_mille", "day_count", "precip_mm_day"
     )

@@ -28,7 +28,7 @@ def climate_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_month_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rain and temperature of every month in the two comparison periods."""
-    return climate.month_year_means(Inputs(spark, data_dir).climate_days)
+    return climate.month_year_means(Inputs(spark, data_dir).climate_months)
 
 
 def climate_monthly_comparison(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spatecast.functions.dates import run_day
+from spatecast.models import linear
 from spatecast.operators import boundaries, climate, features, gauge, rain, readiness, splits
 from spatecast.runtime import concurrently, materialize, spread
 from spatecast.settings import DEFAULT_RUN_AT
@@ -24,15 +25,21 @@ def refuse_any(findings: DataFrame, message: str) -> None:
 
 
 class Inputs:
-    """Lazy views of one data folder as of one run instant."""
+    """Lazy views of one data folder as of one run instant.
+
+    A view is built on first use from the views it needs as they are then, so ``share`` the inner ones first.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT):
         self.spark, self.data_dir, self.run_at, self.today = spark, data_dir, run_at, run_day(run_at)
 
     def share(self, *views: str) -> "Inputs":
         """Compute the named views now, side by side, because several steps are going to read them."""
-        stored = concurrently(self.spark, *(partial(materialize, getattr(self, name)) for name in views))
-        vars(self).update(zip(views, stored))
+
+        def store(name: str) -> None:
+            setattr(self, name, materialize(getattr(self, name)))
+
+        concurrently(self.spark, *(partial(store, name) for name in views))
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -102,16 +109,28 @@ class Inputs:
         return splits.model_rows(features.add_features(spread(self.ready_days, "watershed_id")))
 
     @cached_property
+    def linear_models(self) -> DataFrame:
+        return linear.evaluate_and_refit(self.model_rows)
+
+    @cached_property
+    def linear_forecast(self) -> DataFrame:
+        return linear.forecast(self.linear_models, self.ready, self.scenarios)
+
+    @property
     def climate_days(self) -> DataFrame:
         return climate.daily_means(self.table("climate_readings"))
 
     @cached_property
+    def climate_months(self) -> DataFrame:
+        return climate.month_totals(self.climate_days)
+
+    @property
     def climate_years(self) -> DataFrame:
-        return climate.annual_projection(self.climate_days)
+        return climate.annual_projection(self.climate_months)
 
-    @cached_property
+    @property
     def climatology(self) -> DataFrame:
-        return climate.monthly_climatology(climate.month_year_means(self.climate_days))
+        return climate.monthly_climatology(climate.month_year_means(self.climate_months))
 
     @cached_property
     def map_files(self) -> DataFrame:

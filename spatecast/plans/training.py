@@ -159,7 +159,7 @@ def evaluate(rows: DataFrame, output: Output, forests: ForestSettings, networks:
     concurrently(
         spark,
         lambda: exports.model_metrics(output, scores),
-        lambda: exports.test_predictions(output, predictions),
+        lambda: exports.holdout_predictions(output, predictions),
         lambda: exports.feature_importances(output, importances),
         lambda: exports.feature_list(output, importances),
     )

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +22,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Raw text compresses about twentyfold and is costly to parse, so small files are worth splitting.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # One job generates more classes than the default cache holds, and would compile them again and again.
+        "spark.sql.codegen.cache.maxEntries": "4000",
         # Streaming state grows with the days on record, so it is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -53,13 +56,14 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
     The copy is a new table in shared storage, so it survives lost executors. It is removed when the
-    application ends.
+    application ends. A column ``partition_by`` becomes the last one, and filters on it skip other files.
     """
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     files, created = hadoop_path(spark, path)
     files.deleteOnExit(created)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = sorted(rows.schema, key=lambda column: column.name == partition_by)
+    return spark.read.schema(StructType(stored)).parquet(path)
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spatecast.models import linear
 from spatecast.operators import rain, readiness
 from spatecast.operators.merging import DAY_KEYS, day_winners
-from spatecast.operators.splits import without_holdout
 from spatecast.plans.inputs import Inputs
-from spatecast.runtime import concurrently, materialize
+from spatecast.runtime import materialize
 from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sinks.output import Output
 from spatecast.sources.tables import stream_table
@@ -54,17 +53,13 @@ def stream_forecast_refresh(
 
     Each run day has its own checkpoint and tables. Watersheds with rain in their gauge record are left out.
     """
-    data, output = Inputs(spark, data_dir, run_at).share("gauge_days"), Output(spark, out_dir)
-    windows, models = concurrently(
-        spark,
-        lambda: materialize(data.windows.where("rain_source = 'weather'")),
-        lambda: materialize(linear.fit_models(without_holdout(data.model_rows))),
-    )
+    data = Inputs(spark, data_dir, run_at).share("gauge_days").share("windows", "linear_models")
+    windows, output = data.windows.where("rain_source = 'weather'"), Output(spark, out_dir)
 
     def reissue(answers: DataFrame) -> DataFrame:
         """A withdrawn forecast is a single row without a date, which displaces the watershed's stored rows."""
         assessed = readiness.assess(windows.join(answers, "watershed_id", "left_semi"), rain.merged_basin_rain(answers))
-        days = linear.forecast(models, assessed.where("status = 'ok'")).drop("scenario")
+        days = linear.forecast(data.linear_models, assessed.where("status = 'ok'")).drop("scenario")
         return answers.select("watershed_id").join(days, "watershed_id", "left")
 
     name = f"live_forecast_{data.today:%Y%m%d}"
