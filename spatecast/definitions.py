@@ -37,4 +37,5 @@ def definition(name: str) -> str:
 
 
 def defined_names() -> list[str]:
+    """The names of all definitions, those of shared steps included."""
     return sorted(_FILES)

@@ -36,6 +36,7 @@ def utc_date(instant: str) -> str:
 
 
 def run_zone_date(instant: str) -> str:
+    """The run day on which ``instant`` falls."""
     return utc_date(f"from_utc_timestamp({instant}, '{RUN_ZONE}')")
 
 
@@ -46,6 +47,7 @@ def falls_on(instant: str, day: date) -> str:
 
 
 def month_name(month: str) -> str:
+    """The full English name of a month from 1 to 12."""
     return f"date_format(make_date(2000, {month}, 15), 'MMMM')"
 
 

@@ -129,11 +129,12 @@ def balance(prepared: DataFrame, *keys: str) -> DataFrame:
 
 
 def grouped(prepared: DataFrame, *keys: str) -> GroupedData:
-    # A watershed has a single train_rows. Naming it lets Spark keep the partitioning of ``balance``.
+    """Group by watershed and ``keys``. Naming its ``train_rows`` too lets Spark keep the partitions of ``balance``."""
     return prepared.groupBy("train_rows", "watershed_id", *keys)
 
 
 def first_row(group: pa.Table, *columns: str) -> dict:
+    """The values of columns that are the same throughout the group."""
     return {name: group[name][0].as_py() for name in columns}
 
 

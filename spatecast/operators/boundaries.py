@@ -51,6 +51,7 @@ def _extent() -> dict[str, str]:
 
 
 def bounding_boxes(features: DataFrame) -> DataFrame:
+    """The extent of each watershed's features on a plain plane, with their counts."""
     return (
         features.groupBy("watershed_id")
         .agg(*named(feature_count="count(*)", vertex_count="sum(size(flatten(rings)))", **_extent()))

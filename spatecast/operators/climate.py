@@ -120,6 +120,7 @@ def monthly_climatology(month_years: DataFrame) -> DataFrame:
 
 
 def monthly_comparison(climatology: DataFrame) -> DataFrame:
+    """The mean, lowest and highest month-year mean of each variable and period."""
     return climatology.select("watershed_id", "month", "month_name", *_BANDS)
 
 

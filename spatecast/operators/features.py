@@ -53,6 +53,7 @@ HISTORY_FEATURES = (
 
 
 def seasonal_features(day: str) -> dict[str, str]:
+    """The features that depend on the date alone, by name."""
     angle = f"2D * pi() * dayofyear({day}) / {DAYS_PER_YEAR}D"
     return {"sin_doy": f"sin({angle})", "cos_doy": f"cos({angle})", "month": f"month({day})"}
 

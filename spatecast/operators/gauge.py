@@ -52,6 +52,7 @@ def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
 
 
 def observed_days(days: DataFrame) -> DataFrame:
+    """The days with a level. Rain on other days is left out with them."""
     return days.where("wl_m IS NOT NULL").select("watershed_id", "date", "wl_m", "precip_mm")
 
 

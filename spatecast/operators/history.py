@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from spatecast.functions.dates import run_zone_date, utc_date
 from spatecast.functions.expressions import named, struct, unfold
 from spatecast.operators.gauge import typed_readings
+from spatecast.operators.joins import join_on_few_values
 from spatecast.operators.readiness import add_window
 
 
@@ -57,9 +58,9 @@ def windows_at_runs(runs: DataFrame, watersheds: DataFrame, readings: DataFrame)
         .join(watersheds.select("watershed_id", "start_mode"), "watershed_id")
         .select("*", *named(day=f"explode({days_in_force})"))
     )
-    at_runs = states.join(
-        runs.select("*", *named(day=utc_date("started_at"), run_date=run_zone_date("started_at"))), "day"
-    ).where("valid_from <= started_at AND (valid_until IS NULL OR started_at < valid_until)")
+    dated_runs = runs.select("*", *named(day=utc_date("started_at"), run_date=run_zone_date("started_at")))
+    in_force = "valid_from <= started_at AND (valid_until IS NULL OR started_at < valid_until)"
+    at_runs = join_on_few_values(states, dated_runs, "day").where(in_force)
     return (
         add_window(at_runs, "run_date")
         .where("forecast_start IS NOT NULL")

@@ -1,7 +1,11 @@
-"""Joining tables that all grow with the network."""
+"""The two ways in which tables that grow with the network are joined."""
 
 from pyspark.sql import DataFrame
 
+from spatecast.functions.expressions import named
+
+_SALTS = 128
+
 
 def join_by_watershed(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """A sort-merge join on ``watershed_id``.
@@ -10,3 +14,14 @@ def join_by_watershed(left: DataFrame, right: DataFrame, how: str = "inner") ->
     it must not choose to broadcast one. Most are already partitioned by watershed and need no shuffle.
     """
     return left.join(right.hint("merge"), "watershed_id", how)
+
+
+def join_on_few_values(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An inner join with a short table on a ``key`` that all watersheds share a few values of.
+
+    Spark broadcasts ``lookup`` if its files pass the size check. If not, a salt from the watershed
+    keeps the shuffle from sending all rows to a handful of tasks.
+    """
+    salted = rows.select("*", *named(salt=f"pmod(hash(watershed_id), {_SALTS})"))
+    copies = lookup.select("*", *named(salt=f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies, [key, "salt"]).drop("salt")

@@ -31,6 +31,7 @@ def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """Turn day sums into observed days."""
     return sums.where("level_count > 0").select(
         *DAY_KEYS, *named(wl_m="try_divide(level_sum, level_count)", precip_mm="coalesce(rain_sum, 0D)"), *keep
     )

@@ -70,6 +70,7 @@ def gauge_records(days: DataFrame) -> DataFrame:
 
 
 def context_tails(records: DataFrame) -> DataFrame:
+    """The last observed days of each record, and whether they suffice for a feature row and for a sequence."""
     return records.where("observed_days > 0").select(
         "watershed_id",
         "last_observed",
@@ -108,6 +109,7 @@ def forecast_windows(watersheds: DataFrame, records: DataFrame, today: date) ->
 
 
 def window_refusals(windows: DataFrame) -> DataFrame:
+    """The configured watersheds that have no window, and why."""
     reason = "IF(last_observed IS NULL, 'no_levels', 'bad_start_mode')"
     return windows.where("forecast_start IS NULL").select("watershed_id", "start_mode", *named(reason=reason))
 

@@ -40,6 +40,7 @@ def fit_scalers(rows: DataFrame) -> DataFrame:
 
 
 def standardise(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Apply each watershed's scalers to its training and test rows."""
     listed = scalers.groupBy("watershed_id").agg(*named(fit=sorted_list("position", "center", "scale")))
     *features, level = (f"({name} - fit[{at}].center) / fit[{at}].scale" for at, name in enumerate(_SCALED_COLUMNS))
     return join_by_watershed(rows, listed).select(

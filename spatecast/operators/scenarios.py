@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.expressions import array, literal, named
+from spatecast.operators.joins import join_on_few_values
 
 BASELINE = "baseline"
 
@@ -18,26 +19,24 @@ _REFUSAL = f"""CASE WHEN NOT array_contains({_KINDS}, kind) THEN 'unknown_kind'
 
 
 def refused_scenarios(scenarios: DataFrame) -> DataFrame:
+    """The scenarios of an unknown kind or with the baseline's name, with the ``reason``."""
     return scenarios.select("*", *named(reason=_REFUSAL)).where("reason IS NOT NULL")
 
 
 def under_scenarios(assessed: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per watershed and ``scenario``, the baseline included, with that scenario's ``future_rain``.
 
-    Each watershed asks for the scenarios of the supported kinds. As this is an equi-join, the planner
-    broadcasts the scenario table after checking its size, and shuffles if it ever outgrows that.
+    Each watershed asks for the scenarios of the supported kinds, which makes this an equi-join.
     """
     baseline = scenarios.sparkSession.sql(f"VALUES ('{BASELINE}', 'multiply', 1D) AS t(scenario, kind, amount)")
     accepted = scenarios.where(f"{_REFUSAL} IS NULL").selectExpr("column_prefix AS scenario", "kind", "amount")
     effect = " ".join(f"WHEN kind = '{kind}' THEN {rain}" for kind, rain in _EFFECTS.items())
     changed = f"transform(future_rain, (rain, step) -> CASE WHEN step < bridge_days THEN rain {effect} END)"
-    return (
-        assessed.select("*", *named(kind=f"explode({_KINDS})"))
-        .join(accepted.unionByName(baseline), "kind")
-        .withColumn("future_rain", F.expr(changed))
-        .drop("kind", "amount")
-    )
+    asking = assessed.select("*", *named(kind=f"explode({_KINDS})"))
+    paired = join_on_few_values(asking, accepted.unionByName(baseline), "kind")
+    return paired.withColumn("future_rain", F.expr(changed)).drop("kind", "amount")
 
 
 def baseline_only(assessed: DataFrame) -> DataFrame:
+    """As ``under_scenarios`` without any scenario."""
     return assessed.withColumn("scenario", F.lit(BASELINE))

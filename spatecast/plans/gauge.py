@@ -58,7 +58,7 @@ def annual_stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of each gauge's readings, to judge its flood thresholds against."""
+    """Approximate percentiles of each gauge's readings, to compare its flood thresholds with."""
     return sketches.level_quantiles(_typed(spark, data_dir))
 
 

@@ -11,7 +11,8 @@ WITH months AS (
     FROM months
     WHERE climate_period = 'historical'
 ), future AS (
-    SELECT watershed_id, "month", COLUMNS('(precip_.*|tmean_.*)') AS '\1_future' FROM months WHERE climate_period = 'future'
+    SELECT watershed_id, "month", COLUMNS('(precip_.*|tmean_.*)') AS '\1_future'
+    FROM months WHERE climate_period = 'future'
 )
 SELECT watershed_id, "month", monthname(make_date(2001, "month", 1)) AS month_name, COLUMNS('precip_.*|tmean_.*')
 FROM past FULL JOIN future USING (watershed_id, "month")

@@ -12,7 +12,8 @@ WITH headings(column_no, column_name, label) AS (VALUES
     (12, 'storage_5mm_predicted_wl_m', 'Storage 5 mm Predicted WL (m)'),
     (13, 'storage_5mm_water_level_stage', 'Storage 5 mm Water Level Stage')
 ), plain AS (
-    SELECT watershed_id, forecast_day, headings.*, to_json(t) ->> column_name AS shown, try_cast(shown AS DOUBLE) AS amount
+    SELECT watershed_id, forecast_day, headings.*, to_json(t) ->> column_name AS shown,
+        try_cast(shown AS DOUBLE) AS amount
     FROM forecast_wide_table t, headings
 )
 SELECT watershed_id, forecast_day, column_no, column_name, label,

@@ -6,5 +6,6 @@ FROM watersheds JOIN (
     WHERE forecast_day = 1
     GROUP BY watershed_id
     UNION ALL
-    SELECT watershed_id, forecast_day + 1, string_agg(cell_text, ',' ORDER BY column_no) FROM forecast_cells GROUP BY ALL
+    SELECT watershed_id, forecast_day + 1, string_agg(cell_text, ',' ORDER BY column_no)
+    FROM forecast_cells GROUP BY ALL
 ) USING (watershed_id)

@@ -9,11 +9,13 @@ WITH RECURSIVE walk AS (
     UNION ALL
     SELECT watershed_id, scenario, date, forecast_day, rains, list_prepend(intercept + list_sum(list_transform(
         rains[1:15] || [list_sum(rains[1:3]), list_sum(rains[1:7]), list_sum(rains[1:14]), list_sum(rains[1:30])]
-            || levels[1:7] || [list_avg(levels[1:3]), list_avg(levels[1:7]), list_avg(levels[1:14]), levels[1] - levels[2]]
+            || levels[1:7]
+            || [list_avg(levels[1:3]), list_avg(levels[1:7]), list_avg(levels[1:14]), levels[1] - levels[2]]
             || [sin(2 * pi() * dayofyear(date) / 365.25), cos(2 * pi() * dayofyear(date) / 365.25), month(date)],
         lambda x, i: weights[i] * (x - centers[i]) / scales[i])), levels[1:14])
     FROM (
-        SELECT s.watershed_id, s.scenario, s.date, s.forecast_day, list_prepend(precip_mm, w.rains[1:29]) AS rains, levels
+        SELECT s.watershed_id, s.scenario, s.date, s.forecast_day, list_prepend(precip_mm, w.rains[1:29]) AS rains,
+            levels
         FROM walk w
         JOIN scenario_rain s ON s.watershed_id = w.watershed_id AND s.scenario = w.scenario AND s.date = w.date + 1
     ) JOIN ridge_models USING (watershed_id)

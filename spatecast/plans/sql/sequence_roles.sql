@@ -1,7 +1,8 @@
 -- uses: model_rows
 SELECT watershed_id, date,
     CASE WHEN split = 'test' THEN 'test'
-        WHEN count(*) OVER w >= 40 AND row_number() OVER (w ORDER BY date DESC) <= 0.15 * count(*) OVER w THEN 'validation'
+        WHEN count(*) OVER w >= 40 AND row_number() OVER (w ORDER BY date DESC) <= 0.15 * count(*) OVER w
+            THEN 'validation'
         ELSE 'fit' END AS "role"
 FROM model_rows
 WHERE row_pos >= 13

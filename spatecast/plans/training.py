@@ -21,6 +21,8 @@ from spatecast.sinks.output import Output
 
 
 class Evaluation(NamedTuple):
+    """The stored results of scoring the three models."""
+
     predictions: DataFrame
     metrics: DataFrame
     importances: DataFrame

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spatecast.operators import climate, gauge
 from spatecast.operators.merging import DAY_KEYS, UPLOAD_PRECEDENCE, newest_upload_days
 from spatecast.plans.inputs import Inputs
-from spatecast.runtime import concurrently
+from spatecast.runtime import concurrently, spread
 from spatecast.sinks.output import Output
 from spatecast.sinks.tables import StoredTable
 from spatecast.sources import uploads
@@ -28,13 +28,14 @@ def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gauge_upload_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store each gauge file as a gap-free daily series, and quarantine the files that cannot be read."""
-    output = Output(spark, out_dir)
-    files = uploads.inspect_gauge_files(Inputs(spark, data_dir).documents("gauge_uploads"))
-    cleaned = gauge.fill_calendar(upload_days(files, "upload_id"), "upload_id")
+    output, sent = Output(spark, out_dir), Inputs(spark, data_dir).table("gauge_uploads")
+    # Each file is cleaned on its own, so moving the files once spares their lines two shuffles.
+    days = upload_days(uploads.inspect_gauge_files(spread(sent, "upload_id")), "upload_id")
+    cleaned, refused = gauge.fill_calendar(days, "upload_id"), uploads.refused_files(uploads.inspect_gauge_files(sent))
     stored, _ = concurrently(
         spark,
         lambda: output.table("gauge_upload_days").replace(cleaned),
-        lambda: output.report("quarantined_gauge_files", uploads.refused_files(files)),
+        lambda: output.report("quarantined_gauge_files", refused),
     )
     return stored
 

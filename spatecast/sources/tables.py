@@ -28,6 +28,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table with its declared schema."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     # Joins add this filter to some branches of a plan. Stating it for all keeps the branches equal,
     # so Spark scans and shuffles the table once for all of them.

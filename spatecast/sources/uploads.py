@@ -64,6 +64,7 @@ def inspect_climate_files(uploads: DataFrame) -> DataFrame:
 
 
 def header_report(files: DataFrame) -> DataFrame:
+    """What inspection found, without the files' contents."""
     return files.select("upload_id", "watershed_id", "header_fields", "data_rows", "status", "missing_names")
 
 
