@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from spatecast.functions.dates import falls_on
 from spatecast.functions.expressions import array, literal, named, struct, unfold
+from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.weather import point_rain
 
 # In rising precedence: where both give a day, the forecast endpoint has the fresher data.
@@ -43,7 +44,7 @@ def latest_answers(parsed: DataFrame, *keys: str) -> DataFrame:
 
 def changed_answers(arrived: DataFrame, in_use: DataFrame) -> DataFrame:
     """The latest answers of the watersheds for which ``arrived`` has a newer one than ``in_use``."""
-    both = arrived.join(in_use.withColumnsRenamed({name: f"old_{name}" for name in ENDPOINTS}), "watershed_id", "left")
+    both = join_by_watershed(arrived, in_use.withColumnsRenamed({name: f"old_{name}" for name in ENDPOINTS}), "left")
     newest = {name: f"greatest({name}, old_{name})" for name in ENDPOINTS}
     is_newer = " OR ".join(f"NOT {newest[name]}.response_id <=> old_{name}.response_id" for name in ENDPOINTS)
     return both.where(is_newer).select("watershed_id", *named(**newest))
@@ -75,7 +76,7 @@ def forecast_skill(response_rain: DataFrame, gauge_days: DataFrame) -> DataFrame
         return f"sum(responses * {value}) / sum(responses)"
 
     return (
-        forecasts.join(measured, ["watershed_id", "date"])
+        forecasts.join(measured.hint("merge"), ["watershed_id", "date"])
         .select("*", *named(error="forecast_mm - precip_mm"))
         .groupBy("watershed_id", "lead_days")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spatecast.functions.expressions import array, named
 from spatecast.models import linear
 from spatecast.operators import features, gauge, splits
+from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.scenarios import BASELINE
 from spatecast.plans.inputs import Inputs
 from spatecast.settings import DEFAULT_RUN_AT
@@ -51,7 +52,7 @@ class ResumableRun:
         """Each finished or refused watershed, with what is stored for it."""
         peak = f"max(predicted_wl_m) FILTER (WHERE scenario = '{BASELINE}')"
         stored = self.forecast.read().groupBy("watershed_id").agg(*named(published_rows="count(*)", peak_wl_m=peak))
-        entries = self.ledger.read().join(stored, "watershed_id", "left").fillna({"published_rows": 0})
+        entries = join_by_watershed(self.ledger.read(), stored, "left").fillna({"published_rows": 0})
         return entries.select("watershed_id", "status", "published_rows", "peak_wl_m", "attempt")
 
     def _begin(self) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatecast.models import linear
 from spatecast.operators import rain, readiness
+from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.merging import DAY_KEYS, day_winners
 from spatecast.plans.inputs import Inputs
 from spatecast.runtime import materialize
@@ -60,7 +61,7 @@ def stream_forecast_refresh(
         """A withdrawn forecast is a single row without a date, which displaces the watershed's stored rows."""
         assessed = readiness.assess(windows.join(answers, "watershed_id", "left_semi"), rain.merged_basin_rain(answers))
         days = linear.forecast(data.linear_models, assessed.where("status = 'ok'")).drop("scenario")
-        return answers.select("watershed_id").join(days, "watershed_id", "left")
+        return join_by_watershed(answers.select("watershed_id"), days, "left")
 
     name = f"live_forecast_{data.today:%Y%m%d}"
     landed = stream_table(spark, data_dir, "weather_responses", files_per_batch)
