@@ -1 +1 @@
-"""Scalar rules. Each takes column names or SQL expressions as text and returns a SQL expression."""
+"""Column functions: the rules for reading, classifying and showing single values. All run inside the JVM."""

@@ -3,8 +3,13 @@
 from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from spatecast.settings import RUN_ZONE
 
+_SECONDS_PER_DAY = 86_400
+
 
 def _in_run_zone(instant: datetime) -> datetime:
     if instant.tzinfo is None:
@@ -23,39 +28,33 @@ def clock_label(instant: datetime) -> str:
     return f"{local:%Y-%m-%d %I:%M} {'AM' if local.hour < 12 else 'PM'} {local.tzname()}"
 
 
-def date_literal(day: date) -> str:
-    return f"DATE'{day.isoformat()}'"
-
-
-def instant_literal(instant: datetime) -> str:
-    return f"TIMESTAMP'{_in_run_zone(instant).isoformat()}'"
-
-
-def utc_date(instant: str) -> str:
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+def utc_date(instant: Column | str) -> Column:
+    """The UTC day on which ``instant`` falls. A plain cast would use the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def run_zone_date(instant: str) -> str:
+def run_zone_date(instant: Column | str) -> Column:
     """The run day on which ``instant`` falls."""
-    return utc_date(f"from_utc_timestamp({instant}, '{RUN_ZONE}')")
+    return utc_date(F.from_utc_timestamp(instant, RUN_ZONE))
 
 
-def falls_on(instant: str, day: date) -> str:
+def falls_on(instant: Column, day: date) -> Column:
     """Whether ``instant`` is on that run day, stated as a range so that it reaches the file scan."""
-    start, end = (datetime.combine(day + timedelta(days), time(), ZoneInfo(RUN_ZONE)) for days in (0, 1))
-    return f"{instant} >= {instant_literal(start)} AND {instant} < {instant_literal(end)}"
+    midnight = time(tzinfo=ZoneInfo(RUN_ZONE))
+    start, end = datetime.combine(day, midnight), datetime.combine(day + timedelta(days=1), midnight)
+    return (instant >= F.lit(start)) & (instant < F.lit(end))
 
 
-def month_name(month: str) -> str:
+def month_name(month: Column | str) -> Column:
     """The full English name of a month from 1 to 12."""
-    return f"date_format(make_date(2000, {month}, 15), 'MMMM')"
+    return F.date_format(F.make_date(F.lit(2000), month, F.lit(15)), "MMMM")
 
 
-def day_label(day: str) -> str:
+def day_label(day: Column | str) -> Column:
     """Such as ``June 5, 2026``."""
-    return f"concat({month_name(f'month({day})')}, ' ', day({day}), ', ', year({day}))"
+    return F.date_format(day, "MMMM d, yyyy")
 
 
-def month_label(day: str) -> str:
+def month_label(day: Column | str) -> Column:
     """Such as ``Sep 2025``."""
-    return f"concat(monthname({day}), ' ', year({day}))"
+    return F.date_format(day, "MMM yyyy")

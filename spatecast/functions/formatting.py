@@ -1,39 +1,60 @@
 """How values are shown in files, tables and charts."""
 
+from collections.abc import Mapping
+from string import Formatter
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from spatecast.functions.expressions import literal
 from spatecast.settings import TOLERANCE
 
 _MARKUP_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
-def rounded(number: str) -> str:
+def rounded(number: Column) -> Column:
     """Round to two decimals, half to even. A value within the tolerance of a tie is one: 2.675 gives 2.68."""
-    cents, nearest_half = f"({number}) * 100D", f"rint(({number}) * 200D) / 2D"
-    snapped = f"IF(abs({cents} - {nearest_half}) <= 100D * {TOLERANCE}, {nearest_half}, {cents})"
+    cents = number * 100
+    nearest_half = F.rint(number * 200) / 2
+    snapped = F.when(F.abs(cents - nearest_half) <= 100 * TOLERANCE, nearest_half).otherwise(cents)
     # Adding zero turns a negative zero into a plain one.
-    return f"(rint({snapped}) / 100D + 0D)"
+    return F.rint(snapped) / 100 + 0.0
 
 
-def two_decimals(number: str) -> str:
+def two_decimals(number: Column) -> Column:
     """The rounded number as text with exactly two decimals; null stays null."""
-    return f"CASE WHEN {number} IS NOT NULL THEN format_string('%.2f', {rounded(number)}) END"
+    return F.when(number.isNotNull(), F.format_string("%.2f", rounded(number)))
 
 
-def cell_text(value: str, data_type: DataType, exact: bool = False) -> str:
+def cell_text(value: Column, data_type: DataType, exact: bool = False) -> Column:
     """A table cell: empty for null, ISO dates, and two decimals for doubles unless ``exact``."""
-    text = two_decimals(value) if data_type == DoubleType() and not exact else f"string({value})"
-    return f"coalesce({text}, '')"
+    text = two_decimals(value) if data_type == DoubleType() and not exact else value.cast("string")
+    return F.coalesce(text, F.lit(""))
 
 
-def csv_field(text: str) -> str:
+def csv_field(text: Column) -> Column:
     """Quote a field only if it needs it."""
-    return rf"""IF({text} RLIKE r'[",\r\n]', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+    quoted = F.format_string('"%s"', F.regexp_replace(text, '"', '""'))
+    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
 
 
-def escaped(text: str) -> str:
+def escaped(text: Column | str) -> Column:
     """Text that is safe inside HTML or SVG content and attributes."""
     for character, entity in _MARKUP_ENTITIES.items():
-        text = f"replace({text}, {literal(character)}, '{entity}')"
+        text = F.replace(text, F.lit(character), F.lit(entity))
     return text
+
+
+def template(text: str, /, **values: Column) -> Column:
+    """``text`` with each ``{name}`` filled from ``values``, or else from that column. Null if any part is null."""
+    parts = []
+    for fixed, name, _, _ in Formatter().parse(text):
+        parts.append(F.lit(fixed))
+        if name:
+            parts.append(values.get(name, name))
+    return F.concat(*parts)
+
+
+def label_of(key: Column, labels: Mapping[str, str]) -> Column:
+    """The label that ``labels`` gives to ``key``; null for other keys."""
+    return F.try_element_at(F.create_map(*(F.lit(text) for pair in labels.items() for text in pair)), key)

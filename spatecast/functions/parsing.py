@@ -1,5 +1,10 @@
 """Tolerant reading of text. Whatever is unreadable becomes null; nothing raises and nothing is NaN."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A day of the years 1678 to 2261, alone or followed by a time. The range caps any daily series at
 # 213,301 rows, which is why a watershed's days can safely be handled by one task.
 _DATE = r"^ *+(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])-\d\d-\d\d(?:[ T]|\z)"
@@ -10,57 +15,58 @@ _NUMBER = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 # A CSV field after its comma: optionally quoted, with inner quotes doubled.
 _CSV_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 _CSV_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?+'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def leading_date(text: str) -> str:
+def leading_date(text: Column | str) -> Column:
     """The date of a text that is already known to be readable."""
-    return f"try_cast(substr(ltrim({text}), 1, 10) AS DATE)"
+    return F.ltrim(text).substr(1, 10).try_cast("date")
 
 
-def readable_date(text: str) -> str:
+def readable_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` day. Surrounding spaces and a following time are ignored."""
-    return f"CASE WHEN {text} RLIKE r'{_DATE}' THEN {leading_date(text)} END"
+    return F.when(text.rlike(_DATE), leading_date(text))
 
 
-def finite(number: str) -> str:
-    """``number``, or null if it is NaN or infinite."""
-    return f"nullif(nullif(nanvl({number}, NULL), double('inf')), double('-inf'))"
+def finite(number: Column | str) -> Column:
+    """``number``, or null if it is NaN or infinite. Unlike a comparison, this evaluates it only once."""
+    return F.nullif(F.nullif(F.nanvl(number, F.lit(None)), F.lit(math.inf)), F.lit(-math.inf))
 
 
-def readable_number(text: str) -> str:
+def readable_number(text: Column) -> Column:
     """A finite decimal with optional sign and exponent. Surrounding spaces are ignored."""
-    return finite(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN double({text}) END")
+    return finite(F.when(text.rlike(_NUMBER), text.cast("double")))
 
 
-def csv_lines(text: str) -> str:
+def csv_lines(text: Column | str) -> Column:
     """The non-empty lines of a file, without a leading byte order mark."""
-    return rf"array_remove(split(regexp_replace({text}, r'\A\x{{FEFF}}', ''), r'\r?\n'), '')"
+    return F.array_remove(F.split(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), r"\r?\n"), "")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.regexp_replace(field, _CSV_QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def csv_fields(line: str) -> str:
-    """The unquoted fields of one line, however many there are."""
-    unquoted = f"""replace(regexp_replace(field, r'{_CSV_QUOTED}', '$1'), '""', '"')"""
-    return f"""IF(
-        contains({line}, '"'),
-        transform(
-            regexp_extract_all(concat(',', {line}), r'{_CSV_FIELD}'),
-            field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({line}, ','))"""
+def csv_fields(line: Column) -> Column:
+    """The unquoted fields of one line, however many there are. Lines without a quote are simply split."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def strict_json(text: str, schema: str) -> str:
+def strict_json(text: Column | str, schema: str) -> Column:
     """Read JSON without Spark's usual leniency. Members that do not fit ``schema`` are null."""
-    return f"from_json({text}, '{schema}', {_STRICT_JSON})"
+    return F.from_json(text, schema, _STRICT_JSON)
 
 
-def is_json(text: str) -> str:
+def is_json(text: Column | str) -> Column:
     """Whether ``text`` is exactly one JSON value.
 
     Spark stops reading after the first value. To notice anything behind it, the text is put in a
     list and followed by its own hash, which must come back as the second element.
     """
-    seal = f"string(xxhash64({text}))"
-    elements = strict_json(f"concat('[', {text}, ',', {seal}, ']')", "array<string>")
-    return f"get({elements}, 1) <=> {seal}"
+    seal = F.xxhash64(text).cast("string")
+    elements = strict_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
+    return F.get(elements, 1).eqNullSafe(seal)

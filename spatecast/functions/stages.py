@@ -1,6 +1,8 @@
-"""Flood stages. The expressions expect the watershed's ``stage_thresholds_m`` struct beside the level."""
+"""Flood stages. The functions expect the watershed's ``stage_thresholds_m`` struct beside the level."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, literal
 from spatecast.settings import TOLERANCE
 
 # The rising flood thresholds, and the five stages they separate. Each stage but the last is named
@@ -9,14 +11,17 @@ THRESHOLDS = ("action", "minor", "moderate", "major")
 STAGES = ("Action stage", "Minor flood stage", "Moderate flood stage", "Major flood stage", "Above major flood stage")
 
 
-def stage_rank(level: str) -> str:
+def threshold(name: str) -> Column:
+    """One of the watershed's thresholds, in metres."""
+    return F.col(f"stage_thresholds_m.{name}")
+
+
+def stage_rank(level: Column) -> Column:
     """0 to 4. A level equal to a threshold is in the higher stage, and nothing is below a null threshold."""
-    below = (
-        f"WHEN {level} < stage_thresholds_m.{name} - {TOLERANCE} THEN {rank}" for rank, name in enumerate(THRESHOLDS)
-    )
-    return f"CASE {' '.join(below)} WHEN {level} IS NOT NULL THEN {len(THRESHOLDS)} END"
+    below = (F.when(level < threshold(name) - TOLERANCE, rank) for rank, name in enumerate(THRESHOLDS))
+    return F.coalesce(*below, F.when(level.isNotNull(), len(THRESHOLDS)))
 
 
-def stage_name(level: str) -> str:
+def stage_name(level: Column) -> Column:
     """The label of the level's stage. A missing level has no stage."""
-    return f"get({array(map(literal, STAGES))}, {stage_rank(level)})"
+    return F.get(F.lit(list(STAGES)), stage_rank(level))

@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from spatecast.functions.expressions import array, literal, named
-from spatecast.operators.features import FEATURE_VECTOR
+from spatecast.operators.features import feature_vector
 from spatecast.operators.splits import validation_count
 from spatecast.runtime import task_count
 from spatecast.settings import SEQUENCE_STEPS, TOLERANCE
@@ -112,20 +112,22 @@ def task_rows(rows: DataFrame, *keep: str) -> DataFrame:
         "wl_m",
         "precip_mm",
         "train_rows",
-        *named(day="unix_date(date)", features=FEATURE_VECTOR, validation_rows=validation_count("train_rows")),
+        F.unix_date("date").alias("day"),
+        feature_vector().alias("features"),
+        validation_count(F.col("train_rows")).alias("validation_rows"),
         *keep,
     )
 
 
 def for_models(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     """A copy of the rows for each name, in the column ``model``, so that the models train in separate tasks."""
-    return rows.select("*", *named(model=f"explode({array(map(literal, models))})"))
+    return rows.withColumn("model", F.explode(F.lit(list(models))))
 
 
 def balance(prepared: DataFrame, *keys: str) -> DataFrame:
     """Deal the groups to tasks for slow training: equal numbers of rows, and the longest records first."""
     tasks = task_count(prepared.sparkSession, _TRAINING_TASKS_PER_CORE)
-    return prepared.repartitionByRange(tasks, prepared["train_rows"].desc(), "watershed_id", *keys)
+    return prepared.repartitionByRange(tasks, F.desc("train_rows"), "watershed_id", *keys)
 
 
 def grouped(prepared: DataFrame, *keys: str) -> GroupedData:
@@ -152,13 +154,11 @@ def fit_each(prepared: DataFrame, fit: Callable[..., dict], schema: str, *keys:
 
 def holdout_rows(fitted: DataFrame, *keep: str) -> DataFrame:
     """Unpack the holdout columns to one row per test day."""
-    return fitted.selectExpr("*", "posexplode(test_days) AS (position, day)").select(
+    return fitted.select("*", F.posexplode("test_days").alias("position", "day")).select(
         "watershed_id",
-        *named(
-            date="date_from_unix_date(day)",
-            wl_m="test_levels[position]",
-            precip_mm="test_rain[position]",
-            predicted_wl_m="estimates[position]",
-        ),
+        F.date_from_unix_date("day").alias("date"),
+        F.get("test_levels", "position").alias("wl_m"),
+        F.get("test_rain", "position").alias("precip_mm"),
+        F.get("estimates", "position").alias("predicted_wl_m"),
         *keep,
     )

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, computed_once, dot, literal, named, struct
+from spatecast.functions.lists import computed_once, dot, tail
 from spatecast.models.groups import (
     HOLDOUT_SCHEMA,
     Record,
@@ -19,13 +20,12 @@ from spatecast.models.recursion import (
     LEVEL_TAPS,
     RAIN_TAPS,
     SEASONAL,
-    WINDOW_RAIN,
     Predictor,
     forecast_days,
     forecast_each,
     with_starts,
 )
-from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, RAIN_MEMORY, seasonal_features
+from spatecast.operators.features import LEVEL_MEMORY, RAIN_MEMORY, feature_names, seasonal_features
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.scenarios import baseline_only, under_scenarios
 from spatecast.operators.splits import with_sequences
@@ -92,66 +92,78 @@ def evaluate_and_refit(rows: DataFrame) -> DataFrame:
 
 def model_terms(models: DataFrame) -> DataFrame:
     """One row per feature, and one for the intercept."""
-    names = array(map(literal, (*FEATURE_NAMES, "intercept")))
-    terms = f"arrays_zip({names}, centers || array(0D), scales || array(1D), weights || array(intercept))"
-    return models.selectExpr("watershed_id", f"inline({terms}) AS (term, center, scale, weight)")
-
-
-def _advance(state: str, daily_rain: str) -> str:
-    """Fold days of rain into a state of the latest date, rain and levels."""
-    day = "date_add(state.day, 1)"
-    level = " + ".join(
-        [
-            "constant",
-            dot("rain_weights", "array_append(state.rain, rain)"),
-            dot("level_weights", f"slice(state.levels, -{LEVEL_MEMORY}, {LEVEL_MEMORY})"),
-            dot("season_weights", array(seasonal_features(day).values())),
-        ]
+    terms = F.arrays_zip(
+        F.array_append(feature_names(), "intercept"),
+        F.array_append("centers", 0.0),
+        F.array_append("scales", 1.0),
+        F.array_append("weights", F.col("intercept")),
     )
+    return models.select("watershed_id", F.inline(terms).alias("term", "center", "scale", "weight"))
 
-    def push(values: str, newest: str) -> str:
-        return f"array_append(slice({values}, 2, size({values})), {newest})"
 
-    following = struct(day=day, rain=push("state.rain", "rain"), levels=push("state.levels", level))
-    return f"aggregate({daily_rain}, {state}, (state, rain) -> {following})"
+def _state(day: Column, rain: Column, levels: Column) -> Column:
+    """What a recursive forecast remembers after ``day``: the latest rain and levels, oldest first."""
+    return F.struct(
+        day.alias("day"),
+        tail(rain, RAIN_MEMORY).alias("rain"),
+        tail(levels, max(LEVEL_MEMORY, HORIZON_DAYS)).alias("levels"),
+    )
+
+
+def _next_day(state: Column, todays_rain: Column) -> Column:
+    """Predict one more day with the model in the same row."""
+    day, rain = F.date_add(state["day"], 1), F.array_append(state["rain"], todays_rain)
+    level = (
+        F.col("constant")
+        + dot("rain_weights", rain)
+        + dot("level_weights", tail(state["levels"], LEVEL_MEMORY))
+        + dot("season_weights", F.array(*seasonal_features(day)))
+    )
+    return _state(day, rain, F.array_append(state["levels"], level))
 
 
 def forecast(models: DataFrame, ready: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
-    """Forecast recursively, entirely in Spark expressions: across the bridge once, then per scenario."""
-    observed = struct(day="last_observed", rain=f"slice(rain_tail, -{RAIN_MEMORY}, {RAIN_MEMORY})", levels="level_tail")
+    """Forecast recursively as a fold over each watershed's rain: across the bridge once, then per scenario."""
+    observed = _state(F.col("last_observed"), F.col("rain_tail"), F.col("level_tail"))
+    bridge_rain, window_rain = F.slice("future_rain", 1, F.col("bridge_days")), tail("future_rain", HORIZON_DAYS)
     bridged = join_by_watershed(ready, spread(models, "watershed_id")).select(
-        "*", computed_once(before_window=_advance(observed, "slice(future_rain, 1, bridge_days)"))
+        "*", computed_once(before_window=F.aggregate(bridge_rain, observed, _next_day))
     )
     starts = baseline_only(bridged) if scenarios is None else under_scenarios(bridged, scenarios)
-    levels = f"slice({_advance('before_window', WINDOW_RAIN)}.levels, -{HORIZON_DAYS}, {HORIZON_DAYS})"
-    return forecast_days(starts.select("*", computed_once(window_rain=WINDOW_RAIN, window_levels=levels)))
+    window_levels = tail(F.aggregate(window_rain, "before_window", _next_day)["levels"], HORIZON_DAYS)
+    return forecast_days(starts.select("*", computed_once(window_rain=window_rain, window_levels=window_levels)))
 
 
-def hindcast_skill(models: DataFrame) -> DataFrame:
-    """Error by lead step of recursive forecasts started on every test row.
+def _errors_from(origin: Column) -> Column:
+    """The errors, by lead step, of the recursive forecast and of persistence started on the test row ``origin``.
 
     In a linear model, a recursive forecast's error is that row's one-step error plus the earlier errors
     of the same forecast passed through the level weights. So no feature needs to be rebuilt.
     """
-    one_step = "zip_with(estimates, test_levels, (estimate, level) -> estimate - level)"
-    carried = dot("level_weights", f"slice(errors, -{LEVEL_MEMORY}, {LEVEL_MEMORY})")
-    replayed = f"""aggregate(slice(one_step, origin + 1, {HORIZON_DAYS}), array_repeat(0D, {LEVEL_MEMORY}),
-        (errors, error) -> array_append(errors, error + {carried}))"""
-    persistence = f"""transform(slice(test_levels, origin + 1, {HORIZON_DAYS}),
-        level -> coalesce(get(test_levels, origin - 1), last_train_level) - level)"""
-    from_origin = struct(errors=f"slice({replayed}, {LEVEL_MEMORY + 1}, {HORIZON_DAYS})", persistence=persistence)
+    replayed = F.aggregate(
+        F.slice("one_step_errors", origin + 1, HORIZON_DAYS),
+        F.array_repeat(F.lit(0.0), LEVEL_MEMORY),
+        lambda errors, error: F.array_append(errors, error + dot("level_weights", tail(errors, LEVEL_MEMORY))),
+    )
+    last_known = F.coalesce(F.get("test_levels", origin - 1), "last_train_level")
+    persistence = F.transform(F.slice("test_levels", origin + 1, HORIZON_DAYS), lambda level: last_known - level)
+    return F.struct(F.slice(replayed, LEVEL_MEMORY + 1, HORIZON_DAYS).alias("errors"), persistence.alias("persistence"))
+
+
+def hindcast_skill(models: DataFrame) -> DataFrame:
+    """Error by lead step of recursive forecasts started on every test row."""
+    one_step_errors = F.zip_with("estimates", "test_levels", lambda estimate, level: estimate - level)
+    error, persistence_error = F.col("error"), F.get("persistence", "step")
     return (
-        models.select("*", computed_once(one_step=one_step))
-        .selectExpr("watershed_id", f"inline(transform(test_days, (day, origin) -> {from_origin}))")
-        .selectExpr("watershed_id", "persistence", "posexplode(errors) AS (step, error)")
-        .groupBy("watershed_id", *named(lead_step="step + 1"))
+        models.select("*", computed_once(one_step_errors=one_step_errors))
+        .select("watershed_id", F.inline(F.transform("test_days", lambda _, origin: _errors_from(origin))))
+        .select("watershed_id", "persistence", F.posexplode("errors").alias("step", "error"))
+        .groupBy("watershed_id", (F.col("step") + 1).alias("lead_step"))
         .agg(
-            *named(
-                forecasts="count(*)",
-                mae_m="avg(abs(error))",
-                rmse_m="sqrt(avg(error * error))",
-                persistence_rmse_m="sqrt(avg(persistence[step] * persistence[step]))",
-            )
+            F.count("*").alias("forecasts"),
+            F.avg(F.abs(error)).alias("mae_m"),
+            F.sqrt(F.avg(error * error)).alias("rmse_m"),
+            F.sqrt(F.avg(persistence_error * persistence_error)).alias("persistence_rmse_m"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from spatecast.functions.expressions import named
+from spatecast.functions.lists import tail
 from spatecast.functions.stages import stage_name
 from spatecast.models.groups import first_row, grouped, matrix
 from spatecast.operators.features import (
@@ -33,7 +33,6 @@ from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 SEASONAL = slice(len(HISTORY_FEATURES), None)
-WINDOW_RAIN = f"slice(future_rain, -{HORIZON_DAYS}, {HORIZON_DAYS})"
 
 _START_COLUMNS = ("rain_tail", "level_tail", "date_tail", "future_rain")
 _CARRIED_COLUMNS = ("watershed_id", "scenario", "forecast_start", "stage_thresholds_m", "window_rain")
@@ -81,32 +80,29 @@ def roll_forward(predict: Predictor, starts: pa.Table) -> np.ndarray:
 
 def forecast_days(paths: DataFrame, *keys: str) -> DataFrame:
     """Unpack each scenario's ``window_levels`` and ``window_rain`` to one classified row per day."""
-    return paths.selectExpr("*", "posexplode(window_levels) AS (step, level)").select(
+    return paths.select("*", F.posexplode("window_levels").alias("step", "predicted_wl_m")).select(
         "watershed_id",
         *keys,
         "scenario",
-        *named(
-            date="date_add(forecast_start, step)",
-            forecast_day="step + 1",
-            forecast_precip_mm="window_rain[step]",
-            predicted_wl_m="level",
-            water_level_stage=stage_name("level"),
-        ),
+        F.date_add("forecast_start", "step").alias("date"),
+        (F.col("step") + 1).alias("forecast_day"),
+        F.get("window_rain", "step").alias("forecast_precip_mm"),
+        "predicted_wl_m",
+        stage_name(F.col("predicted_wl_m")).alias("water_level_stage"),
     )
 
 
-def with_starts(sources: DataFrame, starts: DataFrame, carrier: str = "row_pos = 0") -> DataFrame:
+def with_starts(sources: DataFrame, starts: DataFrame, numbered_by: str = "row_pos") -> DataFrame:
     """Keep the watersheds in ``starts``, which has a row per scenario, and list those rows in the column ``starts``.
 
-    Only the one source row that meets the condition ``carrier`` holds the list.
+    Only a watershed's first source row holds the list: the one with 0 in the column ``numbered_by``.
     """
-    scenario = f"struct({', '.join(_CARRIED_COLUMNS + _START_COLUMNS)})"
     listed = (
-        starts.select("*", *named(window_rain=WINDOW_RAIN))
+        starts.withColumn("window_rain", tail("future_rain", HORIZON_DAYS))
         .groupBy("watershed_id")
-        .agg(*named(starts=f"collect_list({scenario})"))
+        .agg(F.collect_list(F.struct(*_CARRIED_COLUMNS, *_START_COLUMNS)).alias("starts"))
     )
-    return join_by_watershed(sources, listed).withColumn("starts", F.expr(f"IF({carrier}, starts, NULL)"))
+    return join_by_watershed(sources, listed).withColumn("starts", F.when(F.col(numbered_by) == 0, F.col("starts")))
 
 
 def forecast_each(prepared: DataFrame, build: Callable[..., Predictor], *keys: str) -> DataFrame:

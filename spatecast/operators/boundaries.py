@@ -1,60 +1,69 @@
-"""Watershed outlines: choosing among a watershed's files, and plane geometry on the result.
+"""Watershed outlines: choosing among a watershed's files, and plane geometry on the result."""
 
-A feature's ``rings`` are lists of ``[x, y]`` vertices. A point is one ring of one vertex.
-"""
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from spatecast.functions.expressions import joined, named, struct
+from spatecast.functions.geometry import X, Y, coordinates, edges
+from spatecast.functions.lists import joined
 from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.geojson import decode_geojson
 from spatecast.sources.shapefile import decode_shapefiles
 
 SHAPEFILE_KINDS = ("polygon_shp", "outlet_shp")
 
+_GEOJSON_FEATURE = '{"type":"Feature","properties":{},"geometry":{"type":"%s","coordinates":%s}}'
+_GEOJSON_COLLECTION = '{"type":"FeatureCollection","bbox":%s,"features":[%s]}'
+
 
 def file_features(decoded: DataFrame, *keep: str) -> DataFrame:
     """One row per feature of the decoded files, numbered from 1 within its file."""
-    return decoded.selectExpr("*", "posexplode(features) AS (position, feature)").select(
-        "file_id", "watershed_id", *keep, *named(feature_no="position + 1"), "feature.*"
+    return decoded.select("*", F.posexplode("features").alias("position", "feature")).select(
+        "file_id", "watershed_id", *keep, (F.col("position") + 1).alias("feature_no"), "feature.*"
     )
 
 
 def decode_map_files(files: DataFrame) -> DataFrame:
     """Decode the files that make each watershed's map: its GeoJSON file if it has one, else its shapefiles."""
     geojson = files.where("file_kind = 'geojson'")
-    shapefiles = files.where(files["file_kind"].isin(*SHAPEFILE_KINDS)).join(geojson, "watershed_id", "left_anti")
+    shapefiles = files.where(F.col("file_kind").isin(*SHAPEFILE_KINDS)).join(geojson, "watershed_id", "left_anti")
     return decode_geojson(geojson).unionByName(decode_shapefiles(shapefiles))
 
 
 def malformed_files(decoded: DataFrame) -> DataFrame:
+    """The files that could not be read in full, with their ``problem``."""
     return decoded.where("problem IS NOT NULL").select("file_id", "watershed_id", "file_kind", "problem")
 
 
 def map_features(decoded: DataFrame) -> DataFrame:
     """One row per feature, numbered from 1 within its watershed. Outlets come after the outline."""
-    earlier_files = """PARTITION BY watershed_id ORDER BY file_kind = 'outlet_shp', file_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    counted = decoded.select("*", *named(earlier=f"coalesce(sum(size(features)) OVER ({earlier_files}), 0)"))
+    earlier_files = (
+        Window.partitionBy("watershed_id")
+        .orderBy(F.col("file_kind") == "outlet_shp", "file_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    counted = decoded.withColumn("earlier", F.coalesce(F.sum(F.size("features")).over(earlier_files), F.lit(0)))
+    feature_no = (F.col("earlier") + F.col("feature_no")).cast("int")
     return file_features(counted, "file_kind", "earlier").select(
-        "watershed_id", *named(feature_no="int(earlier + feature_no)"), "file_kind", "geom_type", "rings"
+        "watershed_id", feature_no.alias("feature_no"), "file_kind", "geom_type", "rings"
     )
 
 
-def _extent() -> dict[str, str]:
+def _extent() -> list[Column]:
     """Aggregates for the box around all features. Vertices are reduced inside their row, not shuffled."""
-    return {
-        f"{end}_{axis}": f"{end}(array_{end}(transform(flatten(rings), vertex -> vertex[{index}])))"
-        for end in ("min", "max")
-        for index, axis in enumerate("xy")
-    }
+    xs, ys = coordinates("rings", X), coordinates("rings", Y)
+    return [
+        F.min(F.array_min(xs)).alias("min_x"),
+        F.min(F.array_min(ys)).alias("min_y"),
+        F.max(F.array_max(xs)).alias("max_x"),
+        F.max(F.array_max(ys)).alias("max_y"),
+    ]
 
 
 def bounding_boxes(features: DataFrame) -> DataFrame:
     """The extent of each watershed's features on a plain plane, with their counts."""
     return (
         features.groupBy("watershed_id")
-        .agg(*named(feature_count="count(*)", vertex_count="sum(size(flatten(rings)))", **_extent()))
+        .agg(F.count("*").alias("feature_count"), F.sum(F.size(F.flatten("rings"))).alias("vertex_count"), *_extent())
         .where("vertex_count > 0")
     )
 
@@ -62,16 +71,21 @@ def bounding_boxes(features: DataFrame) -> DataFrame:
 def feature_collections(decoded: DataFrame, files: DataFrame) -> DataFrame:
     """A GeoJSON text per watershed with features: its own file as it is, or its shapefiles with a bounding box."""
     usable = decoded.where("file_kind = 'geojson' AND size(features) > 0")
-    own = files.where("file_kind = 'geojson'").join(usable, "file_id", "left_semi")
-
-    feature = """format_string(
-        '{"type":"Feature","properties":{},"geometry":{"type":"%s","coordinates":%s}}',
-        geom_type, IF(geom_type = 'Point', to_json(rings[0][0]), to_json(rings)))"""
-    collection = f"""format_string('{{"type":"FeatureCollection","bbox":%s,"features":[%s]}}',
-        to_json(array({", ".join(_extent().values())})), {joined(feature, "feature_no", separator=",")})"""
-    from_shapefiles = map_features(decoded.where("file_kind != 'geojson'"))
-    built = from_shapefiles.groupBy("watershed_id").agg(*named(content=collection))
-    return own.select("watershed_id", *named(content="string(file_bytes)")).unionByName(built)
+    own = (
+        files.where("file_kind = 'geojson'")
+        .join(usable, "file_id", "left_semi")
+        .select("watershed_id", F.col("file_bytes").cast("string").alias("content"))
+    )
+    shape = F.when(F.col("geom_type") == "Point", F.to_json(F.col("rings")[0][0])).otherwise(F.to_json("rings"))
+    features = joined(F.format_string(_GEOJSON_FEATURE, "geom_type", shape), "feature_no", separator=",")
+    box = F.to_json(F.array("min_x", "min_y", "max_x", "max_y"))
+    built = (
+        map_features(decoded.where("file_kind != 'geojson'"))
+        .groupBy("watershed_id")
+        .agg(features.alias("features"), *_extent())
+        .select("watershed_id", F.format_string(_GEOJSON_COLLECTION, box, "features").alias("content"))
+    )
+    return own.unionByName(built)
 
 
 def points_in_boundary(watersheds: DataFrame, features: DataFrame) -> DataFrame:
@@ -80,24 +94,22 @@ def points_in_boundary(watersheds: DataFrame, features: DataFrame) -> DataFrame:
     A ray from the point towards the east crosses a feature's edges an odd number of times exactly if
     the point is inside. Only edges at the point's height can matter, so only those become rows.
     """
-    points = watersheds.selectExpr("watershed_id", "posexplode(forecast_points) AS (position, point)").select(
-        "watershed_id", *named(point_id="position + 1"), "point.lat", "point.lon"
+    points = watersheds.select("watershed_id", F.posexplode("forecast_points").alias("position", "point")).select(
+        "watershed_id", (F.col("position") + 1).alias("point_id"), "point.lat", "point.lon"
     )
-    following = "ring[(i + 1) % size(ring)]"
-    edge = struct(x1="vertex[0]", y1="vertex[1]", x2=f"{following}[0]", y2=f"{following}[1]")
-    edges = f"flatten(transform(rings, ring -> transform(ring, (vertex, i) -> {edge})))"
-    polygons = features.where("geom_type != 'Point'").select("watershed_id", "feature_no", *named(edges=edges))
-
-    level_with_point = "filter(edges, e -> lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))"
-    side = "((x2 - x1) * (lat - y1) - (lon - x1) * (y2 - y1))"
-    touches = f"{side} = 0 AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)"
-    crosses = f"(y1 > lat) != (y2 > lat) AND ({side} > 0) = (y2 > y1)"
-    is_testable = "count(feature_no) > 0 AND lat IS NOT NULL AND lon IS NOT NULL"
+    polygons = features.where("geom_type != 'Point'").select("watershed_id", "feature_no", edges("rings").alias("edges"))
+
+    x, y, x1, y1, x2, y2 = map(F.col, ("lon", "lat", "x1", "y1", "x2", "y2"))
+    level_with_point = F.expr("filter(edges, e -> lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))")
+    side = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+    touches = (side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
+    crosses = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
+    is_testable = (F.count("feature_no") > 0) & x.isNotNull() & y.isNotNull()
     return (
         join_by_watershed(points, polygons, "left")
-        .selectExpr(*points.columns, "feature_no", f"inline_outer({level_with_point})")
+        .select(*points.columns, "feature_no", F.inline_outer(level_with_point))
         .groupBy(*points.columns, "feature_no")
-        .agg(*named(in_feature=f"count_if({touches}) > 0 OR count_if({crosses}) % 2 = 1"))
+        .agg(((F.count_if(touches) > 0) | (F.count_if(crosses) % 2 == 1)).alias("in_feature"))
         .groupBy(*points.columns)
-        .agg(*named(is_inside=f"IF({is_testable}, bool_or(in_feature), NULL)"))
+        .agg(F.when(is_testable, F.bool_or("in_feature")).alias("is_inside"))
     )

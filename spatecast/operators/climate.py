@@ -6,67 +6,72 @@ and a year weighs the same however many days it has.
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spatecast.functions.dates import month_name
-from spatecast.functions.expressions import literal, named, sorted_list, struct, unfold
+from spatecast.functions.lists import as_rows, sorted_list
 from spatecast.functions.parsing import readable_date, readable_number
 
 # The years that stand for each period in comparisons, both ends included.
 PERIOD_YEARS = {"historical": (1970, 2010), "future": (2026, 2100)}
 
 _VARIABLES = ("precip", "tmean")
-_STATISTICS = {"mean": "avg", "min": "min", "max": "max"}
+_STATISTICS = {"mean": F.avg, "min": F.min, "max": F.max}
+
+# Column of the monthly comparison -> its period, variable and statistic.
 _BANDS = {
-    f"{variable}_{name}_{period}": f"{function}({variable}_monthly_mean) FILTER (WHERE climate_period = '{period}')"
-    for period, variable, (name, function) in product(PERIOD_YEARS, _VARIABLES, _STATISTICS.items())
+    f"{variable}_{statistic}_{period}": (period, variable, statistic)
+    for period, variable, statistic in product(PERIOD_YEARS, _VARIABLES, _STATISTICS)
 }
 
 
+def _is_in(period: str) -> Column:
+    return F.col("climate_period") == period
+
+
 def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
     """Average the grid cells of each watershed, period and readable date."""
-    series = [*keys, "watershed_id", "climate_period"]
-    typed = readings.select(
-        *series,
-        *named(
-            date=readable_date("reading_date"),
-            precip_mm_day=readable_number("precip_mm_day"),
-            tmean_c=readable_number("tmean_c"),
-        ),
-    )
     return (
-        typed.groupBy(*series, "date")
-        .agg(*named(precip_mm_day="avg(precip_mm_day)", tmean_c="avg(tmean_c)", reading_count="count(date)"))
+        readings.withColumns(
+            {
+                "date": readable_date(F.col("reading_date")),
+                "precip_mm_day": readable_number(F.col("precip_mm_day")),
+                "tmean_c": readable_number(F.col("tmean_c")),
+            }
+        )
+        .groupBy(*keys, "watershed_id", "climate_period", "date")
+        .agg(
+            F.avg("precip_mm_day").alias("precip_mm_day"),
+            F.avg("tmean_c").alias("tmean_c"),
+            F.count("date").alias("reading_count"),
+        )
         .where("reading_count > 0")
     )
 
 
 def month_totals(days: DataFrame) -> DataFrame:
     """Sums and counts of the daily means per month. The yearly and the monthly summaries both follow from these."""
-    return days.groupBy("watershed_id", "climate_period", *named(month_start="trunc(date, 'month')")).agg(
-        *named(
-            # As an aggregate, the year keeps filters on it from being pushed down to a second parse of each date.
-            year="year(min(date))",
-            day_count="count(*)",
-            precip_sum="sum(precip_mm_day)",
-            precip_days="count(precip_mm_day)",
-            tmean_sum="sum(tmean_c)",
-            tmean_days="count(tmean_c)",
-        )
+    return days.groupBy("watershed_id", "climate_period", F.trunc("date", "month").alias("month_start")).agg(
+        # As an aggregate, the year keeps filters on it from being pushed down to a second parse of each date.
+        F.year(F.min("date")).alias("year"),
+        F.count("*").alias("day_count"),
+        F.sum("precip_mm_day").alias("precip_sum"),
+        F.count("precip_mm_day").alias("precip_days"),
+        F.sum("tmean_c").alias("tmean_sum"),
+        F.count("tmean_c").alias("tmean_days"),
     )
 
 
 def annual_projection(months: DataFrame) -> DataFrame:
     """Total rain and mean temperature of every projected year, complete or not."""
     return (
-        months.where("climate_period = 'future'")
+        months.where(_is_in("future"))
         .groupBy("watershed_id", "year")
         .agg(
-            *named(
-                annual_precip_mm="coalesce(sum(precip_sum), 0D)",
-                avg_tmean_c="try_divide(sum(tmean_sum), sum(tmean_days))",
-                day_count="sum(day_count)",
-            )
+            F.coalesce(F.sum("precip_sum"), F.lit(0.0)).alias("annual_precip_mm"),
+            F.try_divide(F.sum("tmean_sum"), F.sum("tmean_days")).alias("avg_tmean_c"),
+            F.sum("day_count").alias("day_count"),
         )
     )
 
@@ -74,30 +79,29 @@ def annual_projection(months: DataFrame) -> DataFrame:
 def annual_series(annual: DataFrame) -> DataFrame:
     """The charted years of each watershed as three aligned lists."""
     return (
-        annual.where(annual["year"].between(*PERIOD_YEARS["future"]))
+        annual.where(F.col("year").between(*PERIOD_YEARS["future"]))
         .groupBy("watershed_id")
-        .agg(*named(charted=sorted_list("year", "annual_precip_mm", "avg_tmean_c")))
-        .select("watershed_id", *named(years="charted.year"), "charted.annual_precip_mm", "charted.avg_tmean_c")
+        .agg(sorted_list(F.col("year").alias("years"), "annual_precip_mm", "avg_tmean_c").alias("charted"))
+        .select("watershed_id", "charted.years", "charted.annual_precip_mm", "charted.avg_tmean_c")
     )
 
 
-def is_compared(year: str) -> str:
+def is_compared(year: Column) -> Column:
     """Whether ``year`` is one of the comparison years of the row's period."""
-    return " OR ".join(
-        f"(climate_period = '{period}' AND {year} BETWEEN {first} AND {last})"
-        for period, (first, last) in PERIOD_YEARS.items()
-    )
+    past, future = (_is_in(period) & year.between(*years) for period, years in PERIOD_YEARS.items())
+    return past | future
 
 
 def month_year_means(months: DataFrame) -> DataFrame:
     """Mean daily rain and temperature of every month of the comparison years."""
-    return months.where(is_compared("year")).selectExpr(
+    return months.where(is_compared(F.col("year"))).select(
         "watershed_id",
         "climate_period",
         "year",
-        "month(month_start) AS month",
+        F.month("month_start").alias("month"),
         "day_count",
-        *(f"try_divide({variable}_sum, {variable}_days) AS {variable}_monthly_mean" for variable in _VARIABLES),
+        F.try_divide("precip_sum", "precip_days").alias("precip_monthly_mean"),
+        F.try_divide("tmean_sum", "tmean_days").alias("tmean_monthly_mean"),
     )
 
 
@@ -106,17 +110,24 @@ def monthly_climatology(month_years: DataFrame) -> DataFrame:
 
     Conditional aggregates do the work of an outer join of the two periods in one pass.
     """
-    trend_point = "IF(climate_period = 'future', tmean_monthly_mean, NULL)"
+    means = {
+        (period, variable): F.when(_is_in(period), F.col(f"{variable}_monthly_mean"))
+        for period, variable in product(PERIOD_YEARS, _VARIABLES)
+    }
+    bands = (
+        _STATISTICS[statistic](means[period, variable]).alias(name)
+        for name, (period, variable, statistic) in _BANDS.items()
+    )
     months = month_years.groupBy("watershed_id", "month").agg(
-        *named(
-            **_BANDS,
-            **{f"has_{period}": f"bool_or(climate_period = '{period}')" for period in PERIOD_YEARS},
-            trend_years=f"count({trend_point})",
-            warming_c_per_year=f"regr_slope({trend_point}, year)",
-        )
+        *bands,
+        F.bool_or(_is_in("historical")).alias("has_past"),
+        F.bool_or(_is_in("future")).alias("has_future"),
+        F.count(means["future", "tmean"]).alias("trend_years"),
+        F.regr_slope(means["future", "tmean"], "year").alias("warming_c_per_year"),
     )
-    has_both = " AND ".join(f"bool_or(has_{period}) OVER (PARTITION BY watershed_id)" for period in PERIOD_YEARS)
-    return months.select("*", *named(month_name=month_name("month"), has_both=has_both)).where("has_both")
+    all_months = Window.partitionBy("watershed_id")
+    has_both = F.bool_or("has_past").over(all_months) & F.bool_or("has_future").over(all_months)
+    return months.withColumns({"month_name": month_name("month"), "has_both": has_both}).where("has_both")
 
 
 def monthly_comparison(climatology: DataFrame) -> DataFrame:
@@ -127,16 +138,16 @@ def monthly_comparison(climatology: DataFrame) -> DataFrame:
 def monthly_envelope(comparison: DataFrame) -> DataFrame:
     """The comparison in long form: one band per variable and period."""
     bands = (
-        struct(
-            variable=literal(variable),
-            climate_period=literal(period),
-            month="month",
-            month_name="month_name",
-            **{f"{statistic}_value": f"{variable}_{statistic}_{period}" for statistic in _STATISTICS},
-        )
+        {
+            "variable": F.lit(variable),
+            "climate_period": F.lit(period),
+            **{f"{statistic}_value": F.col(f"{variable}_{statistic}_{period}") for statistic in _STATISTICS},
+        }
         for variable, period in product(_VARIABLES, PERIOD_YEARS)
     )
-    return comparison.select("watershed_id", unfold(bands))
+    return comparison.select("*", as_rows(*bands)).select(
+        "watershed_id", "variable", "climate_period", "month", "month_name", "mean_value", "min_value", "max_value"
+    )
 
 
 def change_signal(climatology: DataFrame) -> DataFrame:
@@ -144,10 +155,8 @@ def change_signal(climatology: DataFrame) -> DataFrame:
     return climatology.select(
         "watershed_id",
         "month",
-        *named(
-            tmean_change_c="tmean_mean_future - tmean_mean_historical",
-            precip_ratio="try_divide(precip_mean_future, precip_mean_historical)",
-        ),
+        (F.col("tmean_mean_future") - F.col("tmean_mean_historical")).alias("tmean_change_c"),
+        F.try_divide("precip_mean_future", "precip_mean_historical").alias("precip_ratio"),
         "trend_years",
-        *named(warming_c_per_decade="10 * warming_c_per_year"),
+        (10 * F.col("warming_c_per_year")).alias("warming_c_per_decade"),
     )

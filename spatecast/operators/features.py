@@ -1,20 +1,29 @@
 """The 33 predictors of a day's water level.
 
 Lags and windows count a watershed's *observed* days, not calendar days, so they jump over outages.
-No feature uses the day's own level. Each is declared once here; the window expressions below and
-the weights that the recursive forecasts use are both derived from that declaration.
+No feature uses the day's own level. Each is declared once here; the columns below and the weights
+that the recursive forecasts use are both derived from that declaration.
 """
 
+import math
+from functools import cache, reduce
+from operator import add, sub
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, named
-from spatecast.operators.gauge import BY_DATE
+from spatecast.functions.windows import oldest_first
 
 RAIN, LEVEL = "precip_mm", "wl_m"
 DAYS_PER_YEAR = 365.25
 
+_LAG_PREFIXES = {RAIN: "precip_lag", LEVEL: "wl_lag"}
+
+
+def _lag_name(source: str, steps_back: int) -> str:
+    return f"{_LAG_PREFIXES[source]}_{steps_back}"
+
 
 class History(NamedTuple):
     """A feature made from ``source`` between ``newest`` and ``oldest`` steps back."""
@@ -31,35 +40,26 @@ class History(NamedTuple):
         if self.combine == "difference":
             return {self.newest: 1.0, self.oldest: -1.0}
         steps = range(self.newest, self.oldest + 1)
-        return dict.fromkeys(steps, 1 / len(steps) if self.combine == "avg" else 1.0)
+        return dict.fromkeys(steps, 1 / len(steps) if self.combine == "mean" else 1.0)
 
-    def expression(self, lags: dict[tuple[str, int], str]) -> str:
-        """The feature in SQL, null unless all its steps have a value. Adding ``lags`` is cheaper than a frame."""
-        steps = [lags.get((self.source, steps_back)) for steps_back in self.weights]
-        if all(steps):
-            total = (" - " if self.combine == "difference" else " + ").join(steps)
-            return f"({total}) / {len(steps)}" if self.combine == "avg" else total
-        over = f"({self.source}) OVER ({BY_DATE} ROWS BETWEEN {self.oldest} PRECEDING AND {self.newest} PRECEDING)"
-        return f"IF(count{over} = {len(steps)}, {self.combine}{over}, NULL)"
+    def from_lags(self) -> Column:
+        """The feature as arithmetic on the lag columns, which makes it null unless all its steps have a value."""
+        lags = [F.col(_lag_name(self.source, steps_back)) for steps_back in self.weights]
+        if self.combine == "lag":
+            return lags[0]
+        total = reduce(sub if self.combine == "difference" else add, lags)
+        return (total / len(lags) if self.combine == "mean" else total).alias(self.name)
 
 
 HISTORY_FEATURES = (
-    *(History(f"precip_lag_{steps}", RAIN, "lag", steps, steps) for steps in range(15)),
+    *(History(_lag_name(RAIN, steps), RAIN, "lag", steps, steps) for steps in range(15)),
     *(History(f"precip_sum_{steps}d", RAIN, "sum", 0, steps - 1) for steps in (3, 7, 14, 30)),
-    *(History(f"wl_lag_{steps}", LEVEL, "lag", steps, steps) for steps in range(1, 8)),
-    *(History(f"wl_mean_previous_{steps}d", LEVEL, "avg", 1, steps) for steps in (3, 7, 14)),
+    *(History(_lag_name(LEVEL, steps), LEVEL, "lag", steps, steps) for steps in range(1, 8)),
+    *(History(f"wl_mean_previous_{steps}d", LEVEL, "mean", 1, steps) for steps in (3, 7, 14)),
     History("wl_change_1d", LEVEL, "difference", 1, 2),
 )
-
-
-def seasonal_features(day: str) -> dict[str, str]:
-    """The features that depend on the date alone, by name."""
-    angle = f"2D * pi() * dayofyear({day}) / {DAYS_PER_YEAR}D"
-    return {"sin_doy": f"sin({angle})", "cos_doy": f"cos({angle})", "month": f"month({day})"}
-
-
-FEATURE_NAMES = (*(feature.name for feature in HISTORY_FEATURES), *seasonal_features("date"))
-FEATURE_VECTOR = array(f"double({name})" for name in FEATURE_NAMES)
+SEASONAL_FEATURES = ("sin_doy", "cos_doy", "month")
+FEATURE_NAMES = (*(feature.name for feature in HISTORY_FEATURES), *SEASONAL_FEATURES)
 
 # How many earlier steps a day's features reach back.
 RAIN_MEMORY = max(feature.oldest for feature in HISTORY_FEATURES if feature.source == RAIN)
@@ -67,16 +67,43 @@ LEVEL_MEMORY = max(feature.oldest for feature in HISTORY_FEATURES if feature.sou
 MEMORY = max(RAIN_MEMORY, LEVEL_MEMORY)
 
 
+def seasonal_features(day: Column | str) -> list[Column]:
+    """The features that depend on the date alone, in the order of ``SEASONAL_FEATURES``."""
+    angle = 2 * math.pi * F.dayofyear(day) / DAYS_PER_YEAR
+    return [F.sin(angle), F.cos(angle), F.month(day)]
+
+
+# The next four functions are cached because each column that they build costs several calls into the JVM.
+
+
+@cache
+def feature_names() -> Column:
+    """``FEATURE_NAMES`` as a list column."""
+    return F.lit(list(FEATURE_NAMES))
+
+
+@cache
+def feature_vector() -> Column:
+    """A row's features as one list of doubles, in the order of ``FEATURE_NAMES``."""
+    return F.array(*FEATURE_NAMES)
+
+
+@cache
+def _lag_columns() -> dict[str, Column]:
+    window = oldest_first()
+    used = sorted({(feature.source, steps_back) for feature in HISTORY_FEATURES for steps_back in feature.weights})
+    return {_lag_name(source, steps_back): F.lag(source, steps_back).over(window) for source, steps_back in used}
+
+
+@cache
+def _feature_columns() -> list[Column]:
+    seasonal = (column.alias(name) for name, column in zip(SEASONAL_FEATURES, seasonal_features("date")))
+    return [*(feature.from_lags() for feature in HISTORY_FEATURES), *seasonal]
+
+
 def add_features(observed: DataFrame) -> DataFrame:
-    """Append the features to observed days. All windows share one shuffle and one sort."""
-    lags = {(source, steps): f"{source}_back_{steps}" for source in (RAIN, LEVEL) for steps in range(LEVEL_MEMORY + 1)}
-    # Lags that are features get their final name at once. Each rename would double the constraints that
-    # the optimiser derives from a filter on all features, such as dropna.
-    lags |= {(feature.source, feature.newest): feature.name for feature in HISTORY_FEATURES if feature.combine == "lag"}
-    lagged = (f"lag({source}, {steps}) OVER ({BY_DATE}) AS {name}" for (source, steps), name in lags.items())
-    features = {feature.name: feature.expression(lags) for feature in HISTORY_FEATURES} | seasonal_features("date")
-    derived = (name if value == name else f"{value} AS {name}" for name, value in features.items())
-    return observed.selectExpr("*", *lagged).selectExpr(*observed.columns, *derived)
+    """Append the features to observed days. All lags share one shuffle and one sort."""
+    return observed.withColumns(_lag_columns()).select(*observed.columns, *_feature_columns())
 
 
 def features_around(observed: DataFrame, changed: str) -> DataFrame:
@@ -84,9 +111,10 @@ def features_around(observed: DataFrame, changed: str) -> DataFrame:
 
     Features are computed for those stretches and their lead-in only, not for the whole record.
     """
-
-    def near_change(steps_ahead: int) -> str:
-        return f"max({changed}) OVER ({BY_DATE} ROWS BETWEEN {MEMORY} PRECEDING AND {steps_ahead} FOLLOWING)"
-
-    stretches = observed.select("*", *named(is_affected=near_change(0), is_needed=near_change(MEMORY)))
+    stretches = observed.withColumns(
+        {
+            "is_affected": F.max(changed).over(oldest_first().rowsBetween(-MEMORY, 0)),
+            "is_needed": F.max(changed).over(oldest_first().rowsBetween(-MEMORY, MEMORY)),
+        }
+    )
     return add_features(stretches.where("is_needed")).where("is_affected").drop(changed, "is_affected", "is_needed")

@@ -5,13 +5,12 @@ and date, which combines map-side and spreads a hot gauge over all its days. Onl
 at most one per calendar date, are ever brought together by watershed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spatecast.functions.dates import utc_date
-from spatecast.functions.expressions import named
 from spatecast.functions.parsing import readable_date, readable_number
-
-BY_DATE = "PARTITION BY watershed_id ORDER BY date"
+from spatecast.functions.windows import later_days
 
 
 def typed_readings(readings: DataFrame, *keep: str) -> DataFrame:
@@ -19,32 +18,29 @@ def typed_readings(readings: DataFrame, *keep: str) -> DataFrame:
     return readings.select(
         *keep,
         "watershed_id",
-        *named(
-            date=readable_date("reading_date"),
-            wl_m=readable_number("daily_water_level_m"),
-            precip_mm=readable_number("precip_mm"),
-        ),
+        readable_date(F.col("reading_date")).alias("date"),
+        readable_number(F.col("daily_water_level_m")).alias("wl_m"),
+        readable_number(F.col("precip_mm")).alias("precip_mm"),
     )
 
 
 def undated_lines(readings: DataFrame) -> DataFrame:
     """How many lines each watershed loses for want of a readable date. Only two columns are read."""
-    undated = readings.where(f"{readable_date('reading_date')} IS NULL")
-    return undated.groupBy("watershed_id").agg(*named(dropped_rows="count(*)"))
+    undated = readings.where(readable_date(F.col("reading_date")).isNull())
+    return undated.groupBy("watershed_id").agg(F.count("*").alias("dropped_rows"))
 
 
 def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
     """Mean level and summed rain per ``keys``, watershed and day. Days with a level are the *observed* days."""
+    rain = F.sum("precip_mm")
     return (
         typed_readings(readings, *keys)
         .groupBy(*keys, "watershed_id", "date")
         .agg(
-            *named(
-                wl_m="avg(wl_m)",
-                precip_mm="coalesce(sum(precip_mm), 0D)",
-                precip_was_filled="sum(precip_mm) IS NULL",
-                reading_count="count(date)",
-            )
+            F.avg("wl_m").alias("wl_m"),
+            F.coalesce(rain, F.lit(0.0)).alias("precip_mm"),
+            rain.isNull().alias("precip_was_filled"),
+            F.count("date").alias("reading_count"),
         )
         # A filter on the date itself would be pushed to the scan and parse every date a second time.
         .where("reading_count > 0")
@@ -57,83 +53,80 @@ def observed_days(days: DataFrame) -> DataFrame:
 
 
 def fill_calendar(days: DataFrame, *keys: str) -> DataFrame:
-    """Add the days absent between reported ones, dry and without a level. Each day emits the gap after it."""
+    """Add the days absent between reported ones, dry and without a level.
+
+    Each day emits itself and the gap after it, which spares a join with a calendar.
+    """
     series = [*keys, "watershed_id"]
-    next_date = f"lead(date) OVER (PARTITION BY {', '.join(series)} ORDER BY date)"
+    next_date = F.lead("date").over(Window.partitionBy(*series).orderBy("date"))
+    is_reported = F.col("step") == 0
     return (
-        days.select("*", *named(gap=f"coalesce(datediff({next_date}, date) - 1, 0)"))
-        .select("*", *named(step="explode(sequence(0, gap))"))
+        days.withColumn("gap", F.coalesce(F.datediff(next_date, "date") - 1, F.lit(0)))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
         .select(
             *series,
-            *named(
-                date="date_add(date, step)",
-                wl_m="IF(step = 0, wl_m, NULL)",
-                precip_mm="IF(step = 0, precip_mm, 0D)",
-                precip_was_filled="step > 0 OR precip_was_filled",
-                reading_count="IF(step = 0, reading_count, 0L)",
-            ),
+            F.date_add("date", "step").alias("date"),
+            F.when(is_reported, F.col("wl_m")).alias("wl_m"),
+            F.when(is_reported, F.col("precip_mm")).otherwise(0.0).alias("precip_mm"),
+            (~is_reported | F.col("precip_was_filled")).alias("precip_was_filled"),
+            F.when(is_reported, F.col("reading_count")).otherwise(0).alias("reading_count"),
         )
     )
 
 
 def observation_gaps(days: DataFrame) -> DataFrame:
     """The runs of days without a level between two observed days, and the rain that fell in them."""
-    later = f"{BY_DATE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    is_observed = F.col("wl_m").isNotNull()
     # An observed day and the level-less days after it all point to the same next observation.
-    upcoming = f"last(IF(wl_m IS NOT NULL, struct(date, wl_m), NULL), true) OVER ({later})"
+    upcoming = F.last(F.when(is_observed, F.struct("date", "wl_m")), ignorenulls=True).over(later_days())
     stretches = (
-        days.select("*", *named(upcoming=upcoming))
+        days.withColumn("upcoming", upcoming)
         .groupBy("watershed_id", "upcoming")
         .agg(
-            *named(
-                observed_on="max(date) FILTER (WHERE wl_m IS NOT NULL)",
-                level_before_m="max(wl_m)",
-                reported="count_if(wl_m IS NULL)",
-                skipped_rain_mm="sum(IF(wl_m IS NULL, precip_mm, 0D))",
-            )
+            F.max(F.when(is_observed, F.col("date"))).alias("observed_on"),
+            F.max("wl_m").alias("level_before_m"),
+            F.count_if(~is_observed).alias("reported_days"),
+            F.sum(F.when(is_observed, 0.0).otherwise(F.col("precip_mm"))).alias("skipped_rain_mm"),
         )
+        .withColumn("missing_days", (F.datediff("upcoming.date", "observed_on") - 1).cast("bigint"))
     )
-    return stretches.where("datediff(upcoming.date, observed_on) > 1").select(
+    return stretches.where("missing_days > 0").select(
         "watershed_id",
-        *named(
-            gap_start="date_add(observed_on, 1)",
-            gap_end="date_sub(upcoming.date, 1)",
-            missing_days="datediff(upcoming.date, observed_on) - 1L",
-            absent_days="datediff(upcoming.date, observed_on) - 1L - reported",
-        ),
+        F.date_add("observed_on", 1).alias("gap_start"),
+        F.date_sub("upcoming.date", 1).alias("gap_end"),
+        "missing_days",
+        (F.col("missing_days") - F.col("reported_days")).alias("absent_days"),
         "skipped_rain_mm",
         "level_before_m",
-        *named(level_after_m="upcoming.wl_m"),
+        F.col("upcoming.wl_m").alias("level_after_m"),
     )
 
 
 def quality_profile(readings: DataFrame) -> DataFrame:
     """Count each record's repeated, unreadable and late rows and its absent days, in one scan."""
-    distinct_rows = readings.groupBy(*readings.columns).agg(*named(copies="count(*)"))
+    is_dated, copies, rows = F.col("date").isNotNull(), F.col("copies"), F.col("rows")
+    distinct_rows = readings.groupBy(*readings.columns).agg(F.count("*").alias("copies"))
     per_day = (
         typed_readings(distinct_rows, "copies", "landed_at")
         .groupBy("watershed_id", "date")
         .agg(
-            *named(
-                raw="sum(copies)",
-                different="count(*)",
-                no_level="sum(IF(date IS NOT NULL AND wl_m IS NULL, copies, 0))",
-                no_rain="sum(IF(date IS NOT NULL AND precip_mm IS NULL, copies, 0))",
-                last_landed="max(landed_at)",
-            )
+            F.sum(copies).alias("rows"),
+            F.sum(copies - 1).alias("repeated"),
+            F.sum(F.when(is_dated & F.isnull("wl_m"), copies).otherwise(0)).alias("no_level"),
+            F.sum(F.when(is_dated & F.isnull("precip_mm"), copies).otherwise(0)).alias("no_rain"),
+            F.max("landed_at").alias("last_landed"),
         )
     )
+    calendar_days = F.datediff(F.max("date"), F.min("date")) + 1
     return per_day.groupBy("watershed_id").agg(
-        *named(
-            raw_rows="sum(raw)",
-            repeated_rows="sum(raw - different)",
-            bad_date_rows="sum(IF(date IS NULL, raw, 0))",
-            no_level_rows="sum(no_level)",
-            no_rain_rows="sum(no_rain)",
-            max_delay_days=f"max(datediff({utc_date('last_landed')}, date))",
-            first_date="min(date)",
-            last_date="max(date)",
-            multi_reading_days="count_if(date IS NOT NULL AND raw > 1)",
-            absent_days="coalesce(datediff(max(date), min(date)) + 1 - count(date), 0)",
-        )
+        F.sum(rows).alias("raw_rows"),
+        F.sum("repeated").alias("repeated_rows"),
+        F.sum(F.when(is_dated, 0).otherwise(rows)).alias("bad_date_rows"),
+        F.sum("no_level").alias("no_level_rows"),
+        F.sum("no_rain").alias("no_rain_rows"),
+        F.max(F.datediff(utc_date("last_landed"), "date")).alias("max_delay_days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_if(is_dated & (rows > 1)).alias("multi_reading_days"),
+        F.coalesce(calendar_days - F.count("date"), F.lit(0)).alias("absent_days"),
     )

@@ -1,46 +1,49 @@
 """What each logged run could know: the gauge records as they stood when it started."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spatecast.functions.dates import run_zone_date, utc_date
-from spatecast.functions.expressions import named, struct, unfold
+from spatecast.functions.lists import as_rows
 from spatecast.operators.gauge import typed_readings
+from spatecast.operators.horizon import add_window
 from spatecast.operators.joins import join_on_few_values
-from spatecast.operators.readiness import add_window
 
 
-def _record_states(readings: DataFrame, since: str) -> DataFrame:
+def _record_states(readings: DataFrame, since: Column) -> DataFrame:
     """Each successive state of a watershed's record, valid from one arrival until the next.
 
-    Everything that landed before the instant ``since`` is folded into a single first state.
+    Only two arrivals per day can change the state: its first line and its first level. Everything that
+    landed before the instant ``since`` is folded into a single first state.
     """
+    landed_at = F.when(F.isnotnull("date"), F.col("landed_at"))
     arrivals = (
         typed_readings(readings, "landed_at")
         .groupBy("watershed_id", "date")
-        .agg(
-            *named(
-                reported_at="min(landed_at) FILTER (WHERE date IS NOT NULL)",
-                observed_at="min(landed_at) FILTER (WHERE date IS NOT NULL AND wl_m IS NOT NULL)",
-            )
-        )
+        .agg(F.min(landed_at).alias("reported_at"), F.min(F.when(F.isnotnull("wl_m"), landed_at)).alias("observed_at"))
+    )
+    events = as_rows(
+        {"landed_at": F.col("reported_at"), "observed_date": F.lit(None).cast("date")},
+        {"landed_at": F.col("observed_at"), "observed_date": F.col("date")},
     )
-    events = [struct(landed_at="reported_at", is_level="false"), struct(landed_at="observed_at", is_level="true")]
     changes = (
-        arrivals.select("watershed_id", "date", unfold(events))
+        arrivals.select("watershed_id", "date", events)
         .where("landed_at IS NOT NULL")
-        .groupBy("watershed_id", *named(valid_from=f"greatest(landed_at, {since})"))
-        .agg(*named(levels="count_if(is_level)", observed="max(date) FILTER (WHERE is_level)", reported="max(date)"))
+        .groupBy("watershed_id", F.greatest("landed_at", since).alias("valid_from"))
+        .agg(
+            F.count("observed_date").alias("new_levels"),
+            F.max("observed_date").alias("newest_observed"),
+            F.max("date").alias("newest_reported"),
+        )
     )
-    so_far = "OVER (PARTITION BY watershed_id ORDER BY valid_from)"
+    so_far = Window.partitionBy("watershed_id").orderBy("valid_from")
     return changes.select(
         "watershed_id",
         "valid_from",
-        *named(
-            valid_until=f"lead(valid_from) {so_far}",
-            observed_days=f"sum(levels) {so_far}",
-            last_observed=f"max(observed) {so_far}",
-            last_date=f"max(reported) {so_far}",
-        ),
+        F.lead("valid_from").over(so_far).alias("valid_until"),
+        F.sum("new_levels").over(so_far).alias("observed_days"),
+        F.max("newest_observed").over(so_far).alias("last_observed"),
+        F.max("newest_reported").over(so_far).alias("last_date"),
     )
 
 
@@ -50,19 +53,20 @@ def windows_at_runs(runs: DataFrame, watersheds: DataFrame, readings: DataFrame)
     States meet runs in an equi-join on the day, so the work follows the size of the result rather
     than readings times runs.
     """
-    log_span = runs.selectExpr("unix_micros(min(started_at))", "unix_micros(max(started_at))").first()
-    first_run, last_run = (f"timestamp_micros({micros or 0}L)" for micros in log_span)
-    days_in_force = f"sequence({utc_date('valid_from')}, {utc_date(f'coalesce(valid_until, {last_run})')})"
+    log_span = runs.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("started_at"))).first()
+    first_run, last_run = (F.timestamp_micros(F.lit(micros or 0)) for micros in log_span)
+    days_in_force = F.sequence(utc_date("valid_from"), utc_date(F.coalesce("valid_until", last_run)))
     states = (
-        _record_states(readings.where(f"landed_at <= {last_run}"), first_run)
+        _record_states(readings.where(F.col("landed_at") <= last_run), since=first_run)
         .join(watersheds.select("watershed_id", "start_mode"), "watershed_id")
-        .select("*", *named(day=f"explode({days_in_force})"))
+        .withColumn("day", F.explode(days_in_force))
+    )
+    dated_runs = runs.withColumns({"day": utc_date("started_at"), "run_date": run_zone_date("started_at")})
+    at_runs = join_on_few_values(states, dated_runs, "day").where(
+        "valid_from <= started_at AND (valid_until IS NULL OR started_at < valid_until)"
     )
-    dated_runs = runs.select("*", *named(day=utc_date("started_at"), run_date=run_zone_date("started_at")))
-    in_force = "valid_from <= started_at AND (valid_until IS NULL OR started_at < valid_until)"
-    at_runs = join_on_few_values(states, dated_runs, "day").where(in_force)
     return (
-        add_window(at_runs, "run_date")
+        add_window(at_runs, F.col("run_date"))
         .where("forecast_start IS NOT NULL")
         .select(
             "run_id",

@@ -1,8 +1,10 @@
-"""The two ways in which tables that grow with the network are joined."""
+"""How tables that grow with the network are brought together."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
 
-from spatecast.functions.expressions import named
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SALTS = 128
 
@@ -22,6 +24,11 @@ def join_on_few_values(rows: DataFrame, lookup: DataFrame, key: str) -> DataFram
     Spark broadcasts ``lookup`` if its files pass the size check. If not, a salt from the watershed
     keeps the shuffle from sending all rows to a handful of tasks.
     """
-    salted = rows.select("*", *named(salt=f"pmod(hash(watershed_id), {_SALTS})"))
-    copies = lookup.select("*", *named(salt=f"explode(sequence(0, {_SALTS - 1}))"))
+    salted = rows.withColumn("salt", F.pmod(F.hash("watershed_id"), F.lit(_SALTS)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [key, "salt"]).drop("salt")
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables. A column that one lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

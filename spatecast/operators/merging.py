@@ -1,9 +1,10 @@
 """Summaries that can absorb new rows without going back to the old ones. Streams and refreshes build on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import named
-from spatecast.operators.gauge import BY_DATE, typed_readings
+from spatecast.functions.windows import later_days
+from spatecast.operators.gauge import typed_readings
 
 DAY_KEYS = ["watershed_id", "date"]
 
@@ -16,7 +17,12 @@ def day_sums(readings: DataFrame) -> DataFrame:
     return (
         typed_readings(readings)
         .groupBy(*DAY_KEYS)
-        .agg(*named(level_sum="sum(wl_m)", level_count="count(wl_m)", rain_sum="sum(precip_mm)", dated="count(date)"))
+        .agg(
+            F.sum("wl_m").alias("level_sum"),
+            F.count("wl_m").alias("level_count"),
+            F.sum("precip_mm").alias("rain_sum"),
+            F.count("date").alias("dated"),
+        )
         .where("dated > 0")
         .drop("dated")
     )
@@ -24,16 +30,19 @@ def day_sums(readings: DataFrame) -> DataFrame:
 
 def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add two tables of day sums. ``is_changed`` marks the days that ``arrived`` holds."""
-    both = arrived.selectExpr("*", "true AS is_changed").unionByName(stored.selectExpr("*", "false AS is_changed"))
-    sums = {name: f"sum({name})" for name in arrived.columns if name not in DAY_KEYS}
+    both = arrived.withColumn("is_changed", F.lit(True)).unionByName(stored.withColumn("is_changed", F.lit(False)))
+    sums = (F.sum(name).alias(name) for name in arrived.columns if name not in DAY_KEYS)
     # Both sides have one row per day already, so one shuffle serves this and the windows that follow.
-    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*named(**sums, is_changed="bool_or(is_changed)"))
+    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*sums, F.bool_or("is_changed").alias("is_changed"))
 
 
 def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
     """Turn day sums into observed days."""
     return sums.where("level_count > 0").select(
-        *DAY_KEYS, *named(wl_m="try_divide(level_sum, level_count)", precip_mm="coalesce(rain_sum, 0D)"), *keep
+        *DAY_KEYS,
+        F.try_divide("level_sum", "level_count").alias("wl_m"),
+        F.coalesce("rain_sum", F.lit(0.0)).alias("precip_mm"),
+        *keep,
     )
 
 
@@ -42,21 +51,24 @@ def open_days(sums: DataFrame, depth: int) -> DataFrame:
 
     A day never loses its level, so once that many later days have one, it cannot matter again.
     """
-    later = f"count_if(level_count > 0) OVER ({BY_DATE} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return sums.select("*", *named(later=later)).where(f"later < {depth}").drop("later")
+    observed_later = F.count_if(F.col("level_count") > 0).over(later_days())
+    return sums.withColumn("later", observed_later).where(F.col("later") < depth).drop("later")
 
 
-def day_winners(candidates: DataFrame, *precedence: str) -> DataFrame:
-    """Per watershed and day, the candidate with the greatest ``precedence``, and the sum of all ``versions``."""
-    values = ", ".join(name for name in candidates.columns if name not in (*DAY_KEYS, "versions"))
+def day_winners(candidates: DataFrame, *precedence: Column | str) -> DataFrame:
+    """Per watershed and day, the candidate with the greatest ``precedence``, and the sum of all ``versions``.
+
+    Unlike a ranking window, the aggregate combines before the shuffle, so a day may have any number of candidates.
+    """
+    values = F.struct(*(name for name in candidates.columns if name not in (*DAY_KEYS, "versions")))
     return (
         candidates.groupBy(*DAY_KEYS)
-        .agg(*named(winner=f"max_by(struct({values}), struct({', '.join(precedence)}))", versions="sum(versions)"))
+        .agg(F.max_by(values, F.struct(*precedence)).alias("winner"), F.sum("versions").alias("versions"))
         .select(*DAY_KEYS, "winner.*", "versions")
     )
 
 
 def newest_upload_days(upload_days: DataFrame) -> DataFrame:
     """Per watershed and day, the values of the newest upload that holds it, and how many do."""
-    candidates = upload_days.selectExpr(*DAY_KEYS, "wl_m", "precip_mm", *UPLOAD_PRECEDENCE, "1L AS versions")
+    candidates = upload_days.select(*DAY_KEYS, "wl_m", "precip_mm", *UPLOAD_PRECEDENCE, F.lit(1).alias("versions"))
     return day_winners(candidates, *UPLOAD_PRECEDENCE)

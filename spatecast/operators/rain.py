@@ -1,29 +1,41 @@
 """Basin rain: the mean over a watershed's forecast points, from parsed weather responses."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spatecast.functions.dates import falls_on
-from spatecast.functions.expressions import array, literal, named, struct, unfold
+from spatecast.functions.lists import as_rows
 from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.weather import point_rain
 
 # In rising precedence: where both give a day, the forecast endpoint has the fresher data.
-ENDPOINTS = ("archive", "forecast")
-_ENDPOINTS = array(map(literal, ENDPOINTS))
-ENDPOINT_RANK = f"array_position({_ENDPOINTS}, endpoint)"
+ENDPOINTS = ["archive", "forecast"]
+
+
+def endpoint_rank() -> Column:
+    """The precedence of the row's ``endpoint``, from 1."""
+    return F.array_position(F.lit(ENDPOINTS), F.col("endpoint")).cast("int")
 
 
 def fetched_on(responses: DataFrame, today: date) -> DataFrame:
-    return responses.where(falls_on("fetched_at", today))
+    """The responses of one run day."""
+    return responses.where(falls_on(F.col("fetched_at"), today))
+
+
+def from_known_endpoints(responses: DataFrame) -> DataFrame:
+    """The responses that can contribute to a watershed's rain series."""
+    return responses.where(F.col("endpoint").isin(ENDPOINTS))
 
 
 def _basin_means(usable: DataFrame, *keys: str) -> DataFrame:
     return (
         point_rain(usable, *keys)
         .groupBy(*keys, "date")
-        .agg(*named(precip_mm="avg(precip_mm)", point_count="count(precip_mm)"))
+        .agg(F.avg("precip_mm").alias("precip_mm"), F.count("precip_mm").alias("point_count"))
     )
 
 
@@ -33,32 +45,40 @@ def response_basin_rain(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def latest_answers(parsed: DataFrame, *keys: str) -> DataFrame:
-    """One row per watershed and ``keys`` with the last usable answer of each endpoint, null if there is none."""
-    last = "max(struct(fetched_at, response_id, points))"
+    """One row per watershed and ``keys`` with the last usable answer of each endpoint, null if there is none.
+
+    Each task keeps only its own latest answers, so a flood of retries never reaches the shuffle.
+    """
+    answer = F.struct("fetched_at", "response_id", "points")
     return (
-        parsed.where(f"status = 'ok' AND {ENDPOINT_RANK} > 0")
+        from_known_endpoints(parsed)
+        .where("status = 'ok'")
         .groupBy("watershed_id", *keys)
-        .agg(*named(**{name: f"{last} FILTER (WHERE endpoint = '{name}')" for name in ENDPOINTS}))
+        .agg(*(F.max(F.when(F.col("endpoint") == name, answer)).alias(name) for name in ENDPOINTS))
     )
 
 
 def changed_answers(arrived: DataFrame, in_use: DataFrame) -> DataFrame:
     """The latest answers of the watersheds for which ``arrived`` has a newer one than ``in_use``."""
-    both = join_by_watershed(arrived, in_use.withColumnsRenamed({name: f"old_{name}" for name in ENDPOINTS}), "left")
-    newest = {name: f"greatest({name}, old_{name})" for name in ENDPOINTS}
-    is_newer = " OR ".join(f"NOT {newest[name]}.response_id <=> old_{name}.response_id" for name in ENDPOINTS)
-    return both.where(is_newer).select("watershed_id", *named(**newest))
+    both = join_by_watershed(arrived, in_use.select("watershed_id", F.struct(*ENDPOINTS).alias("old")), "left")
+    old = F.col("old")
+    newest = {name: F.greatest(name, old[name]) for name in ENDPOINTS}
+    is_unchanged = (answer["response_id"].eqNullSafe(old[name]["response_id"]) for name, answer in newest.items())
+    return both.where(~reduce(and_, is_unchanged)).withColumns(newest).drop("old")
 
 
 def merged_basin_rain(answers: DataFrame) -> DataFrame:
     """One rain series per row of latest answers. It reuses their partitioning and adds no shuffle."""
-    keys = [name for name in answers.columns if name not in ENDPOINTS]
-    each = unfold(struct(endpoint=literal(name), points=f"{name}.points") for name in ENDPOINTS)
-    winner = {name: f"max_by({name}, {ENDPOINT_RANK})" for name in ("precip_mm", "point_count")}
+    keys, rank = [name for name in answers.columns if name not in ENDPOINTS], endpoint_rank()
+    per_endpoint = as_rows(*({"endpoint": F.lit(name), "points": F.col(name)["points"]} for name in ENDPOINTS))
     return (
-        _basin_means(answers.select(*keys, each), *keys, "endpoint")
+        _basin_means(answers.select(*keys, per_endpoint), *keys, "endpoint")
         .groupBy(*keys, "date")
-        .agg(*named(**winner, endpoint=f"element_at({_ENDPOINTS}, int(max({ENDPOINT_RANK})))"))
+        .agg(
+            F.max_by("precip_mm", rank).alias("precip_mm"),
+            F.max_by("point_count", rank).alias("point_count"),
+            F.element_at(F.lit(ENDPOINTS), F.max(rank)).alias("endpoint"),
+        )
     )
 
 
@@ -67,24 +87,23 @@ def forecast_skill(response_rain: DataFrame, gauge_days: DataFrame) -> DataFrame
     # Equal forecasts are counted before the join, so a flood of retries does not pile up on one key.
     forecasts = (
         response_rain.where("endpoint = 'forecast' AND precip_mm IS NOT NULL AND date >= run_date")
-        .groupBy("watershed_id", "date", *named(lead_days="datediff(date, run_date)", forecast_mm="precip_mm"))
-        .agg(*named(responses="count(*)"))
+        .withColumns({"lead_days": F.datediff("date", "run_date"), "forecast_mm": F.col("precip_mm")})
+        .groupBy("watershed_id", "date", "lead_days", "forecast_mm")
+        .agg(F.count("*").alias("responses"))
     )
     measured = gauge_days.where("wl_m IS NOT NULL AND NOT precip_was_filled")
+    error, pairs = F.col("forecast_mm") - F.col("precip_mm"), F.sum("responses")
 
-    def mean(value: str) -> str:
-        return f"sum(responses * {value}) / sum(responses)"
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("responses") * value) / pairs
 
     return (
         forecasts.join(measured.hint("merge"), ["watershed_id", "date"])
-        .select("*", *named(error="forecast_mm - precip_mm"))
         .groupBy("watershed_id", "lead_days")
         .agg(
-            *named(
-                pairs="sum(responses)",
-                bias_mm=mean("error"),
-                mae_mm=mean("abs(error)"),
-                rmse_mm=f"sqrt({mean('error * error')})",
-            )
+            pairs.alias("pairs"),
+            mean(error).alias("bias_mm"),
+            mean(F.abs(error)).alias("mae_mm"),
+            F.sqrt(mean(error * error)).alias("rmse_mm"),
         )
     )

@@ -1,191 +1,83 @@
-"""Whether, for which days and on what rain each watershed can be forecast today.
+"""Whether, and on what rain, each watershed can be forecast today.
 
 The gauge record and the weather rain are each reduced to one row per watershed and joined once.
 Every check after that is a plain expression on that row, so no input is read a second time.
 """
 
-from datetime import date
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from spatecast.functions.dates import date_literal
-from spatecast.functions.expressions import array, computed_once, literal, named, sorted_list, struct, unfold
-from spatecast.operators.features import FEATURE_NAMES, LEVEL_MEMORY, MEMORY, RAIN_MEMORY, add_features
-from spatecast.operators.gauge import BY_DATE
+from spatecast.functions.lists import computed_once, sorted_list
+from spatecast.operators.features import add_features, feature_names, feature_vector
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.splits import model_row_count, train_row_count
-from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
-
-# The history from which a recursive forecast can rebuild the last feature rows of a sequence.
-DATE_TAIL = SEQUENCE_STEPS - 1
-RAIN_TAIL = RAIN_MEMORY + DATE_TAIL
-LEVEL_TAIL = LEVEL_MEMORY + DATE_TAIL
-
-# The weather service's forecast endpoint reaches this far back. Older days come from its archive.
-FORECAST_ENDPOINT_PAST_DAYS = 14
-
-WINDOW_COLUMNS = ("last_observed", "forecast_start", "forecast_end", "needed_days", "bridge_days", "rain_source")
-
-_STATUS = f"""CASE
-    WHEN last_date IS NULL THEN 'no_readings'
-    WHEN last_observed IS NULL THEN 'no_levels'
-    WHEN forecast_start IS NULL THEN 'bad_start_mode'
-    WHEN coverage = 'short' THEN 'rain_short'
-    WHEN {model_row_count("observed_days")} = 0 THEN 'no_model_rows'
-    WHEN {train_row_count(model_row_count("observed_days"))} < {SEQUENCE_STEPS} THEN 'too_few_sequences'
-    WHEN coverage IS NOT NULL AND min_point_count = 0 THEN 'rain_missing'
-    ELSE 'ok' END"""
-
-
-def gauge_records(days: DataFrame) -> DataFrame:
-    """One row per watershed: the record's extent, its last observed days and the rain reported after them."""
-
-    def tail(field: str, length: int) -> str:
-        return f"slice(recent.{field}, greatest(size(recent) - {length}, 0) + 1, {length})"
-
-    levels_since = f"count(wl_m) OVER ({BY_DATE} DESC ROWS UNBOUNDED PRECEDING)"
-    is_recent = f"wl_m IS NOT NULL AND levels_since <= {max(RAIN_TAIL, LEVEL_TAIL)}"
-    records = (
-        days.select("*", *named(levels_since=levels_since))
-        .groupBy("watershed_id")
-        .agg(
-            *named(
-                last_date="max(date)",
-                observed_days="count(wl_m)",
-                first_observed="min(date) FILTER (WHERE wl_m IS NOT NULL)",
-                last_observed="max(date) FILTER (WHERE wl_m IS NOT NULL)",
-                recent=sorted_list("date", "wl_m", "precip_mm", where=is_recent),
-                later_days=sorted_list("date", "precip_mm", where="levels_since = 0"),
-            )
-        )
-    )
-    return records.select(
-        "*",
-        *named(
-            rain_tail=tail("precip_mm", RAIN_TAIL),
-            level_tail=tail("wl_m", LEVEL_TAIL),
-            date_tail=tail("date", DATE_TAIL),
-        ),
-    ).drop("recent")
-
-
-def context_tails(records: DataFrame) -> DataFrame:
-    """The last observed days of each record, and whether they suffice for a feature row and for a sequence."""
-    return records.where("observed_days > 0").select(
-        "watershed_id",
-        "last_observed",
-        "rain_tail",
-        "level_tail",
-        "date_tail",
-        *named(row_ready=f"observed_days >= {MEMORY}", sequence_ready=f"observed_days >= {MEMORY + DATE_TAIL}"),
-    )
-
-
-def add_window(records: DataFrame, today: str) -> DataFrame:
-    """Add the forecast window as of the SQL date ``today``; null without a level or a known ``start_mode``.
-
-    The *bridge* is the days between the last observed level and the window. They must be predicted
-    too. The gauge record supplies the rain if it runs to the window's end, else the weather service.
-    """
-    requested = f"date_add({today}, CASE lower(start_mode) WHEN 'today' THEN 0 WHEN 'tomorrow' THEN 1 END)"
-    waiting = f"datediff({requested}, last_observed) - 1"
-    bridged = records.select("*", *named(bridge_days=f"IF({waiting} < 0, 0, {waiting})"))
-    end = f"date_add(last_observed, bridge_days + {HORIZON_DAYS})"
-    return bridged.select(
-        "*",
-        *named(
-            forecast_start="date_add(last_observed, bridge_days + 1)",
-            forecast_end=end,
-            needed_days=f"bridge_days + {HORIZON_DAYS}",
-            rain_source=f"CASE WHEN last_date >= {end} THEN 'gauge' WHEN last_date < {end} THEN 'weather' END",
-        ),
-    )
-
-
-def forecast_windows(watersheds: DataFrame, records: DataFrame, today: date) -> DataFrame:
-    """Every configured watershed with its record and window."""
-    known = join_by_watershed(watersheds, records, "left").fillna({"observed_days": 0})
-    return add_window(known, date_literal(today))
-
-
-def window_refusals(windows: DataFrame) -> DataFrame:
-    """The configured watersheds that have no window, and why."""
-    reason = "IF(last_observed IS NULL, 'no_levels', 'bad_start_mode')"
-    return windows.where("forecast_start IS NULL").select("watershed_id", "start_mode", *named(reason=reason))
-
-
-def weather_requests(windows: DataFrame, today: date) -> DataFrame:
-    """The archive and forecast requests that would fetch the rain which the gauge records lack."""
-    now = date_literal(today)
-    first_needed, first_recent = "date_add(last_observed, 1)", f"date_sub({now}, {FORECAST_ENDPOINT_PAST_DAYS})"
-    recent_start = f"greatest({first_needed}, {first_recent})"
-    archive = struct(
-        endpoint="'archive'",
-        start_date=first_needed,
-        end_date=f"date_sub({first_recent}, 1)",
-        past_days="int(NULL)",
-        forecast_days="int(NULL)",
-    )
-    forecast = struct(
-        endpoint="'forecast'",
-        start_date=recent_start,
-        end_date="forecast_end",
-        past_days=f"greatest(datediff({now}, {recent_start}), 0)",
-        forecast_days=f"datediff(forecast_end, {now}) + 1",
-    )
-
-    def coordinates(axis: str) -> str:
-        located = "filter(forecast_points, point -> point.lat IS NOT NULL AND point.lon IS NOT NULL)"
-        return f"array_join(transform({located}, point -> format_string('%.4f', point.{axis})), ',')"
-
+from spatecast.settings import SEQUENCE_STEPS
+
+
+def _coverage() -> dict[str, Column]:
+    """How the ``usable`` weather days compare with the needed days and the configured points."""
+    available_days, expected_points = F.size("usable"), F.size("forecast_points")
+    fewest_points = F.array_min("usable.point_count")
+    is_short = available_days < F.col("needed_days")
+    status = F.when(is_short, "short").when(fewest_points < expected_points, "partial_points").otherwise("ok")
+    # Until the first gap, the n-th usable day is n days after the last observed one.
+    unbroken_days = F.expr("size(filter(usable, (day, index) -> datediff(day.date, last_observed) = index + 1))")
+    return {
+        "first_available": F.array_min("offered.date"),
+        "last_available": F.array_max("offered.date"),
+        "available_days": available_days.cast("bigint"),
+        "first_missing_date": F.when(is_short, F.date_add("last_observed", unbroken_days + 1)),
+        "min_point_count": fewest_points,
+        "expected_points": expected_points,
+        "coverage": F.when(F.col("rain_source") == "weather", status),
+    }
+
+
+def _future_rain() -> Column:
+    """The rain of every needed day in order; null if the weather service lacks a day."""
+
+    def after_dry_gap(day: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("rain_only_days", index - 1)["date"], "last_observed")
+        return F.array_append(F.array_repeat(F.lit(0.0), F.datediff(day["date"], previous) - 1), day["precip_mm"])
+
+    gauge_rain = F.slice(F.flatten(F.transform("rain_only_days", after_dry_gap)), 1, F.col("needed_days"))
+    weather_rain = F.when(F.size("usable") == F.col("needed_days"), F.col("usable.precip_mm"))
+    return F.when(F.col("rain_source") == "gauge", gauge_rain).otherwise(weather_rain)
+
+
+def _status() -> Column:
+    model_rows = model_row_count(F.col("observed_days"))
     return (
-        windows.where("rain_source = 'weather'")
-        .select(
-            "watershed_id",
-            unfold([archive, forecast]),
-            *named(latitudes=coordinates("lat"), longitudes=coordinates("lon")),
-        )
-        .where("start_date <= end_date")
+        F.when(F.isnull("last_date"), "no_readings")
+        .when(F.isnull("last_observed"), "no_levels")
+        .when(F.isnull("forecast_start"), "bad_start_mode")
+        .when(F.col("coverage") == "short", "rain_short")
+        .when(model_rows == 0, "no_model_rows")
+        .when(train_row_count(model_rows) < SEQUENCE_STEPS, "too_few_sequences")
+        .when(F.isnotnull("coverage") & (F.col("min_point_count") == 0), "rain_missing")
+        .otherwise("ok")
     )
 
 
 def assess(windows: DataFrame, basin_rain: DataFrame) -> DataFrame:
     """Add the weather ``coverage``, the ``future_rain`` of every needed day, and the watershed's ``status``.
 
-    The status is ``ok`` or names the first check that refuses the watershed.
+    The status is ``ok`` or names the first check that refuses the watershed. Coverage is null where
+    the gauge record supplies the rain.
     """
-    weather = basin_rain.groupBy("watershed_id").agg(*named(offered=sorted_list("date", "precip_mm", "point_count")))
-    usable = "coalesce(filter(offered, day -> day.date > last_observed AND day.date <= forecast_end), array())"
-    unbroken_days = "size(filter(usable, (day, i) -> datediff(day.date, last_observed) = i + 1))"
-    coverage = """CASE WHEN NOT rain_source <=> 'weather' THEN NULL
-        WHEN size(usable) < needed_days THEN 'short'
-        WHEN array_min(usable.point_count) < size(forecast_points) THEN 'partial_points' ELSE 'ok' END"""
-    dry_gap = "array_repeat(0D, datediff(day.date, coalesce(get(later_days, i - 1).date, last_observed)) - 1)"
-    gauge_rain = f"flatten(transform(later_days, (day, i) -> array_append({dry_gap}, day.precip_mm)))"
-    future_rain = f"""CASE WHEN rain_source = 'gauge' THEN slice({gauge_rain}, 1, needed_days)
-        WHEN size(usable) = needed_days THEN usable.precip_mm END"""
+    weather = basin_rain.groupBy("watershed_id").agg(sorted_list("date", "precip_mm", "point_count").alias("offered"))
+    needed = F.expr("filter(offered, day -> day.date > last_observed AND day.date <= forecast_end)")
     return (
         join_by_watershed(windows, weather, "left")
-        .select("*", computed_once(usable=usable))
-        .select(
-            "*",
-            *named(
-                first_available="get(offered, 0).date",
-                last_available="try_element_at(offered, -1).date",
-                available_days="bigint(size(usable))",
-                first_missing_date=f"IF(size(usable) < needed_days, last_observed + {unbroken_days} + 1, NULL)",
-                min_point_count="array_min(usable.point_count)",
-                expected_points="size(forecast_points)",
-                coverage=coverage,
-                future_rain=future_rain,
-            ),
-        )
-        .select("*", *named(status=_STATUS, point_warning="coverage <=> 'partial_points'"))
-        .drop("offered", "usable", "later_days", "forecast_points")
+        .select("*", computed_once(usable=F.coalesce(needed, F.array())))
+        .withColumns({**_coverage(), "future_rain": _future_rain()})
+        .withColumns({"status": _status(), "point_warning": F.col("coverage").eqNullSafe("partial_points")})
+        .drop("offered", "usable", "rain_only_days", "forecast_points")
     )
 
 
 def validation_report(assessed: DataFrame) -> DataFrame:
+    """Each configured watershed's status, and whether its rain rests on fewer points than configured."""
     return assessed.select("watershed_id", "observed_days", "status", "point_warning")
 
 
@@ -198,19 +90,19 @@ def coverage_report(assessed: DataFrame, *extra: str) -> DataFrame:
         "first_missing_date",
         "min_point_count",
         "expected_points",
-        *named(status="coverage"),
+        F.col("coverage").alias("status"),
         *extra,
     )
 
 
 def needed_rain(assessed: DataFrame, *keep: str) -> DataFrame:
     """``future_rain`` as one row per day. ``forecast_day`` is null on the bridge."""
-    return assessed.selectExpr("*", "posexplode(future_rain) AS (step, precip_mm)").select(
+    days_ahead = F.col("step") + 1
+    forecast_day = days_ahead - F.col("bridge_days")
+    return assessed.select("*", F.posexplode("future_rain").alias("step", "precip_mm")).select(
         "watershed_id",
-        *named(
-            date="date_add(last_observed, step + 1)",
-            forecast_day="IF(step >= bridge_days, step - bridge_days + 1, NULL)",
-        ),
+        F.date_add("last_observed", days_ahead).alias("date"),
+        F.when(forecast_day > 0, forecast_day).alias("forecast_day"),
         "precip_mm",
         *keep,
     )
@@ -219,15 +111,17 @@ def needed_rain(assessed: DataFrame, *keep: str) -> DataFrame:
 def missing_features(assessed: DataFrame) -> DataFrame:
     """Name the features that each needed day would lack, given that every earlier day gets a level."""
     # Only the order of the observed days matters here, so they are dated as if they had no gaps.
-    steps = (
-        assessed.selectExpr("*", "posexplode(rain_tail || future_rain) AS (step, precip_mm)")
-        .select("*", *named(date="date_add(last_observed, step + 1 - size(rain_tail))", wl_m="0D"))
-        .select("watershed_id", "last_observed", "date", "wl_m", "precip_mm")
+    steps = assessed.select("*", F.posexplode(F.concat("rain_tail", "future_rain")).alias("step", "precip_mm")).select(
+        "watershed_id",
+        "last_observed",
+        F.date_add("last_observed", F.col("step") + 1 - F.size("rain_tail")).alias("date"),
+        F.lit(0.0).alias("wl_m"),
+        "precip_mm",
     )
-    missing = array(f"IF({name} IS NULL, {literal(name)}, NULL)" for name in FEATURE_NAMES)
+    if_null = F.zip_with(feature_names(), feature_vector(), lambda name, value: F.when(value.isNull(), name))
     return (
         add_features(steps)
         .where("date > last_observed")
-        .select("watershed_id", "date", *named(missing_features=f"array_compact({missing})"))
-        .select("*", *named(is_complete="size(missing_features) = 0"))
+        .select("watershed_id", "date", F.array_compact(if_null).alias("missing_features"))
+        .withColumn("is_complete", F.size("missing_features") == 0)
     )

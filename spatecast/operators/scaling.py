@@ -4,56 +4,63 @@ Spark ML's scaler is global, divides by the sample deviation and zeroes constant
 watershed has its own population deviation, and a constant column keeps the scale 1.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, literal, named, sorted_list
-from spatecast.operators.features import FEATURE_NAMES, LEVEL
+from spatecast.functions.lists import sorted_list
+from spatecast.operators.features import FEATURE_NAMES, LEVEL, feature_names, feature_vector
 from spatecast.operators.joins import join_by_watershed
 from spatecast.settings import TOLERANCE
 
 _SCALED_COLUMNS = (*FEATURE_NAMES, LEVEL)
-_COLUMN_NAME = f"{array(map(literal, _SCALED_COLUMNS))}[position]"
 
 
-def _per_column(rows: DataFrame, columns: tuple[str, ...]) -> GroupedData:
-    """The training rows' values grouped by watershed and column.
+def _per_column(rows: DataFrame, values: Column) -> GroupedData:
+    """The training rows' ``values``, grouped by watershed and ``position`` in that list.
 
     Stacking the columns needs no shuffle and keeps the aggregate narrow enough for generated code.
     """
-    values = array(f"double({name})" for name in columns)
-    stacked = rows.where("split = 'train'").selectExpr(
-        "watershed_id", "wl_m", f"posexplode({values}) AS (position, value)"
-    )
+    training = rows.where("split = 'train'")
+    stacked = training.select("watershed_id", "wl_m", F.posexplode(values).alias("position", "value"))
     return stacked.groupBy("watershed_id", "position")
 
 
 def fit_scalers(rows: DataFrame) -> DataFrame:
     """``center`` and ``scale`` of each feature and of the level, which ``position`` numbers in that order."""
-    return _per_column(rows, _SCALED_COLUMNS).agg(
-        *named(
-            column_name=_COLUMN_NAME,
-            train_rows="count(*)",
-            center="avg(value)",
-            scale=f"IF(stddev_pop(value) < {TOLERANCE}, 1D, stddev_pop(value))",
-        )
+    deviation = F.stddev_pop("value")
+    return _per_column(rows, F.array(*_SCALED_COLUMNS)).agg(
+        F.get(F.array_append(feature_names(), LEVEL), "position").alias("column_name"),
+        F.count("*").alias("train_rows"),
+        F.avg("value").alias("center"),
+        F.when(deviation < TOLERANCE, 1.0).otherwise(deviation).alias("scale"),
     )
 
 
 def standardise(rows: DataFrame, scalers: DataFrame) -> DataFrame:
     """Apply each watershed's scalers to its training and test rows."""
-    listed = scalers.groupBy("watershed_id").agg(*named(fit=sorted_list("position", "center", "scale")))
-    *features, level = (f"({name} - fit[{at}].center) / fit[{at}].scale" for at, name in enumerate(_SCALED_COLUMNS))
+    listed = (
+        scalers.groupBy("watershed_id")
+        .agg(sorted_list("position", "center", "scale").alias("fit"))
+        .select("watershed_id", "fit.center", "fit.scale")
+    )
+    center, scale = F.col("center"), F.col("scale")
+    *features, level = ((F.col(name) - center[at]) / scale[at] for at, name in enumerate(_SCALED_COLUMNS))
     return join_by_watershed(rows, listed).select(
-        "watershed_id", "date", "split", *named(scaled_values=array(features), scaled_wl=level)
+        "watershed_id", "date", "split", F.array(*features).alias("scaled_values"), level.alias("scaled_wl")
     )
 
 
 def level_correlations(rows: DataFrame) -> DataFrame:
     """Pearson correlation of each feature with the level; null where either is constant."""
-    is_constant = f"least(stddev_pop(value), stddev_pop(wl_m)) < {TOLERANCE}"
-    pearson = "greatest(-1D, least(1D, covar_pop(value, wl_m) / stddev_pop(value) / stddev_pop(wl_m)))"
+    feature_deviation, level_deviation = F.stddev_pop("value"), F.stddev_pop("wl_m")
+    both_vary = F.least(feature_deviation, level_deviation) >= TOLERANCE
+    pearson = F.covar_pop("value", "wl_m") / feature_deviation / level_deviation
     return (
-        _per_column(rows, FEATURE_NAMES)
-        .agg(*named(feature=_COLUMN_NAME, train_rows="count(*)", correlation=f"IF({is_constant}, NULL, {pearson})"))
+        _per_column(rows, feature_vector())
+        .agg(
+            F.get(feature_names(), "position").alias("feature"),
+            F.count("*").alias("train_rows"),
+            F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))).alias("correlation"),
+        )
         .drop("position")
     )

@@ -1,26 +1,33 @@
 """Flood-prevention scenarios: rules that lower the rain which reaches the river in the forecast window."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, literal, named
 from spatecast.operators.joins import join_on_few_values
 
 BASELINE = "baseline"
 
-# Scenario kind -> what is left of a day's ``rain``. Unknown rain stays unknown.
-_EFFECTS = {
-    "multiply": "rain * amount",
-    "storage": "IF(rain - amount < 0, 0D, rain - amount)",
-}
-_KINDS = array(map(literal, _EFFECTS))
-_REFUSAL = f"""CASE WHEN NOT array_contains({_KINDS}, kind) THEN 'unknown_kind'
-    WHEN column_prefix = '{BASELINE}' THEN 'reserved_name' END"""
+# ``multiply`` scales each day's rain by the amount; ``storage`` holds back that many millimetres a day.
+KINDS = ["multiply", "storage"]
+
+
+def _refusal() -> Column:
+    return F.when(~F.col("kind").isin(KINDS), "unknown_kind").when(F.col("column_prefix") == BASELINE, "reserved_name")
+
+
+def _remaining_rain(rain: Column, step: Column) -> Column:
+    """What a scenario leaves of a day's rain. The bridge is past, and unknown rain stays unknown."""
+    amount = F.col("amount")
+    return (
+        F.when((step < F.col("bridge_days")) | rain.isNull(), rain)
+        .when(F.col("kind") == "multiply", rain * amount)
+        .otherwise(F.greatest(rain - amount, F.lit(0.0)))
+    )
 
 
 def refused_scenarios(scenarios: DataFrame) -> DataFrame:
     """The scenarios of an unknown kind or with the baseline's name, with the ``reason``."""
-    return scenarios.select("*", *named(reason=_REFUSAL)).where("reason IS NOT NULL")
+    return scenarios.withColumn("reason", _refusal()).where("reason IS NOT NULL")
 
 
 def under_scenarios(assessed: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -28,13 +35,11 @@ def under_scenarios(assessed: DataFrame, scenarios: DataFrame) -> DataFrame:
 
     Each watershed asks for the scenarios of the supported kinds, which makes this an equi-join.
     """
-    baseline = scenarios.sparkSession.sql(f"VALUES ('{BASELINE}', 'multiply', 1D) AS t(scenario, kind, amount)")
-    accepted = scenarios.where(f"{_REFUSAL} IS NULL").selectExpr("column_prefix AS scenario", "kind", "amount")
-    effect = " ".join(f"WHEN kind = '{kind}' THEN {rain}" for kind, rain in _EFFECTS.items())
-    changed = f"transform(future_rain, (rain, step) -> CASE WHEN step < bridge_days THEN rain {effect} END)"
-    asking = assessed.select("*", *named(kind=f"explode({_KINDS})"))
+    accepted = scenarios.where(_refusal().isNull()).select(F.col("column_prefix").alias("scenario"), "kind", "amount")
+    baseline = scenarios.sparkSession.sql("SELECT ? AS scenario, 'multiply' AS kind, 1D AS amount", [BASELINE])
+    asking = assessed.withColumn("kind", F.explode(F.lit(KINDS)))
     paired = join_on_few_values(asking, accepted.unionByName(baseline), "kind")
-    return paired.withColumn("future_rain", F.expr(changed)).drop("kind", "amount")
+    return paired.withColumn("future_rain", F.transform("future_rain", _remaining_rain)).drop("kind", "amount")
 
 
 def baseline_only(assessed: DataFrame) -> DataFrame:

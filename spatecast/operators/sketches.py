@@ -1,64 +1,56 @@
 """Approximate summaries. Sketches merge across partitions, so a hot watershed costs no more than any other."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from spatecast.functions.expressions import array, named
 from spatecast.operators.climate import is_compared
 
-LEVEL_PERCENTILES = (5, 50, 90, 95, 99)
-RAIN_PER_MILLE = (900, 950, 990, 995)
+LEVEL_PERCENTILES = [5, 50, 90, 95, 99]
+RAIN_PER_MILLE = [900, 950, 990, 995]
 
 # A theta sketch with 2**14 entries counts exactly up to that many values and to about 0.8% beyond.
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _quantiles(rows: DataFrame, keys: list[str], value: str, ranks: Sequence[int], of: int, accuracy: int) -> DataFrame:
-    """One row per group and rank, with a rank error of about ``1 / accuracy``."""
-    found = f"percentile_approx({value}, {array(f'{rank / of}D' for rank in ranks)}, {accuracy})"
+def _quantiles(rows: DataFrame, keys: list[str], value: Column, ranks: list[int], of: int, accuracy: int) -> DataFrame:
+    """One row per group with a ``value`` and per rank, with a rank error of about ``1 / accuracy``."""
+    shares = [rank / of for rank in ranks]
     return (
-        rows.groupBy(*keys)
-        .agg(*named(size=f"count({value})", found=found))
-        .selectExpr(*keys, "size", "posexplode(found) AS (position, value)")
-        .select(*keys, *named(rank=f"{array(map(str, ranks))}[position]"), "size", "value")
+        rows.select(*keys, value.alias("value"))
+        .groupBy(*keys)
+        .agg(F.count("value").alias("size"), F.percentile_approx("value", shares, accuracy).alias("found"))
+        .select(*keys, "size", F.posexplode("found").alias("position", "value"))
+        .select(*keys, F.get(F.lit(ranks), "position").alias("rank"), "size", "value")
     )
 
 
 def level_quantiles(typed: DataFrame) -> DataFrame:
     """Percentiles of all of a gauge's readings, not averaged by day."""
-    levels = typed.select("watershed_id", *named(level="IF(date IS NOT NULL, wl_m, NULL)"))
-    return _quantiles(levels, ["watershed_id"], "level", LEVEL_PERCENTILES, of=100, accuracy=2_000).toDF(
-        "watershed_id", "percentile", "reading_count", "level_m"
-    )
+    level = F.when(F.isnotnull("date"), F.col("wl_m"))
+    found = _quantiles(typed, ["watershed_id"], level, LEVEL_PERCENTILES, of=100, accuracy=2_000)
+    return found.withColumnsRenamed({"rank": "percentile", "size": "reading_count", "value": "level_m"})
 
 
 def rain_extremes(climate_days: DataFrame) -> DataFrame:
     """Upper quantiles of daily rain in the comparison years of each period, dry days included."""
-    keys = ["watershed_id", "climate_period"]
-    compared = climate_days.select(*keys, *named(rain=f"IF({is_compared('year(date)')}, precip_mm_day, NULL)"))
-    return _quantiles(compared, keys, "rain", RAIN_PER_MILLE, of=1000, accuracy=10_000).toDF(
-        *keys, "per_mille", "day_count", "precip_mm_day"
-    )
+    rain = F.when(is_compared(F.year("date")), F.col("precip_mm_day"))
+    found = _quantiles(climate_days, ["watershed_id", "climate_period"], rain, RAIN_PER_MILLE, of=1000, accuracy=10_000)
+    return found.withColumnsRenamed({"rank": "per_mille", "size": "day_count", "value": "precip_mm_day"})
 
 
-def network_coverage(typed: DataFrame) -> DataFrame:
-    """Per month, the readings with a level and about how many gauges and gauge-days they come from."""
+def _about_distinct(value: Column | str) -> Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, _DISTINCT_SKETCH_BITS))
 
-    def distinct(value: str) -> str:
-        return f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_SKETCH_BITS}))"
 
-    months = typed.select(
-        "watershed_id", "date", *named(month_start="IF(wl_m IS NOT NULL, trunc(date, 'month'), NULL)")
-    )
+def network_coverage(typed: DataFrame) -> DataFrame:
+    """Per month, the readings with a level and about how many gauges and gauge-days they come from."""
     return (
-        months.groupBy("month_start")
+        typed.withColumn("month_start", F.when(F.isnotnull("wl_m"), F.trunc("date", "month")))
+        .groupBy("month_start")
         .agg(
-            *named(
-                reading_count="count(month_start)",
-                reporting_watersheds=distinct("watershed_id"),
-                observed_days=distinct("xxhash64(watershed_id, date)"),
-            )
+            F.count("month_start").alias("reading_count"),
+            _about_distinct("watershed_id").alias("reporting_watersheds"),
+            _about_distinct(F.xxhash64("watershed_id", "date")).alias("observed_days"),
         )
         .where("reading_count > 0")
     )

@@ -1,11 +1,10 @@
 """Chronological training, validation and test sets. Later days never help to predict earlier ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, named
-from spatecast.operators.features import FEATURE_VECTOR, MEMORY
-from spatecast.operators.gauge import BY_DATE
+from spatecast.functions.windows import oldest_first, whole_record
+from spatecast.operators.features import MEMORY, feature_vector
 from spatecast.settings import SEQUENCE_STEPS
 
 TEST_PERCENT = 20
@@ -13,42 +12,40 @@ VALIDATION_PERCENT = 15
 MIN_SEQUENCES_TO_VALIDATE = 40
 
 _LEAD_IN = SEQUENCE_STEPS - 1
-_WHOLE_RECORD = f"{BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def model_row_count(observed_days: str) -> str:
+def model_row_count(observed_days: Column) -> Column:
     """Days with all features: the first observed days only serve as history."""
-    return f"greatest({observed_days} - {MEMORY}, 0L)"
+    return F.greatest(observed_days - MEMORY, F.lit(0))
 
 
-def train_row_count(model_rows: str) -> str:
+def train_row_count(model_rows: Column) -> Column:
     """What is left after the test share, which is rounded up."""
-    return f"({model_rows} * {100 - TEST_PERCENT} div 100)"
+    return F.floor(model_rows * (100 - TEST_PERCENT) / 100)
 
 
-def sequence_count(rows: str) -> str:
-    return f"greatest({rows} - {_LEAD_IN}, 0L)"
+def sequence_count(rows: Column) -> Column:
+    """How many of that many consecutive rows end a full sequence."""
+    return F.greatest(rows - _LEAD_IN, F.lit(0))
 
 
-def validation_count(train_rows: str) -> str:
+def validation_count(train_rows: Column) -> Column:
     """How many of the last training sequences are held back for early stopping."""
     sequences = sequence_count(train_rows)
-    return f"IF({sequences} >= {MIN_SEQUENCES_TO_VALIDATE}, {sequences} * {VALIDATION_PERCENT} div 100, 0L)"
+    return F.when(sequences >= MIN_SEQUENCES_TO_VALIDATE, F.floor(sequences * VALIDATION_PERCENT / 100)).otherwise(0)
 
 
 def model_rows(features: DataFrame) -> DataFrame:
     """The complete rows, with ``row_pos``, ``split``, and their watershed's ``row_count`` and ``train_rows``."""
-    numbered = features.select(
-        "*",
-        *named(
-            row_pos=f"row_number() OVER ({BY_DATE}) - {MEMORY + 1}L",
-            row_count=model_row_count(f"count(*) OVER ({_WHOLE_RECORD})"),
-        ),
-    )
-    train_rows = train_row_count("row_count")
-    return numbered.where("row_pos >= 0").select(
-        "*", *named(train_rows=train_rows, split=f"IF(row_pos < {train_rows}, 'train', 'test')")
+    numbered = features.withColumns(
+        {
+            "row_pos": F.row_number().over(oldest_first()).cast("bigint") - (MEMORY + 1),
+            "row_count": model_row_count(F.count("*").over(whole_record())),
+        }
     )
+    train_rows = train_row_count(F.col("row_count"))
+    split = F.when(F.col("row_pos") < train_rows, "train").otherwise("test")
+    return numbered.where("row_pos >= 0").withColumns({"train_rows": train_rows, "split": split})
 
 
 def without_holdout(rows: DataFrame) -> DataFrame:
@@ -58,47 +55,52 @@ def without_holdout(rows: DataFrame) -> DataFrame:
 
 def with_sequences(rows: DataFrame) -> DataFrame:
     """The model rows of the watersheds that have at least one training sequence."""
-    return rows.where(f"train_rows >= {SEQUENCE_STEPS}")
+    return rows.where(F.col("train_rows") >= SEQUENCE_STEPS)
 
 
 def sequence_windows(rows: DataFrame) -> DataFrame:
     """For each model row with enough predecessors, the feature vectors leading up to it, oldest first."""
-    steps = (f"lag(vector, {back}) OVER ({BY_DATE})" for back in reversed(range(SEQUENCE_STEPS)))
-    role = f"""CASE WHEN split = 'test' THEN 'test'
-        WHEN row_pos >= train_rows - {validation_count("train_rows")} THEN 'validation' ELSE 'fit' END"""
+    window, position, train_rows = oldest_first(), F.col("row_pos"), F.col("train_rows")
+    role = (
+        F.when(position >= train_rows, "test")
+        .when(position >= train_rows - validation_count(train_rows), "validation")
+        .otherwise("fit")
+    )
+    steps = (F.lag("vector", steps_back).over(window) for steps_back in reversed(range(SEQUENCE_STEPS)))
     return (
-        rows.select("watershed_id", "date", "wl_m", "row_pos", *named(role=role, vector=FEATURE_VECTOR))
-        .select("*", *named(start_date=f"lag(date, {_LEAD_IN}) OVER ({BY_DATE})", feature_steps=array(steps)))
-        .where(f"row_pos >= {_LEAD_IN}")
+        rows.select("watershed_id", "date", "wl_m", "row_pos", role.alias("role"), feature_vector().alias("vector"))
+        .withColumns({"start_date": F.lag("date", _LEAD_IN).over(window), "feature_steps": F.array(*steps)})
+        .where(position >= _LEAD_IN)
         .select("watershed_id", "date", "start_date", "role", "wl_m", "feature_steps")
     )
 
 
 def period_summary(days: DataFrame) -> DataFrame:
-    """Per watershed, the extent of its record and of its training, validation and test sets."""
-    position = f"count(wl_m) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING) - {MEMORY + 1}"
-    train_rows = train_row_count(model_row_count(f"count(wl_m) OVER ({_WHOLE_RECORD})"))
-    split = "IF(wl_m IS NULL OR row_pos < 0, NULL, IF(row_pos < train_size, 'train', 'test'))"
-    periods = (
-        days.select("*", *named(row_pos=position, train_size=train_rows))
-        .select("*", *named(split=split))
-        .groupBy("watershed_id")
-        .agg(
-            *named(
-                first_date="min(date)",
-                last_date="max(date)",
-                daily_rows="datediff(max(date), min(date)) + 1L",
-                observed_days="count(wl_m)",
-                train_rows="count_if(split = 'train')",
-                test_rows="count_if(split = 'test')",
-                train_start="min(date) FILTER (WHERE split = 'train')",
-                train_end="max(date) FILTER (WHERE split = 'train')",
-                test_start="min(date) FILTER (WHERE split = 'test')",
-                test_end="max(date) FILTER (WHERE split = 'test')",
-            )
-        )
+    """Per watershed, the extent of its record and of its training, validation and test sets.
+
+    The sets follow from counting observed days, so no feature is computed.
+    """
+    numbered = days.withColumns(
+        {
+            "row_pos": F.when(F.isnotnull("wl_m"), F.count("wl_m").over(oldest_first()) - (MEMORY + 1)),
+            "first_test_pos": train_row_count(model_row_count(F.count("wl_m").over(whole_record()))),
+        }
     )
-    held_back = validation_count("train_rows")
-    return periods.select(
-        "*", *named(fit_sequences=f"{sequence_count('train_rows')} - {held_back}", validation_sequences=held_back)
+    position, first_test_pos = F.col("row_pos"), F.col("first_test_pos")
+    train_date = F.when((position >= 0) & (position < first_test_pos), F.col("date"))
+    test_date = F.when(position >= first_test_pos, F.col("date"))
+    held_back = validation_count(F.count(train_date))
+    return numbered.groupBy("watershed_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        (F.datediff(F.max("date"), F.min("date")) + 1).cast("bigint").alias("daily_rows"),
+        F.count("wl_m").alias("observed_days"),
+        F.count(train_date).alias("train_rows"),
+        F.count(test_date).alias("test_rows"),
+        F.min(train_date).alias("train_start"),
+        F.max(train_date).alias("train_end"),
+        F.min(test_date).alias("test_start"),
+        F.max(test_date).alias("test_end"),
+        (sequence_count(F.count(train_date)) - held_back).alias("fit_sequences"),
+        held_back.alias("validation_sequences"),
     )

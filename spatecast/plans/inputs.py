@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatecast.functions.dates import run_day
 from spatecast.models import linear
-from spatecast.operators import boundaries, climate, features, gauge, rain, readiness, splits
+from spatecast.operators import boundaries, climate, features, gauge, horizon, rain, readiness, records, splits
 from spatecast.runtime import concurrently, materialize, spread
 from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sources.tables import read_table
@@ -85,7 +85,7 @@ class Inputs:
 
     @cached_property
     def windows(self) -> DataFrame:
-        return readiness.forecast_windows(self.watersheds, readiness.gauge_records(self.gauge_days), self.today)
+        return horizon.forecast_windows(self.watersheds, records.gauge_records(self.gauge_days), self.today)
 
     @cached_property
     def assessed(self) -> DataFrame:

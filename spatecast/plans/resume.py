@@ -5,12 +5,13 @@ the ledger afterwards, so the ledger never lists incomplete output, and whatever
 left behind is replaced when its watersheds are published again.
 """
 
+import math
 from datetime import datetime
 from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, named
 from spatecast.models import linear
 from spatecast.operators import features, gauge, splits
 from spatecast.operators.joins import join_by_watershed
@@ -38,20 +39,25 @@ class ResumableRun:
             self._begin()
         number = int(self.ledger.label.partition("-")[0]) + 1
         pending = self.assessed.read().join(self.ledger.read(), "watershed_id", "left_anti")
-        shares = array(f"{(wave + 1) / waves}D" for wave in range(waves))
         # Waves are ranges of the id's hash, so they hold similar numbers of watersheds.
-        (ends,) = pending.selectExpr(f"percentile_approx(hash(watershed_id), {shares})").first()
-        ranges = list(islice(pairwise([-(2**31) - 1, *sorted(set(ends or []))]), stop_after))
+        lot, shares = F.hash("watershed_id"), [(wave + 1) / waves for wave in range(waves)]
+        (ends,) = pending.agg(F.percentile_approx(lot, shares)).first()
+        ranges = list(islice(pairwise([-math.inf, *sorted(set(ends or []))]), stop_after))
         for wave, (after, through) in enumerate(ranges):
-            ready = pending.where(f"hash(watershed_id) > {after} AND hash(watershed_id) <= {through}")
+            ready = pending.where((lot > after) & (lot <= through))
             self.forecast.upsert(self._forecast(ready))
-            self.ledger.upsert(ready.selectExpr("watershed_id", "status", f"{number} AS attempt"), f"{number}-{wave}")
+            finished = ready.select("watershed_id", "status", F.lit(number).alias("attempt"))
+            self.ledger.upsert(finished, label=f"{number}-{wave}")
         return len(ranges)
 
     def summary(self) -> DataFrame:
         """Each finished or refused watershed, with what is stored for it."""
-        peak = f"max(predicted_wl_m) FILTER (WHERE scenario = '{BASELINE}')"
-        stored = self.forecast.read().groupBy("watershed_id").agg(*named(published_rows="count(*)", peak_wl_m=peak))
+        baseline_level = F.when(F.col("scenario") == BASELINE, F.col("predicted_wl_m"))
+        stored = (
+            self.forecast.read()
+            .groupBy("watershed_id")
+            .agg(F.count("*").alias("published_rows"), F.max(baseline_level).alias("peak_wl_m"))
+        )
         entries = join_by_watershed(self.ledger.read(), stored, "left").fillna({"published_rows": 0})
         return entries.select("watershed_id", "status", "published_rows", "peak_wl_m", "attempt")
 

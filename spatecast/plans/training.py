@@ -4,8 +4,8 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import named
 from spatecast.models import boosted, forest, linear, pooled, recurrent
 from spatecast.models.boosted import BoostingSettings
 from spatecast.models.forest import ForestSettings
@@ -148,9 +148,9 @@ def evaluate(rows: DataFrame, output: Output, forests: ForestSettings, networks:
     )
     stacked = (
         forest.holdout(shards)
-        .selectExpr("*", f"'{exports.MAIN_MODEL}' AS model")
+        .withColumn("model", F.lit(exports.MAIN_MODEL))
         .unionByName(network_predictions, allowMissingColumns=True)
-        .select("*", *named(algorithm=exports.ALGORITHM))
+        .withColumn("algorithm", exports.algorithm())
     )
     predictions, importances = concurrently(
         spark,

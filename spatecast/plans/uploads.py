@@ -1,6 +1,7 @@
 """Jobs on uploaded CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spatecast.operators import climate, gauge
 from spatecast.operators.merging import DAY_KEYS, UPLOAD_PRECEDENCE, newest_upload_days
@@ -19,11 +20,11 @@ def upload_days(files: DataFrame, *keys: str) -> DataFrame:
 def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each gauge and climate file will be read, or why it is refused."""
     data = Inputs(spark, data_dir)
-    gauge_files, climate_files = (
-        uploads.header_report(inspect(data.table(f"{kind}_uploads"))).selectExpr(f"'{kind}' AS upload_kind", "*")
-        for kind, inspect in (("gauge", uploads.inspect_gauge_files), ("climate", uploads.inspect_climate_files))
+    gauge_files = uploads.header_report(uploads.inspect_gauge_files(data.table("gauge_uploads")))
+    climate_files = uploads.header_report(uploads.inspect_climate_files(data.table("climate_uploads")))
+    return gauge_files.select(F.lit("gauge").alias("upload_kind"), "*").unionByName(
+        climate_files.withColumn("upload_kind", F.lit("climate"))
     )
-    return gauge_files.unionByName(climate_files)
 
 
 def gauge_upload_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -59,9 +60,9 @@ def merge_uploads(table: StoredTable, gauge_uploads: DataFrame) -> None:
     """Write the uploaded days that are newer than what ``table`` holds. Order and repeats do not matter."""
     days = upload_days(uploads.inspect_gauge_files(gauge_uploads), *UPLOAD_PRECEDENCE)
     offered = newest_upload_days(days).drop("versions")
-    stamp = f"struct({', '.join(UPLOAD_PRECEDENCE)})"
-    corrected = table.read().where("upload_id IS NOT NULL").selectExpr(*DAY_KEYS, f"{stamp} AS stored")
-    table.upsert(offered.join(corrected, DAY_KEYS, "left").where(f"stored IS NULL OR {stamp} > stored").drop("stored"))
+    stamp, stored = F.struct(*UPLOAD_PRECEDENCE), F.col("stored")
+    corrected = table.read().where("upload_id IS NOT NULL").select(*DAY_KEYS, stamp.alias("stored"))
+    table.upsert(offered.join(corrected, DAY_KEYS, "left").where(stored.isNull() | (stamp > stored)).drop("stored"))
 
 
 def gauge_upload_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -11,30 +11,36 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from spatecast.functions.expressions import joined, literal, named
 from spatecast.functions.formatting import cell_text, csv_field
+from spatecast.functions.lists import joined
 
+_PERCENT_CODES = {"%": "%25", "/": "%2F", "\\": "%5C"}
 
-def stored_name(file_name: str) -> str:
+
+def stored_name(file_name: Column | str) -> Column:
     """The name in storage. Separators are percent-encoded, so no name from the data can leave the folder."""
-    return rf"replace(replace(replace({file_name}, '%', '%25'), '/', '%2F'), '\\', '%5C')"
+    for character, code in _PERCENT_CODES.items():
+        file_name = F.replace(file_name, F.lit(character), F.lit(code))
+    return file_name
 
 
-def csv_documents(rows: DataFrame, order_by: str, *, omit: tuple[str, ...] = (), exact: bool = False) -> DataFrame:
+def csv_documents(
+    rows: DataFrame, order_by: Column | str, *, omit: tuple[str, ...] = (), exact: bool = False
+) -> DataFrame:
     """One CSV text per watershed, with a header. Doubles get two decimals unless ``exact``.
 
     ``rows`` may hold at most a few rows per watershed and day, which bounds the text.
     """
-    shown = [column for column in rows.schema if column.name not in ("watershed_id", *omit)]
-    texts = [cell_text(column.name, column.dataType, exact) for column in shown]
-    cells = [csv_field(text) if column.dataType == StringType() else text for column, text in zip(shown, texts)]
-    header = literal(",".join(column.name for column in shown))
-    body = joined(f"concat_ws(',', {', '.join(cells)})", order_by, separator="\n")
-    return rows.groupBy("watershed_id").agg(*named(content=rf"concat({header}, '\n', {body}, '\n')"))
+    shown, cells = rows.drop("watershed_id", *omit).schema, []
+    for column in shown:
+        text = cell_text(F.col(column.name), column.dataType, exact)
+        cells.append(csv_field(text) if column.dataType == StringType() else text)
+    header, line = F.lit(",".join(shown.names) + "\n"), F.concat(F.concat_ws(",", *cells), F.lit("\n"))
+    return rows.groupBy("watershed_id").agg(F.concat(header, joined(line, order_by)).alias("content"))
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -58,7 +64,7 @@ def _store(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def write_files(documents: DataFrame, uri: str) -> DataFrame:
     """Store each row's ``content`` under its ``file_name``. The files appear when the result is computed."""
-    documents = documents.withColumn("stored_name", F.expr(stored_name("file_name")))
+    documents = documents.withColumn("stored_name", stored_name("file_name"))
     return documents.mapInArrow(partial(_store, uri), documents.drop("content").schema)
 
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spatecast.functions.expressions import literal, named
 from spatecast.runtime import hadoop_path, scratch_path
 from spatecast.sinks.files import read_files, write_files
 from spatecast.sinks.tables import StoredTable
@@ -49,12 +49,12 @@ class Output:
 
         If a watershed has several documents, the column ``part`` tells them apart: ``<slug>_<part>_<suffix>``.
         """
-        prefix = "concat('watershed-', watershed_id)"
+        prefix = F.format_string("watershed-%d", "watershed_id")
         if self.watersheds is not None:
             documents = documents.join(self.watersheds.select("watershed_id", "slug"), "watershed_id", "left")
-            prefix = f"coalesce(slug, {prefix})"
-        file_name = f"concat_ws('_', {prefix}, {part or 'NULL'}, {literal(suffix)})"
-        return self.publish_named(suffix, documents.select("*", *named(file_name=file_name)).drop("slug"))
+            prefix = F.coalesce("slug", prefix)
+        file_name = F.concat_ws("_", prefix, part or F.lit(None), F.lit(suffix))
+        return self.publish_named(suffix, documents.withColumn("file_name", file_name).drop("slug"))
 
     def publish_named(self, listing: str, documents: DataFrame) -> DataFrame:
         """Write documents that carry their ``file_name``, replacing earlier files of those names."""

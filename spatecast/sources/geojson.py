@@ -1,40 +1,54 @@
 """GeoJSON feature collections, read with Spark's JSON functions."""
 
-from pyspark.sql import DataFrame
+import math
 
-from spatecast.functions.expressions import array, computed_once, struct
-from spatecast.functions.parsing import is_json, strict_json
-
-_TYPE = "try_variant_get(geometry, '$.type', 'string')"
-_COORDINATES = "to_json(try_variant_get(geometry, '$.coordinates'))"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Wrapping gives the coordinates of every supported geometry the depth of a multi-polygon.
-_AS_MULTI_POLYGON = f"""CASE {_TYPE}
-    WHEN 'Point' THEN concat('[[[', {_COORDINATES}, ']]]')
-    WHEN 'Polygon' THEN concat('[', {_COORDINATES}, ']')
-    WHEN 'MultiPolygon' THEN {_COORDINATES} END"""
+from spatecast.functions.geometry import X, Y, feature, map_vertices
+from spatecast.functions.lists import computed_once
+from spatecast.functions.parsing import is_json, strict_json
 
 
-def _geometries(text: str) -> str:
+def _geometries(text: Column) -> Column:
     """Each feature's geometry as a variant, so that a misshapen one does not spoil its neighbours."""
-    of_objects = strict_json(text, "features array<struct<geometry: variant>>") + ".features.geometry"
+    of_objects = strict_json(text, "features array<struct<geometry: variant>>")["features"]["geometry"]
     # The first way skips the properties unread, but gives up on a list that holds anything but objects.
-    any_values = strict_json(text, "features array<variant>") + ".features"
-    return f"coalesce({of_objects}, transform({any_values}, feature -> try_variant_get(feature, '$.geometry')))"
+    any_values = strict_json(text, "features array<variant>")["features"]
+    of_any_values = F.transform(any_values, lambda value: F.try_variant_get(value, "$.geometry", "variant"))
+    return F.when(is_json(text), F.coalesce(of_objects, of_any_values))
+
+
+def _vertex(values: Column) -> Column:
+    # Only a JSON number's text can be cast: strings keep their quotes.
+    return F.array(*(F.to_json(F.get(values, axis)).try_cast("double") for axis in (X, Y)))
+
+
+def _feature(geometry: Column) -> Column:
+    """A geometry as a feature. Whatever is unsupported or misshapen in it becomes null."""
+    geom_type = F.try_variant_get(geometry, "$.type", "string")
+    coordinates = F.to_json(F.try_variant_get(geometry, "$.coordinates", "variant"))
+    # Wrapping gives the coordinates of every supported geometry the depth of a multi-polygon.
+    as_multi_polygon = (
+        F.when(geom_type == "Point", F.concat(F.lit("[[["), coordinates, F.lit("]]]")))
+        .when(geom_type == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]")))
+        .when(geom_type == "MultiPolygon", coordinates)
+    )
+    polygons = strict_json(as_multi_polygon, "array<array<array<array<variant>>>>")
+    return feature(geom_type, map_vertices(F.flatten(polygons), _vertex))
+
+
+def _is_whole(candidate: Column) -> Column:
+    return F.forall(F.flatten(F.flatten(candidate["rings"])), lambda value: F.abs(value) < math.inf)
 
 
 def decode_geojson(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the file's point and polygon ``features`` and its ``problem``, if any."""
-    # Only a JSON number's text can be cast: strings keep their quotes.
-    vertex = array(f"try_cast(to_json(get(vertex, {axis})) AS double)" for axis in (0, 1))
-    polygons = strict_json(_AS_MULTI_POLYGON, "array<array<array<array<variant>>>>")
-    rings = f"transform(flatten({polygons}), ring -> transform(ring, vertex -> {vertex}))"
-    shapes = f"transform(geometries, geometry -> {struct(geom_type=_TYPE, rings=rings)})"
-    features = f"filter({shapes}, shape -> forall(flatten(flatten(shape.rings)), value -> abs(value) < double('inf')))"
-    problem = "IF(geometries IS NULL, 'not a JSON object with a list of features', NULL)"
+    features = F.coalesce(F.filter(F.transform("geometries", _feature), _is_whole), F.array())
+    problem = F.when(F.isnull("geometries"), "not a JSON object with a list of features")
     return (
-        files.select("*", computed_once(text="try_validate_utf8(string(file_bytes))"))
-        .select("*", computed_once(geometries=f"IF({is_json('text')}, {_geometries('text')}, NULL)"))
-        .select("*", computed_once(features=f"coalesce({features}, array())", problem=problem))
+        files.select("*", computed_once(text=F.try_validate_utf8(F.col("file_bytes").cast("string"))))
+        .select("*", computed_once(geometries=_geometries(F.col("text"))))
+        .select("*", computed_once(features=features, problem=problem))
         .drop("file_bytes", "text", "geometries")
     )

@@ -3,10 +3,11 @@
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import computed_once, struct
+from spatecast.functions.geometry import feature, map_vertices
+from spatecast.functions.lists import computed_once
 from spatecast.functions.parsing import readable_number
 
 _PLACEMARKS = pa.list_(pa.struct({"geom_type": pa.string(), "rings": pa.list_(pa.string())}))
@@ -37,25 +38,38 @@ def _unpack(files: pa.Array) -> pa.Array:
     return pa.array([_placemarks(data.as_py()) for data in files], _PLACEMARKS)
 
 
+def _read_ring(text: Column) -> Column:
+    """Vertices are separated by white space, and their two or three numbers by commas."""
+    vertices = F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+    return F.transform(vertices, lambda vertex: F.transform(F.split(vertex, ","), readable_number))
+
+
+def _is_readable(candidate: Column) -> Column:
+    def is_vertex(numbers: Column) -> Column:
+        return F.size(numbers).isin(2, 3) & F.forall(numbers, lambda number: number.isNotNull())
+
+    def is_ring(ring: Column) -> Column:
+        has_vertices = F.when(candidate["geom_type"] == "Point", F.size(ring) == 1).otherwise(F.size(ring) > 0)
+        return has_vertices & F.forall(ring, is_vertex)
+
+    return F.forall(candidate["rings"], is_ring)
+
+
+def _without_heights(candidate: Column) -> Column:
+    return feature(candidate["geom_type"], map_vertices(candidate["rings"], lambda vertex: F.slice(vertex, 1, 2)))
+
+
 def decode_kml(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the file's ``features`` and its ``problem``, if any.
 
     Spark's XPath functions fail the job on a malformed file, so Python finds the coordinate texts.
     Spark reads the vertices from them and skips placemarks with an unreadable one.
     """
-    vertex = f"transform(split(vertex, ','), number -> {readable_number('number')})"
-    rings = rf"transform(mark.rings, ring -> transform(regexp_extract_all(ring, r'(?U)\S+', 0), vertex -> {vertex}))"
-    readable = """forall(shape.rings, ring ->
-        IF(shape.geom_type = 'Point', size(ring) = 1, size(ring) > 0)
-        AND forall(ring, vertex -> size(vertex) IN (2, 3) AND forall(vertex, number -> number IS NOT NULL)))"""
-    flat_rings = "transform(shape.rings, ring -> transform(ring, vertex -> slice(vertex, 1, 2)))"
-
-    shapes = f"transform(placemarks, mark -> {struct(geom_type='mark.geom_type', rings=rings)})"
-    kept = f"filter({shapes}, shape -> {readable})"
-    features = f"transform({kept}, shape -> {struct(geom_type='shape.geom_type', rings=flat_rings)})"
-    problem = "IF(placemarks IS NULL, 'not well-formed XML', NULL)"
+    read = F.transform("placemarks", lambda mark: feature(mark["geom_type"], F.transform(mark["rings"], _read_ring)))
+    features = F.coalesce(F.transform(F.filter(read, _is_readable), _without_heights), F.array())
+    problem = F.when(F.isnull("placemarks"), "not well-formed XML")
     return (
         files.withColumn("placemarks", F.arrow_udf(_unpack, _PLACEMARKS_SQL)("file_bytes"))
-        .select("*", computed_once(features=f"coalesce({features}, array())", problem=problem))
+        .select("*", computed_once(features=features, problem=problem))
         .drop("file_bytes", "placemarks")
     )

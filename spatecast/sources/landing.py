@@ -13,10 +13,12 @@
 Only the first file is required. A file's modification time counts as the time at which it landed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import named
 from spatecast.sources import uploads
 from spatecast.sources.tables import SCHEMAS
 
@@ -28,25 +30,33 @@ _BOUNDARY_KINDS = {
 }
 
 
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def _files(folder: str, watersheds: DataFrame, pattern: str) -> DataFrame:
     """The matching files in the watersheds' folders, one row each."""
     reader = watersheds.sparkSession.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    path_parts = F.split("path", "/")
     files = reader.load(folder).select(
         "content",
-        *named(
-            id="xxhash64(path, modificationTime)",
-            slug="split_part(path, '/', -2)",
-            name="split_part(path, '/', -1)",
-            landed_at="modificationTime",
-        ),
+        F.xxhash64("path", "modificationTime").alias("id"),
+        F.element_at(path_parts, -2).alias("slug"),
+        F.element_at(path_parts, -1).alias("name"),
+        F.col("modificationTime").alias("landed_at"),
     )
     return files.join(watersheds.select("slug", "watershed_id"), "slug")
 
 
 def _texts(folder: str, watersheds: DataFrame, prefixes: tuple[str, ...], extension: str) -> DataFrame:
-    files = _files(folder, watersheds, f"{{{','.join(prefixes)}}}*.{extension}")
-    prefix = f"regexp_extract(name, '^({'|'.join(prefixes)})')"
-    return files.select("id", "watershed_id", *named(prefix=prefix), "landed_at", *named(text="string(content)"))
+    """The text files whose names start with one of ``prefixes``, with the prefix that each has."""
+    return _files(folder, watersheds, f"{_any_of(prefixes)}*.{extension}").select(
+        "id",
+        "watershed_id",
+        F.regexp_extract("name", f"^({'|'.join(prefixes)})", 1).alias("prefix"),
+        "landed_at",
+        F.col("content").cast("string").alias("text"),
+    )
 
 
 def _scenarios(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +80,7 @@ def landed_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
     climate_files = csv_files("historical", "future")
     gauges, climate = uploads.inspect_gauge_files(csv_files("gauge")), uploads.inspect_climate_files(climate_files)
     answers = _texts(folder, watersheds, ("archive", "forecast"), "json")
-    outlines = _files(folder, watersheds, f"{{{','.join(_BOUNDARY_KINDS)}}}").replace(_BOUNDARY_KINDS, subset=["name"])
+    outlines = _files(folder, watersheds, _any_of(_BOUNDARY_KINDS)).replace(_BOUNDARY_KINDS, subset=["name"])
     tables = {
         "watersheds": watersheds,
         "rain_scenarios": _scenarios(spark, folder),
@@ -80,8 +90,8 @@ def landed_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
         "climate_readings": uploads.file_readings(climate, uploads.CLIMATE_COLUMNS, "watershed_id", "climate_period"),
         "climate_uploads": climate_files,
         "weather_responses": answers.toDF("response_id", "watershed_id", "endpoint", "fetched_at", "payload"),
-        "boundary_files": outlines.select(
-            *named(file_id="id"), "watershed_id", *named(file_kind="name", file_bytes="content")
+        "boundary_files": outlines.selectExpr(
+            "id AS file_id", "watershed_id", "name AS file_kind", "content AS file_bytes"
         ),
     }
     return tables, uploads.refused_files(gauges).unionByName(uploads.refused_files(climate))

@@ -1,19 +1,21 @@
 """Point and polygon shapefiles (.shp main files), after the public ESRI technical description."""
 
-import struct as binary
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import computed_once, struct
+from spatecast.functions.geometry import feature
+from spatecast.functions.lists import computed_once
 
 _FILE_HEADER_BYTES = 100
 _RECORD_HEADER, _RECORD_HEADER_BYTES = ">4xi", 8
 _POLYGON_HEADER, _POLYGON_HEADER_BYTES = "<36xII", 44
 _POINT, _POLYGON = (1).to_bytes(4, "little"), (5).to_bytes(4, "little")
+_MIN_RING_VERTICES = 4
 
 _RECORD = pa.struct({"geom_type": pa.string(), "starts": pa.list_(pa.int32()), "xy": pa.list_(pa.float64())})
 _CONTENTS = pa.struct({"records": pa.list_(_RECORD), "is_damaged": pa.bool_()})
@@ -23,9 +25,9 @@ _CONTENTS_SQL = "records array<struct<geom_type: string, starts: array<int>, xy:
 def _bodies(data: bytes) -> Iterator[memoryview]:
     """The body of each record, and an empty one where the file cannot be followed to its end."""
     rest = memoryview(data)[_FILE_HEADER_BYTES:]
-    while len(rest) >= _RECORD_HEADER_BYTES and (words := binary.unpack_from(_RECORD_HEADER, rest)[0]) >= 0:
+    while len(rest) >= _RECORD_HEADER_BYTES and (words := struct.unpack_from(_RECORD_HEADER, rest)[0]) >= 0:
         end = _RECORD_HEADER_BYTES + 2 * words
-        yield rest[_RECORD_HEADER_BYTES : end]
+        yield rest[_RECORD_HEADER_BYTES:end]
         rest = rest[end:]
     if rest or len(data) < _FILE_HEADER_BYTES:
         yield rest[:0]
@@ -33,11 +35,11 @@ def _bodies(data: bytes) -> Iterator[memoryview]:
 
 def _record(body: memoryview) -> dict | None:
     """A record's ring offsets and flat coordinates. Raises if it holds fewer bytes than it claims."""
-    (shape,) = binary.unpack_from("4s", body)
+    (shape,) = struct.unpack_from("4s", body)
     if shape == _POINT:
         return {"geom_type": "Point", "starts": [0, 1], "xy": np.frombuffer(body, "<f8", 2, len(shape))}
     if shape == _POLYGON:
-        rings, vertices = binary.unpack_from(_POLYGON_HEADER, body)
+        rings, vertices = struct.unpack_from(_POLYGON_HEADER, body)
         starts = np.frombuffer(body, "<i4", rings, _POLYGON_HEADER_BYTES)
         xy = np.frombuffer(body, "<f8", 2 * vertices, _POLYGON_HEADER_BYTES + starts.nbytes)
         return {"geom_type": "Polygon", "starts": [*starts.clip(0, vertices), vertices], "xy": xy}
@@ -49,7 +51,7 @@ def _contents(data: bytes) -> dict:
     for body in _bodies(data):
         try:
             records.append(_record(body))
-        except (ValueError, binary.error):
+        except (ValueError, struct.error):
             is_damaged = True
     return {"records": list(filter(None, records)), "is_damaged": is_damaged}
 
@@ -58,27 +60,39 @@ def _unpack(files: pa.Array) -> pa.Array:
     return pa.array([_contents(data.as_py()) for data in files], _CONTENTS)
 
 
+def _rings(record: Column) -> Column:
+    """Cut a record's flat coordinates into rings of vertices. Each ring ends where the next one starts."""
+    starts, xy = record["starts"], record["xy"]
+
+    def ring(start: Column, position: Column) -> Column:
+        end = starts[position + 1]
+        vertices = F.transform(F.sequence(start, end - 1), lambda vertex: F.slice(xy, 2 * vertex + 1, 2))
+        return F.when(end > start, vertices).otherwise(F.array())
+
+    return F.transform(F.slice(starts, 1, F.size(starts) - 1), ring)
+
+
+def _closed(ring: Column) -> Column:
+    first, last = F.get(ring, 0), F.try_element_at(ring, F.lit(-1))
+    return F.when(first != last, F.concat(ring, F.array(first))).otherwise(ring)
+
+
+def _feature(record: Column) -> Column:
+    rings = _rings(record)
+    outlines = F.filter(F.transform(rings, _closed), lambda ring: F.size(ring) >= _MIN_RING_VERTICES)
+    return feature(record["geom_type"], F.when(record["geom_type"] == "Point", rings).otherwise(outlines))
+
+
 def decode_shapefiles(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by the file's ``features`` and its ``problem``, if any.
 
     Python only unpacks the bytes. Spark cuts the vertices into rings, closes open polygon rings
     and drops those left with under four vertices.
     """
-    vertices = """IF(record.starts[i + 1] > start,
-        transform(sequence(start, record.starts[i + 1] - 1), v -> array(record.xy[2 * v], record.xy[2 * v + 1])),
-        array())"""
-    rings = f"transform(slice(record.starts, 1, size(record.starts) - 1), (start, i) -> {vertices})"
-    closed = f"transform({rings}, ring -> IF(get(ring, 0) != try_element_at(ring, -1), ring || array(ring[0]), ring))"
-    feature = struct(
-        geom_type="record.geom_type",
-        rings=f"IF(record.geom_type = 'Point', {rings}, filter({closed}, ring -> size(ring) >= 4))",
-    )
-    decoded = computed_once(
-        features=f"filter(transform(contents.records, record -> {feature}), feature -> size(feature.rings) > 0)",
-        problem="IF(contents.is_damaged, 'a record or the file is cut short', NULL)",
-    )
+    features = F.filter(F.transform("contents.records", _feature), lambda found: F.size(found["rings"]) > 0)
+    problem = F.when(F.col("contents.is_damaged"), "a record or the file is cut short")
     return (
         files.withColumn("contents", F.arrow_udf(_unpack, _CONTENTS_SQL)("file_bytes"))
-        .select("*", decoded)
+        .select("*", computed_once(features=features, problem=problem))
         .drop("file_bytes", "contents")
     )

@@ -1,35 +1,39 @@
 """Whole CSV files stored as text, each with a header of its own.
 
 Spark's CSV reader takes one schema for all files. Here every file's columns are located from its
-own header, as array positions, and its lines are then split in the same task.
+own header, as list positions, and its lines are then split in the same task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import array, computed_once, literal, named
+from spatecast.functions.lists import computed_once
 from spatecast.functions.parsing import csv_fields, csv_lines
 
 # Header name in the file -> column of the raw readings table.
 GAUGE_COLUMNS = {"date": "reading_date", "daily_water_level_m": "daily_water_level_m", "precip_mm": "precip_mm"}
 CLIMATE_COLUMNS = {"date": "reading_date", "precip_mm_day": "precip_mm_day", "tmean_C": "tmean_c"}
 
-_ACCEPTED = "status IN ('named', 'positional')"
-_NO_HEADER = "WHEN lines IS NULL THEN 'missing' WHEN header IS NULL THEN 'empty'"
+_ACCEPTED = ["named", "positional"]
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
     return (
         uploads.select("*", computed_once(lines=csv_lines("csv_text")))
         .drop("csv_text")
-        .select("*", computed_once(header=csv_fields("get(lines, 0)")))
-        .select(
-            "*", *named(header_fields="coalesce(array_size(header), 0)", data_rows="greatest(size(lines) - 1L, 0L)")
-        )
+        .select("*", computed_once(header=csv_fields(F.get("lines", 0))))
+        .withColumn("header_fields", F.coalesce(F.array_size("header"), F.lit(0)))
+        .withColumn("data_rows", F.greatest(F.array_size("lines") - 1, F.lit(0)).cast("bigint"))
     )
 
 
-def _positions(header: str, columns: dict[str, str]) -> str:
-    return array(f"int(array_position({header}, {literal(name)}))" for name in columns)
+def _positions(header: Column, columns: dict[str, str]) -> Column:
+    """Where each name first occurs in the header, counted from 1; 0 if it is absent."""
+    return F.array(*(F.array_position(header, name) for name in columns)).cast("array<int>")
+
+
+def _status_without_header() -> Column:
+    return F.when(F.isnull("lines"), "missing").when(F.isnull("header"), "empty")
 
 
 def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
@@ -37,29 +41,32 @@ def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
 
     Names match in any case and padding. Without all three, the first three columns are used.
     """
-    found = _positions("transform(header, name -> lower(trim(name)))", GAUGE_COLUMNS)
-    return _with_header(uploads).select(
-        "*",
-        *named(
-            status=f"""CASE {_NO_HEADER}
-                WHEN header_fields < {len(GAUGE_COLUMNS)} THEN 'too_few_columns'
-                WHEN array_contains({found}, 0) THEN 'positional' ELSE 'named' END""",
-            missing_names="CAST(array() AS array<string>)",
-            positions=f"IF(array_contains({found}, 0), array(1, 2, 3), {found})",
-        ),
+    by_name = _positions(F.transform("header", lambda name: F.lower(F.trim(name))), GAUGE_COLUMNS)
+    lacks_a_name = F.array_contains(by_name, 0)
+    status = (
+        _status_without_header()
+        .when(F.col("header_fields") < len(GAUGE_COLUMNS), "too_few_columns")
+        .when(lacks_a_name, "positional")
+        .otherwise("named")
+    )
+    return _with_header(uploads).withColumns(
+        {
+            "status": status,
+            "missing_names": F.array().cast("array<string>"),
+            "positions": F.when(lacks_a_name, F.lit([1, 2, 3])).otherwise(by_name),
+        }
     )
 
 
 def inspect_climate_files(uploads: DataFrame) -> DataFrame:
     """Add each file's ``status``: ``named``, or the reason to refuse it. Names must match exactly."""
-    absent = f"array_except({array(map(literal, CLIMATE_COLUMNS))}, header)"
-    return _with_header(uploads).select(
-        "*",
-        *named(
-            status=f"CASE {_NO_HEADER} WHEN size({absent}) > 0 THEN 'missing_columns' ELSE 'named' END",
-            missing_names=f"coalesce({absent}, array())",
-            positions=_positions("header", CLIMATE_COLUMNS),
-        ),
+    absent = F.array_except(F.lit(list(CLIMATE_COLUMNS)), "header")
+    return _with_header(uploads).withColumns(
+        {
+            "status": _status_without_header().when(F.size(absent) > 0, "missing_columns").otherwise("named"),
+            "missing_names": F.coalesce(absent, F.array()),
+            "positions": _positions(F.col("header"), CLIMATE_COLUMNS),
+        }
     )
 
 
@@ -69,15 +76,18 @@ def header_report(files: DataFrame) -> DataFrame:
 
 
 def refused_files(files: DataFrame) -> DataFrame:
-    return header_report(files.where(f"NOT {_ACCEPTED}"))
+    """The inspected files that cannot be read, with the reason."""
+    return header_report(files.where(~F.col("status").isin(_ACCEPTED)))
 
 
 def file_readings(files: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
     """The data lines of the accepted files as untyped readings. Fields that a short line lacks are null."""
-    picked = {name: f"try_element_at(fields, positions[{index}])" for index, name in enumerate(columns.values())}
+    picked = (
+        F.try_element_at("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(columns.values())
+    )
     return (
-        files.where(_ACCEPTED)
-        .select(*keep, "positions", *named(line="explode(slice(lines, 2, size(lines)))"))
-        .select(*keep, "positions", computed_once(fields=csv_fields("line")))
-        .select(*keep, *named(**picked))
+        files.where(F.col("status").isin(_ACCEPTED))
+        .select(*keep, "positions", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+        .select(*keep, "positions", computed_once(fields=csv_fields(F.col("line"))))
+        .select(*keep, *picked)
     )

@@ -1,22 +1,28 @@
 """Stored answers of the weather service: JSON with one daily rain series per forecast point."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.dates import run_zone_date
-from spatecast.functions.expressions import computed_once, named
+from spatecast.functions.lists import computed_once
 from spatecast.functions.parsing import is_json, leading_date, readable_date, readable_number, strict_json
 
 # With a list as schema, Spark reads a lone object as a list of one. Values stay text until they are typed.
 POINTS_TYPE = "array<struct<daily: struct<time: array<string>, precipitation_sum: array<string>>>>"
 
-_STATUS = f"""CASE
-    WHEN NOT is_json THEN 'not_json'
-    WHEN points IS NULL OR size(points) = 0
-        OR exists(points, p -> p.daily.time IS NULL OR p.daily.precipitation_sum IS NULL) THEN 'bad_shape'
-    WHEN exists(points, p -> size(p.daily.time) != size(p.daily.precipitation_sum)) THEN 'unequal_lengths'
-    WHEN exists(array_distinct(flatten(points.daily.time)), day -> {readable_date("day")} IS NULL) THEN 'bad_date'
-    ELSE 'ok' END"""
+
+def _status() -> Column:
+    has_no_points = F.expr("points IS NULL OR size(points) = 0")
+    lacks_a_list = F.expr("exists(points.daily, daily -> daily.time IS NULL OR daily.precipitation_sum IS NULL)")
+    lists_differ = F.expr("exists(points.daily, daily -> size(daily.time) != size(daily.precipitation_sum))")
+    listed_days = F.array_distinct(F.flatten("points.daily.time"))
+    return (
+        F.when(~F.col("is_json"), "not_json")
+        .when(has_no_points | lacks_a_list, "bad_shape")
+        .when(lists_differ, "unequal_lengths")
+        .when(F.exists(listed_days, lambda day: readable_date(day).isNull()), "bad_date")
+        .otherwise("ok")
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -26,8 +32,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """
     return (
         responses.select("*", computed_once(is_json=is_json("payload"), points=strict_json("payload", POINTS_TYPE)))
-        .select("*", *named(run_date=run_zone_date("fetched_at"), status=_STATUS))
-        .withColumn("payload", F.expr("IF(status = 'ok', NULL, payload)"))
+        .withColumns({"run_date": run_zone_date("fetched_at"), "status": _status()})
+        .withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
         .drop("is_json")
     )
 
@@ -36,8 +42,9 @@ def response_report(parsed: DataFrame) -> DataFrame:
     """One row per response: how often it was stored, its status and, if usable, its number of points."""
     identity = ["response_id", "watershed_id", "endpoint", "run_date"]
     return (
-        parsed.groupBy(*identity, "status", *named(points="IF(status = 'ok', size(points), NULL)"))
-        .agg(*named(deliveries="count(*)"))
+        parsed.withColumn("points", F.when(F.col("status") == "ok", F.size("points")))
+        .groupBy(*identity, "status", "points")
+        .agg(F.count("*").alias("deliveries"))
         .select(*identity, "deliveries", "status", "points")
     )
 
@@ -54,15 +61,13 @@ def malformed_responses(parsed: DataFrame) -> DataFrame:
 def point_rain(usable: DataFrame, *keep: str) -> DataFrame:
     """Flatten the ``points`` of responses with status ok to one row per point and day, both numbered from 1."""
     return (
-        usable.selectExpr(*keep, "posexplode(points.daily) AS (point_index, daily)")
-        .selectExpr(*keep, "point_index", "daily.precipitation_sum AS rain", "posexplode(daily.time) AS (index, day)")
+        usable.select(*keep, F.posexplode("points.daily").alias("point_index", "daily"))
+        .select(*keep, "point_index", "daily.precipitation_sum", F.posexplode("daily.time").alias("day_index", "day"))
         .select(
             *keep,
-            *named(
-                point_id="point_index + 1",
-                day_no="index + 1",
-                date=leading_date("day"),
-                precip_mm=readable_number("rain[index]"),
-            ),
+            (F.col("point_index") + 1).alias("point_id"),
+            (F.col("day_index") + 1).alias("day_no"),
+            leading_date("day").alias("date"),
+            readable_number(F.get("precipitation_sum", "day_index")).alias("precip_mm"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from spatecast.operators.merging import DAY_KEYS, day_winners
 from spatecast.runtime import materialize
@@ -28,7 +28,7 @@ def consume(stream: DataFrame, output: Output, name: str, apply: Callable[[DataF
     query.awaitTermination()
 
 
-def merge_winners(table: StoredTable, arrived: DataFrame, label: str, *precedence: str) -> None:
+def merge_winners(table: StoredTable, arrived: DataFrame, label: str, *precedence: Column | str) -> None:
     """Let a batch's best value for each day compete with the stored one, and add up their versions."""
     if table.label is not None:
         arrived = materialize(arrived)

@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spatecast.functions.expressions import named
+from spatecast.functions.windows import oldest_first
 from spatecast.operators import floods, gauge, merging
 from spatecast.operators.features import MEMORY, add_features
-from spatecast.operators.gauge import BY_DATE
 from spatecast.plans.uploads import upload_days
 from spatecast.runtime import materialize
 from spatecast.sinks.output import Output
@@ -61,7 +61,7 @@ def _follow_latest_day(
 
     def latest(sums: DataFrame) -> DataFrame:
         described = describe(merging.observed_from_sums(sums))
-        return described.select("*", *named(later=f"lead(date) OVER ({BY_DATE})")).where("later IS NULL").drop("later")
+        return described.withColumn("later", F.lead("date").over(oldest_first())).where("later IS NULL").drop("later")
 
     table = output.table(name, ["watershed_id"], latest(state.read()).schema)
 

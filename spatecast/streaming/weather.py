@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spatecast.models import linear
 from spatecast.operators import rain, readiness
@@ -18,7 +19,6 @@ from spatecast.streaming.batches import FILES_PER_BATCH, consume, merge_winners
 
 _FRESHEST_RAIN = """watershed_id bigint, date date, response_id bigint, endpoint string, run_date date,
     fetched_at timestamp_ltz, precip_mm double, point_count bigint, versions bigint"""
-_FRESHNESS = ("run_date", rain.ENDPOINT_RANK, "fetched_at", "response_id")
 
 
 def stream_basin_rain(
@@ -34,8 +34,9 @@ def stream_basin_rain(
         unseen = batch.dropDuplicates(["response_id"]).join(seen.read(), "response_id", "left_anti")
         parsed = materialize(parse_responses(unseen))
         quarantine.upsert(malformed_responses(parsed), label)
-        days = rain.response_basin_rain(parsed.where(f"{rain.ENDPOINT_RANK} > 0"), "fetched_at")
-        merge_winners(table, day_winners(days.selectExpr("*", "1L AS versions"), *_FRESHNESS), label, *_FRESHNESS)
+        days = rain.response_basin_rain(rain.from_known_endpoints(parsed), "fetched_at")
+        freshness = ("run_date", rain.endpoint_rank(), "fetched_at", "response_id")
+        merge_winners(table, day_winners(days.withColumn("versions", F.lit(1)), *freshness), label, *freshness)
         seen.upsert(parsed.select("response_id"), label)
 
     consume(stream_table(spark, data_dir, "weather_responses", files_per_batch), output, "live_basin_rain", apply)

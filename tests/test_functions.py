@@ -6,17 +6,17 @@ import random
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spatecast.functions import dates, formatting, parsing, stages
-from spatecast.functions.expressions import literal, template
 from spatecast.operators.outlook import column_label
 
 
 @pytest.fixture
 def apply(spark):
-    def evaluate(expression, values, kind="string"):
+    def evaluate(function, values, kind="string"):
         rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
-        return [result for (result,) in rows.selectExpr(expression).collect()]
+        return [result for (result,) in rows.select(function(F.col("x"))).collect()]
 
     return evaluate
 
@@ -30,16 +30,16 @@ def test_readable_dates(apply):
     }
     unreadable = [None, "", "date", "2023-02-29", "2026-13-01", "1677-12-31", "2262-01-01", "06/14/2024", "2026-6-1"]
     unreadable += ["2026-06", "2026-06-011", "2026-06-01t1", "2026-06-01\n", "+2026-06-01", "２０２６-06-01"]
-    assert apply(parsing.readable_date("x"), readable) == list(readable.values())
-    assert set(apply(parsing.readable_date("x"), unreadable)) == {None}
+    assert apply(parsing.readable_date, readable) == list(readable.values())
+    assert set(apply(parsing.readable_date, unreadable)) == {None}
 
 
 def test_readable_numbers(apply):
     readable = {" 1.25 ": 1.25, "+1250e-3": 1.25, "-.5": -0.5, "3.": 3.0, "1E2": 100.0, "1e-999": 0.0}
     unreadable = [None, "", " ", ".", "NaN", "inf", "-Infinity", "1e999", "-1e999", "1,25", "1.2 m", "−1", "1d", "2f"]
     unreadable += ["0x10", "1_0", "1e", "- 1", "1\n", "٣"]
-    assert apply(parsing.readable_number("x"), readable) == list(readable.values())
-    assert set(apply(parsing.readable_number("x"), unreadable)) == {None}
+    assert apply(parsing.readable_number, readable) == list(readable.values())
+    assert set(apply(parsing.readable_number, unreadable)) == {None}
 
 
 def test_csv_fields_undo_a_csv_writer(apply):
@@ -52,19 +52,19 @@ def test_csv_fields_undo_a_csv_writer(apply):
         csv.writer(text, lineterminator="", quoting=pick.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(record)
         return text.getvalue()
 
-    assert apply(parsing.csv_fields("x"), map(written, records)) == records
+    assert apply(parsing.csv_fields, map(written, records)) == records
 
 
 def test_json_must_be_one_whole_value(apply):
     valid = ["null", " [1, {}] ", '"text"', "1.5", '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "[1", "[1] x", "[1]]", "1,2", '1,"a":2', "{'a': 1}", "[NaN]", "[1,]", "{}{}"]
-    assert apply(parsing.is_json("x"), valid + invalid) == [True] * len(valid) + [False] * len(invalid)
+    assert apply(parsing.is_json, valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 
 def test_two_decimals_round_near_ties_to_even(apply):
     shown = {0.125: "0.12", 2.675: "2.68", 0.135: "0.14", -0.125: "-0.12", 0.1250000005: "0.12", 0.12500001: "0.13"}
     shown |= {-0.004: "0.00", -0.005: "0.00", 1234567.0: "1234567.00", None: None}
-    assert apply(formatting.two_decimals("x"), shown, "double") == list(shown.values())
+    assert apply(formatting.two_decimals, shown, "double") == list(shown.values())
 
 
 def test_a_level_on_a_threshold_is_in_the_higher_stage(spark):
@@ -73,7 +73,7 @@ def test_a_level_on_a_threshold_is_in_the_higher_stage(spark):
         [(level, (1.0, 2.0, 3.0, 4.0)) for level in ranks],
         "x double, stage_thresholds_m struct<action: double, minor: double, moderate: double, major: double>",
     )
-    found = levels.selectExpr(stages.stage_rank("x"), stages.stage_name("x")).collect()
+    found = levels.select(stages.stage_rank(levels.x), stages.stage_name(levels.x)).collect()
     assert [rank for rank, _ in found] == list(ranks.values())
     assert (found[0][1], found[-2][1], found[-1][1]) == ("Action stage", "Above major flood stage", None)
 
@@ -90,17 +90,15 @@ def test_the_run_day_is_the_new_york_date():
 @pytest.mark.parametrize(("day", "hours"), [(date(2026, 3, 8), 23), (date(2026, 6, 15), 24), (date(2026, 11, 1), 25)])
 def test_run_days_follow_daylight_saving(spark, day, hours):
     year = spark.range(365 * 24).selectExpr("timestamp_seconds(1767225600 + 3600 * id) AS x")
-    assert year.where(dates.falls_on("x", day)).count() == hours
-    assert year.where(f"{dates.run_zone_date('x')} = {dates.date_literal(day)}").count() == hours
+    assert year.where(dates.falls_on(year.x, day)).count() == hours
+    assert year.where(dates.run_zone_date("x") == day).count() == hours
 
 
-def test_text_survives_quoting_and_escaping(apply):
-    text = "it's a \\ \"<b>\" & more"
-    assert apply(literal(text), [""]) == [text]
-    assert apply(template("<i>{x}{safe}</i>", safe=formatting.escaped("x")), ["<&'\">", None]) == [
-        "<i><&'\">&lt;&amp;&#39;&quot;&gt;</i>",
-        None,
-    ]
+def test_templates_keep_text_and_escape_on_request(apply):
+    def markup(text):
+        return formatting.template("it's \\ <i>{x}{safe}</i>", safe=formatting.escaped(text))
+
+    assert apply(markup, ["<&'\">", None]) == ["it's \\ <i><&'\">&lt;&amp;&#39;&quot;&gt;</i>", None]
 
 
 def test_column_labels():
