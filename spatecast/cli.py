@@ -1,4 +1,4 @@
-"""The command line: ``python -m spatecast list | import | run``."""
+"""The command line: ``python -m spatecast list | import | fetch | run``."""
 
 import argparse
 import inspect
@@ -7,10 +7,23 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from spatecast.catalog import jobs
-from spatecast.plans.inputs import InputRefused
+from spatecast.models.forest import ForestSettings
+from spatecast.models.recurrent import NetworkSettings
+from spatecast.plans.inputs import InputRefused, Inputs
 from spatecast.plans.landing import import_files
+from spatecast.plans.weather import fetch_weather
 from spatecast.runtime import build_session
 from spatecast.sinks.output import Output
+from spatecast.sources.weather_service import WeatherService
+
+# Parameter of some jobs -> what a job without it lacks.
+_OPTIONAL = {"strict": "strict mode", "forests": "forest", "networks": "network"}
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
 
 
 def _instant(text: str) -> datetime:
@@ -30,14 +43,27 @@ def _import(options: argparse.Namespace) -> None:
         refused.show(truncate=False)
 
 
+def _fetch(options: argparse.Namespace) -> None:
+    service = WeatherService(options.forecast_url, options.archive_url, options.connections)
+    fetched = fetch_weather(Inputs(build_session(), options.data, options.run_at), service)
+    fetched.groupBy("endpoint", "status").count().orderBy("endpoint", "status").show()
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    if options.strict and "strict" not in accepted:
-        raise SystemExit(f"{options.job} has no strict mode.")
-    offered = {"out_dir": options.out, "run_at": options.run_at, "strict": options.strict}
+    offered = {
+        "out_dir": options.out,
+        "run_at": options.run_at,
+        "strict": options.strict,
+        "forests": options.trees and ForestSettings(trees=options.trees),
+        "networks": options.epochs and NetworkSettings(epochs=options.epochs),
+    }
+    for name, lacking in _OPTIONAL.items():
+        if offered[name] and name not in accepted:
+            raise SystemExit(f"{options.job} has no {lacking}.")
     spark = build_session()
-    result = job(spark, options.data, **{name: value for name, value in offered.items() if name in accepted})
+    result = job(spark, options.data, **{name: value for name, value in offered.items() if value and name in accepted})
     if "out_dir" not in accepted:
         result = Output(spark, options.out).table(options.job).replace(result)
     if options.show:
@@ -54,12 +80,22 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("--data", required=True, help="a new folder for the raw tables")
     loader.set_defaults(action=_import)
 
-    runner = commands.add_parser("run", help="run one job")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--data", required=True, help="the folder of raw tables")
+    dated.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="ISO run instant (default: now)")
+
+    fetcher = commands.add_parser("fetch", parents=[dated], help="add today's weather answers to the raw tables")
+    fetcher.add_argument("--forecast-url", required=True, help="the weather service's forecast endpoint")
+    fetcher.add_argument("--archive-url", required=True, help="the weather service's archive endpoint")
+    fetcher.add_argument("--connections", type=_positive, default=WeatherService.connections, help="requests at a time")
+    fetcher.set_defaults(action=_fetch)
+
+    runner = commands.add_parser("run", parents=[dated], help="run one job")
     runner.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from the list command")
-    runner.add_argument("--data", required=True, help="the folder of raw tables")
     runner.add_argument("--out", required=True, help="the folder for results; a rerun replaces them")
-    runner.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="ISO run instant (default: now)")
     runner.add_argument("--strict", action="store_true", help="fail on refused input instead of reporting it")
+    runner.add_argument("--trees", type=_positive, help=f"trees per forest (default: {ForestSettings.trees})")
+    runner.add_argument("--epochs", type=_positive, help=f"most epochs per network (default: {NetworkSettings.epochs})")
     runner.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many result rows")
     runner.set_defaults(action=_run)
     return parser

@@ -118,7 +118,9 @@ def monthly_climatology(month_years: DataFrame) -> DataFrame:
         _STATISTICS[statistic](means[period, variable]).alias(name)
         for name, (period, variable, statistic) in _BANDS.items()
     )
-    months = month_years.groupBy("watershed_id", "month").agg(
+    # A watershed has at most 1,392 of these rows, so one shuffle can serve the aggregation and the window.
+    by_month = month_years.repartition("watershed_id").groupBy("watershed_id", "month")
+    months = by_month.agg(
         *bands,
         F.bool_or(_is_in("historical")).alias("has_past"),
         F.bool_or(_is_in("future")).alias("has_future"),

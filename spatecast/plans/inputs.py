@@ -43,6 +43,7 @@ class Inputs:
         return self
 
     def table(self, name: str) -> DataFrame:
+        """A raw table."""
         return read_table(self.spark, self.data_dir, name)
 
     def documents(self, name: str) -> DataFrame:
@@ -61,34 +62,42 @@ class Inputs:
 
     @cached_property
     def gauge_days(self) -> DataFrame:
+        """Level and rain of every day on which a gauge reported."""
         return gauge.reported_days(self.table("gauge_readings")).select("watershed_id", "date", "wl_m", "precip_mm")
 
     @property
     def features(self) -> DataFrame:
+        """The observed days with their predictors."""
         return features.add_features(spread(gauge.observed_days(self.gauge_days), "watershed_id"))
 
     @property
     def model_rows(self) -> DataFrame:
+        """The days with all predictors, split into training and test rows."""
         return splits.model_rows(self.features)
 
     @property
     def distinct_responses(self) -> DataFrame:
+        """Every weather answer of any run day, parsed once."""
         return parse_responses(self.documents("weather_responses").dropDuplicates(["response_id"]))
 
     @cached_property
     def todays_responses(self) -> DataFrame:
+        """Today's weather answers, parsed. Repeated ones stay repeated."""
         return parse_responses(rain.fetched_on(self.table("weather_responses"), self.today))
 
     @cached_property
     def basin_rain(self) -> DataFrame:
+        """One rain series per watershed from today's last good answers."""
         return rain.merged_basin_rain(rain.latest_answers(self.todays_responses))
 
     @cached_property
     def windows(self) -> DataFrame:
+        """One row per configured watershed with the tail of its record and its forecast window."""
         return horizon.forecast_windows(self.watersheds, records.gauge_records(self.gauge_days), self.today)
 
     @cached_property
     def assessed(self) -> DataFrame:
+        """The windows with their future rain and the result of all checks."""
         return readiness.assess(self.windows, self.basin_rain)
 
     @property
@@ -97,10 +106,12 @@ class Inputs:
         return self.assessed.where("status = 'ok'")
 
     def of_ready(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of the ready watersheds."""
         return rows.join(self.ready, "watershed_id", "left_semi")
 
     @property
     def ready_days(self) -> DataFrame:
+        """The observed days of the ready watersheds."""
         return self.of_ready(gauge.observed_days(self.gauge_days))
 
     @property
@@ -110,32 +121,40 @@ class Inputs:
 
     @cached_property
     def linear_models(self) -> DataFrame:
+        """Each watershed's refitted ridge regression, with its holdout estimates."""
         return linear.evaluate_and_refit(self.model_rows)
 
     @cached_property
     def linear_forecast(self) -> DataFrame:
+        """The ridge regression's forecast under every scenario."""
         return linear.forecast(self.linear_models, self.ready, self.scenarios)
 
     @property
     def climate_days(self) -> DataFrame:
+        """Daily climate, averaged over the grid cells."""
         return climate.daily_means(self.table("climate_readings"))
 
     @cached_property
     def climate_months(self) -> DataFrame:
+        """Monthly totals, from which both climate summaries follow."""
         return climate.month_totals(self.climate_days)
 
     @property
     def climate_years(self) -> DataFrame:
+        """Projected climate by year."""
         return climate.annual_projection(self.climate_months)
 
     @property
     def climatology(self) -> DataFrame:
+        """Past beside projected climate by calendar month."""
         return climate.monthly_climatology(climate.month_year_means(self.climate_months))
 
     @cached_property
     def map_files(self) -> DataFrame:
+        """The decoded files that make each watershed's map."""
         return boundaries.decode_map_files(self.table("boundary_files"))
 
     @property
     def boundary(self) -> DataFrame:
+        """The features of each watershed's map."""
         return boundaries.map_features(self.map_files)

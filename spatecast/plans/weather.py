@@ -4,13 +4,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spatecast.operators import gauge, rain
+from spatecast.operators import gauge, horizon, rain
 from spatecast.plans import exports
 from spatecast.plans.inputs import Inputs
 from spatecast.runtime import concurrently, materialize
 from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sinks.output import Output
 from spatecast.sources import weather
+from spatecast.sources.tables import table_path
+from spatecast.sources.weather_service import WeatherService, fetch_responses
+
+
+def fetch_weather(data: Inputs, service: WeatherService) -> DataFrame:
+    """Fetch the rain that today's forecasts lack, add the answers to the raw table, and return their status.
+
+    The table ``weather_responses`` must be a folder, as ``import`` writes it.
+    """
+    responses = fetch_responses(horizon.weather_requests(data.windows, data.today), service, data.run_at)
+    responses.write.parquet(table_path(data.data_dir, "weather_responses"), mode="append")
+    return weather.response_report(weather.parse_responses(responses))
 
 
 def weather_response_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,16 +33,18 @@ class Output:
         return qualified.toString()
 
     def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None) -> StoredTable:
+        """A result table, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.folder}/tables/{name}", keys, schema)
 
     def report_table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+        """A table of findings, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.folder}/reports/{name}", keys)
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Store what a job refused or wants looked at, and log a warning if there is anything."""
         table = self.report_table(name)
-        if not table.replace(findings).isEmpty():
-            log.warning("There are %s; see %s", name.replace("_", " "), table.path)
+        if rows := table.replace(findings).count():
+            log.warning("The report of %s has %d rows; see %s", name.replace("_", " "), rows, table.path)
 
     def publish(self, suffix: str, documents: DataFrame, part: str | None = None) -> DataFrame:
         """Write each watershed's ``content`` to ``<slug>_<suffix>`` and return the list of files.
@@ -62,4 +64,5 @@ class Output:
         return StoredTable(self.spark, f"{self.folder}/listings/{listing}").replace(written)
 
     def read_back(self, listing: DataFrame) -> DataFrame:
+        """Add the stored ``content`` to a list of published files."""
         return read_files(listing, self.files_uri)
