@@ -31,7 +31,7 @@ def joined(text: Column, *order: Column | str, separator: str = "", where: Colum
 
 
 def tail(values: Column | str, length: int) -> Column:
-    """The last ``length`` elements, or all if there are fewer."""
+    """The last ``length`` elements, or all if there are fewer. ``values`` is evaluated twice."""
     return F.slice(values, F.greatest(F.size(values) - (length - 1), F.lit(1)), length)
 
 

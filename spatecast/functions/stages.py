@@ -1,5 +1,7 @@
 """Flood stages. The functions expect the watershed's ``stage_thresholds_m`` struct beside the level."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ def threshold(name: str) -> Column:
     return F.col(f"stage_thresholds_m.{name}")
 
 
-def stage_rank(level: Column) -> Column:
+@cache
+def stage_rank(level_column: str) -> Column:
     """0 to 4. A level equal to a threshold is in the higher stage, and nothing is below a null threshold."""
+    level = F.col(level_column)
     below = (F.when(level < threshold(name) - TOLERANCE, rank) for rank, name in enumerate(THRESHOLDS))
     return F.coalesce(*below, F.when(level.isNotNull(), len(THRESHOLDS)))
 
 
-def stage_name(level: Column) -> Column:
+@cache
+def stage_name(level_column: str) -> Column:
     """The label of the level's stage. A missing level has no stage."""
-    return F.get(F.lit(list(STAGES)), stage_rank(level))
+    return F.get(F.lit(list(STAGES)), stage_rank(level_column))

@@ -3,25 +3,31 @@
 Use them on daily rows only. Raw readings are unbounded per watershed, whereas the calendar bounds its days.
 """
 
+from functools import cache
+
 from pyspark.sql import Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+@cache
 def oldest_first() -> WindowSpec:
     """A watershed's days by rising date."""
     return Window.partitionBy("watershed_id").orderBy("date")
 
 
+@cache
 def newest_first() -> WindowSpec:
     """A watershed's days by falling date."""
     return Window.partitionBy("watershed_id").orderBy(F.desc("date"))
 
 
+@cache
 def whole_record() -> WindowSpec:
     """All of a watershed's days. It keeps the order of ``oldest_first``, so that Spark evaluates both in one pass."""
     return oldest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+@cache
 def later_days() -> WindowSpec:
     """The days after this one. They are read backwards because a growing frame takes linear time."""
     return newest_first().rowsBetween(Window.unboundedPreceding, -1)

@@ -1,5 +1,7 @@
 """Ridge regressions per watershed. Their solution is unique, so results can be checked value by value."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -101,37 +103,41 @@ def model_terms(models: DataFrame) -> DataFrame:
     return models.select("watershed_id", F.inline(terms).alias("term", "center", "scale", "weight"))
 
 
-def _state(day: Column, rain: Column, levels: Column) -> Column:
-    """What a recursive forecast remembers after ``day``: the latest rain and levels, oldest first."""
-    return F.struct(
-        day.alias("day"),
-        tail(rain, RAIN_MEMORY).alias("rain"),
-        tail(levels, max(LEVEL_MEMORY, HORIZON_DAYS)).alias("levels"),
-    )
-
-
 def _next_day(state: Column, todays_rain: Column) -> Column:
-    """Predict one more day with the model in the same row."""
-    day, rain = F.date_add(state["day"], 1), F.array_append(state["rain"], todays_rain)
+    """Predict one more day with the model in the same row. ``state`` has the last day and the latest rain and levels."""
+    day = F.date_add(state["day"], 1)
+    rain = F.array_append(tail(state["rain"], RAIN_MEMORY), todays_rain)
     level = (
         F.col("constant")
         + dot("rain_weights", rain)
         + dot("level_weights", tail(state["levels"], LEVEL_MEMORY))
         + dot("season_weights", F.array(*seasonal_features(day)))
     )
-    return _state(day, rain, F.array_append(state["levels"], level))
+    levels = F.array_append(tail(state["levels"], max(LEVEL_MEMORY, HORIZON_DAYS)), level)
+    return F.struct(day.alias("day"), rain.alias("rain"), levels.alias("levels"))
+
+
+@cache
+def _advanced() -> Column:
+    """The row's ``state`` after each of the days in its ``coming_rain``."""
+    return F.aggregate("coming_rain", "state", _next_day)
 
 
 def forecast(models: DataFrame, ready: DataFrame, scenarios: DataFrame | None = None) -> DataFrame:
     """Forecast recursively as a fold over each watershed's rain: across the bridge once, then per scenario."""
-    observed = _state(F.col("last_observed"), F.col("rain_tail"), F.col("level_tail"))
-    bridge_rain, window_rain = F.slice("future_rain", 1, F.col("bridge_days")), tail("future_rain", HORIZON_DAYS)
-    bridged = join_by_watershed(ready, spread(models, "watershed_id")).select(
-        "*", computed_once(before_window=F.aggregate(bridge_rain, observed, _next_day))
+    observed = F.expr("struct(last_observed AS day, rain_tail AS rain, level_tail AS levels)")
+    bridged = (
+        join_by_watershed(ready, spread(models, "watershed_id"))
+        .withColumns({"state": observed, "coming_rain": F.slice("future_rain", 1, F.col("bridge_days"))})
+        .select("*", computed_once(after_bridge=_advanced()))
     )
     starts = baseline_only(bridged) if scenarios is None else under_scenarios(bridged, scenarios)
-    window_levels = tail(F.aggregate(window_rain, "before_window", _next_day)["levels"], HORIZON_DAYS)
-    return forecast_days(starts.select("*", computed_once(window_rain=window_rain, window_levels=window_levels)))
+    paths = (
+        starts.withColumns({"state": F.col("after_bridge"), "coming_rain": tail("future_rain", HORIZON_DAYS)})
+        .select("*", computed_once(after_window=_advanced()))
+        .withColumns({"window_rain": F.col("coming_rain"), "window_levels": tail("after_window.levels", HORIZON_DAYS)})
+    )
+    return forecast_days(paths)
 
 
 def _errors_from(origin: Column) -> Column:

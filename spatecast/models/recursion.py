@@ -88,7 +88,7 @@ def forecast_days(paths: DataFrame, *keys: str) -> DataFrame:
         (F.col("step") + 1).alias("forecast_day"),
         F.get("window_rain", "step").alias("forecast_precip_mm"),
         "predicted_wl_m",
-        stage_name(F.col("predicted_wl_m")).alias("water_level_stage"),
+        stage_name("predicted_wl_m").alias("water_level_stage"),
     )
 
 

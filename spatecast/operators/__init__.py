@@ -1 +1,5 @@
-"""Lazy DataFrame-to-DataFrame steps. Every table carries ``watershed_id``; nothing here reads or writes."""
+"""Steps from DataFrames to DataFrames, keyed by ``watershed_id``. They read and write nothing.
+
+Functions that build a large, fixed expression are cached, because each column operation costs
+several calls into the JVM. A column belongs to no session, so it can be reused anywhere.
+"""

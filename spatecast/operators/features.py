@@ -73,9 +73,6 @@ def seasonal_features(day: Column | str) -> list[Column]:
     return [F.sin(angle), F.cos(angle), F.month(day)]
 
 
-# The next four functions are cached because each column that they build costs several calls into the JVM.
-
-
 @cache
 def feature_names() -> Column:
     """``FEATURE_NAMES`` as a list column."""

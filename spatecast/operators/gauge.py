@@ -5,7 +5,9 @@ and date, which combines map-side and spreads a hot gauge over all its days. Onl
 at most one per calendar date, are ever brought together by watershed.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatecast.functions.dates import utc_date
@@ -13,17 +15,20 @@ from spatecast.functions.parsing import readable_date, readable_number
 from spatecast.functions.windows import later_days
 
 
-def typed_readings(readings: DataFrame, *keep: str) -> DataFrame:
-    """Read the three texts of each line. Unreadable ones become null, the date included."""
-    return readings.select(
-        *keep,
-        "watershed_id",
+@cache
+def _typed_fields() -> tuple[Column, ...]:
+    return (
         readable_date(F.col("reading_date")).alias("date"),
         readable_number(F.col("daily_water_level_m")).alias("wl_m"),
         readable_number(F.col("precip_mm")).alias("precip_mm"),
     )
 
 
+def typed_readings(readings: DataFrame, *keep: str) -> DataFrame:
+    """Read the three texts of each line. Unreadable ones become null, the date included."""
+    return readings.select(*keep, "watershed_id", *_typed_fields())
+
+
 def undated_lines(readings: DataFrame) -> DataFrame:
     """How many lines each watershed loses for want of a readable date. Only two columns are read."""
     undated = readings.where(readable_date(F.col("reading_date")).isNull())

@@ -1,7 +1,7 @@
 """Basin rain: the mean over a watershed's forecast points, from parsed weather responses."""
 
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from spatecast.sources.weather import point_rain
 ENDPOINTS = ["archive", "forecast"]
 
 
+@cache
 def endpoint_rank() -> Column:
     """The precedence of the row's ``endpoint``, from 1."""
     return F.array_position(F.lit(ENDPOINTS), F.col("endpoint")).cast("int")

@@ -4,6 +4,8 @@ The gauge record and the weather rain are each reduced to one row per watershed
 Every check after that is a plain expression on that row, so no input is read a second time.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from spatecast.operators.splits import model_row_count, train_row_count
 from spatecast.settings import SEQUENCE_STEPS
 
 
+@cache
 def _coverage() -> dict[str, Column]:
     """How the ``usable`` weather days compare with the needed days and the configured points."""
     available_days, expected_points = F.size("usable"), F.size("forecast_points")
@@ -33,6 +36,7 @@ def _coverage() -> dict[str, Column]:
     }
 
 
+@cache
 def _future_rain() -> Column:
     """The rain of every needed day in order; null if the weather service lacks a day."""
 
@@ -45,6 +49,7 @@ def _future_rain() -> Column:
     return F.when(F.col("rain_source") == "gauge", gauge_rain).otherwise(weather_rain)
 
 
+@cache
 def _status() -> Column:
     model_rows = model_row_count(F.col("observed_days"))
     return (

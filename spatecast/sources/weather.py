@@ -1,5 +1,7 @@
 """Stored answers of the weather service: JSON with one daily rain series per forecast point."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from spatecast.functions.parsing import is_json, leading_date, readable_date, re
 POINTS_TYPE = "array<struct<daily: struct<time: array<string>, precipitation_sum: array<string>>>>"
 
 
+@cache
 def _status() -> Column:
     has_no_points = F.expr("points IS NULL OR size(points) = 0")
     lacks_a_list = F.expr("exists(points.daily, daily -> daily.time IS NULL OR daily.precipitation_sum IS NULL)")

@@ -73,7 +73,7 @@ def test_a_level_on_a_threshold_is_in_the_higher_stage(spark):
         [(level, (1.0, 2.0, 3.0, 4.0)) for level in ranks],
         "x double, stage_thresholds_m struct<action: double, minor: double, moderate: double, major: double>",
     )
-    found = levels.select(stages.stage_rank(levels.x), stages.stage_name(levels.x)).collect()
+    found = levels.select(stages.stage_rank("x"), stages.stage_name("x")).collect()
     assert [rank for rank, _ in found] == list(ranks.values())
     assert (found[0][1], found[-2][1], found[-1][1]) == ("Action stage", "Above major flood stage", None)
 
