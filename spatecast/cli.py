@@ -102,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Input that strict mode refuses ends it with the reason and a failure status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
     try:

@@ -30,6 +30,11 @@ def readable_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), leading_date(text))
 
 
+def date_sort_key(text: Column | str) -> Column:
+    """A text that sorts as the date does, if it is readable. It can rule rows out before any is parsed."""
+    return F.ltrim(text)
+
+
 def finite(number: Column | str) -> Column:
     """``number``, or null if it is NaN or infinite. Unlike a comparison, this evaluates it only once."""
     return F.nullif(F.nullif(F.nanvl(number, F.lit(None)), F.lit(math.inf)), F.lit(-math.inf))

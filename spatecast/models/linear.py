@@ -104,7 +104,7 @@ def model_terms(models: DataFrame) -> DataFrame:
 
 
 def _next_day(state: Column, todays_rain: Column) -> Column:
-    """Predict one more day with the model in the same row. ``state`` has the last day and the latest rain and levels."""
+    """Predict one more day with the model in the same row. ``state`` holds the latest day, rain and levels."""
     day = F.date_add(state["day"], 1)
     rain = F.array_append(tail(state["rain"], RAIN_MEMORY), todays_rain)
     level = (

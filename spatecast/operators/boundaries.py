@@ -97,7 +97,7 @@ def points_in_boundary(watersheds: DataFrame, features: DataFrame) -> DataFrame:
     points = watersheds.select("watershed_id", F.posexplode("forecast_points").alias("position", "point")).select(
         "watershed_id", (F.col("position") + 1).alias("point_id"), "point.lat", "point.lon"
     )
-    polygons = features.where("geom_type != 'Point'").select("watershed_id", "feature_no", edges("rings").alias("edges"))
+    polygons = features.where("geom_type != 'Point'").withColumn("edges", edges("rings"))
 
     x, y, x1, y1, x2, y2 = map(F.col, ("lon", "lat", "x1", "y1", "x2", "y2"))
     level_with_point = F.expr("filter(edges, e -> lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spatecast.functions.dates import month_name
 from spatecast.functions.lists import as_rows, sorted_list
-from spatecast.functions.parsing import readable_date, readable_number
+from spatecast.functions.parsing import date_sort_key, readable_date, readable_number
 
 # The years that stand for each period in comparisons, both ends included.
 PERIOD_YEARS = {"historical": (1970, 2010), "future": (2026, 2100)}
@@ -30,6 +30,15 @@ def _is_in(period: str) -> Column:
     return F.col("climate_period") == period
 
 
+def in_comparison_years(readings: DataFrame) -> DataFrame:
+    """Drop the raw rows that cannot belong to the years of their period, so that they are not parsed or shuffled."""
+    text = date_sort_key("reading_date")
+    past, future = (
+        _is_in(period) & (text >= str(first)) & (text < str(last + 1)) for period, (first, last) in PERIOD_YEARS.items()
+    )
+    return readings.where(past | future)
+
+
 def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
     """Average the grid cells of each watershed, period and readable date."""
     return (
@@ -86,15 +95,10 @@ def annual_series(annual: DataFrame) -> DataFrame:
     )
 
 
-def is_compared(year: Column) -> Column:
-    """Whether ``year`` is one of the comparison years of the row's period."""
-    past, future = (_is_in(period) & year.between(*years) for period, years in PERIOD_YEARS.items())
-    return past | future
-
-
 def month_year_means(months: DataFrame) -> DataFrame:
     """Mean daily rain and temperature of every month of the comparison years."""
-    return months.where(is_compared(F.col("year"))).select(
+    past, future = (_is_in(period) & F.col("year").between(*years) for period, years in PERIOD_YEARS.items())
+    return months.where(past | future).select(
         "watershed_id",
         "climate_period",
         "year",

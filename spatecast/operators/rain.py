@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.functions.dates import falls_on
+from spatecast.functions.dates import falls_on, run_zone_date
 from spatecast.functions.lists import as_rows
+from spatecast.functions.parsing import date_sort_key
 from spatecast.operators.joins import join_by_watershed
 from spatecast.sources.weather import point_rain
 
@@ -83,6 +84,12 @@ def merged_basin_rain(answers: DataFrame) -> DataFrame:
     )
 
 
+def since_first_response(readings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Drop the raw gauge lines from before any stored forecast, which are nearly all of a long record."""
+    first_run_day = responses.agg(run_zone_date(F.min("fetched_at")).cast("string")).scalar()
+    return readings.where(date_sort_key("reading_date") >= first_run_day)
+
+
 def forecast_skill(response_rain: DataFrame, gauge_days: DataFrame) -> DataFrame:
     """Bias and error of forecast rain against the rain that the gauge measured later, by lead time."""
     # Equal forecasts are counted before the join, so a flood of retries does not pile up on one key.

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spatecast.operators.climate import is_compared
-
 LEVEL_PERCENTILES = [5, 50, 90, 95, 99]
 RAIN_PER_MILLE = [900, 950, 990, 995]
 
@@ -32,9 +30,9 @@ def level_quantiles(typed: DataFrame) -> DataFrame:
 
 
 def rain_extremes(climate_days: DataFrame) -> DataFrame:
-    """Upper quantiles of daily rain in the comparison years of each period, dry days included."""
-    rain = F.when(is_compared(F.year("date")), F.col("precip_mm_day"))
-    found = _quantiles(climate_days, ["watershed_id", "climate_period"], rain, RAIN_PER_MILLE, of=1000, accuracy=10_000)
+    """Upper quantiles of daily rain in each period, dry days included."""
+    keys, rain = ["watershed_id", "climate_period"], F.col("precip_mm_day")
+    found = _quantiles(climate_days, keys, rain, RAIN_PER_MILLE, of=1000, accuracy=10_000)
     return found.withColumnsRenamed({"rank": "per_mille", "size": "day_count", "value": "precip_mm_day"})
 
 

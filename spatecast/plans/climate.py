@@ -6,6 +6,15 @@ from spatecast.operators import climate, sketches
 from spatecast.plans import exports
 from spatecast.plans.inputs import Inputs
 from spatecast.sinks.output import Output
+from spatecast.sources.tables import read_table
+
+
+def _compared_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.daily_means(climate.in_comparison_years(read_table(spark, data_dir, "climate_readings")))
+
+
+def _climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.monthly_climatology(climate_month_year_means(spark, data_dir))
 
 
 def climate_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,32 +32,32 @@ def climate_annual_summary(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def climate_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watershed's projected years from 2026 to 2100 as aligned chart series."""
-    return climate.annual_series(Inputs(spark, data_dir).climate_years)
+    return climate.annual_series(climate.annual_projection(climate.month_totals(_compared_days(spark, data_dir))))
 
 
 def climate_month_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rain and temperature of every month in the two comparison periods."""
-    return climate.month_year_means(Inputs(spark, data_dir).climate_months)
+    return climate.month_year_means(climate.month_totals(_compared_days(spark, data_dir)))
 
 
 def climate_monthly_comparison(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store past against projected climate by calendar month, with a CSV per watershed."""
     output = Output(spark, out_dir)
-    months = output.table("climate_monthly").replace(climate.monthly_comparison(Inputs(spark, data_dir).climatology))
+    months = output.table("climate_monthly").replace(climate.monthly_comparison(_climatology(spark, data_dir)))
     exports.monthly_climate(output, months)
     return months
 
 
 def climate_monthly_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and range behind the monthly comparison charts, one row per variable and period."""
-    return climate.monthly_envelope(Inputs(spark, data_dir).climatology)
+    return climate.monthly_envelope(_climatology(spark, data_dir))
 
 
 def climate_change_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much wetter and warmer each month is projected to be, and how fast it warms."""
-    return climate.change_signal(Inputs(spark, data_dir).climatology)
+    return climate.change_signal(_climatology(spark, data_dir))
 
 
 def approx_climate_rain_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate heavy-rain quantiles of each watershed's past and projected days."""
-    return sketches.rain_extremes(Inputs(spark, data_dir).climate_days)
+    return sketches.rain_extremes(_compared_days(spark, data_dir))

@@ -78,7 +78,8 @@ class Inputs:
     @property
     def distinct_responses(self) -> DataFrame:
         """Every weather answer of any run day, parsed once."""
-        return parse_responses(self.documents("weather_responses").dropDuplicates(["response_id"]))
+        # Copies agree in their endpoint too. Naming it lets a filter on it reach the scan.
+        return parse_responses(self.documents("weather_responses").dropDuplicates(["response_id", "endpoint"]))
 
     @cached_property
     def todays_responses(self) -> DataFrame:

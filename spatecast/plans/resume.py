@@ -73,12 +73,19 @@ class ResumableRun:
         return linear.forecast(linear.fit_models(rows), ready, self.data.scenarios)
 
 
+def publish_forecast_in_waves(
+    spark: SparkSession, data_dir: str, *, out_dir: str, run_at: datetime = DEFAULT_RUN_AT, waves: int = 8
+) -> DataFrame:
+    """Publish the linear scenario forecast, carrying on from any earlier attempt with the same ``run_at``."""
+    run = ResumableRun(Inputs(spark, data_dir, run_at), Output(spark, out_dir))
+    run.attempt(waves)
+    return run.summary()
+
+
 def forecast_run_resume(
     spark: SparkSession, data_dir: str, *, run_at: datetime = DEFAULT_RUN_AT, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the linear scenario forecast in two attempts: one that stops halfway and one that finishes it."""
+    """Rehearse a recovery: stop publishing the forecast halfway, then finish it from the stored state alone."""
     output = Output(spark, out_dir)
     ResumableRun(Inputs(spark, data_dir, run_at), output).attempt(waves=2, stop_after=1)
-    restarted = ResumableRun(Inputs(spark, data_dir, run_at), output)
-    restarted.attempt()
-    return restarted.summary()
+    return publish_forecast_in_waves(spark, data_dir, out_dir=output.folder, run_at=run_at, waves=1)

@@ -43,8 +43,9 @@ def basin_average_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored rain forecasts matched the rain measured later, by lead time."""
-    measured = gauge.reported_days(Inputs(spark, data_dir).table("gauge_readings"))
-    return rain.forecast_skill(basin_average_rain(spark, data_dir), measured)
+    data = Inputs(spark, data_dir)
+    recent = rain.since_first_response(data.table("gauge_readings"), data.table("weather_responses"))
+    return rain.forecast_skill(rain.response_basin_rain(data.distinct_responses), gauge.reported_days(recent))
 
 
 def basin_rain_refresh(

@@ -24,6 +24,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -55,9 +55,8 @@ def test_cleaning_reports_undated_lines_and_replaces_the_table(spark, awkward_di
 
 
 def test_lags_count_observed_days_not_calendar_days(spark, awkward_dir):
-    found = features.daily_features(spark, awkward_dir).where(
-        f"watershed_id = {net.HEALTHY}"
-    ).orderBy("date").toPandas()
+    rows = features.daily_features(spark, awkward_dir).where(f"watershed_id = {net.HEALTHY}")
+    found = rows.orderBy("date").toPandas()
     assert np.diff(found.date).max().days == 4
     np.testing.assert_allclose(found[list(FEATURE_NAMES)], by_hand.features(found), atol=1e-9)
 
@@ -147,6 +146,5 @@ def test_published_boundaries_read_back_as_the_same_features(spark, awkward_dir,
 
 def test_holes_are_outside_and_edges_inside(spark, awkward_dir):
     points = boundaries.forecast_points_in_boundary(spark, awkward_dir).where(f"watershed_id = {net.HEALTHY}")
-    assert [row.is_inside for row in points.orderBy("point_id").collect()] == [
-        True, False, True, True, True, False, True
-    ]
+    inside = [row.is_inside for row in points.orderBy("point_id").collect()]
+    assert inside == [True, False, True, True, True, False, True]

@@ -4,9 +4,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from spatecast.runtime import scratch_path
-from spatecast.sinks.files import csv_documents
+from spatecast.sinks.files import csv_documents, write_files
 from spatecast.sinks.output import Output
 from spatecast.sinks.tables import StoredTable
 
@@ -78,6 +79,20 @@ def test_files_are_named_by_slug_quoted_and_replaced(spark, tmp_path):
     assert dict(output.read_back(listing).select("stored_name", "content").collect()) == expected
 
 
+def test_tasks_that_die_midway_leave_whole_files_and_each_row_once(spark, table, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("staged loss of a task")
+
+    documents = spark.range(0, 6, numPartitions=2).selectExpr("id || '.txt' AS file_name", "'text ' || id AS content")
+    written = write_files(documents, (tmp_path / "files").as_uri())
+    listed = table().replace(written.mapInArrow(dying_once, written.schema))
+    expected = {f"{number}.txt": f"text {number}" for number in range(6)}
+    assert sorted(row.file_name for row in listed.collect()) == list(expected)
+    assert {file.name: file.read_text() for file in (tmp_path / "files").iterdir()} == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
