@@ -27,7 +27,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Streaming state grows with the days on record, so it is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Recording the call site of every column operation would more than double the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Training frees and allocates large arrays all the time. These keep glibc from returning them to the system.
+        "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
+        "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     }
     builder = SparkSession.builder.appName("spatecast").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
