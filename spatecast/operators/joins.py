@@ -18,15 +18,15 @@ def join_by_watershed(left: DataFrame, right: DataFrame, how: str = "inner") ->
     return left.join(right.hint("merge"), "watershed_id", how)
 
 
-def join_on_few_values(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join with a short table on a ``key`` that all watersheds share a few values of.
+def join_on_few_values(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a short table on a ``key`` that all watersheds share a few values of.
 
     Spark broadcasts ``lookup`` if its files pass the size check. If not, a salt from the watershed
     keeps the shuffle from sending all rows to a handful of tasks.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash("watershed_id"), F.lit(_SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "salt"]).drop("salt")
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -30,12 +30,17 @@ def refused_scenarios(scenarios: DataFrame) -> DataFrame:
     return scenarios.withColumn("reason", _refusal()).where("reason IS NOT NULL")
 
 
+def accepted_scenarios(scenarios: DataFrame) -> DataFrame:
+    """The scenarios that can be applied."""
+    return scenarios.where(_refusal().isNull())
+
+
 def under_scenarios(assessed: DataFrame, scenarios: DataFrame) -> DataFrame:
     """One row per watershed and ``scenario``, the baseline included, with that scenario's ``future_rain``.
 
     Each watershed asks for the scenarios of the supported kinds, which makes this an equi-join.
     """
-    accepted = scenarios.where(_refusal().isNull()).select(F.col("column_prefix").alias("scenario"), "kind", "amount")
+    accepted = accepted_scenarios(scenarios).select(F.col("column_prefix").alias("scenario"), "kind", "amount")
     baseline = scenarios.sparkSession.sql("SELECT ? AS scenario, 'multiply' AS kind, 1D AS amount", [BASELINE])
     asking = assessed.withColumn("kind", F.explode(F.lit(KINDS)))
     paired = join_on_few_values(asking, accepted.unionByName(baseline), "kind")
