@@ -1,6 +1,7 @@
 """Tolerant reading of text. Whatever is unreadable becomes null; nothing raises and nothing is NaN."""
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case the letters A to Z, which is enough to match keywords.
+
+    Spark's ``lower`` handles all of Unicode, and its first call in each executor takes many seconds.
+    """
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def leading_date(text: Column | str) -> Column:
     """The date of a text that is already known to be readable."""
     return F.ltrim(text).substr(1, 10).try_cast("date")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import as_rows
+from spatecast.functions.parsing import ascii_lower
 from spatecast.operators.joins import join_by_watershed
 from spatecast.settings import HORIZON_DAYS
 
@@ -24,7 +25,7 @@ def add_window(records: DataFrame, today: Column) -> DataFrame:
 
     The gauge record supplies the rain if it runs to the window's end, else the weather service.
     """
-    mode, last_date = F.lower("start_mode"), F.col("last_date")
+    mode, last_date = ascii_lower("start_mode"), F.col("last_date")
     requested = F.when(mode == "today", today).when(mode == "tomorrow", F.date_add(today, 1))
     days_between = F.datediff(requested, "last_observed") - 1
     bridge_days = F.col("bridge_days")

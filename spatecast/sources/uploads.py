@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import computed_once
-from spatecast.functions.parsing import csv_fields, csv_lines
+from spatecast.functions.parsing import ascii_lower, csv_fields, csv_lines
 
 # Header name in the file -> column of the raw readings table.
 GAUGE_COLUMNS = {"date": "reading_date", "daily_water_level_m": "daily_water_level_m", "precip_mm": "precip_mm"}
@@ -41,7 +41,7 @@ def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
 
     Names match in any case and padding. Without all three, the first three columns are used.
     """
-    by_name = _positions(F.transform("header", lambda name: F.lower(F.trim(name))), GAUGE_COLUMNS)
+    by_name = _positions(F.transform("header", lambda name: ascii_lower(F.trim(name))), GAUGE_COLUMNS)
     lacks_a_name = F.array_contains(by_name, 0)
     status = (
         _status_without_header()
