@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql.types import StructType
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_block_end: ContextVar[ExitStack | None] = ContextVar("block_end", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results on any other session."""
@@ -37,12 +41,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spatecast-"))
         root = context.getCheckpointDir()
@@ -56,20 +65,41 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return files, files.makeQualified(located)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in shared storage that is removed when the application ends."""
+    path = scratch_path(spark, purpose)
+    files, created = hadoop_path(spark, path)
+    files.mkdirs(created)
+    files.deleteOnExit(created)
+    return path
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
     The copy is a new table in shared storage, so it survives lost executors. It is removed when the
-    application ends. A column ``partition_by`` becomes the last one, and filters on it skip other files.
+    application ends, or with the enclosing ``short_lived_copies`` block unless it is ``lasting``.
+    A column ``partition_by`` becomes the last one, and filters on it skip other files.
     """
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     files, created = hadoop_path(spark, path)
-    files.deleteOnExit(created)
+    if not lasting and (block_end := _block_end.get()):
+        block_end.callback(files.delete, created, True)
+    else:
+        files.deleteOnExit(created)
     stored = sorted(rows.schema, key=lambda column: column.name == partition_by)
     return spark.read.schema(StructType(stored)).parquet(path)
 
 
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """When the block ends, remove the copies that ``materialize`` made for this thread within it."""
+    with ExitStack() as block_end:
+        block_end.callback(_block_end.reset, _block_end.set(block_end))
+        yield
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """The session's number of shuffle partitions, or more if that leaves under ``per_core`` tasks for each core."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
