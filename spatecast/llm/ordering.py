@@ -1,0 +1,64 @@
+"""A total order over a table, and running totals along it, without gathering the table in one task.
+
+``repartitionByRange`` computes all columns once more to draw its sample, and draws another for every action.
+Here the sample reads only the keys, and its boundaries are fixed in the plan. So a row falls into the same
+range in every job and in every attempt of a task.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from spatecast.llm.columns import let, spare_name
+from spatecast.runtime import task_count
+
+_SAMPLES_PER_RANGE = 50
+
+
+def range_number(rows: DataFrame, keys: Sequence[str], tie: Column) -> Column:
+    """Cut the order by ``keys`` and ``tie`` into ``task_count`` ranges of about equally many rows. Nulls come first.
+
+    ``tie`` is a 64-bit hash of the row. It spreads a frequent key over several ranges. Being uniform, it need
+    not be computed for the sample.
+    """
+    ranges, draw = task_count(rows.sparkSession), F.xxhash64(F.monotonically_increasing_id())
+    keyed = rows.select(F.struct(*keys).alias("key"), draw.alias("draw"))
+    sample = keyed.orderBy("draw").limit(ranges * _SAMPLES_PER_RANGE)
+    sample = sample.select(F.struct("key", F.xxhash64("draw").alias("tie")).alias("place"))
+    ordered = [row[0] for row in sample.orderBy("place").select(F.to_json("place")).collect()]
+    chosen = [ordered[len(ordered) * number // ranges] for number in range(1, ranges) if ordered]
+    boundaries = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema["place"].dataType))
+    steps = F.lit([2**power for power in reversed(range(ranges.bit_length()))])
+
+    def binary_search(place: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(boundaries, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(F.struct(F.struct(*keys).alias("key"), tie.alias("tie")), binary_search)
+
+
+def with_running_total(
+    rows: DataFrame, name: str, weight: Column, keys: Sequence[str], tie: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add as ``name`` the sum of ``weight`` over the earlier rows that agree in the non-null columns ``within``.
+
+    Each range is summed in a task of its own, and is then raised by the totals of the ranges before it.
+    ``rows`` is read three times, so it should be a stored table. Its other columns are shuffled once.
+    """
+    number, before, total = (spare_name(rows, wish) for wish in ("range_number", "earlier_ranges", "in_range"))
+    ranged, tasks = rows.withColumn(number, range_number(rows, [*within, *keys], tie)), task_count(rows.sparkSession)
+
+    def earlier(partition: Sequence[str], *order: Column | str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    # One row per range, and one more wherever ``within`` changes.
+    totals = ranged.groupBy(number, *within).agg(F.sum(weight).alias(before))
+    starts = totals.withColumn(before, F.sum(before).over(earlier(within, number)))
+    in_range = F.sum(weight).over(earlier([number, *within], *keys, tie))
+    summed = ranged.repartitionById(tasks, number).withColumn(total, in_range)
+    joined = summed.join(starts.repartitionById(tasks, number), [number, *within])
+    return joined.withColumn(name, F.zeroifnull(before) + F.zeroifnull(total)).drop(number, before, total)
