@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spatecast.functions.naming import spare_name
 from spatecast.llm.arrays import binary_rows
-from spatecast.llm.columns import content_digest, nulls_last, spare_name
+from spatecast.llm.columns import content_digest, nulls_last
 from spatecast.llm.components import connected_components
 from spatecast.llm.probminhash import Shingles
 from spatecast.llm.tasks import Record, map_groups, sliced_udf

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import sorted_list
+from spatecast.functions.naming import let
 from spatecast.llm.arrays import binary_rows, count_distinct, mix
-from spatecast.llm.columns import let
-from spatecast.llm.ordering import with_running_total
 from spatecast.llm.tasks import sliced_udf
 from spatecast.llm.tokens import TEXT_SLICE_BYTES, TokenEncoder, id_list
+from spatecast.operators.ordering import with_running_total
 from spatecast.runtime import materialize
 
 _KEY_BITS = 60

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from spatecast.functions.lists import computed_once
+from spatecast.functions.naming import spare_name
 from spatecast.llm.arrays import binary_rows, distinct_chunks, flat_bytes, offsets_of, places, split_rows
-from spatecast.llm.columns import spare_name
 from spatecast.llm.tasks import sliced_udf
 
 # Scores are whole multiples of this, so that their sums, and with them ties, are exact.

@@ -22,8 +22,8 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.llm.ordering import range_number, with_running_total
 from spatecast.llm.tasks import Record, map_records
+from spatecast.operators.ordering import range_number, with_running_total
 from spatecast.runtime import hadoop_path, materialize, short_lived_copies, task_count
 from spatecast.sinks.storage import SharedFolder, shared_folder
 

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spatecast.functions.naming import spare_name
 from spatecast.llm.best_fit import best_fit_decreasing, fill_evenly
-from spatecast.llm.columns import content_digest, spare_name
-from spatecast.llm.ordering import with_running_total
+from spatecast.llm.columns import content_digest
+from spatecast.operators.ordering import with_running_total
 from spatecast.runtime import materialize, short_lived_copies, task_count
 
 ITEMS_PER_TASK = 50_000
