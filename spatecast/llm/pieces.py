@@ -217,7 +217,7 @@ def segment(model: PieceModel, texts: pa.Array, n: int) -> pa.StructArray:
     for first, stretches, score in zip(offsets, split_rows(occurrences, offsets), scores):
         doubtful = first + _smallest(runner_up_losses[stretches], n - 1)
         spans = zip(id_offsets[doubtful].tolist(), id_offsets[doubtful + 1].tolist())
-        usual, ranking = [(start, ids[start:end].tolist()) for start, end in spans], []
+        usual, ranking = [(start - int(id_offsets[first]), ids[start:end].tolist()) for start, end in spans], []
         for loss, pieces in islice(lattice.search(occurrences[doubtful]), n):
             edits = [(start, len(old), new) for (start, old), new in zip(usual, pieces) if new != old]
             ranking.append(((score - loss) * _SCORE_UNIT, edits))
