@@ -100,26 +100,45 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, data: CoverTree, k: int):
         self.queries, self.data, self.k, self.products = queries, data, k, 0
         self.scores, self.ids = np.full((len(queries.ids), k), -np.inf), np.zeros((len(queries.ids), k), np.int64)
+        self._assured = self._greedy_kth_scores()
         waiting = [(np.array([0]), np.array([0]))]
         while waiting:
             waiting += self._visit(*waiting.pop())
 
-    def _upper_bounds(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> np.ndarray:
-        """For each pair of nodes, a score that none of their points can exceed, with room for rounding."""
-        left, right = self.queries.centres(query_nodes), self.data.centres(data_nodes)
-        left_norms, right_norms = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-        reach = np.outer(left_norms + self.queries.radius[query_nodes], right_norms + self.data.radius[data_nodes])
-        return left @ right.T + reach * (1 + 1e-9) - np.outer(left_norms, right_norms)
+    def _greedy_kth_scores(self) -> np.ndarray:
+        """What each query reaches by following the best centres down the tree, so that pruning can start at once."""
+        waiting = [(np.arange(len(self.queries.ids)), 0)]
+        while waiting:
+            rows, node = waiting.pop()
+            children = self.data.children(node)
+            children = children[self.data.end[children] - self.data.first[children] > self.k]
+            if len(children):
+                choices = children[(self.queries.points[rows] @ self.data.centres(children).T).argmax(axis=1)]
+                waiting += [(rows[choices == child], child) for child in np.unique(choices)]
+            else:
+                self._score(rows, self.data.members([node]))
+        reached, self.scores = self.scores[:, -1], np.full_like(self.scores, -np.inf)
+        return reached
+
+    def _upper_bounds(self, centres: np.ndarray, radii: np.ndarray | float, data_nodes: np.ndarray) -> np.ndarray:
+        """For each ball of queries and each node, a score that no pair of theirs exceeds, with room for rounding."""
+        others = self.data.centres(data_nodes)
+        norms, other_norms = np.linalg.norm(centres, axis=1), np.linalg.norm(others, axis=1)
+        reach = np.outer(norms + radii, other_norms + self.data.radius[data_nodes])
+        return centres @ others.T + reach * (1 + 1e-9) - np.outer(norms, other_norms)
+
+    def _kth_scores(self, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(self.scores[rows, -1], self._assured[rows])
 
     def _worst_kth_scores(self, query_nodes: np.ndarray) -> np.ndarray:
         sizes = self.queries.end[query_nodes] - self.queries.first[query_nodes]
-        return np.minimum.reduceat(self.scores[self.queries.members(query_nodes), -1], sizes.cumsum() - sizes)
+        return np.minimum.reduceat(self._kth_scores(self.queries.members(query_nodes)), sizes.cumsum() - sizes)
 
     def _visit(self, query_nodes: np.ndarray, data_nodes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Prune the pairs of two sets of siblings, and return what to visit next, the most promising last."""
         if len(query_nodes) > 1 and len(query_nodes) * len(data_nodes) > _SCORES_AT_ONCE:
             return [(half, data_nodes) for half in np.array_split(query_nodes, 2)]
-        bounds = self._upper_bounds(query_nodes, data_nodes)
+        bounds = self._upper_bounds(self.queries.centres(query_nodes), self.queries.radius[query_nodes], data_nodes)
         # An equal score could still win by its id, so only a lower one prunes.
         is_open = ~(bounds < self._worst_kth_scores(query_nodes)[:, None])
         if not is_open.any():
@@ -133,9 +152,20 @@ class DualTreeSearch:
             return [(query_nodes, nodes) for nodes in self.data.descend(by_promise)]
         if query_width > 0:
             return [(nodes, data_nodes) for nodes in self.queries.descend(query_nodes)]
-        self._score(self.queries.members(query_nodes), self.data.members(data_nodes))
+        self._score_leaves(self.queries.members(query_nodes), data_nodes)
         return []
 
+    def _score_leaves(self, rows: np.ndarray, leaves: np.ndarray) -> None:
+        """In one product, unless the leaves hold several points each and most queries can do without them."""
+        candidates = self.data.members(leaves)
+        if len(candidates) >= 4 * len(leaves):
+            is_open = ~(self._upper_bounds(self.queries.points[rows], 0, leaves) < self._kth_scores(rows)[:, None])
+            if is_open.mean() < 0.5:
+                for place in np.flatnonzero(is_open.any(axis=0)):
+                    self._score(rows[is_open[:, place]], self.data.members(leaves[[place]]))
+                return
+        self._score(rows, candidates)
+
     def _score(self, queries: np.ndarray, candidates: np.ndarray) -> None:
         candidates = candidates[np.argsort(self.data.ids[candidates])]
         points, candidate_ids = self.data.points[candidates], self.data.ids[candidates]
