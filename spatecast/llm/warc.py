@@ -110,8 +110,8 @@ def write_archives(
         content_digest("html").alias("digest"),
     )
     rows = rows.withColumn("capture", content_digest(F.to_json(F.struct("page_id", "url", "digest", F.lit(date)))))
-    payloads = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    counted = payloads.agg(F.min(nulls_last("page_id", "capture"))["capture"].alias("original"), F.count("*").alias("n"))
+    first = F.min(nulls_last("page_id", "capture"))["capture"].alias("original")
+    counted = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest").agg(first, F.count("*").alias("n"))
     write = partial(_write_files, shared_folder(spark, path), date, file_bytes)
     with short_lived_copies():
         # Stored first, so that Spark knows its size, and can split a frequent payload if it has to shuffle.
@@ -248,10 +248,10 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     pages = materialize(pages.select("record_id", "page_id", F.col("target_uri").alias("url"), *about))
     originals, revisits = pages.where("record_type != 'revisit'"), pages.where("record_type = 'revisit'")
 
-    original = F.struct("payload", "payload_bytes", F.col("page_id").alias("refers_to")).alias("original")
-    offered = originals.select(F.col("record_id").alias("refers_to"), original)
+    inherited = {"payload": "payload", "payload_bytes": "payload_bytes", "refers_to": "page_id"}
+    offered = originals.select(F.col("record_id").alias("refers_to"), F.struct(*inherited.values()).alias("original"))
     wanted = offered.join(revisits.select("refers_to").distinct(), "refers_to", "left_semi")
     resolved = revisits.join(materialize(wanted.dropDuplicates(["refers_to"])), "refers_to", "left")
-    resolved = resolved.withColumns({name: F.col("original")[name] for name in ("payload", "payload_bytes", "refers_to")})
+    resolved = resolved.withColumns({name: F.col("original")[field] for name, field in inherited.items()})
     both = originals.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(resolved.drop("original"))
     return both.drop("record_id")
