@@ -15,6 +15,7 @@ _SHORTHANDS = {
         AND left(ltrim({0}, ' '), 4) BETWEEN '1678' AND '2261' THEN try_cast(left(ltrim({0}, ' '), 10) AS DATE) END""",
     "readable_number": r"""CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END""",
+    "unpadded": r"regexp_replace({0}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')",
     "stage_rank_of": """CASE WHEN stage_thresholds_m.action - {0} > 1e-9 THEN 0
         WHEN stage_thresholds_m.minor - {0} > 1e-9 THEN 1 WHEN stage_thresholds_m.moderate - {0} > 1e-9 THEN 2
         WHEN stage_thresholds_m.major - {0} > 1e-9 THEN 3 ELSE 4 END""",

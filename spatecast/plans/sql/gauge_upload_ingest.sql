@@ -1,6 +1,6 @@
 -- uses: upload_header_check
 WITH headers AS (
-    SELECT upload_id, watershed_id, status, list_transform(fields, lambda name: lower(trim(name, ' '))) AS names
+    SELECT upload_id, watershed_id, status, list_transform(fields, lambda name: lower(unpadded(name))) AS names
     FROM upload_header_check JOIN upload_lines USING (upload_kind, upload_id)
     WHERE upload_kind = 'gauge' AND line_no = 1 AND status IN ('named', 'positional')
 ), texts AS (

@@ -18,7 +18,7 @@ SELECT upload_kind, upload_id, watershed_id, coalesce(len(header), 0)::INT AS he
         WHEN upload_kind = 'climate' THEN if(len(absent) = 0, 'named', 'missing_columns')
         WHEN len(header) < 3 THEN 'too_few_columns'
         WHEN list_has_all(
-            list_transform(header, lambda name: lower(trim(name, ' '))), ['date', 'daily_water_level_m', 'precip_mm'])
+            list_transform(header, lambda name: lower(unpadded(name))), ['date', 'daily_water_level_m', 'precip_mm'])
         THEN 'named' ELSE 'positional' END AS status,
     if(upload_kind = 'climate', absent, []) AS missing_names
 FROM judged

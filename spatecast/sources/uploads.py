@@ -15,6 +15,8 @@ GAUGE_COLUMNS = {"date": "reading_date", "daily_water_level_m": "daily_water_lev
 CLIMATE_COLUMNS = {"date": "reading_date", "precip_mm_day": "precip_mm_day", "tmean_C": "tmean_c"}
 
 _ACCEPTED = ["named", "positional"]
+# White space of any kind at either end, including tabs and no-break spaces.
+_PADDING = r"(?U)\A\s+|\s+\z"
 
 
 def _with_header(uploads: DataFrame) -> DataFrame:
@@ -41,7 +43,8 @@ def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
 
     Names match in any case and padding. Without all three, the first three columns are used.
     """
-    by_name = _positions(F.transform("header", lambda name: ascii_lower(F.trim(name))), GAUGE_COLUMNS)
+    names = F.transform("header", lambda name: ascii_lower(F.regexp_replace(name, _PADDING, "")))
+    by_name = _positions(names, GAUGE_COLUMNS)
     lacks_a_name = F.array_contains(by_name, 0)
     status = (
         _status_without_header()
