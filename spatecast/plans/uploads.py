@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spatecast.operators import climate, gauge
 from spatecast.operators.merging import DAY_KEYS, UPLOAD_PRECEDENCE, newest_upload_days
 from spatecast.plans.inputs import Inputs
-from spatecast.runtime import concurrently, spread
+from spatecast.runtime import concurrently, materialize, short_lived_copies, spread
 from spatecast.sinks.output import Output
 from spatecast.sinks.tables import StoredTable
 from spatecast.sources import uploads
@@ -59,10 +59,12 @@ def climate_upload_ingest(spark: SparkSession, data_dir: str, *, out_dir: str |
 def merge_uploads(table: StoredTable, gauge_uploads: DataFrame) -> None:
     """Write the uploaded days that are newer than what ``table`` holds. Order and repeats do not matter."""
     days = upload_days(uploads.inspect_gauge_files(gauge_uploads), *UPLOAD_PRECEDENCE)
-    offered = newest_upload_days(days).drop("versions")
     stamp, stored = F.struct(*UPLOAD_PRECEDENCE), F.col("stored")
-    corrected = table.read().where("upload_id IS NOT NULL").select(*DAY_KEYS, stamp.alias("stored"))
-    table.upsert(offered.join(corrected, DAY_KEYS, "left").where(stored.isNull() | (stamp > stored)).drop("stored"))
+    with short_lived_copies():
+        offered = materialize(newest_upload_days(days).drop("versions"))
+        corrected = table.read(matching=offered.select(*DAY_KEYS)).where("upload_id IS NOT NULL")
+        compared = offered.join(corrected.select(*DAY_KEYS, stamp.alias("stored")), DAY_KEYS, "left")
+        table.upsert(compared.where(stored.isNull() | (stamp > stored)).drop("stored"))
 
 
 def gauge_upload_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

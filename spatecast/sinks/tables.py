@@ -1,20 +1,24 @@
 """Result tables on plain Parquet that can be replaced or updated by key while others read them.
 
 Overwriting a folder deletes it first, so a job that dies midway would lose the table. Instead each
-write goes to a new numbered subfolder and counts once Spark has marked it with ``_SUCCESS``. An
-update writes only the changed keys. Nothing is ever deleted here.
+write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``. A table with
+keys is divided into buckets by a hash of the first key. An update writes only the changed keys, and a
+lookup or a compaction touches only their buckets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spatecast.runtime import hadoop_path
+from spatecast.runtime import hadoop_path, task_count
 
-_FULL, _CHANGES = "full", "changes"
+# A version replaces the whole table, the buckets that it holds, or the keys that it holds.
+_FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
+_BUCKET = "key_bucket"
 
 
 class _Version(NamedTuple):
@@ -32,11 +36,43 @@ class _Version(NamedTuple):
         return cls(int(number), kind, "".join(label))
 
 
+class _Contents:
+    """What a table's version folders amount to, given the names in each.
+
+    ``live`` has for each bucket the folders that are read, oldest first. An undivided table has the bucket "".
+    """
+
+    def __init__(self, entries: dict[str, list[str]]):
+        versions = sorted(map(_Version.of, entries))
+        self.next_number = versions[-1].number + 1 if versions else 1
+        self.finished = [version for version in versions if "_SUCCESS" in entries[version.folder]]
+        self.live: dict[str, list[str]] = {}
+        self._parts: dict[str, set[str]] = {}
+        for version in self.finished:
+            parts = {f"{version.folder}/{name}" for name in entries[version.folder] if name.startswith(_BUCKET)}
+            self._parts[version.folder] = parts
+            if version.kind == _FULL:
+                self.live = {} if parts else {"": [version.folder]}
+            for part in sorted(parts):
+                bucket = part.rpartition("=")[2]
+                self.live[bucket] = [*self.live.get(bucket, []), part] if version.kind == _CHANGES else [part]
+
+    def superseded(self) -> Iterator[str]:
+        """Whole versions where possible. The last one carries the label, so it stays even without rows."""
+        needed = {*chain.from_iterable(self.live.values()), *(last.folder for last in self.finished[-1:])}
+        for folder, parts in self._parts.items():
+            yield from sorted(parts - needed) if (parts | {folder}) & needed else [folder]
+
+
 class StoredTable:
     """A table with one writer at a time.
 
     ``keys`` says what an update replaces; a key may have many rows. With a ``schema``, a table that
-    was never written reads as empty. Every ``max_updates`` updates are folded into a new full copy.
+    was never written reads as empty. A bucket is compacted when it has had ``max_updates`` updates. The
+    number of ``buckets`` is fixed by the first write, by default in proportion to the session's tasks.
+
+    What this object wrote and later superseded is removed one write after that, which gives readers time to
+    finish. What other runs wrote is never removed, but ``superseded`` lists it.
     """
 
     def __init__(
@@ -45,70 +81,116 @@ class StoredTable:
         path: str,
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
-        max_updates: int = 32,
+        max_updates: int = 16,
+        buckets: int | None = None,
     ):
         self.spark, self.path, self.keys, self.schema, self.max_updates = spark, path, list(keys), schema, max_updates
+        self._buckets = buckets or max(8, task_count(spark) // 16)
+        self._written: set[str] = set()
 
     @property
     def label(self) -> str | None:
         """The label of the last finished write. It lets a restarted job see what it has already applied."""
-        live, _ = self._versions()
-        return live[-1].label if live else None
+        finished = self._contents().finished
+        return finished[-1].label if finished else None
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``, a table of key columns."""
-        live, _ = self._versions()
-        if not live:
+        """The current rows, or only those that agree with a row of ``matching``.
+
+        That is a table of the first key and any others. It is read twice, first to find its buckets.
+        """
+        contents = self._contents()
+        if not contents.finished:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(live[:1], matching)
-        if len(live) == 1:
-            return rows
-        changes = self._scan(live[1:], matching, "split_part(_metadata.file_path, '/', -2) AS written_in")
-        newest = F.max("written_in").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("newest", newest).where("written_in = newest").select(rows.columns)
-        return current.unionByName(rows.join(changes, self.keys, "left_anti"))
+        histories = list(contents.live.values())
+        if matching is not None and "" not in contents.live:
+            wanted = {bucket for (bucket,) in matching.select(self._bucket(contents)).distinct().collect()}
+            if not wanted & contents.live.keys():
+                return self._scan(histories[0][:1]).limit(0)
+            histories = [history for bucket, history in contents.live.items() if bucket in wanted]
+        return self._merge(histories, matching)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        _, number = self._versions()
-        return self._write(rows, _Version(number, _FULL, label))
+        self._write(rows, _FULL, label, self._contents())
+        return self.read()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace all stored rows of each key in ``rows`` and leave other keys as they are.
 
         An update with the same label as the last write is a replay of it and is skipped.
         """
-        live, number = self._versions()
-        if label and live and live[-1].label == label:
+        contents = self._contents()
+        if label and contents.finished and contents.finished[-1].label == label:
             return
-        self._write(rows, _Version(number, _CHANGES if live else _FULL, label))
-        if len(live) >= self.max_updates:
-            self.replace(self.read(), label)
-
-    def _write(self, rows: DataFrame, version: _Version) -> DataFrame:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version.folder}")
-        self.schema = rows.schema
-        return self._scan([version])
-
-    def _scan(self, versions: list[_Version], matching: DataFrame | None = None, *extra: str) -> DataFrame:
+        if not contents.finished:
+            self._write(rows, _FULL, label, contents)
+        elif "" in contents.live:
+            self._write(rows.unionByName(self.read().join(rows, self.keys, "left_anti")), _FULL, label, contents)
+        else:
+            self._write(rows, _CHANGES, label, contents)
+            contents = self._contents()
+            if crowded := [history for history in contents.live.values() if len(history) > self.max_updates]:
+                self._write(self._merge(crowded), _COMPACTED, label, contents)
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, for the storage's retention job."""
+        return [f"{self.path}/{folder}" for folder in self._contents().superseded()]
+
+    def _bucket(self, contents: _Contents) -> Column:
+        """Such as ``3of8``. The hash is that of the key's text, so it is the same for all integer types."""
+        count = next((int(bucket.partition("of")[2]) for bucket in contents.live if bucket), self._buckets)
+        number = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(count))
+        return F.concat(number.cast("string"), F.lit(f"of{count}"))
+
+    def _write(self, rows: DataFrame, kind: str, label: str, contents: _Contents) -> None:
+        folder, self.schema = _Version(contents.next_number, kind, label).folder, rows.schema
+        files, path = hadoop_path(self.spark, f"{self.path}/{folder}")
+
+        def save(stored: DataFrame, *divided_by: str, mode: str = "errorifexists") -> None:
+            writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.partitionBy(*divided_by).parquet(f"{self.path}/{folder}", mode)
+
+        if not self.keys:
+            save(rows)
+        else:
+            divided = rows.withColumn(_BUCKET, self._bucket(contents))
+            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+            save(divided.hint("rebalance", _BUCKET) if is_adaptive else divided, _BUCKET)
+            if kind == _FULL and not files.listStatus(path):
+                # Without rows there is no bucket, and so no file that would record the schema.
+                save(self.spark.createDataFrame([], rows.schema).limit(0), mode="append")
+        files.create(path.suffix("/_SUCCESS")).close()
+        self._written.add(folder)
+        for old in contents.superseded():
+            if old.partition("/")[0] in self._written:
+                files.delete(path.getParent().suffix(f"/{old}"), True)
+
+    def _scan(self, folders: Iterable[str], matching: DataFrame | None = None, *extra: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        stored = reader.parquet(*(f"{self.path}/{version.folder}" for version in versions)).selectExpr("*", *extra)
+        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr("*", *extra)
         if matching is None:
             return stored
         return stored.join(matching, matching.columns, "left_semi").select(stored.columns)
 
-    def _versions(self) -> tuple[list[_Version], int]:
-        """The finished versions from the last full copy on, and the next free number."""
-        files, pattern = hadoop_path(self.spark, f"{self.path}/[0-9]*-*")
-        live, highest = [], 0
-        for entry in reversed(files.globStatus(pattern) or []):
-            version = _Version.of(entry.getPath().getName())
-            highest = max(highest, version.number)
-            if files.exists(entry.getPath().suffix("/_SUCCESS")):
-                live.insert(0, version)
-                if version.kind == _FULL:
-                    break
-        return live, highest + 1
+    def _merge(self, histories: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan([history[0] for history in histories], matching)
+        if not (updates := [folder for history in histories for folder in history[1:]]):
+            return rows
+        changes = self._scan(updates, matching, "split_part(_metadata.file_path, '/', -3) AS written_in")
+        newest = F.max("written_in").over(Window.partitionBy(*self.keys))
+        current = changes.withColumn("newest", newest).where("written_in = newest").select(rows.columns)
+        return current.unionByName(rows.join(changes, self.keys, "left_anti"))
+
+    def _list(self, pattern: str) -> list[list[str]]:
+        files, located = hadoop_path(self.spark, f"{self.path}/{pattern}")
+        depth = 1 + pattern.count("/")
+        return [entry.getPath().toString().split("/")[-depth:] for entry in files.globStatus(located) or []]
+
+    def _contents(self) -> _Contents:
+        entries = {folder: [] for (folder,) in self._list("[0-9]*-*")}
+        for folder, name in self._list(f"[0-9]*-*/{{_SUCCESS,{_BUCKET}=*}}"):
+            entries.setdefault(folder, []).append(name)
+        return _Contents(entries)

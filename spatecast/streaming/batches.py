@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from spatecast.operators.merging import DAY_KEYS, day_winners
-from spatecast.runtime import materialize
+from spatecast.runtime import materialize, short_lived_copies
 from spatecast.sinks.output import Output
 from spatecast.sinks.tables import StoredTable
 
@@ -18,10 +18,15 @@ def consume(stream: DataFrame, output: Output, name: str, apply: Callable[[DataF
     After a failure Spark offers the last batch again under the same label, and a table skips an update
     that carries its current label. So ``apply`` must write the table that it reads its state from last.
     """
+
+    def take(batch: DataFrame, number: int) -> None:
+        with short_lived_copies():
+            apply(batch, f"batch{number}")
+
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output.folder}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: apply(batch, f"batch{number}"))
+        .foreachBatch(take)
         .trigger(availableNow=True)
         .start()
     )

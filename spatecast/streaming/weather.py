@@ -31,7 +31,8 @@ def stream_basin_rain(
     quarantine = output.report_table("live_quarantined_responses", ["response_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        unseen = batch.dropDuplicates(["response_id"]).join(seen.read(), "response_id", "left_anti")
+        repeats = seen.read(matching=batch.select("response_id"))
+        unseen = batch.dropDuplicates(["response_id"]).join(repeats, "response_id", "left_anti")
         parsed = materialize(parse_responses(unseen))
         quarantine.upsert(malformed_responses(parsed), label)
         days = rain.response_basin_rain(rain.from_known_endpoints(parsed), "fetched_at")
@@ -71,7 +72,8 @@ def stream_forecast_refresh(
     table = output.table(name, ["watershed_id"], reissue(in_use.read()).schema)
 
     def apply(batch: DataFrame, label: str) -> None:
-        changed = materialize(rain.changed_answers(rain.latest_answers(batch), in_use.read()))
+        arrived = materialize(rain.latest_answers(batch))
+        changed = materialize(rain.changed_answers(arrived, in_use.read(matching=arrived.select("watershed_id"))))
         table.upsert(reissue(changed), label)
         in_use.upsert(changed, label)
 
