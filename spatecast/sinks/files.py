@@ -4,21 +4,27 @@ Spark's own writers choose their file names. Readers of a forecast expect ``<slu
 Spark assembles each file's text and a task stores it under its name.
 """
 
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from spatecast.functions.formatting import cell_text, csv_field
 from spatecast.functions.lists import joined
+from spatecast.sinks.storage import SharedFolder
 
 _PERCENT_CODES = {"%": "%25", "/": "%2F", "\\": "%5C"}
+_WITHDRAWN = "Withdrawn: the latest run has no result for this page."
+_NOTICES = {
+    "csv": "withdrawn\n",
+    "json": '{"withdrawn":true}',
+    "geojson": '{"type":"FeatureCollection","features":[],"withdrawn":true}',
+    "svg": f'<svg xmlns="http://www.w3.org/2000/svg"><text y="20">{_WITHDRAWN}</text></svg>',
+    "html": f'<!DOCTYPE html>\n<html lang="en"><head><title>Withdrawn</title></head><body>{_WITHDRAWN}</body></html>\n',
+}
 
 
 def stored_name(file_name: Column | str) -> Column:
@@ -43,39 +49,33 @@ def csv_documents(
     return rows.groupBy("watershed_id").agg(F.concat(header, joined(line, order_by)).alias("content"))
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def withdrawal_notice(file_name: Column | str) -> Column:
+    """What takes the place of a file whose content no longer holds, in the format that its name promises."""
+    extension = F.substring_index(file_name, ".", -1)
+    return F.coalesce(*(F.when(extension == kind, notice) for kind, notice in _NOTICES.items()), F.lit(""))
 
 
-def _store(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, folder = _open_folder(uri)
-    storage.create_dir(folder)
+def _store(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["stored_name"].to_pylist(), batch["content"]):
-            # A retried task writes the same text again, and readers never see half a file.
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            with storage.open_output_stream(draft) as file:
+            with folder.create(name) as file:
                 file.write(content.as_buffer())
-            storage.move(draft, f"{folder}/{name}")
         yield batch.drop_columns("content")
 
 
-def write_files(documents: DataFrame, uri: str) -> DataFrame:
+def write_files(documents: DataFrame, folder: SharedFolder) -> DataFrame:
     """Store each row's ``content`` under its ``file_name``. The files appear when the result is computed."""
     documents = documents.withColumn("stored_name", stored_name("file_name"))
-    return documents.mapInArrow(partial(_store, uri), documents.drop("content").schema)
+    return documents.mapInArrow(partial(_store, folder), documents.drop("content").schema)
 
 
-def read_files(listing: DataFrame, uri: str) -> DataFrame:
+def read_files(listing: DataFrame, folder: SharedFolder) -> DataFrame:
     """Add the stored ``content`` to a list of files that ``write_files`` returned."""
 
     def load(names: pa.Array) -> pa.Array:
-        storage, folder = _open_folder(uri)
         texts = []
         for name in names.to_pylist():
-            with storage.open_input_file(f"{folder}/{name}") as file:
+            with folder.open(name) as file:
                 texts.append(file.read())
         return pa.array(texts, pa.string())
 

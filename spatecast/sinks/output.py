@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spatecast.runtime import hadoop_path, scratch_path
-from spatecast.sinks.files import read_files, write_files
+from spatecast.runtime import materialize, scratch_path, short_lived_copies
+from spatecast.sinks.files import read_files, withdrawal_notice, write_files
+from spatecast.sinks.storage import SharedFolder, shared_folder
 from spatecast.sinks.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
 
 class Output:
-    """Holds ``tables/``, ``reports/``, the named ``files/``, and ``listings/`` of the current files.
+    """Holds ``tables/``, ``reports/``, the named ``files/``, and their ``listings/`` and ``claims/``.
 
     Without a ``folder``, a new one in the cluster's shared scratch storage is used. Files are named by
     the slugs of ``watersheds`` if that table is given, and by watershed id otherwise.
@@ -27,10 +28,14 @@ class Output:
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "output")
 
     @cached_property
-    def files_uri(self) -> str:
-        """The folder of named files with its scheme, so that every executor resolves it alike."""
-        _, qualified = hadoop_path(self.spark, f"{self.folder}/files")
-        return qualified.toString()
+    def files(self) -> SharedFolder:
+        """The folder of named files, as the tasks open it."""
+        return shared_folder(self.spark, f"{self.folder}/files")
+
+    def checked(self) -> "Output":
+        """Raise now if the tasks cannot reach the named files, instead of after the costly work."""
+        self.files = shared_folder(self.spark, f"{self.folder}/files")
+        return self
 
     def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None) -> StoredTable:
         """A result table, whether or not it has been written yet."""
@@ -59,10 +64,25 @@ class Output:
         return self.publish_named(suffix, documents.withColumn("file_name", file_name).drop("slug"))
 
     def publish_named(self, listing: str, documents: DataFrame) -> DataFrame:
-        """Write documents that carry their ``file_name``, replacing earlier files of those names."""
-        written = write_files(documents, self.files_uri)
-        return StoredTable(self.spark, f"{self.folder}/listings/{listing}").replace(written)
+        """Write documents that carry their ``file_name`` in place of those that ``listing`` had before.
+
+        An earlier file without a successor is overwritten with a notice, so that nothing outdated stays
+        under a current name. Names are claimed before they are written, so the files of a publication
+        that was cut short are replaced too.
+        """
+        listed, claims = (StoredTable(self.spark, f"{self.folder}/{kind}/{listing}") for kind in ("listings", "claims"))
+        begun = claims.label
+        label = str(int(begun or 0) + 1)
+        with short_lived_copies():
+            documents = materialize(documents).withColumn("is_current", F.lit(True))
+            if begun:
+                earlier = (listed if listed.label == begun else claims).read().select("file_name")
+                outdated = earlier.join(documents, "file_name", "left_anti")
+                notices = outdated.withColumn("content", withdrawal_notice("file_name"))
+                documents = documents.unionByName(notices, allowMissingColumns=True)
+            claims.replace(documents.select("file_name"), label)
+            return listed.replace(write_files(documents, self.files).where("is_current").drop("is_current"), label)
 
     def read_back(self, listing: DataFrame) -> DataFrame:
         """Add the stored ``content`` to a list of published files."""
-        return read_files(listing, self.files_uri)
+        return read_files(listing, self.files)

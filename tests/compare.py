@@ -14,12 +14,14 @@ from spatecast.sources.tables import SCHEMAS
 
 def defined_rows(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of a job gives on the raw tables in ``data_dir``."""
-    with duckdb.connect() as database:
+    statement = definition(name)
+    # Real tables and one thread, because DuckDB's parallel joins over Parquet dictionaries fail now and then.
+    with duckdb.connect(config={"threads": 1}) as database:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return pa.table(database.sql(definition(name)).arrow())
+            if table in statement and path.exists():
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table)
+        return pa.table(database.sql(statement).arrow())
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
@@ -53,3 +55,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
+
+
+def current_files(out_dir: Path) -> set[str]:
+    """The named files that have not been withdrawn."""
+    return {file.name for file in (out_dir / "files").iterdir() if "withdrawn" not in file.read_text().lower()}

@@ -1,15 +1,19 @@
 """Stored tables, named files and scratch storage."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 
 from spatecast.runtime import scratch_path
+from spatecast.sinks import storage
 from spatecast.sinks.files import csv_documents, write_files
 from spatecast.sinks.output import Output
 from spatecast.sinks.tables import StoredTable
+from tests.compare import current_files
 
 SCHEMA = "value string, key int"
 
@@ -29,6 +33,10 @@ def contents(table: StoredTable) -> list[tuple]:
     return sorted(map(tuple, table.read().collect()))
 
 
+def folders_read(rows) -> set[Path]:
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
 def test_an_unwritten_table_is_empty_or_an_error(table):
     assert contents(table(schema=SCHEMA)) == []
     with pytest.raises(FileNotFoundError):
@@ -40,12 +48,38 @@ def test_an_update_replaces_whole_keys(table, rows, max_updates):
     for change in (rows(a=1, b=1, c=2, d=3), rows(e=1, f=4), rows(), rows(g=4, h=4, i=2)):
         table(max_updates=max_updates).upsert(change)
     assert contents(table()) == [("d", 3), ("e", 1), ("g", 4), ("h", 4), ("i", 2)]
-    assert len({Path(file).parent for file in table().read().inputFiles()}) <= max_updates
+    assert max(Counter(folder.name for folder in folders_read(table().read())).values()) <= max_updates
     assert sorted(table().read(matching=rows(x=1, y=3).select("key")).collect()) == [("d", 3), ("e", 1)]
     table().replace(rows(z=9))
     assert contents(table()) == [("z", 9)]
 
 
+def test_one_key_is_read_and_compacted_within_its_bucket(spark, table, rows, tmp_path):
+    table().replace(spark.range(100).selectExpr("'first' AS value", "int(id) AS key"))
+    (own,) = folders_read(table().read(matching=spark.sql("SELECT 7L AS key")))
+    others = folders_read(table().read()) - {own}
+    running = table(max_updates=2, buckets=3)
+    for number in range(9):
+        running.upsert(rows(**{f"update {number}": 7}))
+    assert len(others) == 7 and others < folders_read(table().read())
+    assert contents(table()) == [("first", key) for key in range(100) if key != 7] + [("update 8", 7)]
+
+    written = [folder for folder in tmp_path.glob("a table/*/*=*") if "full" not in folder.parent.name]
+    assert {folder.name for folder in written} == {own.name} and len(written) == 2
+    # The first version is another run's, so it is listed but left alone.
+    (stale,) = map(Path, table().superseded())
+    assert stale.exists() and stale.parts[-2:] == own.parts[-2:]
+
+
+def test_an_empty_or_undivided_table_can_be_updated(spark, table, rows):
+    table().replace(rows())
+    assert table().read(matching=rows(a=1).select("key")).columns == ["value", "key"]
+    StoredTable(spark, table().path).replace(rows(a=1, b=2))
+    table().upsert(rows(c=2))
+    assert contents(table()) == [("a", 1), ("c", 2)]
+    assert table().read(matching=rows().select("key")).collect() == []
+
+
 def test_a_replayed_update_is_skipped(table, rows):
     for change, label in ((rows(a=1), "first"), (rows(b=1), "second-try"), (rows(c=1), "second-try")):
         table(max_updates=1).upsert(change, label)
@@ -79,6 +113,45 @@ def test_files_are_named_by_slug_quoted_and_replaced(spark, tmp_path):
     assert dict(output.read_back(listing).select("stored_name", "content").collect()) == expected
 
 
+def test_files_of_an_interrupted_publication_are_withdrawn_too(spark, tmp_path, monkeypatch):
+    def publish(*names: str):
+        documents = spark.createDataFrame([(name, "news") for name in names], "file_name string, content string")
+        return Output(spark, tmp_path).publish_named("news", documents)
+
+    def dying(self, written, label):
+        if "/listings/" not in self.path:
+            return replace(self, written, label)
+        written.collect()
+        raise RuntimeError("staged crash")
+
+    publish("a.csv", "b.json")
+    (tmp_path / "files" / "foreign.csv").write_text("by someone else")
+    replace = StoredTable.replace
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="staged crash"):
+        patch.setattr(StoredTable, "replace", dying)
+        publish("a.csv", "c.html")
+    assert [row.file_name for row in publish("b.json").collect()] == ["b.json"]
+    assert current_files(tmp_path) == {"b.json", "foreign.csv"}
+
+
+def test_tasks_reach_object_storage_with_the_settings_of_hadoop():
+    # The address and the keys are made up for the test.
+    settings = {"fs.s3a.endpoint": "other.invalid", "fs.s3a.bucket.rivers.endpoint": "own.invalid"}
+    settings |= {"fs.s3a.access.key": "name", "fs.s3a.secret.key": "secret", "fs.s3a.endpoint.region": "nowhere-1"}
+    folder = storage.folder_from_settings("s3a://rivers/out dir/files", settings)
+    expected = fs.S3FileSystem(
+        access_key="name", secret_key="secret", endpoint_override="own.invalid", region="nowhere-1"
+    )
+    assert folder == storage.SharedFolder(expected, "rivers/out dir/files")
+
+
+def test_a_mounted_folder_is_tried_from_the_tasks_of_a_cluster(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "is_local", lambda _: False)
+    assert storage.shared_folder(spark, str(tmp_path)).path == str(tmp_path)
+    assert list(tmp_path.iterdir()) == []
+    assert storage._storage_settings(spark)["fs.defaultFS"] == "file:///"
+
+
 def test_tasks_that_die_midway_leave_whole_files_and_each_row_once(spark, table, tmp_path):
     def dying_once(batches):
         yield from batches
@@ -86,8 +159,8 @@ def test_tasks_that_die_midway_leave_whole_files_and_each_row_once(spark, table,
             raise RuntimeError("staged loss of a task")
 
     documents = spark.range(0, 6, numPartitions=2).selectExpr("id || '.txt' AS file_name", "'text ' || id AS content")
-    written = write_files(documents, (tmp_path / "files").as_uri())
-    listed = table().replace(written.mapInArrow(dying_once, written.schema))
+    written = write_files(documents, Output(spark, tmp_path).files)
+    listed = StoredTable(spark, table().path).replace(written.mapInArrow(dying_once, written.schema))
     expected = {f"{number}.txt": f"text {number}" for number in range(6)}
     assert sorted(row.file_name for row in listed.collect()) == list(expected)
     assert {file.name: file.read_text() for file in (tmp_path / "files").iterdir()} == expected
