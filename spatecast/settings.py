@@ -8,6 +8,9 @@ RUN_ZONE = "America/New_York"
 # Jobs never read the clock, so that a run can be repeated. This instant applies when none is passed.
 DEFAULT_RUN_AT = datetime(2026, 6, 16, 2, 30, tzinfo=UTC)
 
+# Where the jobs that rehearse an update place the earlier run.
+DEFAULT_CUTOFF = datetime(2026, 6, 8, tzinfo=UTC)
+
 HORIZON_DAYS = 14
 SEQUENCE_STEPS = 14
 

@@ -30,6 +30,23 @@ def test_features_catch_up_through_any_cutoffs_and_a_crash(spark, awkward_dir, t
     assert_same_rows(table.read(), defined_rows("daily_features", awkward_dir))
 
 
+def test_files_that_land_later_count_whatever_their_stamps(spark, tmp_path, crash):
+    def refresh():
+        return features.refresh_features(Inputs(spark, data_dir).table("gauge_readings"), Output(spark, tmp_path))
+
+    data_dir = land(tmp_path / "data", gauge_readings=river(1, 40))
+    refresh()
+    land(data_dir, gauge_readings=[*river(2, 40), reading(1, -30, 2, 2), (1, str(day(-50)), "1", "1", None)])
+    with crash("gauge_day_sums", after_writing=False):
+        refresh()
+    land(data_dir, gauge_readings=[reading(1, -30, 2, 2)])
+    assert_same_rows(refresh().read(), features.daily_features(spark, data_dir))
+
+    rewritten = max((tmp_path / "data" / "gauge_readings.parquet").iterdir(), key=lambda file: file.stat().st_size)
+    pq.write_table(pq.read_table(rewritten).slice(5), rewritten)
+    assert_same_rows(refresh().read(), features.daily_features(spark, data_dir))
+
+
 def test_a_late_reading_rewrites_only_thirty_rows(spark, tmp_path):
     rows = [*river(1, 200, last=-20), *river(2, 50, last=-20), reading(1, -100, 3, 3, delay_days=99)]
     data_dir = land(tmp_path / "data", gauge_readings=rows)
