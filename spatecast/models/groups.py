@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -124,15 +124,28 @@ def for_models(rows: DataFrame, models: Sequence[str]) -> DataFrame:
     return rows.withColumn("model", F.explode(F.lit(list(models))))
 
 
-def balance(prepared: DataFrame, *keys: str) -> DataFrame:
-    """Deal the groups to tasks for slow training: equal numbers of rows, and the longest records first."""
-    tasks = task_count(prepared.sparkSession, _TRAINING_TASKS_PER_CORE)
-    return prepared.repartitionByRange(tasks, F.desc("train_rows"), "watershed_id", *keys)
+def balance(prepared: DataFrame, copy: Column | None = None) -> DataFrame:
+    """Deal the groups to tasks for slow training: equal numbers of rows, and the longest records first.
+
+    Records of one length share a stretch of the tasks, in which a hash places each. Where a record is copied to
+    several groups, ``copy`` spaces them evenly from 0 to 1. The calendar bounds the number of lengths, and
+    counting them needs no features.
+    """
+    spark = prepared.sparkSession
+    tasks = task_count(spark, _TRAINING_TASKS_PER_CORE)
+    lengths = prepared.groupBy("train_rows").count().toArrow().sort_by([("train_rows", "descending")])
+    loads = lengths["count"].to_numpy()
+    widths = loads * tasks / max(loads.sum(), 1)
+    stretches = pa.table({"train_rows": lengths["train_rows"], "first": widths.cumsum() - widths, "width": widths})
+    place = F.pmod(F.hash("watershed_id") / 2**32 + (0 if copy is None else copy), F.lit(1))
+    task = F.least(F.col("first") + place * F.col("width"), F.lit(tasks - 1)).cast("int")
+    dealt = prepared.join(F.broadcast(spark.createDataFrame(stretches)), "train_rows").withColumn("task", task)
+    return dealt.drop("first", "width").repartitionById(tasks, "task")
 
 
 def grouped(prepared: DataFrame, *keys: str) -> GroupedData:
-    """Group by watershed and ``keys``. Naming its ``train_rows`` too lets Spark keep the partitions of ``balance``."""
-    return prepared.groupBy("train_rows", "watershed_id", *keys)
+    """Group by watershed and ``keys``. Naming the ``task`` too lets Spark keep the partitions of ``balance``."""
+    return prepared.groupBy(*({"task"} & set(prepared.columns)), "watershed_id", *keys)
 
 
 def first_row(group: pa.Table, *columns: str) -> dict:
