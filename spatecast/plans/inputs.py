@@ -70,7 +70,7 @@ class Inputs:
         """The observed days with their predictors."""
         return features.add_features(spread(gauge.observed_days(self.gauge_days), "watershed_id"))
 
-    @property
+    @cached_property
     def model_rows(self) -> DataFrame:
         """The days with all predictors, split into training and test rows."""
         return splits.model_rows(self.features)
@@ -115,15 +115,15 @@ class Inputs:
         """The observed days of the ready watersheds."""
         return self.of_ready(gauge.observed_days(self.gauge_days))
 
-    @property
+    @cached_property
     def ready_rows(self) -> DataFrame:
         """The model rows of the ready watersheds only, so that nothing is trained for a refused one."""
         return splits.model_rows(features.add_features(spread(self.ready_days, "watershed_id")))
 
     @cached_property
     def linear_models(self) -> DataFrame:
-        """Each watershed's refitted ridge regression, with its holdout estimates."""
-        return linear.evaluate_and_refit(self.model_rows)
+        """Each watershed's ridge regression on all its model rows."""
+        return linear.fit_models(splits.without_holdout(self.model_rows))
 
     @cached_property
     def linear_forecast(self) -> DataFrame:

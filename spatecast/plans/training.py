@@ -1,5 +1,6 @@
 """Jobs that train models and score them on each watershed's held-out days."""
 
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from spatecast.models.forest import ForestSettings
 from spatecast.models.groups import holdout_rows
 from spatecast.models.pooled import PooledSettings
 from spatecast.models.recurrent import NetworkSettings
-from spatecast.operators import charts, floods, metrics, splits
+from spatecast.operators import charts, floods, gauge, metrics, splits
 from spatecast.plans import exports
 from spatecast.plans.inputs import Inputs
 from spatecast.runtime import concurrently, materialize
@@ -79,7 +80,7 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, *, forests: ForestSettings = ForestSettings(), out_dir: str | None = None
 ) -> DataFrame:
     """Store the predictors ranked by their importance in each watershed's forest, with a CSV per watershed."""
-    output = Output(spark, out_dir)
+    output = Output(spark, out_dir).checked()
     shards = forest.grow_forests(Inputs(spark, data_dir).model_rows, forests, keep_trees=False)
     ranked = output.table("feature_importances").replace(forest.importances(shards))
     exports.feature_importances(output, ranked)
@@ -87,10 +88,21 @@ def forest_feature_importance(
 
 
 def store_forests(
-    spark: SparkSession, data_dir: str, *, out_dir: str, forests: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str,
+    forests: ForestSettings = ForestSettings(),
+    landed_before: datetime | None = None,
 ) -> DataFrame:
-    """Fit each watershed's forest on all its model rows and store it."""
-    rows = splits.without_holdout(Inputs(spark, data_dir).model_rows)
+    """Fit each watershed's forest on all its model rows and store it.
+
+    With ``landed_before``, the rows are those that the readings known before that instant gave.
+    """
+    data = Inputs(spark, data_dir)
+    if landed_before:
+        data.gauge_days = gauge.reported_days(data.table("gauge_readings").where(F.col("landed_at") < landed_before))
+    rows = splits.without_holdout(data.model_rows)
     return Output(spark, out_dir).table("forests").replace(forest.fit_models(rows, forests)).drop("nodes")
 
 
@@ -138,11 +150,11 @@ def pooled_forest_holdout(
     return pooled.holdout(Inputs(spark, data_dir).model_rows, pooling)
 
 
-def evaluate(rows: DataFrame, output: Output, forests: ForestSettings, networks: NetworkSettings) -> Evaluation:
-    """Score the forest, the LSTM and the GRU on the test rows, and write the four evaluation files per watershed."""
-    spark, rows = rows.sparkSession, splits.with_sequences(rows)
+def score_models(rows: DataFrame, forests: ForestSettings, networks: NetworkSettings) -> tuple[DataFrame, DataFrame]:
+    """The test predictions of the forest, the LSTM and the GRU in one table, and the forest's importances."""
+    rows = splits.with_sequences(rows)
     shards, network_predictions = concurrently(
-        spark,
+        rows.sparkSession,
         partial(materialize, forest.grow_forests(rows, forests, keep_trees=False)),
         partial(materialize, recurrent.holdout(rows, networks)),
     )
@@ -152,10 +164,17 @@ def evaluate(rows: DataFrame, output: Output, forests: ForestSettings, networks:
         .unionByName(network_predictions, allowMissingColumns=True)
         .withColumn("algorithm", exports.algorithm())
     )
+    return stacked, forest.importances(shards)
+
+
+def evaluate(rows: DataFrame, output: Output, forests: ForestSettings, networks: NetworkSettings) -> Evaluation:
+    """Score the forest, the LSTM and the GRU on the test rows, and write the four evaluation files per watershed."""
+    spark = rows.sparkSession
+    stacked, ranked = score_models(rows, forests, networks)
     predictions, importances = concurrently(
         spark,
         lambda: output.table("test_predictions").replace(stacked),
-        lambda: output.table("feature_importances").replace(forest.importances(shards)),
+        lambda: output.table("feature_importances").replace(ranked),
     )
     scores = output.table("model_metrics").replace(metrics.error_metrics(predictions, "algorithm"))
     concurrently(
@@ -177,7 +196,7 @@ def train_evaluate_models(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Train and score a forest, an LSTM and a GRU per watershed. Reports the records that are too short."""
-    data, output = Inputs(spark, data_dir).share("gauge_days"), Output(spark, out_dir)
+    data, output = Inputs(spark, data_dir).share("gauge_days"), Output(spark, out_dir).checked()
     too_short = splits.period_summary(data.gauge_days).where(f"train_rows < {SEQUENCE_STEPS}")
     output.report("watersheds_too_short_to_train", too_short.select("watershed_id", "observed_days", "train_rows"))
-    return evaluate(data.model_rows, output, forests, networks).metrics
+    return evaluate(data.share("model_rows").model_rows, output, forests, networks).metrics

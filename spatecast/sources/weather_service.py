@@ -46,22 +46,26 @@ class WeatherService:
         return error
 
 
-def _request_url(service: WeatherService) -> Column:
-    """The archive is asked for a range of dates, the forecast endpoint for numbers of days around today."""
+def query_string() -> Column:
+    """A planned request's parameters: dates for the archive, and for the forecast numbers of days around today."""
     is_archive = F.col("endpoint") == "archive"
     parameters = {
-        "latitude": F.col("latitudes"),
-        "longitude": F.col("longitudes"),
+        "latitude": F.coalesce("latitudes", F.lit("")),
+        "longitude": F.coalesce("longitudes", F.lit("")),
         "daily": F.lit("precipitation_sum"),
         "timezone": F.lit(RUN_ZONE),
         "start_date": F.when(is_archive, F.col("start_date")),
         "end_date": F.when(is_archive, F.col("end_date")),
-        "past_days": F.col("past_days"),
         "forecast_days": F.col("forecast_days"),
+        "past_days": F.nullifzero("past_days"),
     }
     pairs = (F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in parameters.items())
-    address = F.when(is_archive, service.archive_url).otherwise(service.forecast_url)
-    return F.concat(address, F.when(address.contains("?"), "&").otherwise("?"), F.concat_ws("&", *pairs))
+    return F.concat_ws("&", *pairs)
+
+
+def _request_url(service: WeatherService) -> Column:
+    address = F.when(F.col("endpoint") == "archive", service.archive_url).otherwise(service.forecast_url)
+    return F.concat(address, F.when(address.contains("?"), "&").otherwise("?"), query_string())
 
 
 def fetch_responses(requests: DataFrame, service: WeatherService, fetched_at: datetime) -> DataFrame:
