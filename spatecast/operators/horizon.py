@@ -40,7 +40,7 @@ def add_window(records: DataFrame, today: Column) -> DataFrame:
     )
 
 
-def forecast_windows(watersheds: DataFrame, records: DataFrame, today: date) -> DataFrame:
+def forecast_windows(watersheds: DataFrame, records: DataFrame, today: date | Column) -> DataFrame:
     """Every configured watershed with its record and window."""
     known = join_by_watershed(watersheds, records, "left").fillna({"observed_days": 0})
     return add_window(known, F.lit(today))

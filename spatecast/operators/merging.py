@@ -12,11 +12,11 @@ DAY_KEYS = ["watershed_id", "date"]
 UPLOAD_PRECEDENCE = ("landed_at", "upload_id")
 
 
-def day_sums(readings: DataFrame) -> DataFrame:
-    """Per watershed and day, the sums from which its mean level and total rain follow."""
+def day_sums(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per watershed, day and ``keys``, the sums from which its mean level and total rain follow."""
     return (
-        typed_readings(readings)
-        .groupBy(*DAY_KEYS)
+        typed_readings(readings, *keys)
+        .groupBy(*DAY_KEYS, *keys)
         .agg(
             F.sum("wl_m").alias("level_sum"),
             F.count("wl_m").alias("level_count"),
@@ -36,9 +36,9 @@ def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*sums, F.bool_or("is_changed").alias("is_changed"))
 
 
-def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
-    """Turn day sums into observed days."""
-    return sums.where("level_count > 0").select(
+def days_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """Turn day sums into each day's level and rain."""
+    return sums.select(
         *DAY_KEYS,
         F.try_divide("level_sum", "level_count").alias("wl_m"),
         F.coalesce("rain_sum", F.lit(0.0)).alias("precip_mm"),
@@ -46,6 +46,11 @@ def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def observed_from_sums(sums: DataFrame, *keep: str) -> DataFrame:
+    """Turn day sums into observed days."""
+    return days_from_sums(sums.where("level_count > 0"), *keep)
+
+
 def open_days(sums: DataFrame, depth: int) -> DataFrame:
     """The days that are, or can still become, one of a watershed's last ``depth`` observed days.
 
