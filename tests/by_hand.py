@@ -31,6 +31,19 @@ def features(days: pd.DataFrame) -> np.ndarray:
     )
 
 
+class Ridge:
+    """Least squares on the standardised features of some days, with one extra equation per weight as the penalty."""
+
+    def __init__(self, days: pd.DataFrame):
+        rows, levels = features(days)[29:], days.wl_m.to_numpy()[29:]
+        self.center, self.scale, self.intercept = rows.mean(axis=0), rows.std(axis=0), levels.mean()
+        design = np.vstack([(rows - self.center) / self.scale, np.eye(33)])
+        self.weights = np.linalg.lstsq(design, np.append(levels - self.intercept, np.zeros(33)))[0]
+
+    def predict(self, steps: np.ndarray) -> float:
+        return float(self.intercept + (steps[-1] - self.center) / self.scale @ self.weights)
+
+
 def recursive_levels(predict: Callable[[np.ndarray], float], observed: pd.DataFrame, rain: pd.DataFrame) -> list[float]:
     """Append one day at a time and predict it from the last 14 feature rows. Gives the last 14 levels."""
     days = observed[["date", "wl_m", "precip_mm"]].to_dict("records")

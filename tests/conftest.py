@@ -22,16 +22,22 @@ def spark():
     return session
 
 
+def generated_tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the generated tables in {scale}/.", pytrace=False)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Forty generated watersheds."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Four generated watersheds, one with a long record."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -2,14 +2,19 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from spatecast.runtime import scratch_path
 from spatecast.sinks.output import Output
 from spatecast.streaming import gauge, weather
 from tests import awkward_network as net
-from tests.builders import NOON, land, payload
+from tests import plain_rules
+from tests.builders import NOON, land, payload, river
 from tests.compare import assert_same_rows, defined_rows
 
 # The job, the table that it streams, and the stored table after whose update it crashes.
@@ -34,7 +39,19 @@ def test_nothing_is_lost_or_doubled(spark, awkward_dir, tmp_path, crash, job, so
     with crash(crash_at):
         job(spark, data_dir, out_dir=out_dir, files_per_batch=1)
     result = job(spark, data_dir, out_dir=out_dir, files_per_batch=1)
-    assert_same_rows(result, defined_rows(job.__name__, awkward_dir))
+    if job is weather.stream_basin_rain:
+        assert_same_rows(result, pa.Table.from_pylist(plain_rules.freshest_rain(rows)))
+    else:
+        assert_same_rows(result, defined_rows(job.__name__, awkward_dir))
+
+
+def test_a_batch_leaves_no_scratch_copies_behind(spark, tmp_path):
+    for number in (1, 2, 3):
+        data_dir = land(tmp_path / "data", gauge_readings=river(number, 3))
+    copies = Path(urlsplit(scratch_path(spark, "any")).path).parent
+    before = set(copies.glob("table-*"))
+    assert gauge.stream_latest_features(spark, data_dir, out_dir=tmp_path, files_per_batch=1).count() == 3
+    assert set(copies.glob("table-*")) == before
 
 
 def test_bad_input_is_quarantined(spark, awkward_dir, tmp_path):

@@ -28,7 +28,7 @@ def status(spark, data_dir) -> str:
 def test_fetched_rain_makes_a_watershed_ready(spark, data_dir, tmp_path):
     answers = {
         f"archive?{PLACES}&start_date={day(-19)}&end_date={day(-15)}": payload(-19, -15),
-        f"forecast?model=best&{PLACES}&past_days=14&forecast_days=14": payload(-14, 13),
+        f"forecast?model=best&{PLACES}&forecast_days=14&past_days=14": payload(-14, 13),
     }
     for request, text in answers.items():
         (tmp_path / request).parent.mkdir()
