@@ -1,4 +1,4 @@
-"""The command line: ``python -m spatecast list | import | fetch | run``."""
+"""The command line: ``python -m spatecast list | import | fetch | run | superseded``."""
 
 import argparse
 import inspect
@@ -70,6 +70,11 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show)
 
 
+def _superseded(options: argparse.Namespace) -> None:
+    for folder in Output(build_session(), options.out).superseded():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("spatecast", description="Daily river-level forecasts on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -98,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("--epochs", type=_positive, help=f"most epochs per network (default: {NetworkSettings.epochs})")
     runner.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many result rows")
     runner.set_defaults(action=_run)
+
+    lister = commands.add_parser("superseded", help="print the table folders that are no longer read")
+    lister.add_argument("--out", required=True, help="the folder of results")
+    lister.set_defaults(action=_superseded)
     return parser
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spatecast.runtime import materialize, scratch_path, short_lived_copies
+from spatecast.runtime import hadoop_path, materialize, scratch_path, short_lived_copies
 from spatecast.sinks.files import read_files, withdrawal_notice, write_files
 from spatecast.sinks.storage import SharedFolder, shared_folder
 from spatecast.sinks.tables import StoredTable
@@ -30,10 +30,10 @@ class Output:
     @cached_property
     def files(self) -> SharedFolder:
         """The folder of named files, as the tasks open it."""
-        return shared_folder(self.spark, f"{self.folder}/files")
+        return self.checked().files
 
     def checked(self) -> "Output":
-        """Raise now if the tasks cannot reach the named files, instead of after the costly work."""
+        """Open the folder of named files now, so that an unreachable one fails the job before its costly work."""
         self.files = shared_folder(self.spark, f"{self.folder}/files")
         return self
 
@@ -45,6 +45,14 @@ class Output:
         """A table of findings, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.folder}/reports/{name}", keys)
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables here that are no longer read, for the storage's retention job."""
+        tables = set()
+        for places in ("{tables,reports,listings,claims}/*", "tables/*/*"):
+            files, marks = hadoop_path(self.spark, f"{self.folder}/{places}/[0-9]*/_SUCCESS")
+            tables |= {mark.getPath().getParent().getParent().toString() for mark in files.globStatus(marks)}
+        return [folder for table in sorted(tables) for folder in StoredTable(self.spark, table).superseded()]
+
     def report(self, name: str, findings: DataFrame) -> None:
         """Store what a job refused or wants looked at, and log a warning if there is anything."""
         table = self.report_table(name)

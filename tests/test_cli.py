@@ -78,3 +78,11 @@ def test_every_job_is_listed_with_a_description(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert {"daily_forecast_run", "stream_gauge_daily"} <= set(listed)
+
+
+def test_superseded_table_versions_are_listed_and_left_in_place(spark, tmp_path, capsys):
+    for name in ("kept", "run_1/ledger", "run_1/ledger"):
+        Output(spark, tmp_path).table(name).replace(spark.range(1))
+    main(["superseded", "--out", str(tmp_path)])
+    first = tmp_path / "tables/run_1/ledger/0000000001-full"
+    assert capsys.readouterr().out == f"file:{first}\n" and first.exists()
