@@ -17,6 +17,11 @@ from spatecast.runtime import task_count
 _SAMPLES_PER_RANGE = 50
 
 
+def row_lot() -> Column:
+    """A ``tie`` that differs even between equal rows. It must be stored before use, as a retry may draw another."""
+    return F.xxhash64(F.monotonically_increasing_id(), F.lit("lot"))
+
+
 def range_number(rows: DataFrame, keys: Sequence[str], tie: Column) -> Column:
     """Cut the order by ``keys`` and ``tie`` into ``task_count`` ranges of about equally many rows. Nulls come first.
 

@@ -11,6 +11,8 @@ from spatecast.operators.ordering import with_running_total
 
 @pytest.mark.parametrize("rows", [0, 1, 5000])
 def test_totals_follow_the_order_and_a_frequent_key_is_shared_among_tasks(spark, rows):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = spark.range(rows).selectExpr("id", "id % 2 AS side", "IF(id % 3 = 0, NULL, concat('é\"', id % 97)) AS name")
     summed = with_running_total(table, "before", F.col("id"), ["name"], F.xxhash64("id"), within=["side"])
     found = summed.withColumns({"tie": F.xxhash64("id"), "task": F.spark_partition_id()}).collect()
