@@ -15,7 +15,7 @@ from spatecast.functions.naming import let
 from spatecast.llm.arrays import binary_rows, count_distinct, mix
 from spatecast.llm.tasks import sliced_udf
 from spatecast.llm.tokens import TEXT_SLICE_BYTES, TokenEncoder, id_list
-from spatecast.operators.ordering import with_running_total
+from spatecast.operators.ordering import row_lot, with_running_total
 from spatecast.runtime import materialize
 
 _KEY_BITS = 60
@@ -66,7 +66,7 @@ def _encode_and_locate(docs: DataFrame, encoder: TokenEncoder, dimensions: int)
 
     located = sliced_udf(locate, "curve_key bigint, doc_tokens bigint, ids binary", TEXT_SLICE_BYTES)("text")
     rows = docs.select("doc_id", located.alias("located")).select("doc_id", "located.*")
-    return rows.withColumn("tie", F.xxhash64("ids"))
+    return rows.withColumns({"content": F.xxhash64("ids"), "lot": row_lot()})
 
 
 def _pieces(sequence_length: int, id_bytes: int) -> Column:
@@ -105,7 +105,8 @@ def pack_along_curve(
     if sequence_length < 1 or not 1 <= dimensions <= 30:
         raise ValueError("A sequence needs at least one token, and the curve 1 to 30 dimensions.")
     located = materialize(_encode_and_locate(docs, encoder, dimensions))
-    placed = with_running_total(located, "position", F.col("doc_tokens"), ["curve_key", "doc_id"], F.col("tie"))
+    order = ["curve_key", "doc_id", "content"]
+    placed = with_running_total(located, "position", F.col("doc_tokens"), order, F.col("lot"))
     return placed.select("doc_id", "curve_key", "doc_tokens", F.inline(_pieces(sequence_length, encoder.id_bytes)))
 
 

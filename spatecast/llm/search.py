@@ -26,6 +26,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return typed.toDF("id", "vector").where(F.col("id").isNotNull() & is_finite)
 
 
+def _contenders(data: DataFrame, k: int) -> DataFrame:
+    """No ranking has room for more than ``k`` repeats of one row, so the others need not crowd its block."""
+    counted = data.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("repeats"))
+    return counted.select(F.explode(F.array_repeat("id", "repeats")).alias("id"), "vector")
+
+
 def _index_block(width: int, block: pa.Table) -> pa.Table:
     vectors = block["vector"].combine_chunks()
     points = np.zeros((len(vectors), width))
@@ -75,8 +81,8 @@ def top_inner_products(
     query_blocks, data_blocks = (math.ceil(max(count, 1) * max(width, 32) / block_values) for count, _ in extents)
 
     tile, tasks = ["query_block", "data_block"], task_count(data.sparkSession)
-    query_trees = _trees(queries, query_blocks, width, data_blocks).toDF(*tile, "query_tree")
-    data_trees = _trees(data, data_blocks, width, query_blocks).toDF(*reversed(tile), "data_tree")
+    query_trees = _trees(queries.distinct(), query_blocks, width, data_blocks).toDF(*tile, "query_tree")
+    data_trees = _trees(_contenders(data, k), data_blocks, width, query_blocks).toDF(*reversed(tile), "data_tree")
     tiles = query_trees.repartition(tasks, *tile).join(data_trees.repartition(tasks, *tile).hint("merge"), tile)
     found = tiles.mapInArrow(partial(_search_tiles, k), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spatecast.functions.naming import spare_name
 from spatecast.llm.best_fit import best_fit_decreasing, fill_evenly
 from spatecast.llm.columns import content_digest
-from spatecast.operators.ordering import with_running_total
+from spatecast.operators.ordering import row_lot, with_running_total
 from spatecast.runtime import materialize, short_lived_copies, task_count
 
 ITEMS_PER_TASK = 50_000
@@ -63,11 +63,11 @@ def _pack_lanes(items: DataFrame, pack: _Packer, items_per_task: int) -> DataFra
 
 def _with_slots(rows: DataFrame, group: str, id_column: str, shards: DataFrame) -> DataFrame:
     """Give the rows the shard of their group, and number them within it, group after group."""
-    item, shard = spare_name(rows, "item"), spare_name(rows, "chosen_shard")
+    item, shard, lot = (spare_name(rows, wish) for wish in ("item", "chosen_shard", "lot"))
     # Neither side is aggregated here, so adaptive execution can split a huge group.
     joined = rows.withColumn(item, _group_key(group)).join(shards.toDF(item, shard), item)
-    placed = materialize(joined.withColumn("shard", F.col(shard).cast("int")).drop(shard), lasting=True)
-    return with_running_total(placed, "slot", F.lit(1), [item, id_column], F.xxhash64(id_column), ["shard"]).drop(item)
+    placed = materialize(joined.withColumns({"shard": F.col(shard).cast("int"), lot: row_lot()}), lasting=True)
+    return with_running_total(placed, "slot", F.lit(1), [item, id_column], F.col(lot), ["shard"]).drop(item, shard, lot)
 
 
 def shard_evenly(

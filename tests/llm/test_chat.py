@@ -19,7 +19,11 @@ RECORDS = [
     ({"system": "", "prompt": "Hi", "response": "Hello"}, "prompt_response", [("system", ""), *EXCHANGE]),
     ({"question": "1+1", "answer": 2}, "question_answer", [("user", "1+1"), ("assistant", "2")]),
     ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction_output", EXCHANGE),
-    ({"instruction": "A", "context": "B", "response": "Hello"}, "instruction_response", [("user", "A\n\nB"), EXCHANGE[1]]),
+    (
+        {"instruction": "A", "context": "B", "response": "C"},
+        "instruction_response",
+        [("user", "A\n\nB"), ("assistant", "C")],
+    ),
     ({"prompt": "Hi", "messages": MESSAGES}, "messages", EXCHANGE),
     ({"messages": [{"role": None}, None, {"content": "x"}]}, "messages", [("", ""), ("", ""), ("", "x")]),
     ({"messages": [MESSAGES[0], {"role": "assistant", "content": PARTS}]}, "message_parts", EXCHANGE),

@@ -60,10 +60,11 @@ def test_neighbours_share_their_topic_whatever_the_partitioning(spark, encoder):
     assert in_order(packing.pack_along_curve(documents(spark, rows[::-1]).repartition(5), encoder)) == pieces
 
 
-def test_a_large_group_of_copies_is_shared_among_tasks(spark, encoder):
-    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text"))
+@pytest.mark.parametrize("ids", [3000, 1])
+def test_a_large_group_of_copies_is_shared_among_tasks(spark, encoder, ids):
+    copies = spark.range(3000).select((F.col("id") % ids).alias("doc_id"), F.lit("the same").alias("text"))
     pieces = in_order(packing.pack_along_curve(copies, encoder).withColumn("task", F.spark_partition_id()))
-    assert [piece.doc_id for piece in pieces if piece.start == 0] == list(range(3000))
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == sorted(number % ids for number in range(3000))
     assert max(Counter(piece.task for piece in pieces).values()) < 750
 
 
@@ -72,8 +73,8 @@ def test_an_empty_table_gives_no_pieces(spark, encoder):
 
 
 def test_the_job_accounts_for_every_token(spark, tiny_dir, library_ids):
-    ids = {row["doc_id"]: [*library_ids(row["text"]), 1] for row in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()}
-    position = 0
+    rows = pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()
+    ids, position = {row["doc_id"]: [*library_ids(row["text"]), 1] for row in rows}, 0
     for piece in in_order(queries.packing_layout(spark, tiny_dir)):
         own = ids[piece.doc_id]
         assert (piece.sequence_id, piece.offset, piece.doc_tokens) == (*divmod(position, 2048), len(own))

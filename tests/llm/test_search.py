@@ -50,7 +50,7 @@ def test_the_search_is_exact_and_prunes_clustered_points(kind, leaf_size):
     ids, points = np.arange(1500), points_of(kind, 1500)
     asked = CoverTree.build(ids[::10], points[::10], leaf_size)
     found = DualTreeSearch(asked, CoverTree.build(ids, points, leaf_size), k=5)
-    rows = [(asked.ids[row], place + 1, found.ids[row, place], score) for (row, place), score in np.ndenumerate(found.scores)]
+    rows = [(asked.ids[at[0]], at[1] + 1, found.ids[at], score) for at, score in np.ndenumerate(found.scores)]
     assert sorted(rows) == brute_force(points, range(0, 1500, 10), 5)
     assert kind != "clustered" or found.products < 0.3 * 150 * 1500
 
@@ -66,7 +66,7 @@ def test_many_blocks_give_the_result_of_brute_force(spark, kind):
 
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [(None, [9.0]), (5, None), (6, [9.0, None]), (7, [np.nan]), (8, [-np.inf, 9.0])]
-    rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (4, [-1.0, -1.0, 5.0]), *unusable]
+    rows = [*[(1, [1.0, 2.0]), (2, [3.0])] * 2, (3, []), (4, [-1.0, -1.0, 5.0]), *unusable]
     data = spark.createDataFrame(rows, SCHEMA).withColumns(
         dict.fromkeys(["id", "vector", "block", "score"], F.lit("own"))
     )
