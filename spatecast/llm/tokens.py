@@ -7,12 +7,13 @@ vocabulary needs them. That halves shuffles and files, and spares Spark a loop o
 import json
 import os
 from functools import cached_property
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
@@ -20,9 +21,9 @@ from spatecast.llm.arrays import binary_rows, distinct_chunks, flat_bytes, offse
 from spatecast.llm.tasks import sliced_udf
 
 # A large slice has fewer distinct words per byte.
-TEXT_SLICE_BYTES = 4 * 2**20
+TEXT_SLICE_BYTES = 12 * 2**20
 
-_REMEMBERED_WORDS, _REMEMBERED_WORD_BYTES = 300_000, 64
+_REMEMBERED_BYTES = 5 * 2**20
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _STARTS_NO_SPACE = np.array([byte not in _SPACE_STARTS for byte in range(256)])
@@ -58,6 +59,12 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return np.concatenate([spaces[_STARTS_NO_SPACE[data[spaces + 1]]], marks[_IS_LETTER[data[marks]]] + 1])
 
 
+def _begins_with_own_space(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    starts = offsets[:-1]
+    return (data[starts] == ord(" ")) & (np.diff(offsets) > 1) & _STARTS_NO_SPACE[data.take(starts + 1, mode="clip")]
+
+
 class TokenEncoder:
     """Encodes texts as the library does without adding special tokens, and appends ``end_id`` to each.
 
@@ -69,7 +76,7 @@ class TokenEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         self._goes_by_word = _is_plain_byte_level(parts)
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         self.end_id = end_id
         self.id_bytes = 2 if max(end_id + 1, len(parts["model"]["vocab"]) + len(parts["added_tokens"])) <= 2**16 else 4
 
@@ -95,30 +102,27 @@ class TokenEncoder:
         ]
         return np.fromiter(chain.from_iterable(lists), f"<u{self.id_bytes}"), offsets_of([len(ids) for ids in lists])
 
-    def _encode_new_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Words that begin with their own space stay apart when they are joined, which saves calls."""
-        spaced, others = [], []
-        for word in words:
-            (spaced if word[:1] == b" " and word[1:2] not in _SPACE_STARTS else others).append(word)
-        inputs = [[b"".join(run).decode()] for run in batched(spaced, 256)]
-        inputs += [[word.decode() for word in run] for run in batched(others, 256)]
+    def _encode_words(self, words: pa.Array, spaced: int) -> pa.Array:
+        """The first ``spaced`` words begin with their own space, so they stay apart when joined, which saves calls."""
+        data, offsets = flat_bytes(words)
+        joined = binary_rows(data, np.append(offsets[:spaced:256], offsets[spaced]))
+        inputs = [[run] for run in joined.cast(pa.string()).to_pylist()]
+        inputs += map(list, batched(words[spaced:].cast(pa.string()).to_pylist(), 256))
         ids, _ = self._ask_library(inputs, is_pretokenized=True)
-        words = spaced + others
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of([len(word) for word in words]))
-        return dict(zip(words, binary_rows(ids, offsets).to_numpy(zero_copy_only=False)))
+        return binary_rows(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
-        distinct, occurrences, offsets = distinct_chunks(data, offsets, _word_starts(data))
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._remembered.get, words), object, len(words))
-        is_new = np.equal(encoded, None)
-        new = self._encode_new_words(words[is_new].tolist())
-        encoded[is_new] = np.fromiter(map(new.get, words[is_new]), object)
+        words, occurrences, offsets = distinct_chunks(data, offsets, _word_starts(data))
+        entries = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        is_new, is_spaced = entries < 0, _begins_with_own_space(words)
+        new = np.append(np.flatnonzero(is_new & is_spaced), np.flatnonzero(is_new & ~is_spaced))
+        entries[new], new_words = len(self._known_words) + np.arange(len(new)), words.take(new)
+        encoded = pa.concat_arrays([self._known_ids, self._encode_words(new_words, is_spaced[new].sum())])
         # Frequent words turn up early, so the first ones are those worth keeping.
-        short = (entry for entry in new.items() if len(entry[0]) <= _REMEMBERED_WORD_BYTES)
-        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(occurrences))
+        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), encoded
+        ids, ends = flat_bytes(encoded.take(entries[occurrences]))
         return ids.view(f"<u{self.id_bytes}"), ends[offsets] // self.id_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
