@@ -7,7 +7,8 @@ something new.
 
 1. Equal texts become one node.
 2. Every node visits one or two tiles. That costs linear time, and all but completes the classes, however large.
-3. In the buckets that still hold several classes, every pair from different classes meets in some tile.
+3. In the buckets that still hold several classes, every pair from different classes meets in some tile, unless
+   the shingles that occur nowhere else prove that it cannot be similar enough.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.naming import spare_name
-from spatecast.llm.arrays import binary_rows
+from spatecast.llm.arrays import binary_rows, owners
 from spatecast.llm.columns import content_digest, nulls_last
 from spatecast.llm.components import connected_components
 from spatecast.llm.probminhash import Shingles
@@ -30,6 +31,8 @@ from spatecast.runtime import materialize, short_lived_copies
 
 _BUCKET = ["band", "code"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+# Beyond this many blocks, counting a bucket's shingles costs less than comparing all its sketches.
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -108,21 +111,64 @@ def _first_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFra
     return chosen.select("node", F.col("node").alias("component"), F.inline("tiles"))
 
 
-def _remaining_tiles(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Tiles in which all pairs of a bucket meet, except those within its largest component."""
-    parts = members.groupBy(*_BUCKET, "component").agg(F.sum("size").alias("size"))
-    largest = F.max(F.struct("size", "component")).alias("largest")
-    mixed = parts.groupBy(*_BUCKET).agg(F.count("*").alias("components"), largest).where("components > 1")
-    unsettled = members.join(materialize(mixed), _BUCKET)
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several camps, with the bucket's size and its ``largest`` camp.
 
-    # The largest component gets blocks of its own, numbered last, unless the whole bucket fits in one.
+    A ``camp`` is a set of nodes that need not be compared with each other, such as a component.
+    """
+    members = materialize(members.select(*_BUCKET, "node", "size", "component", "camp"))
+    camps = members.groupBy(*_BUCKET, "camp").agg(F.sum("size").alias("size")).groupBy(*_BUCKET)
+    buckets = camps.agg(F.sum("size").alias("bucket_size"), F.max(F.struct("size", "camp")).alias("largest"))
+    return materialize(members.join(materialize(buckets.where("largest.size < bucket_size")), _BUCKET))
+
+
+def _common_shares(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The share of each node's weight that lies on shingles which some other component has too."""
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        hashes, weights, offsets = Shingles.of(texts, settings.shingle_words)
+        shares = weights / np.add.reduceat(weights, offsets[:-1])[owners(offsets)]
+        entries = pa.StructArray.from_arrays([hashes.view(np.int64), shares], ["shingle", "share"])
+        return pa.ListArray.from_arrays(offsets, entries)
+
+    weighed = sliced_udf(weigh, "array<struct<shingle: bigint, share: double>>")("text")
+    shingles = nodes.select("node", "component", F.inline(weighed))
+    spans = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+    common = shingles.join(materialize(spans.where("is_common")), "shingle")
+    return materialize(common.groupBy("node").agg(F.sum("share").alias("share")))
+
+
+def _contenders(crowded: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The members of crowded buckets that could still reach the threshold with another component there.
+
+    Two texts that have at most the shares a and b in common are no more similar than 1 / (1/a + 1/b - 1). So a
+    text needs a share of at least the threshold, and those too weak to link with their equals form one camp. In
+    linear time, that disposes of the many texts that have no more than a popular passage in common.
+    """
+    shares = _common_shares(crowded.select("node", "component").distinct().join(texts, "node"), settings)
+    share, threshold = F.col("share") + 1e-6, settings.threshold
+    is_weak = (share < 2 * threshold / (1 + threshold)) & (F.col("camp") != F.col("largest.camp"))
+    hopeful = crowded.join(shares.where(share >= threshold), "node")
+    return hopeful.withColumn("camp", F.when(is_weak, -1).otherwise(F.col("camp"))).drop("share")
+
+
+def _remaining_tiles(members: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Tiles in which all pairs of a bucket meet that could add a link."""
+    unsettled = _unsettled(members.withColumn("camp", F.col("component")))
+    is_crowded = F.col("bucket_size") - F.col("largest.size") > _CROWDED_BLOCKS * settings.block_bytes
+    if unsettled.where(is_crowded).count():
+        contenders = _contenders(unsettled.where(is_crowded), texts, settings)
+        unsettled = _unsettled(unsettled.where(~is_crowded).unionByName(contenders))
+
+    # The largest camp gets blocks of its own, numbered last, unless the whole bucket fits in one.
     set_aside = F.when(F.col("bucket_size") > settings.block_bytes, F.col("largest.size")).otherwise(0)
     outer, inner = _block_count(F.col("bucket_size") - set_aside, settings), _block_count(set_aside, settings)
-    is_inner = (set_aside > 0) & (F.col("component") == F.col("largest.component"))
+    is_inner = (set_aside > 0) & (F.col("camp") == F.col("largest.camp"))
     placed = unsettled.select(
         *_BUCKET,
         "node",
         "component",
+        "camp",
         F.when(is_inner, outer + _random_block(inner)).otherwise(_random_block(outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)).alias("other"),
     )
@@ -139,11 +185,11 @@ def _sketches(tile: list[Record]) -> np.ndarray:
 
 def _shortlist(settings: NearDuplicateSettings, tile: list[Record]) -> Iterator[Record]:
     """The members whose texts this tile needs. A pair that shares several bands is left to the first of them."""
-    sketches, components, blocks = _sketches(tile), _column(tile, "component"), _column(tile, "block")
+    sketches, camps, blocks = _sketches(tile), _column(tile, "camp"), _column(tile, "block")
     band, low_block, high_block = (tile[0][name] for name in ("band", "low_block", "high_block"))
     needed = np.zeros(len(tile), bool)
     for member in np.flatnonzero(blocks == low_block):
-        others = np.flatnonzero((blocks == high_block) & (components != components[member]))
+        others = np.flatnonzero((blocks == high_block) & (camps != camps[member]))
         equal = sketches[others] == sketches[member]
         close = equal.sum(axis=1, dtype=np.uint16) >= settings.least_agreement
         if close.any():
@@ -154,8 +200,11 @@ def _shortlist(settings: NearDuplicateSettings, tile: list[Record]) -> Iterator[
     return (tile[member] for member in np.flatnonzero(needed))
 
 
-def _verify(settings: NearDuplicateSettings, tile: list[Record]) -> Iterator[Record]:
-    """Links that join components of the tile. A pair that is already connected is not looked at."""
+def _verify(settings: NearDuplicateSettings, exhaustive: bool, tile: list[Record]) -> Iterator[Record]:
+    """Links that join components of the tile. A pair that is already connected is not looked at.
+
+    Each member tries the earlier ones, the likeliest first. Unless ``exhaustive``, it stops at the first miss.
+    """
     sketches, components, shingles = _sketches(tile), _column(tile, "component"), None
     for member in range(1, len(tile)):
         others = np.flatnonzero(components[:member] != components[member])
@@ -170,6 +219,8 @@ def _verify(settings: NearDuplicateSettings, tile: list[Record]) -> Iterator[Rec
                 yield {"left": tile[member]["node"], "right": tile[other]["node"]}
                 components[components == components[member]] = components[other]
                 others = others[components[others] != components[other]]
+            elif not exhaustive:
+                break
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -186,11 +237,12 @@ def _keepers(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
         texts = docs.select(_identity().alias("identity"), "text").join(candidates, "identity")
         texts = materialize(texts.drop("identity").dropDuplicates(["node"]))
 
-        def links_in(tiles: DataFrame) -> DataFrame:
-            return map_groups(tiles.join(texts, "node"), _TILE, partial(_verify, settings), "left bigint, right bigint")
+        def links_in(tiles: DataFrame, exhaustive: bool) -> DataFrame:
+            verify = partial(_verify, settings, exhaustive)
+            return map_groups(tiles.join(texts, "node"), _TILE, verify, "left bigint, right bigint")
 
-        components = connected_components(links_in(_first_tiles(members, settings)))
-        tiles = _remaining_tiles(materialize(_with_components(members, components)), settings)
+        components = connected_components(links_in(_first_tiles(members, settings), exhaustive=False))
+        tiles = _remaining_tiles(_with_components(members, components), texts, settings)
         shortlisted = map_groups(
             tiles.join(candidates.select("node", "sketch"), "node"),
             _TILE,
@@ -198,7 +250,7 @@ def _keepers(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
             "band int, code bigint, low_block bigint, high_block bigint, node bigint, component bigint",
         )
         known_links = components.select(F.col("node").alias("left"), F.col("component").alias("right"))
-        components = connected_components(links_in(shortlisted).unionByName(known_links))
+        components = connected_components(links_in(shortlisted, exhaustive=True).unionByName(known_links))
 
         classed = materialize(_with_components(nodes.select("node", "doc_id", "digest"), components))
         firsts = materialize(classed.groupBy("component").agg(F.min(nulls_last("doc_id", "digest")).alias("first")))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from spatecast.llm import queries
+from spatecast.llm import near_duplicates, queries
 from spatecast.llm.arrays import GOLDEN_GAMMA, mix
 from spatecast.llm.components import connected_components
 from spatecast.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
@@ -90,6 +90,23 @@ def test_classes_are_those_of_all_pairs_however_small_the_tiles(spark, crowded_c
     assert sorted(found.collect()) == sorted(expected.items())
 
 
+def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    remaining_tiles, visitors = near_duplicates._remaining_tiles, []
+
+    def watched(*arguments):
+        tiles = remaining_tiles(*arguments)
+        visitors.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", watched)
+    rows = [(number, f"{prose(0, 104)} {prose(number, 14)}") for number in range(1, 700)]
+    rows += [(-number, edited(text, [117])) for number, text in rows[:5]]
+    found = near_duplicate_classes(documents(spark, rows), NearDuplicateSettings(block_texts=8))
+    assert sorted(found.collect()) == sorted((doc_id, doc_id if doc_id > 5 else -abs(doc_id)) for doc_id, _ in rows)
+    # A text lies in about 15 buckets of 35 blocks each.
+    assert visitors[0] < 2 * 15 * len(rows)
+
+
 def test_odd_rows_have_their_stated_classes_and_one_of_each_stays(spark):
     long_copy = edited(prose(1, 40_000), range(0, 40_000, 500))
     same_start = f"{prose(1, 20_000)} {prose(9, 20_000)}"
