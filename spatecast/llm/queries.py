@@ -49,7 +49,7 @@ def token_records(
     sequences = tokens.with_token_ids(corpus_table(spark, data_dir, "documents"), encoder)
     path = out_dir or scratch_folder(spark, "records")
     stored = records.read_records(records.write_records(sequences, path, encoder.id_bytes), path)
-    return stored.select("doc_id", "start", "n_tokens", tokens.ids_crc32("ids", encoder.id_bytes).alias("ids_crc32"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def best_segmentations(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from itertools import groupby
 from operator import itemgetter
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from spatecast.sinks.storage import SharedFolder, shared_folder
 _LENGTH, _CHECKSUM, _BODY_HEAD = "<Q", "<I", "<?qB"
 _MASK_DELTA = 0xA282EAD8
 _ENTRY = "doc_id bigint, file string, offset bigint, length bigint, n_tokens bigint"
-_SEQUENCE = "doc_id bigint, start bigint, n_tokens bigint, id_bytes int, ids binary"
+_SEQUENCE = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _READ_BYTES = 4 * 2**20
 
 
@@ -107,13 +108,13 @@ def _fetch(folder: SharedFolder, entries: Iterator[Record]) -> Iterator[Record]:
                 except DamagedRecord as error:
                     raise DamagedRecord(f"The record at byte {entry['offset']} of {name} is damaged.") from error
                 has_id, doc_id, id_bytes = struct.unpack_from(_BODY_HEAD, body)
-                ids = body[struct.calcsize(_BODY_HEAD) :]
-                stored = dict(doc_id=doc_id if has_id else None, id_bytes=id_bytes, ids=ids)
-                yield stored | dict(start=entry["start"], n_tokens=len(ids) // id_bytes)
+                ids = np.frombuffer(body, f"<u{id_bytes}", offset=struct.calcsize(_BODY_HEAD))
+                stored = dict(doc_id=doc_id if has_id else None, n_tokens=len(ids), ids=ids.astype("<u4").tobytes())
+                yield stored | dict(start=entry["start"])
 
 
 def read_records(index: DataFrame, path: str, shuffle_seed: int | None = None) -> DataFrame:
-    """The ``doc_id``, ``start``, ``n_tokens``, ``id_bytes`` and ``ids`` of the records that ``index`` lists.
+    """The ``doc_id``, ``start``, ``n_tokens`` and ``ids``, now of four bytes each, of the records in ``index``.
 
     ``index`` may be any part of the folder's index. With ``shuffle_seed`` the rows come in a random order that
     the seed fixes. Only the index is shuffled; each record is then fetched by its offset. A damaged record

@@ -36,6 +36,8 @@ def sliced_udf(
             lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
             for rows in slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, slice_bytes):
                 yield function(batch[rows])
+        # The worker may now lie idle while others of the same executor run.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

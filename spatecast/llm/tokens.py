@@ -9,6 +9,7 @@ import os
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -19,11 +20,12 @@ from tokenizers import Tokenizer
 
 from spatecast.llm.arrays import binary_rows, distinct_chunks, flat_bytes, offsets_of, split_rows
 from spatecast.llm.tasks import sliced_udf
+from spatecast.llm.words import hash_spans
 
 # A large slice has fewer distinct words per byte.
-TEXT_SLICE_BYTES = 12 * 2**20
+TEXT_SLICE_BYTES = 4 * 2**20
 
-_REMEMBERED_BYTES = 5 * 2**20
+_REMEMBERED_BYTES = 10 * 2**20
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_STARTS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _STARTS_NO_SPACE = np.array([byte not in _SPACE_STARTS for byte in range(256)])
@@ -65,6 +67,36 @@ def _begins_with_own_space(words: pa.Array) -> np.ndarray:
     return (data[starts] == ord(" ")) & (np.diff(offsets) > 1) & _STARTS_NO_SPACE[data.take(starts + 1, mode="clip")]
 
 
+def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the word of each."""
+    data, offsets = flat_bytes(words)
+    hashes = hash_spans(data, offsets[:-1], np.diff(offsets))
+    order = np.argsort(hashes)
+    return hashes[order], order
+
+
+class _KnownWords(NamedTuple):
+    """Words and their ids. ``entries`` has the place of the word of each of the ascending ``hashes``."""
+
+    words: pa.Array
+    ids: pa.Array
+    hashes: np.ndarray
+    entries: np.ndarray
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or -1. A hash only proposes a place, and the bytes decide."""
+        hashes, order = _sorted_hashes(words)
+        proposed = np.empty(len(words), np.int64)
+        proposed[order] = self.entries.take(np.searchsorted(self.hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.words.take(proposed), words), proposed, -1)
+
+    def extended(self, words: pa.Array, ids: pa.Array) -> "_KnownWords":
+        hashes, order = _sorted_hashes(words)
+        gaps = np.searchsorted(self.hashes, hashes)
+        index = np.insert(self.hashes, gaps, hashes), np.insert(self.entries, gaps, len(self.words) + order)
+        return _KnownWords(pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids]), *index)
+
+
 class TokenEncoder:
     """Encodes texts as the library does without adding special tokens, and appends ``end_id`` to each.
 
@@ -76,7 +108,7 @@ class TokenEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         self._goes_by_word = _is_plain_byte_level(parts)
-        self._known_words = self._known_ids = pa.array([], pa.binary())
+        self._known = _KnownWords(pa.array([b""]), pa.array([b""]), np.zeros(1, np.uint64), np.zeros(1, np.int32))
         self.end_id = end_id
         self.id_bytes = 2 if max(end_id + 1, len(parts["model"]["vocab"]) + len(parts["added_tokens"])) <= 2**16 else 4
 
@@ -114,14 +146,16 @@ class TokenEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         words, occurrences, offsets = distinct_chunks(data, offsets, _word_starts(data))
-        entries = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        entries = self._known.find(words)
         is_new, is_spaced = entries < 0, _begins_with_own_space(words)
-        new = np.append(np.flatnonzero(is_new & is_spaced), np.flatnonzero(is_new & ~is_spaced))
-        entries[new], new_words = len(self._known_words) + np.arange(len(new)), words.take(new)
-        encoded = pa.concat_arrays([self._known_ids, self._encode_words(new_words, is_spaced[new].sum())])
+        old, spaced, others = map(np.flatnonzero, (~is_new, is_new & is_spaced, is_new & ~is_spaced))
+        new_words = words.take(np.append(spaced, others))
+        new_ids = self._encode_words(new_words, len(spaced))
+        encoded = pa.concat_arrays([self._known.ids.take(entries[old]), new_ids])
+        entries[np.concatenate([old, spaced, others])] = np.arange(len(words))
         # Frequent words turn up early, so the first ones are those worth keeping.
-        if self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), encoded
+        if len(new_words) and self._known.words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known = self._known.extended(new_words, new_ids)
         ids, ends = flat_bytes(encoded.take(entries[occurrences]))
         return ids.view(f"<u{self.id_bytes}"), ends[offsets] // self.id_bytes
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from spatecast.llm.arrays import GOLDEN_GAMMA, flat_bytes, mix, offsets_of, places
+from spatecast.llm.arrays import GOLDEN_GAMMA, flat_bytes, mix, offsets_of, owners, places
 
 _IS_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _IS_NOT_PUNCTUATION = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
@@ -22,6 +22,24 @@ def _letters_and_digits(data: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes: the sum over its blocks of eight, each mixed with the length that is left."""
+    eight_bytes_at = _eight_bytes_at(data)
+
+    def blocks(firsts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix((eight_bytes_at[firsts] & _LOW_BYTES.take(left, mode="clip")) ^ left.view(np.uint64) * GOLDEN_GAMMA)
+
+    hashes, long = blocks(starts, lengths), np.flatnonzero(lengths > 8)
+    offsets = offsets_of((lengths[long] - 1) // 8)
+    span, skipped = long[owners(offsets)], 8 * (places(offsets) + 1)
+    hashes[long] += np.add.reduceat(blocks(starts[span] + skipped, lengths[span] - skipped), offsets[:-1])
+    return hashes
+
+
 class Words:
     """The lower-case words of ``texts``. They end at ASCII white space, and at punctuation too if ``bare``.
 
@@ -36,29 +54,16 @@ class Words:
         is_edge[text_offsets] = True
         self._starts = np.flatnonzero(is_edge & inside[1:])
         self._lengths = np.flatnonzero(is_edge & inside[:-1]) - self._starts
-        self._eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-        self.offsets = np.searchsorted(self._starts, text_offsets)
-
-    def _blocks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return self._eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        self._data, self.offsets = data, np.searchsorted(self._starts, text_offsets)
 
     def hashes(self) -> np.ndarray:
-        """A hash of each whole word: the sum over its blocks of eight bytes, each mixed with the length left."""
-        salt = self._lengths.astype(np.uint64) * GOLDEN_GAMMA
-        hashes = mix(self._blocks(self._starts, self._lengths) ^ salt)
-        long = np.flatnonzero(self._lengths > 8)
-        counts = (self._lengths[long] - 1) // 8
-        offsets = offsets_of(counts)
-        word, skipped = np.repeat(long, counts), 8 * (places(offsets) + 1)
-        left = self._lengths[word] - skipped
-        rest = mix(self._blocks(self._starts[word] + skipped, left) ^ left.astype(np.uint64) * GOLDEN_GAMMA)
-        hashes[long] += np.add.reduceat(rest, offsets[:-1])
-        return hashes
+        """A hash of each whole word."""
+        return hash_spans(self._data, self._starts, self._lengths)
 
     def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of the first ``length`` bytes, at most eight, of each word that has more, and the offsets."""
         longer = np.flatnonzero(self._lengths > length)
-        stems = self._eight_bytes_at[self._starts[longer]] & _LOW_BYTES[length]
+        stems = _eight_bytes_at(self._data)[self._starts[longer]] & _LOW_BYTES[length]
         return mix(stems), np.searchsorted(longer, self.offsets)
 
 

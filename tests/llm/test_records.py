@@ -47,7 +47,7 @@ def test_files_hold_every_row_in_id_order_and_read_back_exactly(stored, library_
     assert [doc_id for doc_id, _ in in_files] == [None, None, -5, *range(10), 50, 50, 50]
 
     rows = sorted(records.read_records(index, str(folder)).collect(), key=lambda row: row.start)
-    assert [(row.doc_id, np.frombuffer(row.ids, "<u2").tolist()) for row in rows] == in_files
+    assert [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows] == in_files
     assert [row.start for row in rows] == [0, *accumulate(len(ids) for _, ids in in_files[:-1])]
 
 
@@ -97,7 +97,7 @@ def test_a_frequent_id_is_spread_over_files_by_tasks_that_die_once(spark, tmp_pa
     index = records.write_records(sequences, str(tmp_path), 2)
     assert index.groupBy("file").count().agg(F.max("count")).first()[0] < 1000
     rows = records.read_records(index, str(tmp_path)).collect()
-    assert sorted(int(row.ids) for row in rows) == list(range(4000))
+    assert sorted(int(row.ids.replace(b"\0", b"")) for row in rows) == list(range(4000))
     assert sorted(row.start for row in rows) == list(range(0, 8000, 2))
 
 
