@@ -31,6 +31,7 @@ from spatecast.runtime import materialize, short_lived_copies
 
 _BUCKET = ["band", "code"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
+_VISIT = "band int, code bigint, low_block bigint, high_block bigint, node bigint, component bigint"
 # Beyond this many blocks, counting a bucket's shingles costs less than comparing all its sketches.
 _CROWDED_BLOCKS = 4
 
@@ -227,31 +228,30 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _link(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The ``component`` of every node that has a link."""
+    members = materialize(_bucket_members(nodes, settings))
+    candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    candidates = materialize(candidates.select("node", "sketch", F.struct("doc_id", "digest").alias("identity")))
+    texts = docs.select(_identity().alias("identity"), "text").join(candidates, "identity")
+    texts = materialize(texts.drop("identity").dropDuplicates(["node"]))
+
+    def links_in(tiles: DataFrame, exhaustive: bool) -> DataFrame:
+        verify = partial(_verify, settings, exhaustive)
+        return map_groups(tiles.join(texts, "node"), _TILE, verify, "left bigint, right bigint")
+
+    rough = connected_components(links_in(_first_tiles(members, settings), exhaustive=False))
+    tiles = _remaining_tiles(_with_components(members, rough), texts, settings)
+    shortlisted = map_groups(tiles.join(texts.drop("text"), "node"), _TILE, partial(_shortlist, settings), _VISIT)
+    known_links = rough.select(F.col("node").alias("left"), F.col("component").alias("right"))
+    return connected_components(links_in(shortlisted, exhaustive=True).unionByName(known_links))
+
+
 def _keepers(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """For the ``digest`` of each distinct text, the id and the digest of the row that stands for its class."""
     with short_lived_copies():
         nodes = materialize(_distinct_texts(docs, settings))
-        members = materialize(_bucket_members(nodes, settings))
-        candidates = nodes.join(members.select("node").distinct(), "node", "left_semi")
-        candidates = materialize(candidates.select("node", "sketch", F.struct("doc_id", "digest").alias("identity")))
-        texts = docs.select(_identity().alias("identity"), "text").join(candidates, "identity")
-        texts = materialize(texts.drop("identity").dropDuplicates(["node"]))
-
-        def links_in(tiles: DataFrame, exhaustive: bool) -> DataFrame:
-            verify = partial(_verify, settings, exhaustive)
-            return map_groups(tiles.join(texts, "node"), _TILE, verify, "left bigint, right bigint")
-
-        components = connected_components(links_in(_first_tiles(members, settings), exhaustive=False))
-        tiles = _remaining_tiles(_with_components(members, components), texts, settings)
-        shortlisted = map_groups(
-            tiles.join(candidates.select("node", "sketch"), "node"),
-            _TILE,
-            partial(_shortlist, settings),
-            "band int, code bigint, low_block bigint, high_block bigint, node bigint, component bigint",
-        )
-        known_links = components.select(F.col("node").alias("left"), F.col("component").alias("right"))
-        components = connected_components(links_in(shortlisted, exhaustive=True).unionByName(known_links))
-
+        components = _link(docs, nodes, settings)
         classed = materialize(_with_components(nodes.select("node", "doc_id", "digest"), components))
         firsts = materialize(classed.groupBy("component").agg(F.min(nulls_last("doc_id", "digest")).alias("first")))
         keeper = F.struct("first.doc_id", "first.digest").alias("keeper")
