@@ -4,10 +4,12 @@ Each stage takes the documents that the stage before it kept. Its result is writ
 shared folder and read from there, so a lost executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spatecast.llm import near_duplicates, quality, queries, toxicity
-from spatecast.runtime import materialize
+from spatecast.runtime import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
