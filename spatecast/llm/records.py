@@ -30,7 +30,7 @@ from spatecast.sinks.storage import SharedFolder, shared_folder
 
 _LENGTH, _CHECKSUM, _BODY_HEAD = "<Q", "<I", "<?qB"
 _MASK_DELTA = 0xA282EAD8
-_ENTRY = "doc_id bigint, file string, offset bigint, length bigint, n_tokens bigint"
+_ENTRY = "doc_id bigint, file string, offset bigint, length bigint, n_tokens bigint, start bigint"
 _SEQUENCE = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _READ_BYTES = 4 * 2**20
 
@@ -60,14 +60,15 @@ def unframe(record: bytes) -> bytes:
 
 
 def _write_files(folder: SharedFolder, id_bytes: int, rows: Iterator[Record]) -> Iterator[Record]:
-    """One file per range. Another attempt of the task writes the same bytes under the same name."""
+    """One file per range, with ``start`` counted within it. Another attempt of the task writes the same file."""
     for number, sequences in groupby(rows, itemgetter("range_number")):
-        name, offset = f"part-{number:08d}.records", 0
+        name, offset, start = f"part-{number:08d}.records", 0, 0
         with folder.create(name) as file:
             for doc_id, ids in map(itemgetter("doc_id", "ids"), sequences):
                 length = file.write(frame(struct.pack(_BODY_HEAD, doc_id is not None, doc_id or 0, id_bytes) + ids))
-                yield dict(doc_id=doc_id, file=name, offset=offset, length=length, n_tokens=len(ids) // id_bytes)
-                offset += length
+                n_tokens = len(ids) // id_bytes
+                yield dict(doc_id=doc_id, file=name, offset=offset, length=length, n_tokens=n_tokens, start=start)
+                offset, start = offset + length, start + n_tokens
 
 
 def write_records(sequences: DataFrame, path: str, id_bytes: int) -> DataFrame:
@@ -89,14 +90,16 @@ def write_records(sequences: DataFrame, path: str, id_bytes: int) -> DataFrame:
     ordered = ranged.repartitionById(task_count(spark), "range_number").sortWithinPartitions("doc_id", tie)
     with short_lived_copies():
         entries = materialize(map_records(ordered, write, _ENTRY))
-        index = with_running_total(entries, "start", F.col("n_tokens"), ["file", "offset"], F.xxhash64("offset"))
+        sizes = materialize(entries.groupBy("file").agg(F.sum("n_tokens").alias("tokens")))
+        bases = with_running_total(sizes, "base", F.col("tokens"), ["file"], F.xxhash64("file")).drop("tokens")
+        index = entries.join(bases, "file").withColumn("start", F.col("base") + F.col("start")).drop("base")
         index.write.parquet(f"{path}/index")
     return read_index(spark, path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The index of a folder of records."""
-    return spark.read.schema(f"{_ENTRY}, start bigint").parquet(f"{path}/index")
+    return spark.read.schema(_ENTRY).parquet(f"{path}/index")
 
 
 def _fetch(folder: SharedFolder, entries: Iterator[Record]) -> Iterator[Record]:
