@@ -22,17 +22,28 @@ def row_lot() -> Column:
     return F.xxhash64(F.monotonically_increasing_id(), F.lit("lot"))
 
 
-def range_number(rows: DataFrame, keys: Sequence[str], tie: Column) -> Column:
-    """Cut the order by ``keys`` and ``tie`` into ``task_count`` ranges of about equally many rows. Nulls come first.
+def _sample_places(rows: DataFrame, keys: Sequence[str], weight: Column, size: int) -> DataFrame:
+    """About ``size`` places in the order, half of them drawn by row and half by weight.
 
-    ``tie`` is a 64-bit hash of the row. It spreads a frequent key over several ranges. Being uniform, it need
-    not be computed for the sample.
+    Every row decides for itself. A limit would make each partition send ``size`` candidates to a single task.
     """
-    ranges, draw = task_count(rows.sparkSession), F.xxhash64(F.monotonically_increasing_id())
-    keyed = rows.select(F.struct(*keys).alias("key"), draw.alias("draw"))
-    sample = keyed.orderBy("draw").limit(ranges * _SAMPLES_PER_RANGE)
-    sample = sample.select(F.struct("key", F.xxhash64("draw").alias("tie")).alias("place"))
-    ordered = [row[0] for row in sample.orderBy("place").select(F.to_json("place")).collect()]
+    weighed = rows.select(F.struct(*keys).alias("key"), F.abs(F.zeroifnull(weight)).cast("double").alias("weight"))
+    count, total = weighed.agg(F.count("*"), F.sum("weight")).first()
+    share = (1 / max(count, 1) + F.col("weight") / (total or 1)) / 2
+    drawn = weighed.where(F.rand(0) < size * share)
+    return drawn.select(F.struct("key", row_lot().alias("tie")).alias("place"))
+
+
+def range_number(rows: DataFrame, keys: Sequence[str], tie: Column, weight: Column | int = 1) -> Column:
+    """Cut the order by ``keys`` and ``tie`` into ``task_count`` ranges. Nulls come first.
+
+    No range has much more than twice its share of the rows or of their ``weight``. ``tie`` is a 64-bit hash of
+    the row. It spreads a frequent key over several ranges. Being uniform, it need not be computed for the sample.
+    """
+    ranges = task_count(rows.sparkSession)
+    sample = _sample_places(rows, keys, F.lit(weight), ranges * _SAMPLES_PER_RANGE)
+    sample = sample.repartition(1).sortWithinPartitions("place")
+    ordered = [row[0] for row in sample.select(F.to_json("place")).collect()]
     chosen = [ordered[len(ordered) * number // ranges] for number in range(1, ranges) if ordered]
     boundaries = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(sample.schema["place"].dataType))
     steps = F.lit([2**power for power in reversed(range(ranges.bit_length()))])
@@ -52,10 +63,11 @@ def with_running_total(
     """Add as ``name`` the sum of ``weight`` over the earlier rows that agree in the non-null columns ``within``.
 
     Each range is summed in a task of its own, and is then raised by the totals of the ranges before it.
-    ``rows`` is read three times, so it should be a stored table. Its other columns are shuffled once.
+    ``rows`` is read four times, so it should be a stored table. Its other columns are shuffled once.
     """
     number, before, total = (spare_name(rows, wish) for wish in ("range_number", "earlier_ranges", "in_range"))
-    ranged, tasks = rows.withColumn(number, range_number(rows, [*within, *keys], tie)), task_count(rows.sparkSession)
+    ranged = rows.withColumn(number, range_number(rows, [*within, *keys], tie, weight))
+    tasks = task_count(rows.sparkSession)
 
     def earlier(partition: Sequence[str], *order: Column | str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from spatecast.operators.ordering import with_running_total
+from spatecast.operators.ordering import range_number, with_running_total
+from spatecast.runtime import task_count
 
 
 @pytest.mark.parametrize("rows", [0, 1, 5000])
@@ -20,3 +21,16 @@ def test_totals_follow_the_order_and_a_frequent_key_is_shared_among_tasks(spark,
     for side in (0, 1):
         ordered = sorted((row for row in found if row.side == side), key=lambda row: (row.name or "", row.tie))
         assert [row.before + row.id for row in ordered] == list(accumulate(row.id for row in ordered))
+
+
+def test_a_stretch_of_heavy_rows_is_shared_among_ranges(spark):
+    table = spark.range(100_000).withColumn("size", F.when(F.col("id").between(40_000, 41_000), 10_000).otherwise(1))
+    ranged = table.groupBy(range_number(table, ["id"], F.xxhash64("id"), F.col("size")).alias("number"))
+    loads = ranged.agg(F.count("*").alias("rows"), F.sum("size").alias("size")).drop("number").toPandas()
+    assert (loads.max() < 3 * loads.sum() / task_count(spark)).all()
+
+
+def test_null_and_negative_weights_are_summed_like_any_other(spark):
+    table = spark.createDataFrame([(1, None), (2, -4), (3, 4), (4, 0), (5, None)], "id int, weight int")
+    summed = with_running_total(table, "before", F.col("weight"), ["id"], F.xxhash64("id"))
+    assert [row.before for row in sorted(summed.collect())] == [0, 0, -4, 0, 0]
