@@ -128,10 +128,21 @@ class Ftrl:
         self.z[coordinates] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.settings.alpha * weights
 
 
-def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """One ``toxic`` label each for the ``limit`` usable ids with the lowest hashes, or for all if there are fewer.
+
+    Only about twice as many ids compete. Otherwise every partition would send ``limit`` of them to a single task.
+    """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").try_cast("double").isin(0, 1))
-    one_each = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = F.broadcast(one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    (ids,) = usable.agg(F.approx_count_distinct("doc_id")).first()
+    draw = F.xxhash64("doc_id")
+    contenders = usable.where(draw / 2.0**64 + 0.5 <= (2 * limit + 100) / max(ids, 1))
+    one_each = contenders.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    return one_each.orderBy(draw, "doc_id").limit(limit)
+
+
+def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    chosen = F.broadcast(sample_labels(labels, limit))
     texts = docs.select("doc_id", or_empty("text").alias("text")).join(chosen, "doc_id")
     examples = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     return examples.select("toxic", "text", F.xxhash64("text", "doc_id").alias("turn"))
