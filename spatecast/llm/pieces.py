@@ -39,6 +39,14 @@ _SEGMENTED = """ids array<int>,
     nbest array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>"""
 
 
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell the kind of a model, but it ranks segmentations only for this one."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 2))
+    except RuntimeError:
+        return False
+
+
 class PieceModel:
     """The pieces and scores of a model file with byte fallback.
 
@@ -62,7 +70,7 @@ class PieceModel:
             self.spellings[piece] = bytes([byte])
 
         scores = np.array([model.get_score(piece) for piece in self.ordinary_ids])
-        if np.array_equal(scores, scores.round()):
+        if not _is_unigram(model):
             frequencies = 1 / np.arange(1, len(scores) + 1)
             scores = np.log(frequencies / frequencies.sum())
         # A fallback byte scores like an unknown piece in SentencePiece: ten below the rarest piece.

@@ -1,4 +1,8 @@
-"""N-best segmentation against exhaustive search, and the round trip."""
+"""N-best segmentation against exhaustive search and the library's own, and the round trip."""
+
+import random
+import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -23,6 +27,22 @@ def library():
     return SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL_FILE))
 
 
+def unigram_file(scores: dict[str, float]) -> bytes:
+    """The protocol buffer of a unigram model with byte fallback and no normalisation."""
+
+    def message(field: int, content: bytes) -> bytes:
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return message(1, message(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    entries = [piece("<unk>", 0, unknown), *(piece(f"<0x{value:02X}>", 0, byte) for value in range(256))]
+    entries += [piece(text, score, normal) for text, score in scores.items()]
+    with_byte_fallback, keeping_white_space = b"\x98\x02\x01", b"\x20\x00"
+    return b"".join([*entries, message(2, with_byte_fallback), message(3, keeping_white_space)])
+
+
 def best_scores(model, library, text: str, n: int) -> list[float]:
     """Keep the ``n`` best scores of every prefix of the whole text."""
     text, best = text and f" {text}", [[0.0]]
@@ -61,6 +81,21 @@ def test_the_search_finds_the_best_distinct_segmentations(model, library, texts,
         assert pieces.segment(model, pa.array([text]), n).to_pylist() == [result]
 
 
+@pytest.mark.parametrize("steps", [1, 1024])
+def test_a_unigram_model_ranks_as_in_the_library(tmp_path, steps):
+    """The vocabulary is made up. Its scores are multiples of one over ``steps``, so that their sums are exact."""
+    draw, path = random.Random(0), tmp_path / "unigram.model"
+    spellings = ["".join(letters) for length in (1, 2, 3) for letters in product(f"abé{BLANK}", repeat=length)]
+    path.write_bytes(unigram_file({text: -draw.randint(steps, 12 * steps) / steps for text in spellings}))
+    model, library = pieces.PieceModel(str(path)), SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(draw.choices("aabbé ", k=length)) for length in range(1, 60)]
+    for text, result in zip(texts, pieces.segment(model, pa.array(texts), 6).to_pylist(), strict=True):
+        expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode_as_ids(text, 6)]
+        assert [entry["score"] for entry in result["nbest"]] == expected
+        assert [sum(map(library.get_score, ids)) for ids in spelt_out(result)] == expected
+        assert {library.decode(ids) for ids in spelt_out(result)} == {text}
+
+
 def test_the_best_path_is_no_worse_than_the_greedy_merges(model, library):
     text = "Unquestionably, the watershed's gauges overflowed yesterday."
     (result,) = pieces.segment(model, pa.array([text]), 1).to_pylist()
