@@ -33,16 +33,24 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which ``day`` begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
+
+
 def run_zone_date(instant: Column | str) -> Column:
     """The run day on which ``instant`` falls."""
     return utc_date(F.from_utc_timestamp(instant, RUN_ZONE))
 
 
+def day_start(day: date) -> datetime:
+    """The instant at which a run day begins."""
+    return datetime.combine(day, time(tzinfo=ZoneInfo(RUN_ZONE)))
+
+
 def falls_on(instant: Column, day: date) -> Column:
     """Whether ``instant`` is on that run day, stated as a range so that it reaches the file scan."""
-    midnight = time(tzinfo=ZoneInfo(RUN_ZONE))
-    start, end = datetime.combine(day, midnight), datetime.combine(day + timedelta(days=1), midnight)
-    return (instant >= F.lit(start)) & (instant < F.lit(end))
+    return (instant >= F.lit(day_start(day))) & (instant < F.lit(day_start(day + timedelta(days=1))))
 
 
 def month_name(month: Column | str) -> Column:

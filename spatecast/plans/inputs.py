@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spatecast.functions.dates import run_day
 from spatecast.models import linear
 from spatecast.operators import boundaries, climate, features, gauge, horizon, rain, readiness, records, splits
-from spatecast.runtime import concurrently, materialize, spread
+from spatecast.operators.merging import DAY_KEYS
+from spatecast.runtime import concurrently, materialize, materialize_bucketed, spread
 from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sources.tables import read_table
 from spatecast.sources.weather import parse_responses
 
+_DAILY_VIEWS = {"gauge_days", "model_rows", "ready_rows"}
+
 
 class InputRefused(ValueError):
     """A job in strict mode met input that it would otherwise report and skip."""
@@ -34,10 +37,14 @@ class Inputs:
         self.spark, self.data_dir, self.run_at, self.today = spark, data_dir, run_at, run_day(run_at)
 
     def share(self, *views: str) -> "Inputs":
-        """Compute the named views now, side by side, because several steps are going to read them."""
+        """Compute the named views now, side by side, because several steps are going to read them.
+
+        Days are stored by watershed and date, so that no later step has to shuffle or sort them.
+        """
 
         def store(name: str) -> None:
-            setattr(self, name, materialize(getattr(self, name)))
+            rows = getattr(self, name)
+            setattr(self, name, materialize_bucketed(rows, *DAY_KEYS) if name in _DAILY_VIEWS else materialize(rows))
 
         concurrently(self.spark, *(partial(store, name) for name in views))
         return self
@@ -130,7 +137,7 @@ class Inputs:
         """The ridge regression's forecast under every scenario."""
         return linear.forecast(self.linear_models, self.ready, self.scenarios)
 
-    @property
+    @cached_property
     def climate_days(self) -> DataFrame:
         """Daily climate, averaged over the grid cells."""
         return climate.daily_means(self.table("climate_readings"))

@@ -73,7 +73,8 @@ def forest_holdout_predictions(
     spark: SparkSession, data_dir: str, *, forests: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Test predictions of one random forest per watershed."""
-    return forest.holdout(forest.grow_forests(Inputs(spark, data_dir).model_rows, forests, keep_trees=False))
+    rows = Inputs(spark, data_dir).share("gauge_days").model_rows
+    return forest.holdout(forest.grow_forests(rows, forests, keep_trees=False))
 
 
 def forest_feature_importance(

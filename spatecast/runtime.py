@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # One job generates more classes than the default cache holds, and would compile them again and again.
         "spark.sql.codegen.cache.maxEntries": "4000",
-        # Streaming state grows with the days on record, so it is kept off the heap.
+        # Lets a window rely on the order within a bucket, which spares it the sort.
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+        # A stream that catches up on years of readings briefly holds them all as state, so it is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the call site of every column operation would more than double the time to build a plan.
@@ -74,6 +76,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _remove_later(spark: SparkSession, new_path: str, lasting: bool) -> None:
+    files, created = hadoop_path(spark, new_path)
+    if not lasting and (block_end := _block_end.get()):
+        block_end.callback(files.delete, created, True)
+    else:
+        files.deleteOnExit(created)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None, *, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once for several readers.
 
@@ -83,15 +93,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None, *, lasting: bo
     """
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    files, created = hadoop_path(spark, path)
-    if not lasting and (block_end := _block_end.get()):
-        block_end.callback(files.delete, created, True)
-    else:
-        files.deleteOnExit(created)
+    _remove_later(spark, path, lasting)
     stored = sorted(rows.schema, key=lambda column: column.name == partition_by)
     return spark.read.schema(StructType(stored)).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """As ``materialize``, but Spark knows that the copy is partitioned by ``key`` and sorted by it and ``order``.
+
+    Windows, groups and joins on that key then read the copy without a shuffle, however many there are. Only a
+    catalog can declare buckets, so the table is entered in the session's own for as long as it takes to open it.
+    """
+    spark, name = rows.sparkSession, f"spatecast_{uuid.uuid4().hex}"
+    path, buckets = scratch_path(spark, "table"), task_count(spark)
+    # With a task per bucket, each bucket is a single sorted file.
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, *order)
+    writer.saveAsTable(name, "parquet", "errorifexists", path=path)
+    _remove_later(spark, path, lasting=False)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
     """When the block ends, remove the copies that ``materialize`` made for this thread within it."""
@@ -100,6 +124,28 @@ def short_lived_copies() -> Iterator[None]:
         yield
 
 
+class TaskValue:
+    """A broadcast of an object of this package, whose size the caller has bounded.
+
+    Spark's own broadcast pickles classes by name, which the executors could not import. A worker unpacks the value
+    once and keeps it between tasks, with whatever it has cached.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("packed"))
+        return held["value"]
+
+    def destroy(self) -> None:
+        """Free the value everywhere, once no job needs it."""
+        self._broadcast.destroy()
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """The session's number of shuffle partitions, or more if that leaves under ``per_core`` tasks for each core."""
     configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -11,6 +11,9 @@ DEFAULT_RUN_AT = datetime(2026, 6, 16, 2, 30, tzinfo=UTC)
 # Where the jobs that rehearse an update place the earlier run.
 DEFAULT_CUTOFF = datetime(2026, 6, 8, tzinfo=UTC)
 
+# Stored days are divided into periods of this length, and an update touches only those in which a day changes.
+STORAGE_PERIOD = "year"
+
 HORIZON_DAYS = 14
 SEQUENCE_STEPS = 14
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spatecast.runtime import hadoop_path, materialize, scratch_path, short_lived_copies
+from spatecast.settings import STORAGE_PERIOD
 from spatecast.sinks.files import read_files, withdrawal_notice, write_files
 from spatecast.sinks.storage import SharedFolder, shared_folder
 from spatecast.sinks.tables import StoredTable
+from spatecast.sinks.tally import Tally
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +39,11 @@ class Output:
         self.files = shared_folder(self.spark, f"{self.folder}/files")
         return self
 
-    def table(self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None) -> StoredTable:
+    def table(
+        self, name: str, keys: Sequence[str] = (), schema: StructType | str | None = None, period: str = STORAGE_PERIOD
+    ) -> StoredTable:
         """A result table, whether or not it has been written yet."""
-        return StoredTable(self.spark, f"{self.folder}/tables/{name}", keys, schema)
+        return StoredTable(self.spark, f"{self.folder}/tables/{name}", keys, schema, period=period)
 
     def report_table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
         """A table of findings, whether or not it has been written yet."""
@@ -55,8 +59,9 @@ class Output:
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Store what a job refused or wants looked at, and log a warning if there is anything."""
-        table = self.report_table(name)
-        if rows := table.replace(findings).count():
+        table, tally = self.report_table(name), Tally()
+        table.replace(tally.of(findings, found=F.count("*")))
+        if rows := tally.totals()["found"]:
             log.warning("The report of %s has %d rows; see %s", name.replace("_", " "), rows, table.path)
 
     def publish(self, suffix: str, documents: DataFrame, part: str | None = None) -> DataFrame:

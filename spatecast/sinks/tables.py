@@ -2,23 +2,50 @@
 
 Overwriting a folder deletes it first, so a job that dies midway would lose the table. Instead each
 write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``. A table with
-keys is divided into buckets by a hash of the first key. An update writes only the changed keys, and a
-lookup or a compaction touches only their buckets.
+keys is divided into parts: into buckets by a hash of the first key and, if a key is a date, into periods.
+An update writes only the changed keys, and a lookup or a compaction touches only their parts. So the cost of
+a day's update does not grow with the years on record.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date
+from functools import reduce
+from itertools import chain, product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from spatecast.runtime import hadoop_path, task_count
+from spatecast.settings import STORAGE_PERIOD
 
-# A version replaces the whole table, the buckets that it holds, or the keys that it holds.
+# A version replaces the whole table, the parts that it holds, or the keys that it holds.
 _FULL, _COMPACTED, _CHANGES = "full", "compacted", "changes"
-_BUCKET = "key_bucket"
+_PART = "key_bucket"
+
+# A period is named by this many leading characters of its dates.
+_PERIOD_WIDTHS = {"year": 4, "month": 7}
+
+
+class _Layout(NamedTuple):
+    """How a table is divided. The name of any part shows it: ``2026_3of8``, or ``3of8`` without periods."""
+
+    period_width: int
+    buckets: int
+
+    @classmethod
+    def of(cls, part: str) -> "_Layout":
+        period, _, bucket = part.rpartition("_")
+        return cls(len(period), int(bucket.partition("of")[2]))
+
+    def period(self, day: str) -> Column:
+        return F.rpad(F.coalesce(F.col(day).cast("string"), F.lit("")), self.period_width, "0")
+
+    def bucket(self, key: str) -> Column:
+        """The hash is that of the key's text, so it is the same for all integer types."""
+        number = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(self.buckets))
+        return F.concat(number.cast("string"), F.lit(f"of{self.buckets}"))
 
 
 class _Version(NamedTuple):
@@ -39,7 +66,7 @@ class _Version(NamedTuple):
 class _Contents:
     """What a table's version folders amount to, given the names in each.
 
-    ``live`` has for each bucket the folders that are read, oldest first. An undivided table has the bucket "".
+    ``live`` has for each part the folders that are read, oldest first. An undivided table has the part "".
     """
 
     def __init__(self, entries: dict[str, list[str]]):
@@ -49,13 +76,14 @@ class _Contents:
         self.live: dict[str, list[str]] = {}
         self._parts: dict[str, set[str]] = {}
         for version in self.finished:
-            parts = {f"{version.folder}/{name}" for name in entries[version.folder] if name.startswith(_BUCKET)}
+            parts = {f"{version.folder}/{name}" for name in entries[version.folder] if name.startswith(_PART)}
             self._parts[version.folder] = parts
             if version.kind == _FULL:
                 self.live = {} if parts else {"": [version.folder]}
             for part in sorted(parts):
-                bucket = part.rpartition("=")[2]
-                self.live[bucket] = [*self.live.get(bucket, []), part] if version.kind == _CHANGES else [part]
+                name = part.rpartition("=")[2]
+                self.live[name] = [*self.live.get(name, []), part] if version.kind == _CHANGES else [part]
+        self.layout = next((_Layout.of(name) for name in self.live if name), None)
 
     def superseded(self) -> Iterator[str]:
         """Whole versions where possible. The last one carries the label, so it stays even without rows."""
@@ -64,12 +92,23 @@ class _Contents:
             yield from sorted(parts - needed) if (parts | {folder}) & needed else [folder]
 
 
+def _within(day: str, spans: list[Row]) -> str:
+    """A condition that keeps each period's dates from the first to the last that is asked for in any bucket."""
+    asked: dict[str, list[date]] = {}
+    for period, _, first, last in spans:
+        if first:
+            asked.setdefault(period, []).extend((first, last))
+    ranges = (f"`{day}` BETWEEN DATE'{min(dates)}' AND DATE'{max(dates)}'" for dates in asked.values())
+    return " OR ".join(ranges) or "false"
+
+
 class StoredTable:
     """A table with one writer at a time.
 
     ``keys`` says what an update replaces; a key may have many rows. With a ``schema``, a table that
-    was never written reads as empty. A bucket is compacted when it has had ``max_updates`` updates. The
-    number of ``buckets`` is fixed by the first write, by default in proportion to the session's tasks.
+    was never written reads as empty. A part is compacted when it has had ``max_updates`` updates. The ``period``,
+    ``year`` or ``month``, and the number of ``buckets`` apply when the whole table is written, and updates keep
+    them. By default the buckets are in proportion to the session's tasks.
 
     What this object wrote and later superseded is removed one write after that, which gives readers time to
     finish. What other runs wrote is never removed, but ``superseded`` lists it.
@@ -83,9 +122,10 @@ class StoredTable:
         schema: StructType | str | None = None,
         max_updates: int = 16,
         buckets: int | None = None,
+        period: str = STORAGE_PERIOD,
     ):
         self.spark, self.path, self.keys, self.schema, self.max_updates = spark, path, list(keys), schema, max_updates
-        self._buckets = buckets or max(8, task_count(spark) // 16)
+        self._buckets, self._period_width = buckets, _PERIOD_WIDTHS[period]
         self._written: set[str] = set()
 
     @property
@@ -94,23 +134,20 @@ class StoredTable:
         finished = self._contents().finished
         return finished[-1].label if finished else None
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, *, whole_periods: bool = False) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching``.
 
-        That is a table of the first key and any others. It is read twice, first to find its buckets.
+        That is a table of some of the keys. It is read twice, first to find the parts that can hold its rows.
+        With ``whole_periods``, a date in it stands for all dates of its period.
         """
         contents = self._contents()
         if not contents.finished:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}.")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        histories = list(contents.live.values())
-        if matching is not None and "" not in contents.live:
-            wanted = {bucket for (bucket,) in matching.select(self._bucket(contents)).distinct().collect()}
-            if not wanted & contents.live.keys():
-                return self._scan(histories[0][:1]).limit(0)
-            histories = [history for bucket, history in contents.live.items() if bucket in wanted]
-        return self._merge(histories, matching)
+        if matching is None:
+            return self._merge(list(contents.live.values()))
+        return self._look_up(contents, matching, whole_periods)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -139,11 +176,46 @@ class StoredTable:
         """The folders that are no longer read, for the storage's retention job."""
         return [f"{self.path}/{folder}" for folder in self._contents().superseded()]
 
-    def _bucket(self, contents: _Contents) -> Column:
-        """Such as ``3of8``. The hash is that of the key's text, so it is the same for all integer types."""
-        count = next((int(bucket.partition("of")[2]) for bucket in contents.live if bucket), self._buckets)
-        number = F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(count))
-        return F.concat(number.cast("string"), F.lit(f"of{count}"))
+    def _date_key(self, rows: DataFrame) -> str | None:
+        return next((key for key in self.keys if key in rows.columns and rows.schema[key].dataType == DateType()), None)
+
+    def _look_up(self, contents: _Contents, matching: DataFrame, whole_periods: bool) -> DataFrame:
+        layout, day, anywhere = contents.layout or _Layout(0, 0), self._date_key(matching), F.lit("*")
+        period = layout.period(day) if day and layout.period_width else anywhere
+        bucket = layout.bucket(self.keys[0]) if layout.buckets and self.keys[0] in matching.columns else anywhere
+        dates = F.col(day) if day else F.lit(None).cast("date")
+        spans = matching.groupBy(period, bucket).agg(F.min(dates), F.max(dates)).collect()
+        wanted, histories = {span[:2] for span in spans}, []
+        for part, history in contents.live.items():
+            its_period, _, its_bucket = part.rpartition("_")
+            if wanted.intersection(product((its_period, "*"), (its_bucket, "*"))):
+                histories.append(history)
+        if not histories:
+            return self._scan(next(iter(contents.live.values()))).limit(0)
+
+        def agreeing(stored: DataFrame) -> DataFrame:
+            if whole_periods:
+                name = layout._replace(period_width=layout.period_width or self._period_width).period(day)
+                periods = matching.withColumn(_PART, name).drop(day)
+                return stored.withColumn(_PART, name).join(periods, periods.columns, "left_semi").select(stored.columns)
+            # Files are sorted by date, so this skips most row groups within a period.
+            near = stored.where(_within(day, spans)) if day else stored
+            return near.join(matching, matching.columns, "left_semi").select(stored.columns)
+
+        return self._merge(histories, agreeing)
+
+    def _divided(self, rows: DataFrame, layout: _Layout | None) -> DataFrame:
+        """The rows with their part, arranged so that each part gets files of a good size."""
+        day, tasks = self._date_key(rows), task_count(self.spark)
+        if layout is None:
+            # A period holds only a fraction of the rows, so it needs fewer buckets.
+            buckets = self._buckets or (max(1, tasks // 256) if day else max(8, tasks // 16))
+            layout = _Layout(self._period_width if day else 0, buckets)
+        dated = [day] if layout.period_width else []
+        divided = rows.withColumn(_PART, F.concat_ws("_", *map(layout.period, dated), layout.bucket(self.keys[0])))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            divided = divided.hint("rebalance", _PART)
+        return divided.sortWithinPartitions(_PART, *dated)
 
     def _write(self, rows: DataFrame, kind: str, label: str, contents: _Contents) -> None:
         folder, self.schema = _Version(contents.next_number, kind, label).folder, rows.schema
@@ -156,11 +228,9 @@ class StoredTable:
         if not self.keys:
             save(rows)
         else:
-            divided = rows.withColumn(_BUCKET, self._bucket(contents))
-            is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-            save(divided.hint("rebalance", _BUCKET) if is_adaptive else divided, _BUCKET)
+            save(self._divided(rows, None if kind == _FULL else contents.layout), _PART)
             if kind == _FULL and not files.listStatus(path):
-                # Without rows there is no bucket, and so no file that would record the schema.
+                # Without rows there is no part, and so no file that would record the schema.
                 save(self.spark.createDataFrame([], rows.schema).limit(0), mode="append")
         files.create(path.suffix("/_SUCCESS")).close()
         self._written.add(folder)
@@ -168,21 +238,25 @@ class StoredTable:
             if old.partition("/")[0] in self._written:
                 files.delete(path.getParent().suffix(f"/{old}"), True)
 
-    def _scan(self, folders: Iterable[str], matching: DataFrame | None = None, *extra: str) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr("*", *extra)
-        if matching is None:
-            return stored
-        return stored.join(matching, matching.columns, "left_semi").select(stored.columns)
-
-    def _merge(self, histories: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan([history[0] for history in histories], matching)
-        if not (updates := [folder for history in histories for folder in history[1:]]):
-            return rows
-        changes = self._scan(updates, matching, "split_part(_metadata.file_path, '/', -3) AS written_in")
-        newest = F.max("written_in").over(Window.partitionBy(*self.keys))
-        current = changes.withColumn("newest", newest).where("written_in = newest").select(rows.columns)
-        return current.unionByName(rows.join(changes, self.keys, "left_anti"))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _merge(
+        self, histories: list[list[str]], choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows of some parts. Those that have had no update are read without a join."""
+        settled = [first for first, *updates in histories if not updates]
+        updated = [history for history in histories if len(history) > 1]
+        pieces = [choose(self._scan(settled))] if settled else []
+        if updated:
+            rows = choose(self._scan(history[0] for history in updated))
+            changes = self._scan(folder for history in updated for folder in history[1:])
+            changes = choose(changes.selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS written_in"))
+            newest = F.max("written_in").over(Window.partitionBy(*self.keys))
+            pieces.append(changes.withColumn("newest", newest).where("written_in = newest").select(rows.columns))
+            pieces.append(rows.join(changes, self.keys, "left_anti"))
+        return reduce(lambda upper, lower: upper.unionByName(lower), pieces)
 
     def _list(self, pattern: str) -> list[list[str]]:
         files, located = hadoop_path(self.spark, f"{self.path}/{pattern}")
@@ -191,6 +265,6 @@ class StoredTable:
 
     def _contents(self) -> _Contents:
         entries = {folder: [] for (folder,) in self._list("[0-9]*-*")}
-        for folder, name in self._list(f"[0-9]*-*/{{_SUCCESS,{_BUCKET}=*}}"):
+        for folder, name in self._list(f"[0-9]*-*/{{_SUCCESS,{_PART}=*}}"):
             entries.setdefault(folder, []).append(name)
         return _Contents(entries)

@@ -90,6 +90,27 @@ def river(number: int, days: int, last: int = -1, skip=()) -> list[tuple]:
     return rows
 
 
+def patchy_rivers() -> tuple[list[tuple], list[tuple]]:
+    """Four years of readings with outages of any length, and readings that land in the last week.
+
+    The late ones extend records, fill gaps and change days, above all near the turn of a year. One river is new.
+    """
+    random, early, late = np.random.default_rng(0), [], []
+    new_years = [(date(year, 1, 1) - TODAY).days for year in range(2023, 2027)]
+    for number in range(1, 15):
+        outages = [range(start, start + int(random.choice([5, 60, 500]))) for start in random.integers(-1500, -100, 3)]
+        days = [offset for offset in range(-1500, -9) if not any(offset in outage for outage in outages)]
+        # Some gauges report so seldom that a year has fewer days than the features look back on.
+        days = days[:: 20 if number % 4 == 0 else 2]
+        early += [reading(number, offset, *row[2:4]) for offset, row in zip(days, river(number, len(days)))]
+        revised = [*range(-7, -number % 7 - 7), *(random.choice(new_years, 2) + random.integers(-40, 20, 2)).tolist()]
+        for offset in revised if number % 5 else []:
+            level = None if offset % 4 == 0 else round(random.uniform(1, 2), 3)
+            late.append(reading(number, offset, level, 2.5, delay_days=-offset - offset % 5))
+    newcomer = [(99, *row[1:4], NOON - timedelta(days=2)) for row in river(99, 60)]
+    return early, late + newcomer
+
+
 def point(first: int, values: list) -> dict:
     return {"daily": {"time": [str(day(first + step)) for step in range(len(values))], "precipitation_sum": values}}
 

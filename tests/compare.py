@@ -17,6 +17,7 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
     statement = definition(name)
     # Real tables and one thread, because DuckDB's parallel joins over Parquet dictionaries fail now and then.
     with duckdb.connect(config={"threads": 1}) as database:
+        database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             if table in statement and path.exists():

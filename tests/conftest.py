@@ -1,4 +1,6 @@
 import os
+import re
+from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -46,6 +48,22 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_network.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def periods_read(monkeypatch):
+    """By table, the periods whose files have been among the input files of a read."""
+    periods, read = defaultdict(set), StoredTable.read
+
+    def watched(self, *arguments, **options):
+        rows = read(self, *arguments, **options)
+        found = (re.search(r"/(\w+)/\d{10}-[^/]+/\w+=([\d-]+)_", file) for file in rows.inputFiles())
+        for table, period in (match.groups() for match in found if match):
+            periods[table].add(period)
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    return periods
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A context in which the process seems to die just after, or just before, updating the named table."""
