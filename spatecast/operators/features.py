@@ -103,6 +103,11 @@ def add_features(observed: DataFrame) -> DataFrame:
     return observed.withColumns(_lag_columns()).select(*observed.columns, *_feature_columns())
 
 
+def complete_rows(features: DataFrame) -> DataFrame:
+    """The rows that have every feature, which are those that have the one with the longest reach."""
+    return features.where(F.isnotnull(max(HISTORY_FEATURES, key=lambda feature: feature.oldest).name))
+
+
 def features_around(observed: DataFrame, changed: str) -> DataFrame:
     """The feature rows that the days flagged in column ``changed`` affect: their own and the following ones.
 

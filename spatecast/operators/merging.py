@@ -8,32 +8,35 @@ from spatecast.operators.gauge import typed_readings
 
 DAY_KEYS = ["watershed_id", "date"]
 
+SUMS = ("level_sum", "level_count", "rain_sum", "reading_count")
+DAY_SUMS_SCHEMA = """watershed_id bigint, date date, level_sum double, level_count bigint, rain_sum double,
+    reading_count bigint"""
+
 # Of two uploads that hold the same day, the one that is greater in these columns wins.
 UPLOAD_PRECEDENCE = ("landed_at", "upload_id")
 
 
+def reading_sums() -> dict[str, Column]:
+    """What one typed reading adds to each of the sums of its day."""
+    return {
+        "level_sum": F.col("wl_m"),
+        "level_count": F.isnotnull("wl_m").cast("bigint"),
+        "rain_sum": F.col("precip_mm"),
+        "reading_count": F.isnotnull("date").cast("bigint"),
+    }
+
+
 def day_sums(readings: DataFrame, *keys: str) -> DataFrame:
     """Per watershed, day and ``keys``, the sums from which its mean level and total rain follow."""
-    return (
-        typed_readings(readings, *keys)
-        .groupBy(*DAY_KEYS, *keys)
-        .agg(
-            F.sum("wl_m").alias("level_sum"),
-            F.count("wl_m").alias("level_count"),
-            F.sum("precip_mm").alias("rain_sum"),
-            F.count("date").alias("dated"),
-        )
-        .where("dated > 0")
-        .drop("dated")
-    )
+    sums = (F.sum(term).alias(name) for name, term in reading_sums().items())
+    return typed_readings(readings, *keys).groupBy(*DAY_KEYS, *keys).agg(*sums).where("reading_count > 0")
 
 
 def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add two tables of day sums. ``is_changed`` marks the days that ``arrived`` holds."""
-    both = arrived.withColumn("is_changed", F.lit(True)).unionByName(stored.withColumn("is_changed", F.lit(False)))
-    sums = (F.sum(name).alias(name) for name in arrived.columns if name not in DAY_KEYS)
+    """Add two tables of day sums. Other columns are dropped."""
+    both = arrived.select(*DAY_KEYS, *SUMS).unionByName(stored.select(*DAY_KEYS, *SUMS))
     # Both sides have one row per day already, so one shuffle serves this and the windows that follow.
-    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*sums, F.bool_or("is_changed").alias("is_changed"))
+    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def days_from_sums(sums: DataFrame, *keep: str) -> DataFrame:

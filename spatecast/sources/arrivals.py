@@ -7,7 +7,7 @@ latest intake took those from ``since`` on. Stamps are in microseconds.
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEDGER_SCHEMA = "file string, modified_at timestamp_ltz, since bigint, until bigint"
@@ -24,9 +24,9 @@ def _modified_at() -> Column:
     return F.col("_metadata.file_modification_time")
 
 
-def list_files(rows: DataFrame) -> DataFrame:
-    """The files that ``rows`` are read from. A file that has been rewritten counts as another one."""
-    return rows.select(_file(), _modified_at().alias("modified_at")).distinct()
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of the table at ``path``, none of which is opened. A rewritten file counts as another one."""
+    return spark.read.format("binaryFile").load(path).select(_file(), _modified_at().alias("modified_at"))
 
 
 def plan_intake(files: DataFrame, ledger: DataFrame, landed_before: datetime | None) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files land.
 
-No row is ever too late, so there are no watermarks. Each job handles the files that have landed and
-returns its table. Run again with the same ``out_dir``, it carries on from its checkpoint.
+No row is ever too late: what has left a stream's state is looked up in its stored table. Each job handles the
+files that have landed and returns its table. Run again with the same ``out_dir``, it carries on from its checkpoint.
 """

@@ -1,12 +1,14 @@
 """Streams of gauge lines and gauge files."""
 
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatecast.functions.windows import oldest_first
-from spatecast.operators import floods, gauge, merging
+from spatecast.operators import floods, merging
 from spatecast.operators.features import MEMORY, add_features
 from spatecast.plans.uploads import upload_days
 from spatecast.runtime import materialize
@@ -14,22 +16,31 @@ from spatecast.sinks.output import Output
 from spatecast.sources import uploads
 from spatecast.sources.tables import read_table, stream_table
 from spatecast.streaming.batches import FILES_PER_BATCH, consume, merge_winners
+from spatecast.streaming.sums import store_batch, totals_and_readings
+
+USUAL_LATENESS = timedelta(days=45)
 
 _UPLOADED_DAYS = """watershed_id bigint, date date, wl_m double, precip_mm double, landed_at timestamp_ltz,
     upload_id bigint, versions bigint"""
 
 
 def stream_gauge_daily(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    lateness: timedelta = USUAL_LATENESS,
 ) -> DataFrame:
-    """Keep every day's level and rain current. Spark's state store holds the sums; only changes are written."""
+    """Keep every day's level and rain current, however late a reading comes.
+
+    A day stays in the stream's state for ``lateness``, which only decides how often the table must be looked up.
+    """
     output = Output(spark, out_dir)
-    readings = stream_table(spark, data_dir, "gauge_readings", files_per_batch)
-    days = gauge.reported_days(readings).drop("precip_was_filled")
-    table = output.table("live_gauge_days", merging.DAY_KEYS, days.schema)
-    # A replayed batch must be computed to rebuild the state. It yields the same totals, so it needs no label.
-    consume(days, output, "live_gauge_days", lambda changed, _: table.upsert(changed))
-    return table.read()
+    sums = totals_and_readings(stream_table(spark, data_dir, "gauge_readings", files_per_batch), lateness)
+    table = output.table("live_gauge_days", merging.DAY_KEYS, merging.days_from_sums(sums, *merging.SUMS).schema)
+    consume(sums, output, "live_gauge_days", partial(store_batch, table))
+    return table.read().select(*merging.DAY_KEYS, "wl_m", "precip_mm", "reading_count")
 
 
 def stream_gauge_uploads(
@@ -57,7 +68,7 @@ def _follow_latest_day(
 
     Only the days that can still matter are kept as state, so it does not grow with the record.
     """
-    state = output.table(f"{name}_days", ["watershed_id"], merging.day_sums(readings).schema)
+    state = output.table(f"{name}_days", ["watershed_id"], merging.DAY_SUMS_SCHEMA)
 
     def latest(sums: DataFrame) -> DataFrame:
         described = describe(merging.observed_from_sums(sums))
@@ -67,7 +78,7 @@ def _follow_latest_day(
 
     def apply(batch: DataFrame, label: str) -> None:
         sums = merging.add_sums(merging.day_sums(batch), state.read(matching=batch.select("watershed_id").distinct()))
-        current = materialize(merging.open_days(sums.drop("is_changed"), depth))
+        current = materialize(merging.open_days(sums, depth))
         table.upsert(latest(current), label)
         state.upsert(current, label)
 

@@ -20,19 +20,19 @@ def last_written(folder, table: str):
 
 
 def test_features_catch_up_through_any_cutoffs_and_a_crash(spark, awkward_dir, tmp_path, crash):
-    readings, output = Inputs(spark, awkward_dir).table("gauge_readings"), Output(spark, tmp_path)
+    data, output = Inputs(spark, awkward_dir), Output(spark, tmp_path)
     for cutoff in (datetime(2000, 1, 1, tzinfo=UTC), datetime(2026, 5, 1, tzinfo=UTC)):
-        features.refresh_features(readings, output, cutoff)
+        features.refresh_features(data, output, cutoff)
     with crash("daily_features"):
-        features.refresh_features(readings, output, datetime(2026, 6, 10, tzinfo=UTC))
+        features.refresh_features(data, output, datetime(2026, 6, 10, tzinfo=UTC))
     for _ in range(2):
-        table = features.refresh_features(readings, output)
+        table = features.refresh_features(data, output)
     assert_same_rows(table.read(), defined_rows("daily_features", awkward_dir))
 
 
 def test_files_that_land_later_count_whatever_their_stamps(spark, tmp_path, crash):
     def refresh():
-        return features.refresh_features(Inputs(spark, data_dir).table("gauge_readings"), Output(spark, tmp_path))
+        return features.refresh_features(Inputs(spark, data_dir), Output(spark, tmp_path))
 
     data_dir = land(tmp_path / "data", gauge_readings=river(1, 40))
     refresh()
