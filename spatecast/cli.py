@@ -1,4 +1,4 @@
-"""The command line: ``python -m spatecast list | import | fetch | run | superseded``."""
+"""The command line: ``python -m spatecast list | import | ingest | fetch | run | superseded``."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from spatecast.catalog import jobs
 from spatecast.models.forest import ForestSettings
 from spatecast.models.recurrent import NetworkSettings
+from spatecast.plans.csv_folder import ingest_csv_folder
 from spatecast.plans.inputs import InputRefused, Inputs
 from spatecast.plans.landing import import_files
 from spatecast.plans.weather import fetch_weather
@@ -43,6 +44,10 @@ def _import(options: argparse.Namespace) -> None:
         refused.show(truncate=False)
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    ingest_csv_folder(build_session(), options.folder, out_dir=options.out)
+
+
 def _fetch(options: argparse.Namespace) -> None:
     service = WeatherService(options.forecast_url, options.archive_url, options.connections)
     fetched = fetch_weather(Inputs(build_session(), options.data, options.run_at), service)
@@ -85,6 +90,11 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("--data", required=True, help="a new folder for the raw tables")
     loader.set_defaults(action=_import)
 
+    ingester = commands.add_parser("ingest", help="clean a folder of gauge and climate files into one daily table")
+    ingester.add_argument("--folder", required=True, help="holds gauge_<upload>_<watershed>.csv and the like")
+    ingester.add_argument("--out", required=True, help="the folder for results; a rerun replaces them")
+    ingester.set_defaults(action=_ingest)
+
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--data", required=True, help="the folder of raw tables")
     dated.add_argument("--run-at", type=_instant, default=datetime.now(UTC), help="ISO run instant (default: now)")

@@ -97,15 +97,20 @@ def _check_from_tasks(spark: SparkSession, uri: str, folder: SharedFolder) -> No
         files.delete(probe, False)
 
 
+def readable_folder(spark: SparkSession, path: str) -> SharedFolder:
+    """An existing folder that the tasks only read. Nothing is written to it, not even to try it."""
+    uri = hadoop_path(spark, path)[1].toString()
+    return folder_from_settings(uri, {} if uri.startswith("file:") else _storage_settings(spark))
+
+
 def shared_folder(spark: SparkSession, path: str) -> SharedFolder:
     """Make the folder ``path`` if need be, and raise ``FolderUnreachable`` unless the tasks can open it."""
     files, qualified = hadoop_path(spark, path)
     files.mkdirs(qualified)
     uri = qualified.toString()
-    is_mounted = uri.startswith("file:")
     try:
-        folder = folder_from_settings(uri, {} if is_mounted else _storage_settings(spark))
-        if not (is_mounted and is_local(spark)):
+        folder = readable_folder(spark, uri)
+        if not (uri.startswith("file:") and is_local(spark)):
             _check_from_tasks(spark, uri, folder)
     except (OSError, PythonException) as error:
         raise FolderUnreachable(f"Tasks cannot open {uri}. Choose a folder that all executors share.") from error

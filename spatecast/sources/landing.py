@@ -7,19 +7,23 @@
     <slug>/gauge*.csv                    the gauge record
     <slug>/correction*.csv               gauge files that replace single days
     <slug>/historical*.csv, future*.csv  climate extracts
+    <slug>/upload_historical*.csv, ...   climate files to be kept whole, and not loaded yet
     <slug>/archive*.json, forecast*.json weather answers
     <slug>/boundary.geojson, boundary.kml, polygon.shp, outlet.shp
 
 Only the first file is required. A file's modification time counts as the time at which it landed.
+Gauge records and climate extracts may be of any size. Each other file becomes a single row.
 """
 
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatecast.runtime import materialize
 from spatecast.sources import uploads
+from spatecast.sources.csv_files import CsvFiles, refusals
 from spatecast.sources.tables import SCHEMAS
 
 _BOUNDARY_KINDS = {
@@ -73,25 +77,32 @@ def landed_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
     """The raw tables by name, and the gauge records and climate extracts that had to be refused."""
     watersheds = spark.read.json(f"{folder}/watersheds.json", SCHEMAS["watersheds"], multiLine=True, mode="FAILFAST")
 
-    def csv_files(*prefixes: str) -> DataFrame:
-        texts = _texts(folder, watersheds, prefixes, "csv")
+    def whole_files(*prefixes: str) -> DataFrame:
+        texts = _texts(folder, watersheds, prefixes, "csv").withColumn("prefix", F.substring_index("prefix", "_", -1))
         return texts.withColumnsRenamed({"id": "upload_id", "prefix": "climate_period", "text": "csv_text"})
 
-    climate_files = csv_files("historical", "future")
-    gauges, climate = uploads.inspect_gauge_files(csv_files("gauge")), uploads.inspect_climate_files(climate_files)
+    def records(prefixes: tuple[str, ...], layout: dict[str, Column]) -> tuple[CsvFiles, DataFrame]:
+        plain = CsvFiles(spark, folder, f"{_any_of(prefixes)}*.csv")
+        path_parts = F.split("path", "/")
+        period = F.regexp_extract(F.element_at(path_parts, -1), f"^({'|'.join(prefixes)})", 1)
+        files = plain.headers().withColumns({"slug": F.get(F.reverse(path_parts), 1), "climate_period": period})
+        return plain, materialize(files.join(watersheds.select("slug", "watershed_id"), "slug").withColumns(layout))
+
+    gauge_text, gauges = records(("gauge",), uploads.gauge_layout())
+    climate_text, climate = records(("historical", "future"), uploads.climate_layout())
     answers = _texts(folder, watersheds, ("archive", "forecast"), "json")
     outlines = _files(folder, watersheds, _any_of(_BOUNDARY_KINDS)).replace(_BOUNDARY_KINDS, subset=["name"])
     tables = {
         "watersheds": watersheds,
         "rain_scenarios": _scenarios(spark, folder),
         "job_runs": spark.createDataFrame([], SCHEMAS["job_runs"]),
-        "gauge_readings": uploads.file_readings(gauges, uploads.GAUGE_COLUMNS, "watershed_id", "landed_at"),
-        "gauge_uploads": csv_files("correction").drop("climate_period"),
-        "climate_readings": uploads.file_readings(climate, uploads.CLIMATE_COLUMNS, "watershed_id", "climate_period"),
-        "climate_uploads": climate_files,
+        "gauge_readings": gauge_text.readings(gauges, uploads.GAUGE_COLUMNS, "watershed_id", "landed_at"),
+        "gauge_uploads": whole_files("correction").drop("climate_period"),
+        "climate_readings": climate_text.readings(climate, uploads.CLIMATE_COLUMNS, "watershed_id", "climate_period"),
+        "climate_uploads": whole_files("upload_historical", "upload_future"),
         "weather_responses": answers.toDF("response_id", "watershed_id", "endpoint", "fetched_at", "payload"),
         "boundary_files": outlines.selectExpr(
             "id AS file_id", "watershed_id", "name AS file_kind", "content AS file_bytes"
         ),
     }
-    return tables, uploads.refused_files(gauges).unionByName(uploads.refused_files(climate))
+    return tables, refusals(gauges.unionByName(climate), "watershed_id")

@@ -1,7 +1,7 @@
-"""Whole CSV files stored as text, each with a header of its own.
+"""CSV files that each have a header of their own.
 
-Spark's CSV reader takes one schema for all files. Here every file's columns are located from its
-own header, as list positions, and its lines are then split in the same task.
+Spark's CSV reader takes one schema for all files. Here every file's columns are located from its own header, as
+list positions. The files in this module are stored whole, as text in a table; ``csv_files`` reads plain ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,6 @@ from spatecast.functions.parsing import ascii_lower, csv_fields, csv_lines
 GAUGE_COLUMNS = {"date": "reading_date", "daily_water_level_m": "daily_water_level_m", "precip_mm": "precip_mm"}
 CLIMATE_COLUMNS = {"date": "reading_date", "precip_mm_day": "precip_mm_day", "tmean_C": "tmean_c"}
 
-_ACCEPTED = ["named", "positional"]
 # White space of any kind at either end, including tabs and no-break spaces.
 _PADDING = r"(?U)\A\s+|\s+\z"
 
@@ -34,12 +33,12 @@ def _positions(header: Column, columns: dict[str, str]) -> Column:
     return F.array(*(F.array_position(header, name) for name in columns)).cast("array<int>")
 
 
-def _status_without_header() -> Column:
-    return F.when(F.isnull("lines"), "missing").when(F.isnull("header"), "empty")
+def _status_without_header(is_missing: Column) -> Column:
+    return F.when(is_missing, "missing").when(F.isnull("header"), "empty")
 
 
-def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``status``: ``named``, ``positional``, or the reason to refuse it.
+def gauge_layout(is_missing: Column | bool = False) -> dict[str, Column]:
+    """From a file's ``header``, its ``status``: ``named``, ``positional``, or the reason to refuse it.
 
     Names match in any case and padding. Without all three, the first three columns are used.
     """
@@ -47,30 +46,42 @@ def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
     by_name = _positions(names, GAUGE_COLUMNS)
     lacks_a_name = F.array_contains(by_name, 0)
     status = (
-        _status_without_header()
+        _status_without_header(F.lit(is_missing))
         .when(F.col("header_fields") < len(GAUGE_COLUMNS), "too_few_columns")
         .when(lacks_a_name, "positional")
         .otherwise("named")
     )
-    return _with_header(uploads).withColumns(
-        {
-            "status": status,
-            "missing_names": F.array().cast("array<string>"),
-            "positions": F.when(lacks_a_name, F.lit([1, 2, 3])).otherwise(by_name),
-        }
-    )
+    return {
+        "status": status,
+        "missing_names": F.array().cast("array<string>"),
+        "positions": F.when(lacks_a_name, F.lit([1, 2, 3])).otherwise(by_name),
+    }
 
 
-def inspect_climate_files(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``status``: ``named``, or the reason to refuse it. Names must match exactly."""
+def climate_layout(is_missing: Column | bool = False) -> dict[str, Column]:
+    """From a file's ``header``, its ``status``: ``named``, or the reason to refuse it. Names must match exactly."""
     absent = F.array_except(F.lit(list(CLIMATE_COLUMNS)), "header")
-    return _with_header(uploads).withColumns(
-        {
-            "status": _status_without_header().when(F.size(absent) > 0, "missing_columns").otherwise("named"),
-            "missing_names": F.coalesce(absent, F.array()),
-            "positions": _positions(F.col("header"), CLIMATE_COLUMNS),
-        }
-    )
+    status = _status_without_header(F.lit(is_missing)).when(F.size(absent) > 0, "missing_columns").otherwise("named")
+    return {
+        "status": status,
+        "missing_names": F.coalesce(absent, F.array()),
+        "positions": _positions(F.col("header"), CLIMATE_COLUMNS),
+    }
+
+
+def inspect_gauge_files(uploads: DataFrame) -> DataFrame:
+    """Add the ``gauge_layout`` of each stored file."""
+    return _with_header(uploads).withColumns(gauge_layout(is_missing=F.isnull("lines")))
+
+
+def inspect_climate_files(uploads: DataFrame) -> DataFrame:
+    """Add the ``climate_layout`` of each stored file."""
+    return _with_header(uploads).withColumns(climate_layout(is_missing=F.isnull("lines")))
+
+
+def is_accepted() -> Column:
+    """Whether the ``status`` of a file lets it be read."""
+    return F.col("status").isin("named", "positional")
 
 
 def header_report(files: DataFrame) -> DataFrame:
@@ -80,17 +91,18 @@ def header_report(files: DataFrame) -> DataFrame:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The inspected files that cannot be read, with the reason."""
-    return header_report(files.where(~F.col("status").isin(_ACCEPTED)))
+    return header_report(files.where(~is_accepted()))
 
 
-def file_readings(files: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
-    """The data lines of the accepted files as untyped readings. Fields that a short line lacks are null."""
+def line_readings(lines: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
+    """Each ``line`` as an untyped reading, by the ``positions`` of its file. Fields that it lacks are null."""
     picked = (
         F.try_element_at("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(columns.values())
     )
-    return (
-        files.where(F.col("status").isin(_ACCEPTED))
-        .select(*keep, "positions", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-        .select(*keep, "positions", computed_once(fields=csv_fields(F.col("line"))))
-        .select(*keep, *picked)
-    )
+    return lines.select(*keep, "positions", computed_once(fields=csv_fields(F.col("line")))).select(*keep, *picked)
+
+
+def file_readings(files: DataFrame, columns: dict[str, str], *keep: str) -> DataFrame:
+    """The data lines of the accepted files as untyped readings."""
+    data_lines = F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
+    return line_readings(files.where(is_accepted()).select(*keep, "positions", data_lines), columns, *keep)
