@@ -153,16 +153,21 @@ def first_row(group: pa.Table, *columns: str) -> dict:
     return {name: group[name][0].as_py() for name in columns}
 
 
-def fit_each(prepared: DataFrame, fit: Callable[..., dict], schema: str, *keys: str) -> DataFrame:
-    """Call ``fit(record, **keys)`` once per watershed and ``keys``. Each call gives one row of ``schema``."""
+def reduce_each(prepared: DataFrame, reduce: Callable[..., dict], schema: str, *keys: str) -> DataFrame:
+    """Call ``reduce(group, **keys)`` once per watershed and ``keys``. Each call gives one row of ``schema``."""
     result_type = StructType([*prepared.select("watershed_id", *keys).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(result_type)
 
-    def fit_group(group: pa.Table) -> pa.Table:
-        fitted = fit(Record.of(group), **first_row(group, *keys))
-        return pa.Table.from_pylist([first_row(group, "watershed_id", *keys) | fitted], arrow_schema)
+    def reduce_group(group: pa.Table) -> pa.Table:
+        reduced = reduce(group, **first_row(group, *keys))
+        return pa.Table.from_pylist([first_row(group, "watershed_id", *keys) | reduced], arrow_schema)
+
+    return grouped(prepared, *keys).applyInArrow(reduce_group, result_type)
 
-    return grouped(prepared, *keys).applyInArrow(fit_group, result_type)
+
+def fit_each(prepared: DataFrame, fit: Callable[..., dict], schema: str, *keys: str) -> DataFrame:
+    """Call ``fit(record, **keys)`` once per watershed and ``keys``. Each call gives one row of ``schema``."""
+    return reduce_each(prepared, lambda group, **identity: fit(Record.of(group), **identity), schema, *keys)
 
 
 def holdout_rows(fitted: DataFrame, *keep: str) -> DataFrame:

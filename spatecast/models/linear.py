@@ -4,6 +4,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from spatecast.models.groups import (
     fit_each,
     for_models,
     holdout_rows,
+    reduce_each,
     sequences,
     task_rows,
 )
+from spatecast.models.moments import Moments
 from spatecast.models.recursion import (
     LEVEL_TAPS,
     RAIN_TAPS,
@@ -37,9 +40,9 @@ from spatecast.settings import HORIZON_DAYS, SEQUENCE_STEPS
 PENALTY = 1.0
 
 _BLOCK_ROWS = 4096
-_MODEL_SCHEMA = f"""intercept double, centers array<double>, scales array<double>, weights array<double>,
-    constant double, rain_weights array<double>, level_weights array<double>, season_weights array<double>,
-    last_train_level double, {HOLDOUT_SCHEMA}"""
+_TERMS_SCHEMA = """intercept double, centers array<double>, scales array<double>, weights array<double>,
+    constant double, rain_weights array<double>, level_weights array<double>, season_weights array<double>"""
+_MODEL_SCHEMA = f"{_TERMS_SCHEMA}, last_train_level double, {HOLDOUT_SCHEMA}"
 
 
 def _ridge(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
@@ -54,10 +57,7 @@ def _ridge(inputs: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
     return weights, float(mean_target - np.vdot(mean_input, weights))
 
 
-def _fit(record: Record) -> dict:
-    scaler = Scaler.of(record.features[record.train])
-    scaled = scaler.apply(record.features)
-    weights, intercept = _ridge(scaled[record.train], record.levels[record.train])
+def _terms(scaler: Scaler, weights: np.ndarray, intercept: float) -> dict:
     per_unit = weights / scaler.scale
     return {
         "intercept": intercept,
@@ -68,11 +68,37 @@ def _fit(record: Record) -> dict:
         "rain_weights": RAIN_TAPS @ per_unit,
         "level_weights": LEVEL_TAPS @ per_unit,
         "season_weights": per_unit[SEASONAL],
+    }
+
+
+def _fit(record: Record) -> dict:
+    scaler = Scaler.of(record.features[record.train])
+    scaled = scaler.apply(record.features)
+    weights, intercept = _ridge(scaled[record.train], record.levels[record.train])
+    return {
+        **_terms(scaler, weights, intercept),
         "last_train_level": record.levels[record.train_rows - 1],
         **record.holdout(scaled[record.test] @ weights + intercept),
     }
 
 
+def _solve(pieces: pa.Table) -> dict:
+    moments = Moments.merged(pieces)
+    scaler = moments.feature_scaler
+    gram = moments.products[:-1, :-1] / np.outer(scaler.scale, scaler.scale)
+    weights = np.linalg.solve(gram + PENALTY * np.eye(len(gram)), moments.products[:-1, -1] / scaler.scale)
+    extent = {"fitted_rows": moments.row_count, "fitted_through": pc.max(pieces["last_date"]).as_py()}
+    return _terms(scaler, weights, moments.means[-1]) | extent
+
+
+def fit_from_moments(pieces: DataFrame) -> DataFrame:
+    """Each watershed's model on all the rows that its ``pieces`` summarise, without going back to those rows.
+
+    It has the terms of ``fit_models``, and the number of ``fitted_rows`` up to the date ``fitted_through``.
+    """
+    return reduce_each(pieces, _solve, f"{_TERMS_SCHEMA}, fitted_rows bigint, fitted_through date")
+
+
 def fit_models(rows: DataFrame) -> DataFrame:
     """One model per watershed with training rows, together with its holdout estimates.
 
@@ -92,15 +118,22 @@ def evaluate_and_refit(rows: DataFrame) -> DataFrame:
     return fit_each(task_rows(rows.where("train_rows > 0")), fit_twice, _MODEL_SCHEMA)
 
 
-def model_terms(models: DataFrame) -> DataFrame:
-    """One row per feature, and one for the intercept."""
-    terms = F.arrays_zip(
-        F.array_append(feature_names(), "intercept"),
-        F.array_append("centers", 0.0),
-        F.array_append("scales", 1.0),
-        F.array_append("weights", F.col("intercept")),
-    )
-    return models.select("watershed_id", F.inline(terms).alias("term", "center", "scale", "weight"))
+def term_weights() -> Column:
+    """A model's weights, followed by its intercept."""
+    return F.array_append("weights", F.col("intercept"))
+
+
+def model_terms(models: DataFrame, *keep: str, **lists: Column) -> DataFrame:
+    """One row per feature, and one for the intercept. Each of ``lists``, unless null, adds a value per term."""
+    terms = {
+        "term": F.array_append(feature_names(), "intercept"),
+        "center": F.array_append("centers", 0.0),
+        "scale": F.array_append("scales", 1.0),
+        "weight": term_weights(),
+    }
+    further = (F.coalesce(values, F.array()) for values in lists.values())
+    listed = F.inline(F.arrays_zip(*terms.values(), *further)).alias(*terms, *lists)
+    return models.select("watershed_id", *keep, listed).select("watershed_id", *terms, *keep, *lists)
 
 
 def _next_day(state: Column, todays_rain: Column) -> Column:

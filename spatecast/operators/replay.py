@@ -1,18 +1,26 @@
 """Past run days as they stood then, and how their forecasts turned out.
 
 A watershed on a run day is given the pair of both as its ``watershed_id``. The operators and models only group
-and join by that column, so they then serve all run days at once, in one plan.
+and join by that column, so they then serve all run days at once, in one plan. Nearly all of a record is the same on
+every run day, so only the stretches that later readings revise are copied for each.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatecast.functions.dates import run_zone_date
+from spatecast.functions.dates import day_start, run_zone_date
 from spatecast.functions.stages import STAGES
-from spatecast.operators.merging import DAY_KEYS, day_sums, days_from_sums
+from spatecast.functions.windows import oldest_first
+from spatecast.operators.features import MEMORY, add_features, complete_rows
+from spatecast.operators.joins import join_by_watershed
+from spatecast.operators.merging import DAY_KEYS, SUMS, day_sums, days_from_sums, observed_from_sums
+from spatecast.operators.records import LEVEL_TAIL, RAIN_TAIL, gauge_records
+from spatecast.runtime import spread
+
+_WHOLE = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 def _listed(days: Sequence[date]) -> Column:
@@ -34,15 +42,56 @@ def unpaired(rows: DataFrame) -> DataFrame:
     return rows.select("watershed_id.*", *(name for name in rows.columns if name != "watershed_id"))
 
 
-def days_as_known(readings: DataFrame, run_days: Sequence[date]) -> DataFrame:
-    """For each ``run_date``, the level and rain of every day by the readings that had landed by its end.
+def arrival_sums(readings: DataFrame, first: date, last: date) -> DataFrame:
+    """Day sums by the day ``known_from`` on which their readings had landed, for run days from ``first`` to ``last``.
 
-    The readings are parsed and summed once, by the day of their arrival. Only those sums are copied.
+    ``is_open`` marks the days whose features can differ between those run days. ``is_copied`` marks the days that
+    each run day needs: the open ones, those they look back on, and the end of the record, where forecasts start.
     """
-    sums = day_sums(readings.withColumn("landed_on", run_zone_date("landed_at")), "landed_on")
-    known = on_each(sums, run_days).where("landed_on <= run_date")
-    totals = (F.sum(name).alias(name) for name in ("level_sum", "level_count", "rain_sum"))
-    return days_from_sums(known.groupBy("run_date", *DAY_KEYS).agg(*totals), "run_date")
+    landed = readings.where(F.col("landed_at") < F.lit(day_start(last + timedelta(days=1))))
+    known_from = F.greatest(run_zone_date("landed_at"), F.lit(first))
+    sums = day_sums(landed.withColumn("known_from", known_from), "known_from")
+    # Distances are counted in the days observed from the first. Later run days can only find more in between.
+    step, is_revision = F.col("step"), F.col("is_revision")
+    by_step = Window.partitionBy("watershed_id").orderBy(step)
+    is_at_end = F.max(step).over(by_step.rowsBetween(*_WHOLE)) - step < max(RAIN_TAIL, LEVEL_TAIL)
+    flags = {
+        "is_open": F.max(is_revision).over(by_step.rangeBetween(-MEMORY, 0)),
+        "is_copied": F.max(is_revision).over(by_step.rangeBetween(-MEMORY, MEMORY)) | is_at_end,
+    }
+    return (
+        spread(sums, "watershed_id")
+        .withColumn("is_revision", F.col("known_from") > F.lit(first))
+        .withColumn("step", F.count_if(~is_revision & (F.col("level_count") > 0)).over(oldest_first()))
+        .withColumns(flags)
+        .drop("step")
+    )
+
+
+def copied_days(sums: DataFrame, run_days: Sequence[date]) -> DataFrame:
+    """For each watershed and run day, the level and rain of the copied days by the readings that had landed."""
+    known = on_each(sums.where("is_copied"), run_days).where("known_from <= run_date")
+    totals = known.groupBy("run_date", *DAY_KEYS, "is_open").agg(*(F.sum(name).alias(name) for name in SUMS))
+    return paired(days_from_sums(totals, "run_date", "is_open"))
+
+
+def records_as_known(sums: DataFrame, copied: DataFrame, run_days: Sequence[date]) -> DataFrame:
+    """Each watershed's record on each run day. The days that were not copied only add to its ``observed_days``."""
+    others = sums.where("NOT is_copied AND level_count > 0").groupBy("watershed_id").agg(F.count("*").alias("others"))
+    records = join_by_watershed(gauge_records(copied), paired(on_each(others, run_days)), "left")
+    counted = records.withColumn("observed_days", F.col("observed_days") + F.zeroifnull("others"))
+    return counted.drop("others", "first_observed")
+
+
+def settled_rows(sums: DataFrame) -> DataFrame:
+    """The model rows that are the same on all run days."""
+    observed = observed_from_sums(sums.where("NOT is_revision"), "is_open")
+    return complete_rows(add_features(observed)).where("NOT is_open")
+
+
+def open_rows(copied: DataFrame) -> DataFrame:
+    """The other model rows of each watershed and run day."""
+    return complete_rows(add_features(copied.where("wl_m IS NOT NULL"))).where("is_open")
 
 
 def verification(archive: DataFrame, observed: DataFrame) -> DataFrame:

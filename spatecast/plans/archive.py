@@ -3,36 +3,76 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.functions.dates import run_zone_date
-from spatecast.models import linear
-from spatecast.operators import floods, horizon, rain, records, replay, splits
+from spatecast.functions.dates import day_start, run_zone_date
+from spatecast.functions.parsing import date_sort_key
+from spatecast.models import linear, moments
+from spatecast.operators import floods, gauge, horizon, rain, readiness, replay, splits
 from spatecast.operators.joins import join_by_watershed
+from spatecast.operators.merging import DAY_KEYS
 from spatecast.plans.inputs import Inputs
+from spatecast.runtime import concurrently, materialize, materialize_bucketed, short_lived_copies, spread
 from spatecast.sinks.output import Output
+from spatecast.sinks.tables import StoredTable
 from spatecast.sources.weather import parse_responses
 
 _KEYS = ["watershed_id", "run_date"]
+_ARCHIVE = """run_date date, watershed_id bigint, date date, forecast_day int, forecast_precip_mm double,
+    predicted_wl_m double, water_level_stage string, last_observed date, last_wl_m double, fitted_rows bigint,
+    status string"""
+_STAMPS = "run_date date, stamp string"
 
 
-def _as_known(data: Inputs, run_days: Sequence[date]) -> Inputs:
-    """Inputs in which each watershed on each run day counts as a watershed of its own."""
-    past = Inputs(data.spark, data.data_dir)
-    past.gauge_days = replay.paired(replay.days_as_known(data.table("gauge_readings"), run_days))
-    responses = data.documents("weather_responses").where(run_zone_date("fetched_at").isin(list(run_days)))
-    past.basin_rain = replay.paired(rain.merged_basin_rain(rain.latest_answers(parse_responses(responses), "run_date")))
-    known = records.gauge_records(past.share("gauge_days", "basin_rain").gauge_days)
-    watersheds = replay.paired(replay.on_each(data.watersheds, run_days))
-    past.windows = horizon.forecast_windows(watersheds, known, F.col("watershed_id.run_date"))
-    return past.share("assessed")
+def _checksums(rows: DataFrame, day: Column) -> dict[date, int]:
+    """Per day, a sum that changes with any of its rows. The calendar bounds what is collected."""
+    totals = rows.groupBy(day).agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).dropna()
+    return {day: int(total) for day, total in totals.collect()}
+
+
+def _input_stamps(data: Inputs, run_days: Sequence[date] | None) -> dict[date, str]:
+    """For each run day, a stamp of all that its forecasts rest on. No text is parsed, and no payload read."""
+    configured, landed, fetched = concurrently(
+        data.spark,
+        lambda: _checksums(data.watersheds, F.lit(data.today)),
+        lambda: _checksums(data.table("gauge_readings"), run_zone_date("landed_at")),
+        lambda: _checksums(data.table("weather_responses").drop("payload"), run_zone_date("fetched_at")),
+    )
+
+    def stamp(run_day: date) -> str:
+        known = sum(total for day, total in landed.items() if day <= run_day)
+        return f"{sum(configured.values())} {known} {fetched.get(run_day)}"
+
+    return {day: stamp(day) for day in (fetched if run_days is None else run_days)}
+
+
+def _basin_rain(data: Inputs, run_days: Sequence[date]) -> DataFrame:
+    # Only the first condition reaches the files.
+    is_wanted = (F.col("fetched_at") >= F.lit(day_start(min(run_days)))) & run_zone_date("fetched_at").isin(run_days)
+    answers = rain.latest_answers(parse_responses(data.documents("weather_responses").where(is_wanted)), "run_date")
+    return replay.paired(rain.merged_basin_rain(answers))
 
 
-def _forecasts_and_refusals(past: Inputs) -> DataFrame:
-    """A refused watershed has a single row with its ``status``, which displaces any forecast stored for that day."""
-    days = linear.forecast(linear.fit_models(splits.without_holdout(past.ready_rows)), past.ready).drop("scenario")
-    starts = past.assessed.select(
+def _forecasts_and_refusals(data: Inputs, run_days: Sequence[date]) -> DataFrame:
+    """A refused watershed has a single row with its ``status``, which displaces any forecast stored for that day.
+
+    The settled part of a record is summarised once. Each run day adds the moments of its few other rows.
+    """
+    arrivals = replay.arrival_sums(data.table("gauge_readings"), min(run_days), max(run_days))
+    sums, basin_rain = materialize_bucketed(arrivals, *DAY_KEYS), _basin_rain(data, run_days)
+    copied = materialize_bucketed(replay.copied_days(sums, run_days), *DAY_KEYS)
+    watersheds = replay.paired(replay.on_each(data.watersheds, run_days))
+    records = replay.records_as_known(sums, copied, run_days)
+    windows = horizon.forecast_windows(watersheds, records, F.col("watershed_id.run_date"))
+    assessed = materialize(readiness.assess(windows, basin_rain))
+    ready = assessed.where("status = 'ok'")
+
+    settled = replay.paired(replay.on_each(moments.summarise(replay.settled_rows(sums)), run_days))
+    pieces = settled.unionByName(moments.summarise(replay.open_rows(copied))).join(ready, "watershed_id", "left_semi")
+    days = linear.forecast(linear.fit_from_moments(spread(pieces, "watershed_id")), ready).drop("scenario")
+    starts = assessed.select(
         "watershed_id",
         "last_observed",
         F.try_element_at("level_tail", F.lit(-1)).alias("last_wl_m"),
@@ -42,32 +82,47 @@ def _forecasts_and_refusals(past: Inputs) -> DataFrame:
     return replay.unpaired(join_by_watershed(days, starts, "right"))
 
 
+def _replay(data: Inputs, archive: StoredTable, stamps: DataFrame, run_days: list[date]) -> None:
+    with short_lived_copies():
+        rows = _forecasts_and_refusals(data, run_days)
+        if archive.label is not None:
+            replayed = archive.read(stamps.select("run_date")).select(*_KEYS).distinct()
+            dropped = replayed.join(data.watersheds, "watershed_id", "left_anti")
+            rows = rows.unionByName(dropped.withColumn("status", F.lit("not_configured")), allowMissingColumns=True)
+        archive.upsert(rows)
+
+
 def forecast_archive_replay(
     spark: SparkSession, data_dir: str, *, run_days: Sequence[date] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the linear forecast of past run days from what was known on each, and return the whole archive.
 
-    ``run_days`` are by default all days on which weather was fetched. The archive keeps the rows of other
-    days, and each day's refused watersheds are reported.
+    Run days are the days on which weather was fetched. Only those that the archive lacks, or whose inputs have
+    changed since, are computed; or else exactly ``run_days``. Each day's refused watersheds are reported.
     """
     data, output = Inputs(spark, data_dir), Output(spark, out_dir)
-    if run_days is None:
-        fetch_days = data.table("weather_responses").select(run_zone_date("fetched_at")).dropna().distinct()
-        run_days = [day for (day,) in fetch_days.collect()]
-    rows, archive = _forecasts_and_refusals(_as_known(data, run_days)), output.table("forecast_archive", _KEYS)
-    if archive.label is not None:
-        replayed = archive.read().where(F.col("run_date").isin(list(run_days))).select(*_KEYS).distinct()
-        dropped = replayed.join(data.watersheds, "watershed_id", "left_anti")
-        rows = rows.unionByName(dropped.withColumn("status", F.lit("not_configured")), allowMissingColumns=True)
-    archive.upsert(rows)
+    archive = output.table("forecast_archive", _KEYS, _ARCHIVE, period="month")
+    # Written after the archive, so a day that was cut short is computed again.
+    finished = output.table("forecast_archive_days", ["run_date"], _STAMPS)
+    current = dict(finished.read().collect()) if run_days is None else {}
+    due = {day: stamp for day, stamp in _input_stamps(data, run_days).items() if current.get(day) != stamp}
+    if due:
+        stamps = spark.createDataFrame(pa.table({"run_date": list(due), "stamp": list(due.values())}))
+        _replay(data, archive, stamps, list(due))
+        finished.upsert(stamps)
     stored = archive.read()
     output.report("refused_on_run_days", stored.where("status != 'ok'").select("run_date", "watershed_id", "status"))
     return stored.where("status = 'ok'").drop("status")
 
 
 def forecast_verification(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Store how the forecasts of past run days compare with the levels observed since, by forecast day."""
+    """Store how the forecasts of past run days compare with the levels observed since, by forecast day.
+
+    An archive in ``out_dir`` is used as far as it is current.
+    """
     data, output = Inputs(spark, data_dir), Output(spark, out_dir)
     archive = forecast_archive_replay(spark, data_dir, out_dir=output.folder)
-    scores = replay.verification(archive, floods.classify_days(data.gauge_days, data.watersheds))
+    first_forecast = archive.agg(F.min("date").cast("string")).scalar()
+    recent = gauge.reported_days(data.table("gauge_readings").where(date_sort_key("reading_date") >= first_forecast))
+    scores = replay.verification(archive, floods.classify_days(recent, data.watersheds))
     return output.table("forecast_verification").replace(scores)
