@@ -22,11 +22,20 @@ def file_features(decoded: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def own_maps(files: DataFrame) -> DataFrame:
+    """The decoded GeoJSON files."""
+    return decode_geojson(files.where("file_kind = 'geojson'"))
+
+
+def fallback_maps(files: DataFrame) -> DataFrame:
+    """The decoded shapefiles of the watersheds without a GeoJSON file."""
+    shapefiles = files.where(F.col("file_kind").isin(*SHAPEFILE_KINDS))
+    return decode_shapefiles(shapefiles.join(files.where("file_kind = 'geojson'"), "watershed_id", "left_anti"))
+
+
 def decode_map_files(files: DataFrame) -> DataFrame:
     """Decode the files that make each watershed's map: its GeoJSON file if it has one, else its shapefiles."""
-    geojson = files.where("file_kind = 'geojson'")
-    shapefiles = files.where(F.col("file_kind").isin(*SHAPEFILE_KINDS)).join(geojson, "watershed_id", "left_anti")
-    return decode_geojson(geojson).unionByName(decode_shapefiles(shapefiles))
+    return own_maps(files).unionByName(fallback_maps(files))
 
 
 def malformed_files(decoded: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spatecast.functions.dates import month_name
 from spatecast.functions.lists import as_rows, sorted_list
 from spatecast.functions.parsing import date_sort_key, readable_date, readable_number
+from spatecast.operators.gauge import dated_days
 
 # The years that stand for each period in comparisons, both ends included.
 PERIOD_YEARS = {"historical": (1970, 2010), "future": (2026, 2100)}
@@ -39,8 +40,8 @@ def in_comparison_years(readings: DataFrame) -> DataFrame:
     return readings.where(past | future)
 
 
-def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
-    """Average the grid cells of each watershed, period and readable date."""
+def lines_by_day(readings: DataFrame, *keys: str) -> DataFrame:
+    """As ``daily_means``, with a ``line_count``. The lines without a readable date make a row with a null one."""
     return (
         readings.withColumns(
             {
@@ -54,11 +55,16 @@ def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
             F.avg("precip_mm_day").alias("precip_mm_day"),
             F.avg("tmean_c").alias("tmean_c"),
             F.count("date").alias("reading_count"),
+            F.count("*").alias("line_count"),
         )
-        .where("reading_count > 0")
     )
 
 
+def daily_means(readings: DataFrame, *keys: str) -> DataFrame:
+    """Average the grid cells of each watershed, period and readable date."""
+    return dated_days(lines_by_day(readings, *keys))
+
+
 def month_totals(days: DataFrame) -> DataFrame:
     """Sums and counts of the daily means per month. The yearly and the monthly summaries both follow from these."""
     return days.groupBy("watershed_id", "climate_period", F.trunc("date", "month").alias("month_start")).agg(

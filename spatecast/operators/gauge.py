@@ -35,8 +35,8 @@ def undated_lines(readings: DataFrame) -> DataFrame:
     return undated.groupBy("watershed_id").agg(F.count("*").alias("dropped_rows"))
 
 
-def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
-    """Mean level and summed rain per ``keys``, watershed and day. Days with a level are the *observed* days."""
+def lines_by_day(readings: DataFrame, *keys: str) -> DataFrame:
+    """As ``reported_days``, with a ``line_count``. The lines without a readable date make a row with a null one."""
     rain = F.sum("precip_mm")
     return (
         typed_readings(readings, *keys)
@@ -46,12 +46,22 @@ def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
             F.coalesce(rain, F.lit(0.0)).alias("precip_mm"),
             rain.isNull().alias("precip_was_filled"),
             F.count("date").alias("reading_count"),
+            F.count("*").alias("line_count"),
         )
-        # A filter on the date itself would be pushed to the scan and parse every date a second time.
-        .where("reading_count > 0")
     )
 
 
+def dated_days(grouped_lines: DataFrame) -> DataFrame:
+    """Drop the row of the lines without a date."""
+    # A filter on the date itself would be pushed to the scan and parse every date a second time.
+    return grouped_lines.where("reading_count > 0").drop("line_count")
+
+
+def reported_days(readings: DataFrame, *keys: str) -> DataFrame:
+    """Mean level and summed rain per ``keys``, watershed and day. Days with a level are the *observed* days."""
+    return dated_days(lines_by_day(readings, *keys))
+
+
 def observed_days(days: DataFrame) -> DataFrame:
     """The days with a level. Rain on other days is left out with them."""
     return days.where("wl_m IS NOT NULL").select("watershed_id", "date", "wl_m", "precip_mm")
