@@ -52,7 +52,8 @@ RAIN_TAPS = _taps(RAIN, RAIN_MEMORY, 0)
 LEVEL_TAPS = _taps(LEVEL, LEVEL_MEMORY, 1)
 
 
-def _seasons(dates: np.ndarray) -> np.ndarray:
+def seasons(dates: np.ndarray) -> np.ndarray:
+    """The seasonal features of each date."""
     day_of_year = (dates - dates.astype("datetime64[Y]")).astype(int) + 1
     angle = 2 * np.pi * day_of_year / DAYS_PER_YEAR
     return np.column_stack([np.sin(angle), np.cos(angle), dates.astype("datetime64[M]").astype(int) % 12 + 1])
@@ -68,7 +69,7 @@ def roll_forward(predict: Predictor, starts: pa.Table) -> np.ndarray:
     levels = np.hstack([known_levels, np.zeros_like(future_rain)])
 
     features = sliding_window_view(rain, len(RAIN_TAPS), axis=1) @ RAIN_TAPS
-    features[..., SEASONAL] = _seasons(np.append(known_dates[0], known_dates[0, -1] + np.arange(1, needed_days + 1)))
+    features[..., SEASONAL] = seasons(np.append(known_dates[0], known_dates[0, -1] + np.arange(1, needed_days + 1)))
     first_in_window = features.shape[1] - HORIZON_DAYS
     for row in range(features.shape[1]):
         features[:, row] += levels[:, row : row + LEVEL_MEMORY] @ LEVEL_TAPS

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import computed_once, sorted_list
-from spatecast.operators.features import add_features, feature_names, feature_vector
+from spatecast.operators.features import MEMORY, add_features, feature_names, feature_vector
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.splits import model_row_count, train_row_count
 from spatecast.settings import SEQUENCE_STEPS
@@ -81,6 +81,17 @@ def assess(windows: DataFrame, basin_rain: DataFrame) -> DataFrame:
     )
 
 
+def pooled_status() -> Column:
+    """As the ``status`` of an assessed watershed, for a model that needs no rows of it to learn from."""
+    lacks_own_rows = F.col("status").isin("no_model_rows", "too_few_sequences")
+    return (
+        F.when(~lacks_own_rows, F.col("status"))
+        .when(F.col("observed_days") < MEMORY, "too_few_days")
+        .when(F.exists("future_rain", F.isnull), "rain_missing")
+        .otherwise("ok")
+    )
+
+
 def validation_report(assessed: DataFrame) -> DataFrame:
     """Each configured watershed's status, and whether its rain rests on fewer points than configured."""
     return assessed.select("watershed_id", "observed_days", "status", "point_warning")

@@ -58,8 +58,12 @@ def with_sequences(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("train_rows") >= SEQUENCE_STEPS)
 
 
-def sequence_windows(rows: DataFrame) -> DataFrame:
-    """For each model row with enough predecessors, the feature vectors leading up to it, oldest first."""
+def sequence_windows(rows: DataFrame, *keep: str, vector: Column | None = None) -> DataFrame:
+    """For each model row with enough predecessors, the vectors leading up to it, oldest first.
+
+    A row's ``vector`` is by default its features.
+    """
+    vector = feature_vector() if vector is None else vector
     window, position, train_rows = oldest_first(), F.col("row_pos"), F.col("train_rows")
     role = (
         F.when(position >= train_rows, "test")
@@ -68,10 +72,10 @@ def sequence_windows(rows: DataFrame) -> DataFrame:
     )
     steps = (F.lag("vector", steps_back).over(window) for steps_back in reversed(range(SEQUENCE_STEPS)))
     return (
-        rows.select("watershed_id", "date", "wl_m", "row_pos", role.alias("role"), feature_vector().alias("vector"))
+        rows.select("watershed_id", "date", "wl_m", "row_pos", role.alias("role"), vector.alias("vector"), *keep)
         .withColumns({"start_date": F.lag("date", _LEAD_IN).over(window), "feature_steps": F.array(*steps)})
         .where(position >= _LEAD_IN)
-        .select("watershed_id", "date", "start_date", "role", "wl_m", "feature_steps")
+        .select("watershed_id", "date", "start_date", "role", "wl_m", "feature_steps", *keep)
     )
 
 
