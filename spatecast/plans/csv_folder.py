@@ -58,7 +58,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str, *, out_dir: str | None =
 
         keys = "upload_kind", "upload_id"
         gauge_days = gauge.fill_calendar(gauge.reported_days(readings("gauge", uploads.GAUGE_COLUMNS), *keys), *keys)
-        climate_days = climate.daily_means(readings("climate", uploads.CLIMATE_COLUMNS), *keys)
+        climate_days = climate.daily_means(readings("climate", uploads.CLIMATE_COLUMNS), *keys).drop("reading_count")
         days = stack([gauge_days, climate_days.withColumnRenamed("precip_mm_day", "precip_mm")])
         stored, _ = concurrently(
             spark,
