@@ -3,7 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.llm import near_duplicates, packing, pieces, quality, records, search, sharding, tokens, toxicity, warc
+from spatecast.llm import (
+    importance,
+    merkle,
+    mixing,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    records,
+    search,
+    sharding,
+    tokens,
+    toxicity,
+    warc,
+)
 from spatecast.llm.columns import content_digest, or_empty
 from spatecast.runtime import materialize, scratch_folder
 from spatecast.settings import DEFAULT_RUN_AT
@@ -13,10 +27,12 @@ BYTE_BPE_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 # What a stored document takes besides its text.
 _DOCUMENT_OVERHEAD_BYTES = 16
+# The sources of the mix get these weights in turn, and their size is counted in these words.
+_SOURCE_WEIGHTS, _WORD = (3, 1, 2), r"[^\x20\x09-\x0D]+"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``conversations``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``conversations``, ``embeddings``, ``pages`` and ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -120,3 +136,27 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 40) ->
     placed = sharding.shard_evenly(materialize(described), shards)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times the corpus, with at most two epochs."""
+    docs, size = corpus_table(spark, data_dir, "documents"), F.regexp_count(or_empty("text"), F.lit(_WORD))
+    sized = docs.select("doc_id", "source", size.cast("bigint").alias("size"))
+    mixed = mixing.mix_sources(sized, mixing.cyclic_weights(docs, _SOURCE_WEIGHTS))
+    of_source = (F.col("draws")[0][name].alias(name) for name in ("source_size", "target"))
+    return mixed.select("doc_id", "size", *of_source, "taken", "source")
+
+
+def audit_digests(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each of ``docs`` with its place in their manifest, a digest of its proof, and whether its ``copy`` is intact."""
+    audited = merkle.audit(merkle.build_manifest(docs), copy)
+    proof = F.sha2(F.array_join("proof.sibling", ""), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank in the quarter that is drawn by it."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    gains = importance.fit_gains(docs, corpus_table(spark, data_dir, "benchmark"))
+    drawn = importance.resample(importance.with_importance(docs, gains).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -22,22 +22,27 @@ _SLICE_BYTES = 2**20
 _ROW_BYTES = 1024
 
 
-def sliced_udf(
-    function: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = _SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function over strings, binaries or lists that hands ``function`` a slice of whole rows at a time.
+def row_slices(batches: Iterable[pa.Array], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """Batches of strings, binaries or lists, in slices of whole rows.
 
     Spark's batches can hold tens of megabytes of text, and the arrays derived from a text are many times
     its size. Small slices bound that memory and keep the arrays in the processor's cache.
     """
+    for batch in batches:
+        lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
+        for rows in slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, slice_bytes):
+            yield batch[rows]
+    # The worker may now lie idle while others of the same executor run.
+    pa.default_memory_pool().release_unused()
+
+
+def sliced_udf(
+    function: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = _SLICE_BYTES
+) -> Callable[[Column | str], Column]:
+    """A column function that hands ``function`` one of the ``row_slices`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch) if pa.types.is_nested(batch.type) else pc.binary_length(batch)
-            for rows in slices(lengths.fill_null(0).to_numpy() + _ROW_BYTES, slice_bytes):
-                yield function(batch[rows])
-        # The worker may now lie idle while others of the same executor run.
-        pa.default_memory_pool().release_unused()
+        return map(function, row_slices(batches, slice_bytes))
 
     return F.arrow_udf(apply, return_type)
 
