@@ -16,7 +16,7 @@ from spatecast.llm.arrays import binary_rows, count_distinct, mix
 from spatecast.llm.tasks import sliced_udf
 from spatecast.llm.tokens import TEXT_SLICE_BYTES, TokenEncoder, id_list
 from spatecast.operators.ordering import row_lot, with_running_total
-from spatecast.runtime import materialize
+from spatecast.runtime import TaskValue, materialize
 
 _KEY_BITS = 60
 
@@ -56,7 +56,7 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _encode_and_locate(docs: DataFrame, encoder: TokenEncoder, dimensions: int) -> DataFrame:
-    shared, bits = docs.sparkSession.sparkContext.broadcast(encoder), min(_KEY_BITS // dimensions, 30)
+    shared, bits = TaskValue(docs.sparkSession, encoder), min(_KEY_BITS // dimensions, 30)
 
     def locate(texts: pa.Array) -> pa.Array:
         ids, offsets = shared.value.encode(texts)
@@ -111,7 +111,10 @@ def pack_along_curve(
 
 
 def assemble_sequences(pieces: DataFrame, id_bytes: int, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its padded ``input_ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    ``pieces`` are those of ``pack_along_curve``, each once. Other columns are not kept, and no pieces give no rows.
+    """
     listed = pieces.withColumn("ids", id_list("ids", id_bytes))
     parts = listed.groupBy("sequence_id").agg(sorted_list("offset", "doc_id", "ids").alias("parts"))
     tokens = F.flatten("parts.ids")

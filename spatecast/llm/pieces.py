@@ -26,6 +26,7 @@ from spatecast.functions.lists import computed_once
 from spatecast.functions.naming import spare_name
 from spatecast.llm.arrays import binary_rows, distinct_chunks, flat_bytes, offsets_of, places, split_rows
 from spatecast.llm.tasks import sliced_udf
+from spatecast.runtime import TaskValue
 
 # Scores are whole multiples of this, so that their sums, and with them ties, are exact.
 _SCORE_UNIT = 2.0**-20
@@ -242,10 +243,13 @@ def with_segmentations(docs: DataFrame, model: PieceModel, n: int = 4, text: str
     Of equal scores, the longer last piece comes first. A text with fewer than ``n`` segmentations has them all, and
     a null or empty one has only the empty one. Repeated texts are segmented alike, other columns are kept,
     and an empty table stays empty.
+
+    Only with a unigram model is the best path the one that SentencePiece encodes. With a BPE model it nearly always
+    differs, so do not give these ids to a network that has only ever seen that model's usual ones.
     """
     if n < 1:
         raise ValueError("Ask for at least one segmentation.")
-    shared, result = docs.sparkSession.sparkContext.broadcast(model), spare_name(docs, "segmented")
+    shared, result = TaskValue(docs.sparkSession, model), spare_name(docs, "segmented")
     search = sliced_udf(lambda texts: segment(shared.value, texts, n), _SEGMENTED, 2**21)
     segmented = docs.select("*", computed_once(**{result: search(text)}))
     return segmented.withColumns({name: F.col(result)[name] for name in ("ids", "nbest")}).drop(result)
@@ -268,7 +272,8 @@ def ranked_segmentations(segmented: DataFrame) -> DataFrame:
 def with_decoded_text(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
     """Add as ``decoded`` the text that the ids spell.
 
-    Control pieces, null ids and a null list spell nothing, and stray bytes become U+FFFD.
+    Control pieces, null ids and a null list spell nothing, and stray bytes become U+FFFD. Repeated rows are decoded
+    alike, other columns are kept but for a ``decoded``, and an empty table stays empty.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = TaskValue(rows.sparkSession, model)
     return rows.withColumn("decoded", sliced_udf(lambda lists: shared.value.decode(lists), "string")(ids))

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from spatecast.llm.arrays import binary_rows, distinct_chunks, flat_bytes, offsets_of, split_rows
 from spatecast.llm.tasks import sliced_udf
+from spatecast.runtime import TaskValue
 from spatecast.llm.words import hash_spans
 
 # A large slice has fewer distinct words per byte.
@@ -169,9 +170,12 @@ class TokenEncoder:
 
 
 def with_token_ids(docs: DataFrame, encoder: TokenEncoder, text: str = "text") -> DataFrame:
-    """Add each whole text's ``ids``. A null or empty text has only the end id."""
+    """Add each whole text's ``ids``. A null or empty text has only the end id.
+
+    Repeated texts are encoded alike, other columns are kept but for an ``ids``, and an empty table stays empty.
+    """
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder remembers.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = TaskValue(docs.sparkSession, encoder)
     encode = sliced_udf(lambda texts: binary_rows(*shared.value.encode(texts)), "binary", TEXT_SLICE_BYTES)
     return docs.withColumn("ids", encode(text))
 

@@ -20,7 +20,7 @@ from spatecast.llm.arrays import count_distinct, offsets_of, owners, slices, spl
 from spatecast.llm.columns import or_empty
 from spatecast.llm.tasks import sliced_udf
 from spatecast.llm.words import Words, grams
-from spatecast.runtime import materialize, short_lived_copies, spread
+from spatecast.runtime import TaskValue, materialize, short_lived_copies, spread
 
 THRESHOLD = 0.7
 
@@ -186,7 +186,7 @@ def _train_round(shards: DataFrame, vocabulary: Vocabulary, learner: Ftrl) -> No
     Adding the shards' steps would correct a common error many times over, and a plain mean would drown a
     feature that only one shard has met.
     """
-    shared = shards.sparkSession.sparkContext.broadcast((vocabulary, learner))
+    shared = TaskValue(shards.sparkSession, (vocabulary, learner))
     reports = shards.groupBy("shard").applyInArrow(
         lambda shard: _train_shard(shard, *shared.value), "coordinate bigint, seen double, position double"
     )
@@ -219,7 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
 
 def _score(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = TaskValue(spark, model)
     return sliced_udf(lambda texts: pa.array(shared.value.scores(texts)), "double", _SLICE_BYTES)(text)
 
 
