@@ -1,6 +1,15 @@
-"""Best-fit-decreasing bin packing of the items that one task holds."""
+"""Best-fit-decreasing bin packing over a histogram of sizes.
 
-import numpy as np
+A bin that is the tightest for an item stays the tightest for the next of that size, until it is full. So equal
+items are placed a run at a time, and the work depends on the distinct sizes and the bins, not on the items.
+"""
+
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+from typing import NamedTuple
+
+# Pairs of a size and its number of items, by falling size.
+Histogram = Iterable[tuple[int, int]]
 
 _Key = tuple[int, int]
 # An AVL tree is None or (left, key, right, height). Its keys are a bin's free room and its number.
@@ -63,30 +72,39 @@ def _roomiest(tree: _Tree) -> _Key:
     return tree[1]
 
 
-def best_fit_decreasing(sizes: np.ndarray, capacity: int, max_bins: int | None = None) -> np.ndarray:
-    """The bin of each item. Items go, largest first, into the bin that they leave the least room in.
+class Run(NamedTuple):
+    """The ``count`` items from rank ``first`` on, in the order of falling size, that go into one ``bin``."""
+
+    first: int
+    count: int
+    bin: int
+
+
+def best_fit_decreasing(histogram: Histogram, capacity: int, max_bins: int | None = None) -> Iterator[Run]:
+    """Items go, largest first, into the bin that they leave the least room in, and of equal bins into the first.
 
     An item that fits nowhere opens a new bin, even if it exceeds ``capacity``. Once ``max_bins`` are open, it goes
-    into the emptiest one instead. Equal sizes keep their order.
+    into the emptiest one instead, and of equal ones into the last.
     """
-    bins, tree, opened = np.zeros(len(sizes), np.int64), None, 0
-    order = np.argsort(-sizes, kind="stable")
-    for item, size in zip(order.tolist(), sizes[order].tolist()):
-        chosen = _tightest(tree, size) or (_roomiest(tree) if opened == max_bins else None)
-        if chosen:
-            tree = _remove(tree, chosen)
-        else:
-            chosen, opened = (capacity, opened), opened + 1
-        room, bins[item] = chosen
-        tree = _insert(tree, (room - size, chosen[1]))
-    return bins
-
-
-def fill_evenly(sizes: np.ndarray, bins: int) -> np.ndarray:
+    tree, opened, placed = None, 0, 0
+    for size, left in histogram:
+        while left:
+            chosen = _tightest(tree, size) or (_roomiest(tree) if opened == max_bins else None)
+            if chosen:
+                tree = _remove(tree, chosen)
+            else:
+                chosen, opened = (capacity, opened), opened + 1
+            room, number = chosen
+            count = min(max(room // size, 1), left) if size else left
+            yield Run(placed, count, number)
+            tree, placed, left = _insert(tree, (room - count * size, number)), placed + count, left - count
+
+
+def fill_evenly(histogram: Histogram, total: int, bins: int) -> Iterator[Run]:
     """Pack into ``bins`` bins whose capacity is the mean load, not counting items that need a bin of their own."""
-    total, sharing = int(sizes.sum()), bins
-    for size in np.sort(sizes)[::-1][: bins - 1].tolist():
-        if size * sharing <= total:
-            break
-        total, sharing = total - size, sharing - 1
-    return best_fit_decreasing(sizes, total // sharing, bins)
+    rest = iter(histogram)
+    largest, sharing = list(islice(rest, bins)), bins
+    for size, count in largest:
+        if size * sharing > total:
+            total, sharing = total - size * count, sharing - count
+    return best_fit_decreasing(chain(largest, rest), total // sharing, bins)

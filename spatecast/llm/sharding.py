@@ -1,29 +1,25 @@
 """Dealing indivisible groups of rows into shards by best-fit-decreasing bin packing.
 
-Packing is sequential, so it is cut up in two ways. Groups are hashed into lanes of about a hundred shards, which
-are packed independently. And where a lane has more groups than a task should hold, chunks of it are first packed
-into parcels, each a small fraction of a shard, which then take the place of the groups.
+Packing is sequential, but it need not know the groups, only how many there are of each size. That histogram is
+short: n distinct sizes add up to at least n(n - 1)/2, so even 100 TB have at most 15 million. One task streams it
+through the tree of bins, and says which ranks go where. Spark ranks the groups and looks them up. The result is
+exactly that of placing one group after another, at any size.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.naming import spare_name
-from spatecast.llm.best_fit import best_fit_decreasing, fill_evenly
+from spatecast.llm.best_fit import Histogram, Run, best_fit_decreasing, fill_evenly
 from spatecast.llm.columns import content_digest
+from spatecast.llm.tasks import Record, map_records
 from spatecast.operators.ordering import row_lot, with_running_total
-from spatecast.runtime import materialize, short_lived_copies, task_count
+from spatecast.runtime import materialize, short_lived_copies, spread
 
-ITEMS_PER_TASK = 50_000
-
-_SHARDS_PER_LANE = 128
-# Given the number of a lane and the sizes of its items, the bin of each item.
-_Packer = Callable[[int, np.ndarray], np.ndarray]
+# A group looks for its run among those that overlap the same stretch of two to this power of ranks.
+_STRETCH_BITS = 6
 
 
 def _group_key(group: str) -> Column:
@@ -35,30 +31,21 @@ def _group_sizes(rows: DataFrame, group: str, size: str) -> DataFrame:
     return materialize(counted.groupBy("item").agg(F.sum("size").alias("size")))
 
 
-def _pack_chunks(items: DataFrame, chunks: int, pack: _Packer) -> DataFrame:
-    """Add the ``chunk`` of its lane into which each item is hashed, and its ``bin`` there."""
-
-    def apply(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("item")
-        return chunk.append_column("bin", pa.array(pack(chunk["lane"][0].as_py(), chunk["size"].to_numpy())))
+def _packed(groups: DataFrame, pack: Callable[[Histogram], Iterator[Run]]) -> DataFrame:
+    """Each ``item`` with its ``bin``."""
 
-    dealt = items.select("item", "size", "lane", F.pmod(F.xxhash64("item", "lane"), F.lit(chunks)).alias("chunk"))
-    grouped = dealt.repartition(task_count(items.sparkSession), "lane", "chunk").groupBy("lane", "chunk")
-    return materialize(grouped.applyInArrow(apply, "item binary, size bigint, lane bigint, chunk bigint, bin bigint"))
+    def runs_of(sizes: Iterator[Record]) -> Iterator[Record]:
+        return (run._asdict() for run in pack((entry["size"], entry["count"]) for entry in sizes))
 
-
-def _pack_lanes(items: DataFrame, pack: _Packer, items_per_task: int) -> DataFrame:
-    """The ``lane`` and ``bin`` of each item."""
-    (fullest,) = items.groupBy("lane").count().agg(F.max("count")).first()
-    chunks = math.ceil((fullest or 1) / items_per_task)
-    if chunks == 1:
-        return _pack_chunks(items, 1, pack).select("item", "lane", "bin")
-    parcels_per_chunk = max(items_per_task // (2 * chunks), 1)
-    parcelled = _pack_chunks(items, chunks, lambda _, sizes: fill_evenly(sizes, parcels_per_chunk))
-    parcelled = parcelled.withColumn("parcel", F.concat_ws("/", "lane", "chunk", "bin").cast("binary"))
-    parcels = parcelled.groupBy("lane", "parcel").agg(F.sum("size").alias("size")).withColumnRenamed("parcel", "item")
-    placed = _pack_lanes(parcels, pack, items_per_task).withColumnRenamed("item", "parcel")
-    return materialize(parcelled.select("item", "parcel").join(placed, "parcel").drop("parcel"))
+    histogram = groups.groupBy("size").count().repartition(1).sortWithinPartitions(F.desc("size"))
+    runs = spread(map_records(histogram, runs_of, "first bigint, count bigint, bin bigint"), "first")
+    rank, first, last = F.col("rank"), F.col("first"), F.col("first") + F.col("count") - 1
+    stretches = F.sequence(*(F.shiftright(end, _STRETCH_BITS) for end in (first, last)))
+    falling = groups.withColumn("falling", -F.col("size"))
+    ranked = with_running_total(falling, "rank", F.lit(1), ["falling", "item"], F.xxhash64("item"))
+    ranked = ranked.withColumn("stretch", F.shiftright(rank, _STRETCH_BITS))
+    near = ranked.join(runs.withColumn("stretch", F.explode(stretches)).hint("merge"), "stretch")
+    return materialize(near.where(rank.between(first, last)).select("item", "bin"))
 
 
 def _with_slots(rows: DataFrame, group: str, id_column: str, shards: DataFrame) -> DataFrame:
@@ -71,12 +58,7 @@ def _with_slots(rows: DataFrame, group: str, id_column: str, shards: DataFrame)
 
 
 def shard_evenly(
-    rows: DataFrame,
-    shards: int,
-    group: str = "group",
-    size: str = "size",
-    id_column: str = "doc_id",
-    items_per_task: int = ITEMS_PER_TASK,
+    rows: DataFrame, shards: int, group: str = "group", size: str = "size", id_column: str = "doc_id"
 ) -> DataFrame:
     """Add a ``shard`` from 0 to ``shards - 1`` so that the shards' sizes are nearly equal, and a ``slot`` in it.
 
@@ -85,40 +67,23 @@ def shard_evenly(
     groups some shards stay empty. A null or negative size counts as 0, and ties between groups are broken by a
     hash of their key. A repeated row gets a slot of its own, other columns are kept, and an empty table stays empty.
     """
-    if shards < 1 or items_per_task < 2:
-        raise ValueError("Ask for at least one shard, and at least two items per task.")
-    lanes = math.ceil(shards / _SHARDS_PER_LANE)
-
-    def pack(lane: int, sizes: np.ndarray) -> np.ndarray:
-        return fill_evenly(sizes, len(range(lane, shards, lanes)))
-
+    if shards < 1:
+        raise ValueError("Ask for at least one shard.")
     with short_lived_copies():
-        groups = _group_sizes(rows, group, size).withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(shards)) % lanes)
-        packed = _pack_lanes(groups, pack, items_per_task)
-        return _with_slots(rows, group, id_column, packed.select("item", F.col("bin") * lanes + F.col("lane")))
+        groups = _group_sizes(rows, group, size)
+        (total,) = groups.agg(F.zeroifnull(F.sum("size"))).first()
+        return _with_slots(rows, group, id_column, _packed(groups, lambda sizes: fill_evenly(sizes, total, shards)))
 
 
 def shard_by_capacity(
-    rows: DataFrame,
-    capacity: int,
-    group: str = "group",
-    size: str = "size",
-    id_column: str = "doc_id",
-    items_per_task: int = ITEMS_PER_TASK,
+    rows: DataFrame, capacity: int, group: str = "group", size: str = "size", id_column: str = "doc_id"
 ) -> DataFrame:
     """Add a ``shard`` and a ``slot``, using as few shards of ``capacity`` as the packing finds, numbered without gaps.
 
     Only a group that is larger than ``capacity`` exceeds it, alone in its shard. All else is as in ``shard_evenly``.
     """
-    if capacity < 1 or items_per_task < 16 * _SHARDS_PER_LANE:
-        raise ValueError(f"Ask for a positive capacity, and at least {16 * _SHARDS_PER_LANE} items per task.")
+    if capacity < 1:
+        raise ValueError("Ask for a positive capacity.")
     with short_lived_copies():
-        groups = _group_sizes(rows, group, size)
-        (load,) = groups.agg(F.sum(F.least("size", F.lit(capacity)))).first()
-        lanes = math.ceil((load or 1) / (capacity * _SHARDS_PER_LANE))
-        groups = groups.withColumn("lane", F.pmod(F.xxhash64("item"), F.lit(lanes)))
-        packed = _pack_lanes(groups, lambda _, sizes: best_fit_decreasing(sizes, capacity), items_per_task)
-        used = materialize(packed.groupBy("lane").agg((F.max("bin") + 1).alias("bins")))
-        firsts = materialize(with_running_total(used, "first_shard", F.col("bins"), ["lane"], F.xxhash64("lane")))
-        shards = packed.join(firsts, "lane").select("item", F.col("first_shard") + F.col("bin"))
-        return _with_slots(rows, group, id_column, shards)
+        packed = _packed(_group_sizes(rows, group, size), lambda sizes: best_fit_decreasing(sizes, capacity))
+        return _with_slots(rows, group, id_column, packed)

@@ -1,5 +1,6 @@
 """Bin packing against a plain scan of the bins, and the laws of the shards."""
 
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -30,47 +31,77 @@ def network(spark, rows: int):
     return spark.range(rows).select(F.col("id").alias("doc_id"), group.alias("group"), size.alias("size"))
 
 
+def scanned(sizes: np.ndarray, capacity: int, max_bins: int | None = None) -> list[int]:
+    """The bin of each item by falling size, from looking at every bin for every item."""
+    rooms, bins = [], []
+    for size in sorted(sizes.tolist(), reverse=True):
+        if fitting := [(room, number) for number, room in enumerate(rooms) if room >= size]:
+            _, chosen = min(fitting)
+        elif len(rooms) == max_bins:
+            _, chosen = max((room, number) for number, room in enumerate(rooms))
+        else:
+            rooms, chosen = [*rooms, capacity], len(rooms)
+        rooms[chosen] -= size
+        bins.append(chosen)
+    return bins
+
+
+def mean_load(sizes: np.ndarray, bins: int) -> int:
+    rest = sorted(sizes.tolist())
+    while rest and rest[-1] > sum(rest) / bins:
+        rest, bins = rest[:-1], bins - 1
+    return sum(rest) // bins
+
+
+def packed(pack, sizes: np.ndarray, *arguments) -> list[int]:
+    runs = pack(sorted(Counter(sizes.tolist()).items(), reverse=True), *arguments)
+    return [run.bin for run in runs for _ in range(run.count)]
+
+
 @THOROUGH
-@given(sizes=SIZES)
-def test_the_tree_picks_the_bins_that_a_scan_would(sizes):
-    rooms, expected = [], np.zeros(len(sizes))
-    for item in sorted(range(len(sizes)), key=lambda item: -sizes[item]):
-        _, chosen = min(((room, n) for n, room in enumerate(rooms) if room >= sizes[item]), default=(0, len(rooms)))
-        rooms += [100] * (chosen == len(rooms))
-        rooms[chosen], expected[item] = rooms[chosen] - sizes[item], chosen
-    assert best_fit_decreasing(sizes, 100).tolist() == expected.tolist()
+@given(sizes=SIZES, max_bins=st.none() | st.integers(1, 12))
+def test_the_tree_picks_the_bins_that_a_scan_would(sizes, max_bins):
+    assert packed(best_fit_decreasing, sizes, 100, max_bins) == scanned(sizes, 100, max_bins)
 
 
 def test_the_tree_stays_shallow_when_bins_arrive_in_order():
-    sizes = np.arange(1, 20_000)
-    assert best_fit_decreasing(sizes, 20_000).max() + 1 == 10_000
+    assert max(packed(best_fit_decreasing, np.arange(1, 20_000), 20_000)) + 1 == 10_000
 
 
 @THOROUGH
 @given(sizes=SIZES, bins=st.integers(1, 12))
-def test_even_bins_differ_by_at_most_the_largest_item(sizes, bins):
-    loads = np.bincount(fill_evenly(sizes, bins), sizes, bins)
+def test_even_bins_are_those_of_a_scan_and_differ_by_at_most_the_largest_item(sizes, bins):
+    chosen = packed(fill_evenly, sizes, int(sizes.sum()), bins)
+    loads = np.bincount(np.array(chosen, int), np.sort(sizes)[::-1], bins)
+    assert chosen == scanned(sizes, mean_load(sizes, bins), bins)
     assert len(loads) == bins and np.ptp(loads) <= sizes.max(initial=0)
 
 
-@pytest.mark.parametrize(
-    ("shards", "items_per_task", "spread"), [(10, 50_000, 0.001), (10, 800, 0.04), (300, 50_000, 0.1)]
-)
-def test_shards_are_even_beside_a_huge_group(spark, shards, items_per_task, spread):
-    placed = shard_evenly(network(spark, 24_000), shards, items_per_task=items_per_task).toPandas()
+@pytest.mark.parametrize(("shards", "spread"), [(10, 0.001), (300, 0.01)])
+def test_shards_are_even_beside_a_huge_group(spark, shards, spread):
+    placed = shard_evenly(network(spark, 24_000), shards).toPandas()
     assert sorted(placed.doc_id) == list(range(24_000)) and set(placed.shard) == set(range(shards))
     assert_whole_groups_and_gapless_slots(placed)
     loads = placed[placed.group >= 0].groupby("shard")["size"].sum()
     assert len(loads) == shards - 1 and np.ptp(loads) < spread * loads.mean()
 
 
-@pytest.mark.parametrize("items_per_task", [50_000, 2048])
-def test_shards_of_a_capacity_are_nearly_as_few_as_possible(spark, items_per_task):
-    placed = shard_by_capacity(network(spark, 24_000), 20_000, items_per_task=items_per_task).toPandas()
+def test_shards_of_a_capacity_are_nearly_as_few_as_possible(spark):
+    placed = shard_by_capacity(network(spark, 24_000), 20_000).toPandas()
     assert len(placed) == 24_000 and set(placed.shard) == set(range(placed.shard.nunique()))
     assert_whole_groups_and_gapless_slots(placed)
     loads = placed[placed.group >= 0].groupby("shard")["size"].sum()
-    assert loads.max() <= 20_000 and len(loads) <= (1.02 if items_per_task > 8000 else 1.12) * loads.sum() / 20_000
+    assert loads.max() <= 20_000 and len(loads) <= 1.01 * loads.sum() / 20_000
+
+
+def test_the_job_fills_the_shards_as_a_scan_of_200_000_groups_does(spark, tmp_path):
+    text = "concat(id % 200000, repeat('é', int(pmod(hash(id % 200000), 15) * pmod(hash(id % 200000, 1), 15))))"
+    spark.range(210_000).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.document_shards(spark, tmp_path).toArrow().to_pandas()
+    groups = placed.groupby([placed.doc_id % 200_000, "shard"])["size"].sum().reset_index()
+    sizes = np.sort(groups["size"])[::-1]
+    assert len(groups) == 200_000
+    assert Counter(zip(groups["size"], groups.shard)) == Counter(zip(sizes, scanned(sizes, mean_load(sizes, 40), 40)))
 
 
 def test_odd_rows_all_get_a_slot(spark):
