@@ -3,11 +3,16 @@
 FTRL-proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013) gives every feature its own
 learning rate, so a rare insult is learnt from a few examples. Its L1 term leaves most weights at exactly zero,
 so the model is a few kilobytes and scoring a corpus needs no shuffle.
+
+The examples are learnt in shards. At first each shard holds a coordinate for every feature of its own texts, toxic
+or clean. Only the coordinates to which L1 gives a weight somewhere leave their task, and the shards then agree
+on those.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -16,39 +21,41 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.llm.arrays import count_distinct, offsets_of, owners, slices, split_rows
+from spatecast.llm.arrays import offsets_of, owners, slices, split_rows
 from spatecast.llm.columns import or_empty
 from spatecast.llm.tasks import sliced_udf
 from spatecast.llm.words import Words, grams
-from spatecast.runtime import TaskValue, materialize, short_lived_copies, spread
+from spatecast.runtime import TaskValue, materialize, short_lived_copies
 
 THRESHOLD = 0.7
 
 # With fewer bits, a long harmless text would hit the hash of some insult by chance.
 _HASH_BITS = 40
+# The intercept is listed as a feature beyond all hashes.
+_INTERCEPT = 2**_HASH_BITS
 _SLICE_BYTES = 2**18
+_REPORT = "feature bigint, seen double, position double"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the sample of labelled documents, and ``max_features`` the state that is sent to the
-    tasks. ``patterns`` are the word positions of the n-grams and skip-grams. Each word also counts by its first
-    ``stem_bytes``, which lets the inflections of a word share what is learnt. ``alpha``, ``beta``, ``l1`` and ``l2``
-    are those of the paper. In each of the ``rounds``, a task makes ``passes`` over ``shard_bytes`` of text.
+    ``max_examples`` bounds the sample of labelled documents. ``patterns`` are the word positions of the n-grams and
+    skip-grams. Each word also counts by its first ``stem_bytes``, which lets the inflections of a word share what is
+    learnt. ``alpha``, ``beta``, ``l1`` and ``l2`` are those of the paper. In each of the ``rounds``, a task makes
+    ``passes`` over ``shard_bytes`` of text, and the shards are then averaged.
     """
 
     max_examples: int = 40_000
-    max_features: int = 2**18
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 1, 2), (0, 2))
     stem_bytes: tuple[int, ...] = (4, 5, 6)
     alpha: float = 2.0
     beta: float = 1.0
     l1: float = 10.0
     l2: float = 0.01
-    rounds: int = 3
-    passes: int = 3
+    rounds: int = 2
+    passes: int = 6
     shard_bytes: int = 12 * 2**20
 
 
@@ -62,6 +69,10 @@ def _hashed_features(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.nd
     return features.view(np.int64), np.concatenate([owners(offsets) for _, offsets in kinds]), np.diff(words.offsets)
 
 
+def _length_scale(word_counts: np.ndarray | int) -> np.ndarray:
+    return (100 / np.maximum(word_counts, 20)) ** 0.25
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
@@ -86,7 +97,7 @@ class Vocabulary:
         coordinates = self._index.get_indexer(features)
         known = np.flatnonzero(coordinates >= 0)
         cells, counts = np.unique(rows[known] << 32 | coordinates[known], return_counts=True)
-        rows, scale = cells >> 32, (100 / np.maximum(word_counts, 20)) ** 0.25
+        rows, scale = cells >> 32, _length_scale(word_counts)
         offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
         return (cells & 0xFFFFFFFF).astype(np.int32), ((1 + np.log(counts)) * scale[rows]).astype(np.float32), offsets
 
@@ -127,6 +138,11 @@ class Ftrl:
         self.n[coordinates] = after = before + gradient * gradient
         self.z[coordinates] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.settings.alpha * weights
 
+    def move(self, coordinates: np.ndarray, seen: np.ndarray, position: np.ndarray) -> None:
+        """Take over what others have learnt: further squared gradients, and ``z`` as a multiple of the stiffness."""
+        self.n[coordinates] += seen
+        self.z[coordinates] = position * self.stiffness(self.n[coordinates])
+
 
 def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
     """One ``toxic`` label each for the ``limit`` usable ids with the lowest hashes, or for all if there are fewer.
@@ -148,54 +164,83 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return examples.select("toxic", "text", F.xxhash64("text", "doc_id").alias("turn"))
 
 
-def _admit_features(examples: DataFrame, settings: ToxicitySettings) -> Vocabulary:
-    """The most frequent features among those of at least two toxic examples. No other could speak for toxicity."""
-
-    def distinct_features(texts: pa.Array) -> pa.Array:
-        features, rows, _ = _hashed_features(texts, settings)
-        offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
-        features, _, offsets = count_distinct(features[np.argsort(rows, kind="stable")], offsets)
-        return pa.ListArray.from_arrays(offsets, features)
+def _text_slices(shard: pa.Table) -> Iterator[tuple[pa.Array, list[int]]]:
+    for rows in slices(pc.binary_length(shard["text"]).to_numpy(), _SLICE_BYTES):
+        yield shard["text"][rows].combine_chunks(), shard["toxic"][rows].to_pylist()
 
-    listed = sliced_udf(distinct_features, "array<bigint>", _SLICE_BYTES)("text")
-    found = spread(examples.where("toxic = 1"), "turn").select(F.explode(listed).alias("feature"))
-    frequent = found.groupBy("feature").count().where("count >= 2").orderBy(F.desc("count"), "feature")
-    admitted = frequent.limit(settings.max_features).select("feature").toArrow()
-    return Vocabulary(admitted["feature"].to_numpy(), settings)
 
+def _own_vocabulary(shard: pa.Table, settings: ToxicitySettings) -> Vocabulary:
+    """The features of a shard, but for those whose weight is bound to stay zero, which changes no result.
 
-def _train_shard(shard: pa.Table, vocabulary: Vocabulary, start: Ftrl) -> pa.Table:
-    """Go on from ``start``, and report for each coordinate touched what it has seen and where it wants to be."""
-    shard, examples, intercept = shard.sort_by("turn"), [], np.int32(len(vocabulary.features))
-    for rows in slices(pc.binary_length(shard["text"]).to_numpy(), _SLICE_BYTES):
-        coordinates, values, offsets = vocabulary.vectors(shard["text"][rows].combine_chunks())
+    An occurrence moves ``z`` by less than its value. So in ``passes`` a rare enough one cannot overcome ``l1``.
+    """
+    too_rare = int(settings.l1 / (settings.passes * _length_scale(0)))
+    found = bytearray()
+    for texts, _ in _text_slices(shard):
+        found += _hashed_features(texts, settings)[0].data
+    features = np.frombuffer(found, np.int64)
+    features.sort()
+    starts = features[: max(len(features) - too_rare, 0)]
+    is_kept = starts == features[too_rare:]
+    is_kept[1:] &= starts[1:] != starts[:-1]
+    return Vocabulary(starts[is_kept], settings)
+
+
+def _learn_shard(shard: pa.Table, vocabulary: Vocabulary, start: Ftrl) -> Ftrl:
+    examples, intercept = [], np.int32(len(vocabulary.features))
+    for texts, labels in _text_slices(shard.sort_by("turn")):
+        coordinates, values, offsets = vocabulary.vectors(texts)
         coordinates, values = np.insert(coordinates, offsets[1:], intercept), np.insert(values, offsets[1:], 1)
         offsets += np.arange(len(offsets))
-        examples += zip(split_rows(coordinates, offsets), split_rows(values, offsets), shard["toxic"][rows].to_pylist())
+        examples += zip(split_rows(coordinates, offsets), split_rows(values, offsets), labels)
     learner = Ftrl(start.z.copy(), start.n.copy(), start.settings)
     for coordinates, values, label in examples * start.settings.passes:
         learner.learn(coordinates.astype(np.intp), values, label)
-    touched = np.flatnonzero(learner.n > start.n)
-    position = learner.z / learner.stiffness(learner.n)
-    return pa.table({"coordinate": touched, "seen": (learner.n - start.n)[touched], "position": position[touched]})
+    return learner
 
 
-def _train_round(shards: DataFrame, vocabulary: Vocabulary, learner: Ftrl) -> None:
+def _report(vocabulary: Vocabulary, start: Ftrl, learner: Ftrl, is_reported: np.ndarray) -> pa.Table:
+    """For some coordinates, what a shard has seen there since ``start``, and where it wants them to be."""
+    features, position = np.append(vocabulary.features, _INTERCEPT), learner.z / learner.stiffness(learner.n)
+    report = pa.table({"feature": features, "seen": learner.n - start.n, "position": position})
+    return report.filter(is_reported & (learner.n > start.n))
+
+
+def _learn_alone(settings: ToxicitySettings, shard: pa.Table) -> pa.Table:
+    vocabulary = _own_vocabulary(shard, settings)
+    start = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
+    learner = _learn_shard(shard, vocabulary, start)
+    return _report(vocabulary, start, learner, np.append(learner.weights()[:-1] != 0, True))
+
+
+def _learn_together(shared: TaskValue, shard: pa.Table) -> pa.Table:
+    vocabulary, start = shared.value
+    return _report(vocabulary, start, _learn_shard(shard, vocabulary, start), np.True_)
+
+
+def _averaged(shards: DataFrame, learn: Callable[[pa.Table], pa.Table]) -> list[np.ndarray]:
     """Train all shards side by side and average them, each coordinate weighted by the gradients a shard saw there.
 
     Adding the shards' steps would correct a common error many times over, and a plain mean would drown a
     feature that only one shard has met.
     """
-    shared = TaskValue(shards.sparkSession, (vocabulary, learner))
-    reports = shards.groupBy("shard").applyInArrow(
-        lambda shard: _train_shard(shard, *shared.value), "coordinate bigint, seen double, position double"
-    )
+    reports = shards.groupBy("shard").applyInArrow(lambda shard: learn(shard), _REPORT)
     mean = F.sum(F.col("seen") * F.col("position")) / F.sum("seen")
-    merged = reports.groupBy("coordinate").agg(F.sum("seen"), mean).toArrow()
-    shared.destroy()
-    coordinates, seen, position = (column.to_numpy() for column in merged.columns)
-    learner.n[coordinates] += seen
-    learner.z[coordinates] = position * learner.stiffness(learner.n[coordinates])
+    merged = reports.groupBy("feature").agg(F.sum("seen"), mean).toArrow()
+    return [column.to_numpy() for column in merged.sort_by("feature").columns]
+
+
+def _train(shards: DataFrame, settings: ToxicitySettings) -> tuple[Vocabulary, Ftrl]:
+    features, *steps = _averaged(shards, partial(_learn_alone, settings))
+    vocabulary = Vocabulary(features[features != _INTERCEPT], settings)
+    learner = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
+    learner.move(vocabulary.features.searchsorted(features), *steps)
+    for _ in range(1, settings.rounds):
+        shared = TaskValue(shards.sparkSession, (vocabulary, learner))
+        features, *steps = _averaged(shards, partial(_learn_together, shared))
+        shared.destroy()
+        learner.move(vocabulary.features.searchsorted(features), *steps)
+    return vocabulary, learner
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -206,13 +251,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     with short_lived_copies():
         examples = materialize(_draw_examples(docs, labels, settings.max_examples))
-        vocabulary = _admit_features(examples, settings)
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
         count = math.ceil((size or 1) / settings.shard_bytes)
         shards = examples.withColumn("shard", F.pmod("turn", F.lit(count)).cast("int")).repartitionById(count, "shard")
-        learner = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
-        for _ in range(settings.rounds):
-            _train_round(shards, vocabulary, learner)
+        vocabulary, learner = _train(shards, settings)
     weights = learner.weights()
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(Vocabulary(vocabulary.features[used], settings), weights[used], float(weights[-1]))
