@@ -2,24 +2,29 @@
 
 A record's layout is told by a fingerprint, the hash of its nested field paths. Only the paths by which some
 layout is recognised enter the hash, so ids, scores and other extra fields do not disturb it. The fingerprint
-selects a mapping, which is plain data. Everything is a Spark expression, and nothing is shuffled.
+selects a mapping, which is plain data. Everything is a Spark expression, and only a conversation that comes as
+several records is shuffled.
 """
 
 import hashlib
+import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from spatecast.functions.lists import computed_once
+from spatecast.functions.lists import computed_once, sorted_list
 from spatecast.functions.naming import let, spare_name
 from spatecast.llm.columns import or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 _TURNS = "array<struct<role: string, text: string>>"
+_JSON_STRING_LIMIT = 20_000_000
 # All control strings begin alike. Inside a text that beginning is always followed by a backslash, which leaves
 # another letter free to stand for a line break in a role.
 _CONTROL, _ESCAPED_CONTROL, _ESCAPED_LINE_BREAK = "<|", "<|\\", "<|n"
@@ -52,22 +57,29 @@ class Turn:
 
 
 @dataclass(frozen=True)
-class TurnList:
-    """One turn for each message in the list at ``path``, with the first of ``texts`` that the message has."""
+class Message:
+    """One turn whose role is at the path ``role``, with the first of ``texts`` that the record has."""
 
-    path: str
     role: str
     texts: Sequence[str]
     renamed_roles: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            role = _text_at(message, self.role)
-            renamed = F.coalesce(*(F.when(role == old, new) for old, new in self.renamed_roles.items()), role)
-            return _turn(renamed, F.coalesce(*(_text_at(message, path) for path in self.texts)))
+        role = _text_at(record, self.role)
+        renamed = F.coalesce(*(F.when(role == old, new) for old, new in self.renamed_roles.items()), role)
+        return F.array(_turn(renamed, F.coalesce(*(_text_at(record, path) for path in self.texts))))
+
 
+@dataclass(frozen=True)
+class TurnList:
+    """One turn for each ``message`` in the list at ``path``."""
+
+    path: str
+    message: Message
+
+    def read(self, record: Column) -> Column:
         messages = F.try_variant_get(record, f"$.{self.path}", "array<variant>")
-        return F.coalesce(F.transform(messages, turn), F.array())
+        return F.coalesce(F.flatten(F.transform(messages, self.message.read)), F.array())
 
 
 @dataclass(frozen=True)
@@ -76,15 +88,24 @@ class Layout:
 
     name: str
     marks: Sequence[str]
-    turns: Sequence[Turn | TurnList]
+    turns: Sequence[Turn | Message | TurnList]
     tolerated: Sequence[str] = ()
 
 
 _SYSTEM = Turn("system", ["system"])
+_CONTENT, _CONTENT_PARTS = Message("role", ["content"]), Message("role", ["content[].text", "content"])
+_FROM_VALUE = Message("from", ["value"], {"human": "user", "gpt": "assistant"})
 
 
 def _exchange(name: str, asked: Sequence[str], answer: str) -> Layout:
-    return Layout(name, [asked[0], answer], [_SYSTEM, Turn("user", asked), Turn("assistant", [answer])])
+    turns = _SYSTEM, Turn("user", asked), Turn("assistant", [answer])
+    return Layout(name, [asked[0], answer], turns, tolerated=["role", "text"])
+
+
+def _listed(name: str, path: str, message: Message) -> Layout:
+    """The keys of the role and the text are marks too, so that a list with other keys is never read as blank turns."""
+    marks = [f"{path}[].{key.partition('.')[0]}" for key in (message.role, *message.texts)]
+    return Layout(name, marks, [_SYSTEM, TurnList(path, message)], tolerated=["prompt", "role", "text"])
 
 
 LAYOUTS = (
@@ -93,18 +114,14 @@ LAYOUTS = (
     _exchange("question_answer", ["question"], "answer"),
     _exchange("instruction_output", ["instruction", "input"], "output"),
     _exchange("instruction_response", ["instruction", "context"], "response"),
-    Layout("messages", ["messages[]"], [_SYSTEM, TurnList("messages", "role", ["content"])], tolerated=["prompt"]),
-    Layout(
-        "message_parts",
-        ["messages[]", "messages[].content[]"],
-        [_SYSTEM, TurnList("messages", "role", ["content[].text", "content"])],
-    ),
-    Layout(
-        "from_value",
-        ["conversations[]"],
-        [_SYSTEM, TurnList("conversations", "from", ["value"], {"human": "user", "gpt": "assistant"})],
-    ),
-    Layout("dialog", ["dialog.turns[]"], [TurnList("dialog.turns", "speaker", ["utterance"], {"bot": "assistant"})]),
+    _listed("messages", "messages", _CONTENT),
+    _listed("message_parts", "messages", _CONTENT_PARTS),
+    _listed("messages_from_value", "messages", _FROM_VALUE),
+    _listed("from_value", "conversations", _FROM_VALUE),
+    _listed("conversations", "conversations", _CONTENT),
+    _listed("conversation_parts", "conversations", _CONTENT_PARTS),
+    _listed("dialog", "dialog.turns", Message("speaker", ["utterance"], {"bot": "assistant"})),
+    Layout("single_turn", ["role", "text"], [Message("role", ["text"])]),
 )
 
 
@@ -148,20 +165,34 @@ def _layout_names(layouts: Sequence[Layout]) -> dict[str, str]:
     return names
 
 
+def _as_variant(records: DataFrame, record: str) -> Column:
+    if (schema := records.select(record).schema)[0].dataType != StringType():
+        # A variant has no type for a field that is always null.
+        (typed,) = StructType.fromJson(json.loads(re.sub(r'(?<=[tT]ype":)"void"', '"string"', schema.json())))
+        return F.to_variant_object(F.col(record).cast(typed.dataType))
+    # Only Spark's slower JSON reader can be told to accept longer strings.
+    wrapped = F.concat(F.lit('{"record":'), record, F.lit("}"))
+    long_record = F.from_json(wrapped, "record variant", {"maxStringLen": str(2**31 - 1)})["record"]
+    failure = F.raise_error(F.format_string("A record of %d bytes is too large or not JSON.", F.octet_length(record)))
+    is_long = F.octet_length(record) > _JSON_STRING_LIMIT
+    return F.when(is_long, F.coalesce(long_record, failure)).otherwise(F.try_parse_json(record))
+
+
 def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, record: str = "record") -> DataFrame:
     """Add the ``fingerprint``, ``layout`` and canonical ``turns`` of each record, a JSON text or a struct.
 
-    A null field counts as absent, and a message without a role or a text has an empty one. A record that is null,
-    is not JSON, or fits no layout or several, stays in the table with a null ``layout`` and null ``turns``.
-    Repeated records are converted alike, other columns are kept, and an empty table stays empty.
+    A null field counts as absent. A message without a role or a text has an empty one if another message of its
+    list has that key. A record that is null, is not JSON, or fits no layout or several, stays in the table with a
+    null ``layout`` and null ``turns``. No record is lost to its size: one beyond Spark's limit of 128 MB for a
+    variant is an error, as is an unreadable one of over 20 MB. Repeated records are converted alike, other columns
+    are kept, and an empty table stays empty.
     """
     marks = sorted({path for layout in layouts for path in layout.marks})
     depth = max(1 + path.count(".") + path.count("[]") for path in marks)
     names = F.create_map(*map(F.lit, chain.from_iterable(_layout_names(layouts).items())))
-    text = F.col(record) if records.select(record).dtypes[0][1] == "string" else F.to_json(record)
 
     parsed, fingerprint = spare_name(records, "parsed"), spare_name(records, "hashed_paths")
-    rows = records.select("*", computed_once(**{parsed: F.try_parse_json(text)}))
+    rows = records.select("*", computed_once(**{parsed: _as_variant(records, record)}))
     present = F.array_intersect(field_paths(F.col(parsed), depth), F.lit(marks))
     rows = rows.select("*", computed_once(**{fingerprint: F.sha2(F.array_join(present, "\n"), 256)}))
     name = F.try_element_at(names, F.col(fingerprint))
@@ -173,6 +204,16 @@ def with_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, record:
     return rows.withColumns(results).drop(parsed, fingerprint)
 
 
+def gather_turns(records: DataFrame, conversation: str = "conv_id", order: str = "turn") -> DataFrame:
+    """One row per ``conversation``, null included, with the ``turns`` of all its records by ``order``.
+
+    Records without an ``order`` go last, ties go by role and text, and a repeated record repeats its turns. If one
+    has null ``turns``, so has its conversation. Other columns are not kept, and an empty table stays empty.
+    """
+    parts = sorted_list(F.isnull(order).alias("is_last"), F.col(order).alias("order"), "turns")
+    return records.groupBy(conversation).agg(F.flatten(parts["turns"]).alias("turns"))
+
+
 def escape(text: Column) -> Column:
     """The text without any control string. ``unescape`` restores it."""
     return F.replace(text, F.lit(_CONTROL), F.lit(_ESCAPED_CONTROL))

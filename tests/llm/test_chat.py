@@ -3,12 +3,16 @@
 import json
 import random
 import re
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spatecast.llm import chat
-from tests.llm.corpora import ODD_TEXTS, physical_plan
+from spatecast.llm import chat, queries
+from tests.compare import assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, physical_plan, stated_rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
@@ -25,7 +29,13 @@ RECORDS = [
         [("user", "A\n\nB"), ("assistant", "C")],
     ),
     ({"prompt": "Hi", "messages": MESSAGES}, "messages", EXCHANGE),
-    ({"messages": [{"role": None}, None, {"content": "x"}]}, "messages", [("", ""), ("", ""), ("", "x")]),
+    ({"messages": [{"role": "a"}, None, {"role": None, "content": "x"}]}, "messages", [("a", ""), ("", ""), ("", "x")]),
+    ({"messages": [{"from": "human", "value": "Hi"}]}, "messages_from_value", EXCHANGE[:1]),
+    ({"conversations": MESSAGES, "text": "rendered"}, "conversations", EXCHANGE),
+    ({"conversations": [{"role": "assistant", "content": PARTS}]}, "conversation_parts", EXCHANGE[1:]),
+    ({"role": "user", "text": "Hi", "turn": 0}, "single_turn", EXCHANGE[:1]),
+    ({"messages": [{"author": "user", "content": "Hi"}]}, None, None),
+    ({"messages": [MESSAGES[0], {"from": "gpt", "value": "Hello"}]}, None, None),
     ({"messages": [MESSAGES[0], {"role": "assistant", "content": PARTS}]}, "message_parts", EXCHANGE),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "from_value", EXCHANGE),
     ({"dialog": {"turns": [{"speaker": "bot", "utterance": "Hello"}]}}, "dialog", EXCHANGE[1:]),
@@ -90,3 +100,35 @@ def test_unknown_records_give_nulls_and_an_empty_table_stays_empty(spark):
     formatted = chat.with_formatted_text(chat.with_turns(spark.createDataFrame([("{}",)] * 2, "record string")))
     assert formatted.select("formatted", "loss_spans").collect() == [(None, None)] * 2
     assert chat.with_formatted_text(chat.with_turns(spark.createDataFrame([], "record string"))).collect() == []
+
+
+def test_a_very_long_record_is_read_or_an_error_but_never_null(spark):
+    def with_long_answer(ending: str):
+        record = F.concat(F.lit('{"prompt": "Hi", "completion": "'), F.repeat(F.col("id").cast("string"), 21_000_000))
+        return chat.with_turns(spark.range(1).select(F.concat(record, F.lit(ending)).alias("record")))
+
+    assert with_long_answer('"}').select(F.length(F.col("turns")[1]["text"])).first() == (21_000_000,)
+    with pytest.raises(Exception, match="too large or not JSON"):
+        with_long_answer("").select("layout").collect()
+
+
+def test_the_job_digests_what_a_plain_loop_does_even_with_a_turn_of_25_million_characters(spark, sample_dir, tmp_path):
+    given = pq.read_table(f"{sample_dir}/conversations.parquet")
+    odd = [(1, "assistant", None), (0, "hu\nman", "<|im_end|>\n"), (None, None, None), *[(2, "assistant", "<|\\")] * 2]
+    rows = [(number, *turn) for number in (None, -7) for turn in odd] + [(-7, 3, "assistant", "é<|ab" * 5_000_000)]
+    rows = given.to_pylist() + [dict(zip(given.column_names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(rows, given.schema), tmp_path / "conversations.parquet")
+
+    conversations, expected = {}, {}
+    for number, turn, role, text in (row.values() for row in rows):
+        conversations.setdefault(number, []).append((turn is None, turn, role or "", text or ""))
+    for number, turns in conversations.items():
+        everything = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (everything, trained)]
+        expected[number] = [len(turns), digests[0], len(trained), digests[1]]
+    job = queries.conversation_digests(spark, tmp_path)
+    found = job.toArrow()
+    assert {row["conv_id"]: list(row.values())[1:5] for row in found.to_pylist()} == expected
+    assert_same_rows(found, stated_rows("conversation_digests", tmp_path, "conversations"))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(job))
