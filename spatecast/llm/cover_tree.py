@@ -90,17 +90,26 @@ def _cover(points: np.ndarray, squares: np.ndarray, radius: float) -> list[np.nd
     return balls
 
 
+def best_of(scores: list[np.ndarray], ids: list[np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """From columns of candidates, each row's ``k`` highest scores and their ids, with ties going to the smaller id."""
+    scores, ids = np.column_stack(scores), np.column_stack(ids)
+    top = np.lexsort([ids, -scores])[:, :k]
+    return np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
+
+
 class DualTreeSearch:
     """For every point of ``queries``, the ``k`` points of ``data`` with another id and the largest inner products.
 
     ``scores`` and ``ids`` have a row for each query, best first, with ties going to the smaller id. Places that
-    stay empty score minus infinity. ``products`` counts the pairs that had to be scored.
+    stay empty score minus infinity. ``products`` counts the pairs that had to be scored. Points below what a query
+    has ``reached`` elsewhere may be missing.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, reached: np.ndarray | float = -np.inf):
         self.queries, self.data, self.k, self.products = queries, data, k, 0
-        self.scores, self.ids = np.full((len(queries.ids), k), -np.inf), np.zeros((len(queries.ids), k), np.int64)
-        self._assured = self._greedy_kth_scores()
+        self.scores = np.full((len(queries.ids), k), -np.inf, queries.points.dtype)
+        self.ids = np.zeros(self.scores.shape, np.int64)
+        self._assured = np.maximum(self._greedy_kth_scores(), reached)
         waiting = [(np.array([0]), np.array([0]))]
         while waiting:
             waiting += self._visit(*waiting.pop())
@@ -180,6 +189,4 @@ class DualTreeSearch:
                 scores.append(products[best])
                 ids.append(candidate_ids[best[1]])
                 products[best] = -np.inf
-            scores, ids = np.column_stack(scores), np.column_stack(ids)
-            top = np.lexsort([ids, -scores])[:, : self.k]
-            self.scores[rows], self.ids[rows] = np.take_along_axis(scores, top, 1), np.take_along_axis(ids, top, 1)
+            self.scores[rows], self.ids[rows] = best_of(scores, ids, self.k)

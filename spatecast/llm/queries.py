@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatecast.functions.lists import computed_once
+from spatecast.functions.parsing import finite
 from spatecast.llm import (
+    chat,
     importance,
     merkle,
     mixing,
@@ -52,6 +55,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's training text and loss mask."""
+    record = F.struct(*(or_empty(name).alias(name) for name in ("role", "text"))).alias("record")
+    return chat.with_formatted_text(chat.gather_turns(chat.with_turns(rows.select("conv_id", "turn", record))))
+
+
+def formatted_digests(rows: DataFrame) -> DataFrame:
+    """Format the conversations in ``rows``, and digest the turns and the masked text that are read back from that."""
+    formatted = F.col("formatted")
+    trained = F.array_join(chat.trained_texts(formatted, F.col("loss_spans")), "")
+    read_back = formatted_conversations(rows).select(
+        "conv_id", computed_once(turns=chat.parse_turns(formatted), trained=trained, length=F.length(formatted))
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.col("length").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's number of turns, and the digests of what its formatted text holds."""
+    return formatted_digests(corpus_table(spark, data_dir, "conversations"))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies."""
     return near_duplicates.near_duplicate_classes(corpus_table(spark, data_dir, "documents"))
@@ -82,11 +114,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     def quantised(value: Column) -> Column:
         scaled = value.cast("double") * 256
         # Spark's floor gives a bigint, which would turn NaN and infinity into ordinary numbers.
-        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.floor(finite(scaled))
 
     vectors = corpus_table(spark, data_dir, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
-    found = search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
-    return found.withColumn("score", F.col("score").try_cast("bigint"))
+    return search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
 def page_captures(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -1,28 +1,100 @@
 """Exact top-k search by inner product.
 
-Queries and data are dealt into blocks of bounded size, and each block is indexed once by a cover tree. Every
-query tree then meets every data tree in a dual-tree search, which passes on only ``k`` rows per query. The trees
-save work to the extent that the vectors are clustered; on evenly spread ones nearly all pairs are scored.
+Space is divided into cells, and the cells are laid end to end and cut into blocks of bounded size. Each block of
+the data is indexed by a cover tree, which is stored once in shared storage. A task takes one block of queries and
+begins with the data that promises them most. It then opens another tree only for the queries that its cells,
+by their centres and radii, could still serve. Those meet it in a dual-tree search.
+
+All this saves work to the extent that the vectors are clustered; on evenly spread ones nearly all pairs are scored.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from spatecast.llm.cover_tree import CoverTree, DualTreeSearch
-from spatecast.runtime import task_count
+from spatecast.llm.arrays import offsets_of
+from spatecast.llm.cells import Cells, best_columns
+from spatecast.llm.cover_tree import CoverTree, DualTreeSearch, best_of
+from spatecast.llm.tasks import sliced_udf
+from spatecast.runtime import TaskValue, materialize, scratch_folder, task_count
+from spatecast.sinks.storage import SharedFolder, shared_folder
 
 BLOCK_VALUES = 2**19
+# The cells are fitted on a sample of about this many numbers. They decide the work, never a result.
+SAMPLE_VALUES = 2**21
+
+_MAX_CELLS, _ROWS_PER_CELL = 8192, 32
+
+
+class _Space(NamedTuple):
+    """How the vectors are held in a task."""
+
+    width: int
+    number: type
+
+    def rows_in(self, values: int) -> int:
+        """How many vectors take about as much room as that many numbers."""
+        return math.ceil(values / max(self.width, 32))
 
+    def points(self, vectors: pa.Array, number: type | None = None) -> np.ndarray:
+        points = np.zeros((len(vectors), self.width), number or self.number)
+        points[np.arange(self.width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+        return points
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast("array<double>"))
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The stored trees, and the ``centres`` and ``radii`` of the cells that have data, which bound their size.
+
+    A cell's rows end at ``ends`` on a line of which each block takes ``block_rows``.
+    """
+
+    folder: SharedFolder
+    centres: np.ndarray
+    radii: np.ndarray
+    ends: np.ndarray
+    block_rows: int
+
+    def tree(self, block: int) -> CoverTree | None:
+        with self.folder.open(str(block)) as file:
+            return CoverTree.from_bytes(stored) if (stored := file.read()) else None
+
+    def upper_bounds(self, points: np.ndarray, block: int) -> np.ndarray:
+        """For each point, a score that no row of the block exceeds, with room for rounding."""
+        first, last = self.ends.searchsorted([block * self.block_rows, (block + 1) * self.block_rows - 1], "right")
+        centres, radii = self.centres[first : last + 1], self.radii[first : last + 1]
+        reach = radii + 1e-9 * (radii + np.linalg.norm(centres, axis=1))
+        return (points @ centres.T + np.outer(np.linalg.norm(points, axis=1), reach)).max(axis=1)
+
+    def search(self, ids: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The scores and the ids of each query's best rows, as in ``DualTreeSearch``."""
+        scores, found = np.full((len(ids), k), -np.inf, points.dtype), np.zeros((len(ids), k), np.int64)
+
+        def visit(block: int, is_asking: np.ndarray) -> None:
+            if is_asking.any() and (data := self.tree(block)):
+                asking = CoverTree.build(np.flatnonzero(is_asking), points[is_asking])
+                rows = asking.ids
+                met = DualTreeSearch(asking._replace(ids=ids[rows]), data, k, scores[rows, -1])
+                scores[rows], found[rows] = best_of([scores[rows], met.scores], [found[rows], met.ids], k)
+
+        rough = points.astype(np.float64)
+        first_blocks = (self.ends[best_columns(rough, self.centres)] - 1) // self.block_rows
+        for block in np.unique(first_blocks).tolist():
+            visit(block, first_blocks == block)
+        for block in range(math.ceil(self.ends[-1] / self.block_rows)):
+            visit(block, (first_blocks != block) & ~(self.upper_bounds(rough, block) < scores[:, -1]))
+        return scores, found
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str, kind: str) -> DataFrame:
+    typed = rows.select(F.col(id_column).cast("bigint"), F.col(vector_column).cast(f"array<{kind}>"))
+    is_finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
     return typed.toDF("id", "vector").where(F.col("id").isNotNull() & is_finite)
 
 
@@ -32,29 +104,67 @@ def _contenders(data: DataFrame, k: int) -> DataFrame:
     return counted.select(F.explode(F.array_repeat("id", "repeats")).alias("id"), "vector")
 
 
-def _index_block(width: int, block: pa.Table) -> pa.Table:
-    vectors = block["vector"].combine_chunks()
-    points = np.zeros((len(vectors), width))
-    points[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    return pa.table({"block": block["block"][:1], "tree": [CoverTree.build(block["id"].to_numpy(), points).to_bytes()]})
+def _extent(rows: DataFrame) -> tuple[int, int, float]:
+    """The number of vectors, and their greatest length and norm."""
+    square = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
+    return rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
+
+
+def _exact_number(largest_sum: float) -> type:
+    """The fastest type that holds every integer up to ``largest_sum``, and minus infinity."""
+    for number in (np.float64, np.longdouble):
+        if largest_sum * (1 + 1e-9) < 2 ** min(np.finfo(number).nmant + 1, 63):
+            return number
+    raise OverflowError("The inner products may not fit in 64 bits. Scale the vectors down, or pass them as doubles.")
+
+
+def _fit_cells(data: DataFrame, rows: int, space: _Space) -> Cells:
+    share = min(space.rows_in(SAMPLE_VALUES) / rows, 1.0)
+    sample = data.select("vector").sample(share, seed=0).toArrow()["vector"].combine_chunks()
+    points = space.points(sample, np.float64) if len(sample) else np.zeros((1, space.width))
+    return Cells.fit(points, min(math.ceil(rows / _ROWS_PER_CELL), _MAX_CELLS))
+
+
+def _in_blocks(rows: DataFrame, cells: TaskValue, space: _Space, block_rows: int) -> tuple[DataFrame, pa.Table]:
+    """The rows with their ``block``, and each used ``cell`` with its ``radius`` and its ``end`` on the line.
+
+    Within its cell a row is placed by a hash, so a cell with very many equal vectors spans many blocks.
+    """
+
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(cells.value.assign(space.points(vectors, np.float64)), ["cell", "distance"])
+
+    place = sliced_udf(locate, "cell bigint, distance double")("vector").alias("place")
+    located = materialize(rows.select("*", place).select("id", "vector", "place.*"))
+    used = located.groupBy("cell").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
+    used = used.toArrow().sort_by("cell")
+    sizes = np.bincount(used["cell"], used["rows"]).astype(np.int64)
+    edges, cell = F.from_json(F.lit(str(offsets_of(sizes).tolist())), "array<bigint>"), F.col("cell").cast("int")
+    on_line = F.get(edges, cell) + F.pmod(F.xxhash64("id", "vector"), F.get(edges, cell + 1) - F.get(edges, cell))
+    block = F.call_function("div", on_line, F.lit(block_rows)).cast("int").alias("block")
+    return located.select(block, "id", "vector"), used.append_column("end", [used["rows"].to_numpy().cumsum()])
+
+
+def _by_block(rows: DataFrame) -> GroupedData:
+    return rows.repartitionById(task_count(rows.sparkSession), "block").groupBy("block")
 
 
-def _trees(rows: DataFrame, blocks: int, width: int, partners: int) -> DataFrame:
-    """Each block's tree, once for every block of the other side. Equal vectors are spread out by their ids."""
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)).cast("int"))
-    grouped = dealt.repartitionById(min(blocks, task_count(rows.sparkSession)), "block").groupBy("block")
-    trees = grouped.applyInArrow(lambda block: _index_block(width, block), "block int, tree binary")
-    return trees.select("block", F.explode(F.sequence(F.lit(0), F.lit(partners - 1))), "tree")
+def _build_index(data: DataFrame, cells: TaskValue, space: _Space, block_rows: int) -> VectorIndex:
+    spark, (blocks, used) = data.sparkSession, _in_blocks(data, cells, space, block_rows)
+    numbers, radii, ends = (used[name].to_numpy() for name in ("cell", "radius", "end"))
+    folder = shared_folder(spark, scratch_folder(spark, "trees"))
 
+    def store(key: tuple, _: pa.Table, block: pa.Table) -> pa.Table:
+        with folder.create(str(key[0].as_py())) as file:
+            if len(block):
+                points = space.points(block["vector"].combine_chunks())
+                file.write(CoverTree.build(block["id"].to_numpy(), points).to_bytes())
+        return pa.table({"rows": [len(block)]})
 
-def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for trees in zip(batch["query_tree"], batch["data_tree"]):
-            queries, data = (CoverTree.from_bytes(tree.as_py()) for tree in trees)
-            found = DualTreeSearch(queries, data, k)
-            filled = np.nonzero(found.scores > -np.inf)
-            columns = [queries.ids[filled[0]], found.ids[filled], found.scores[filled]]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    # A block that the hash leaves empty gets its file too, so that a missing file is always an error.
+    every = spark.range(math.ceil(ends[-1] / block_rows)).select(F.col("id").cast("int").alias("block"))
+    _by_block(every).cogroup(_by_block(blocks)).applyInArrow(store, "rows bigint").count()
+    return VectorIndex(folder, cells.value.centres.take(numbers, axis=0, mode="wrap"), radii, ends, block_rows)
 
 
 def top_inner_products(
@@ -68,22 +178,35 @@ def top_inner_products(
     """For each query, the ``k`` rows of ``data`` with another id and the highest inner products, or all if fewer.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, and no other columns. Ties go to the
-    smaller id. Scores are doubles, so those of integer vectors are exact up to 2^53. Rows with a null id, a null
-    vector, or a null or non-finite component take no part, and short vectors are padded with zeros. A repeated
-    data row is a candidate again, and queries that share an id share one ranking. If either side is empty, so is
-    the result. A block holds about ``block_values`` numbers.
+    smaller id. Scores are doubles, unless both sides hold integers. Then they are exact 64-bit integers, and vectors
+    that could overflow those are an error. Rows with a null id, a null vector, or a null or non-finite component take
+    no part, and short vectors are padded with zeros. A repeated data row is a candidate again, and queries that
+    share an id share one ranking. If either side is empty, so is the result. A block holds about ``block_values``
+    numbers.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
-    queries, data = (_usable(rows, id_column, vector_column) for rows in (queries, data))
-    extents = [rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, data)]
-    width = max(longest or 1 for _, longest in extents)
-    query_blocks, data_blocks = (math.ceil(max(count, 1) * max(width, 32) / block_values) for count, _ in extents)
-
-    tile, tasks = ["query_block", "data_block"], task_count(data.sparkSession)
-    query_trees = _trees(queries.distinct(), query_blocks, width, data_blocks).toDF(*tile, "query_tree")
-    data_trees = _trees(_contenders(data, k), data_blocks, width, query_blocks).toDF(*reversed(tile), "data_tree")
-    tiles = query_trees.repartition(tasks, *tile).join(data_trees.repartition(tasks, *tile).hint("merge"), tile)
-    found = tiles.mapInArrow(partial(_search_tiles, k), "query_id bigint, vec_id bigint, score double")
+    spark, types = data.sparkSession, (rows.select(vector_column).schema[0].dataType for rows in (queries, data))
+    is_whole = all(isinstance(vectors.elementType, IntegralType) for vectors in types)
+    kind, result_number = ("bigint", np.int64) if is_whole else ("double", np.float64)
+    queries, data = (_usable(rows, id_column, vector_column, kind) for rows in (queries, data))
+    (asked, offered), widths, norms = zip(_extent(queries), _extent(data))
+    if not (asked and offered):
+        return spark.createDataFrame([], f"query_id bigint, rank int, vec_id bigint, score {kind}")
+
+    space = _Space(max(*widths, 1), _exact_number(math.prod(norms)) if is_whole else np.float64)
+    cells, block_rows = TaskValue(spark, _fit_cells(data, offered, space)), space.rows_in(block_values)
+    index = TaskValue(spark, _build_index(_contenders(data, k), cells, space, block_rows))
+
+    def search_block(block: pa.Table) -> pa.Table:
+        ids = block["id"].to_numpy()
+        scores, found = index.value.search(ids, space.points(block["vector"].combine_chunks()), k)
+        filled = np.nonzero(scores > -np.inf)
+        columns = [ids[filled[0]], found[filled], scores[filled].astype(result_number)]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    share = math.ceil(asked / spark.sparkContext.defaultParallelism)
+    blocks, _ = _in_blocks(queries.distinct(), cells, space, min(block_rows, share))
+    best = _by_block(blocks).applyInArrow(search_block, f"query_id bigint, vec_id bigint, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -3,12 +3,14 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spatecast.llm import queries
 from spatecast.llm.cover_tree import CoverTree, DualTreeSearch
-from spatecast.llm.search import top_inner_products
+from spatecast.llm.search import VectorIndex, top_inner_products
 from tests.compare import assert_same_rows
 from tests.llm.corpora import physical_plan, stated_rows
 
@@ -64,6 +66,32 @@ def test_many_blocks_give_the_result_of_brute_force(spark, kind):
     assert "Cartesian" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
 
 
+def test_among_thousands_of_clusters_most_pairs_of_blocks_never_meet(spark, monkeypatch):
+    draw, opened, open_tree = np.random.default_rng(0), spark.sparkContext.accumulator(0), VectorIndex.tree
+    monkeypatch.setattr(VectorIndex, "tree", lambda index, block: opened.add(1) or open_tree(index, block))
+    centres = draw.normal(size=(2000, 32))
+    centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    points = (centres[draw.integers(2000, size=80_000)] + draw.normal(0, 9, (80_000, 32))).astype(np.int64)
+    data = spark.createDataFrame(pa.table({"vec_id": range(80_000), "embedding": list(points)}))
+    found = top_inner_products(data.where("vec_id % 50 = 0"), data, k=5, block_values=32 * 100).collect()
+
+    best = ((query, np.argsort(-(points @ points[query]), kind="stable")[:6]) for query in range(0, 80_000, 1000))
+    expected = [(query, other) for query, others in best for other in others[others != query][:5]]
+    assert len(found) == 5 * 1600 and [row[::2] for row in sorted(found) if row.query_id % 1000 == 0] == expected
+    # There are 800 blocks of data, and at least 16 of queries.
+    assert 0 < opened.value < 0.15 * 800 * 16
+
+
+def test_the_job_scores_exactly_beyond_the_precision_of_doubles(spark, tmp_path):
+    vectors = [[1e6, (1 + number % 9) / 256] for number in range(120)]
+    pq.write_table(pa.table({"vec_id": range(120), "embedding": vectors}), tmp_path / "embeddings.parquet")
+    expected = brute_force((256 * np.array(vectors)).astype(np.int64), range(0, 120, 50), 5)
+    assert sorted(queries.embedding_neighbours(spark, tmp_path).collect()) == expected and expected[0][3] % 2
+    huge = spark.range(2).selectExpr("id AS vec_id", "array(4000000000) AS embedding")
+    with pytest.raises(OverflowError):
+        top_inner_products(huge, huge, 1)
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     unusable = [(None, [9.0]), (5, None), (6, [9.0, None]), (7, [np.nan]), (8, [-np.inf, 9.0])]
     rows = [*[(1, [1.0, 2.0]), (2, [3.0])] * 2, (3, []), (4, [-1.0, -1.0, 5.0]), *unusable]
