@@ -1,5 +1,6 @@
 """The Hilbert curve, and packing along it."""
 
+import math
 from collections import Counter
 from itertools import pairwise, product
 from zlib import crc32
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spatecast.llm import packing, queries
+from spatecast.llm.arrays import mix
 from spatecast.llm.tokens import TokenEncoder, tokenizer_file
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -81,3 +83,21 @@ def test_the_job_accounts_for_every_token(spark, tiny_dir, library_ids):
         assert piece.ids_crc32 == crc32(np.array(own[piece.start : piece.start + piece.length], "<u4"))
         position += piece.length
     assert position == sum(map(len, ids.values()))
+
+
+def plain_point(ids: list[int]) -> list[float]:
+    weights = {token: math.log(1 + count) for token, count in Counter(ids).items()}
+    signs = dict(zip(weights, mix(np.array(list(weights), np.uint64)).tolist()))
+    sums = (sum(w if signs[token] >> axis & 1 else -w for token, w in weights.items()) for axis in range(6))
+    return [1 / (1 + math.exp(-1.7 * total / math.hypot(*weights.values()))) for total in sums]
+
+
+def test_the_job_lays_out_the_documents_as_a_plain_sort_along_the_curve(spark, tmp_path, library_ids):
+    texts = dict(enumerate([None, "", *(prose(number % 70, 200 + 30 * (number % 70)) for number in range(80))]))
+    documents(spark, texts.items()).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = {number: [*library_ids(text), 1] for number, text in texts.items()}
+    keys = packing.hilbert_keys(np.array([plain_point(own) for own in ids.values()]).T * 1024, 10)
+    line = [(number, at) for _, number in sorted(zip(keys, ids)) for at in range(len(ids[number]))]
+    starts = [(*token, *divmod(place, 2048)) for place, token in enumerate(line) if 0 in (token[1], place % 2048)]
+    pieces = in_order(queries.packing_layout(spark, tmp_path))
+    assert [(piece.doc_id, piece.start, piece.sequence_id, piece.offset) for piece in pieces] == starts

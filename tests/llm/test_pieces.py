@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from spatecast.llm import pieces, queries
 from spatecast.llm.tokens import tokenizer_file
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose
 
 BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -121,3 +121,11 @@ def test_an_empty_table_stays_empty(spark, model):
 def test_the_job_restores_every_document(spark, tiny_dir):
     found = queries.best_segmentations(spark, tiny_dir).selectExpr("count(*)", "every(round_trip)", "max(size(nbest))")
     assert found.first() == (queries.corpus_table(spark, tiny_dir, "documents").count(), True, 4)
+
+
+def test_the_job_finds_the_scores_of_an_exhaustive_search(spark, model, library, tmp_path):
+    texts = [*ODD_TEXTS[:8], *(prose(number, 40) for number in range(6))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    for text, row in zip(texts, sorted(queries.best_segmentations(spark, tmp_path).collect()), strict=True):
+        assert [entry.score for entry in row.nbest] == best_scores(model, library, text or "", 4)
+        assert {library.decode(path) for path in spelt_out(row)} == {text or ""}

@@ -1,8 +1,10 @@
 """Web archives: the round trip, and assembling records as other crawlers write them. All pages are made up."""
 
 import gzip
+from base64 import b32encode
 from collections import Counter
 from datetime import UTC, datetime
+from hashlib import sha1
 
 import pytest
 from pyspark.errors import PythonException
@@ -92,3 +94,15 @@ def test_the_job_matches_its_definition(spark, sample_dir, tmp_path):
     )
     pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_same_rows(queries.page_captures(spark, tmp_path), stated_rows("page_captures", tmp_path, "pages"))
+
+
+def test_the_job_refers_every_repeated_payload_to_its_first_page(spark, tmp_path):
+    htmls = [None, "", "<p>é</p>", "\r\n\r\nWARC/1.1\r\n", prose(0, 9000)]
+    pages = [(number, f"https://pages.invalid/{number}", htmls[number % 5]) for number in range(-3, 12)]
+    spark.createDataFrame(pages[::-1], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    firsts, expected = {}, []
+    for number, _, html in pages:
+        first = firsts.setdefault(payload := (html or "").encode(), number)
+        kind = ("response", None) if first == number else ("revisit", first)
+        expected.append((number, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
+    assert sorted(queries.page_captures(spark, tmp_path).collect()) == expected
