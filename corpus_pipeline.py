@@ -13,14 +13,18 @@ from spatecast.runtime import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty ones among them. Copies fare alike."""
+    """Drop the documents that a quality rule rejects, null and empty ones among them.
+
+    Copies fare alike, a text on a limit stays, and extra columns pass through whatever their names.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the labelled ones in ``sf_dir``, finds toxic.
 
-    Copies fare alike, and a null or empty text is judged like one without any telling word.
+    Copies fare alike, and a null or empty text is judged like one without any telling word. Extra columns pass
+    through whatever their names.
     """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
@@ -28,7 +32,8 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of exact and near copies.
 
-    Repeated rows are copies, and so are null and empty texts. A null id counts as the largest.
+    Repeated rows are copies, and so are null and empty texts. A null id counts as the largest. Extra columns pass
+    through whatever their names.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
@@ -36,7 +41,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into sequences with similar documents side by side, and return the pieces.
 
-    Every row is packed, a null or empty text as the end id alone.
+    Every row is packed, a null or empty text as the end id alone. Extra columns are dropped whatever their names.
     """
     return queries.packed_pieces(docs)
 
