@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatecast.functions.dates import run_zone_date
 from spatecast.models import linear
 from spatecast.operators import rain, readiness
 from spatecast.operators.joins import join_by_watershed
@@ -17,6 +18,8 @@ from spatecast.sources.tables import stream_table
 from spatecast.sources.weather import malformed_responses, parse_responses
 from spatecast.streaming.batches import FILES_PER_BATCH, consume, merge_winners
 
+# Copies of a response agree in their run day, so only that day's period is searched for one.
+_RESPONSE_KEYS = ["response_id", "run_date"]
 _FRESHEST_RAIN = """watershed_id bigint, date date, response_id bigint, endpoint string, run_date date,
     fetched_at timestamp_ltz, precip_mm double, point_count bigint, versions bigint"""
 
@@ -27,18 +30,18 @@ def stream_basin_rain(
     """Keep the freshest known basin rain of every day. A response counts once, however often it is delivered."""
     output = Output(spark, out_dir)
     table = output.table("live_basin_rain", DAY_KEYS, _FRESHEST_RAIN)
-    seen = output.table("live_basin_rain_responses", ["response_id"], "response_id bigint")
+    seen = output.table("live_basin_rain_seen", _RESPONSE_KEYS, "response_id bigint, run_date date", period="month")
     quarantine = output.report_table("live_quarantined_responses", ["response_id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        repeats = seen.read(matching=batch.select("response_id"))
+        repeats = seen.read(matching=batch.select("response_id", run_zone_date("fetched_at").alias("run_date")))
         unseen = batch.dropDuplicates(["response_id"]).join(repeats, "response_id", "left_anti")
         parsed = materialize(parse_responses(unseen))
         quarantine.upsert(malformed_responses(parsed), label)
         days = rain.response_basin_rain(rain.from_known_endpoints(parsed), "fetched_at")
         freshness = ("run_date", rain.endpoint_rank(), "fetched_at", "response_id")
         merge_winners(table, day_winners(days.withColumn("versions", F.lit(1)), *freshness), label, *freshness)
-        seen.upsert(parsed.select("response_id"), label)
+        seen.upsert(parsed.select(*_RESPONSE_KEYS), label)
 
     consume(stream_table(spark, data_dir, "weather_responses", files_per_batch), output, "live_basin_rain", apply)
     return table.read().select(*DAY_KEYS, "precip_mm", "point_count", "endpoint", "response_id", "versions")
