@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 class Output:
-    """Holds ``tables/``, ``reports/``, the named ``files/``, and their ``listings/`` and ``claims/``.
+    """Holds ``tables/``, ``reports/``, ``prepared/`` inputs, the named ``files/``, and their ``listings/`` and ``claims/``.
 
     Without a ``folder``, a new one in the cluster's shared scratch storage is used. Files are named by
     the slugs of ``watersheds`` if that table is given, and by watershed id otherwise.
@@ -49,10 +49,14 @@ class Output:
         """A table of findings, whether or not it has been written yet."""
         return StoredTable(self.spark, f"{self.folder}/reports/{name}", keys)
 
+    def prepared_table(self, name: str) -> StoredTable:
+        """An input as the daily run prepared it. Unlike a result, it is written even if the run is then refused."""
+        return StoredTable(self.spark, f"{self.folder}/prepared/{name}")
+
     def superseded(self) -> list[str]:
         """The folders of all tables here that are no longer read, for the storage's retention job."""
         tables = set()
-        for places in ("{tables,reports,listings,claims}/*", "tables/*/*"):
+        for places in ("{tables,reports,prepared,listings,claims}/*", "tables/*/*"):
             files, marks = hadoop_path(self.spark, f"{self.folder}/{places}/[0-9]*/_SUCCESS")
             tables |= {mark.getPath().getParent().getParent().toString() for mark in files.globStatus(marks)}
         return [folder for table in sorted(tables) for folder in StoredTable(self.spark, table).superseded()]

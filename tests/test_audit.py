@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from spatecast.plans.inputs import Inputs
 from spatecast.plans.preparation import daily_run_audit, prepare_inputs
@@ -72,7 +71,7 @@ def test_counting_takes_no_further_pass_and_retried_tasks_count_once(spark, tmp_
     assert counts(prepare_inputs(Shaky(spark, network(tmp_path / "data")), Output(spark, tmp_path))) == BY_HAND
     assert [seen.value for seen in rows_seen.values()] == [63, 4]
     for step, (*_, passed_on) in BY_HAND.items():
-        assert Output(spark, tmp_path).table(f"prepared/{step}").read().count() == passed_on
+        assert Output(spark, tmp_path).prepared_table(step).read().count() == passed_on
 
 
 def test_a_rerun_replaces_the_counts_of_its_own_day(spark, tmp_path):
@@ -81,7 +80,7 @@ def test_a_rerun_replaces_the_counts_of_its_own_day(spark, tmp_path):
         daily_run_audit(spark, data_dir, run_at=run_at, out_dir=tmp_path)
     land(data_dir, watersheds=[watershed(3)])
     assert counts(daily_run_audit(spark, data_dir, out_dir=tmp_path)) == BY_HAND | {"validation": (3, 0, 2, 1)}
-    stored = Output(spark, tmp_path).table("run_audit", ["run_date"]).read().where(F.col("step") == "validation")
+    stored = Output(spark, tmp_path).report_table("run_audit", ["run_date"]).read().where("step = 'validation'")
     assert sorted(stored.select("run_date", "rows_read").collect()) == [(day(-1), 2), (day(0), 3)]
 
 

@@ -35,7 +35,8 @@ def running_jobs(request, spark):
 def test_job_matches_its_definition(running_jobs, name):
     data_dir, results = running_jobs
     expected = defined_rows(name, data_dir)
-    assert (expected.num_rows == 0) == ("empty" in data_dir)
+    # Only the audit has something to say about empty tables.
+    assert (expected.num_rows == 0) == ("empty" in data_dir and name != "daily_run_audit")
     assert_same_rows(results[name].result(), expected)
 
 
