@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 class Output:
-    """Holds ``tables/``, ``reports/``, ``prepared/`` inputs, the named ``files/``, and their ``listings/`` and ``claims/``.
+    """Holds ``tables/``, ``reports/``, ``prepared/`` inputs, and named ``files/`` with their listings and claims.
 
     Without a ``folder``, a new one in the cluster's shared scratch storage is used. Files are named by
     the slugs of ``watersheds`` if that table is given, and by watershed id otherwise.
