@@ -5,20 +5,20 @@ learning rate, so a rare insult is learnt from a few examples. Its L1 term leave
 so the model is a few kilobytes and scoring a corpus needs no shuffle.
 
 The examples are learnt in shards. At first each shard holds a coordinate for every feature of its own texts, toxic
-or clean. Only the coordinates to which L1 gives a weight somewhere leave their task, and the shards then agree
-on those.
+or clean. Only the features to which L1 gives a weight somewhere leave their task, and the shards then learn the
+weights of those together.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from spatecast.llm.arrays import offsets_of, owners, slices, split_rows
@@ -31,10 +31,8 @@ THRESHOLD = 0.7
 
 # With fewer bits, a long harmless text would hit the hash of some insult by chance.
 _HASH_BITS = 40
-# The intercept is listed as a feature beyond all hashes.
-_INTERCEPT = 2**_HASH_BITS
 _SLICE_BYTES = 2**18
-_REPORT = "feature bigint, seen double, position double"
+_VECTOR = ["coordinates", "values"]
 
 
 @dataclass(frozen=True)
@@ -43,8 +41,8 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the sample of labelled documents. ``patterns`` are the word positions of the n-grams and
     skip-grams. Each word also counts by its first ``stem_bytes``, which lets the inflections of a word share what is
-    learnt. ``alpha``, ``beta``, ``l1`` and ``l2`` are those of the paper. In each of the ``rounds``, a task makes
-    ``passes`` over ``shard_bytes`` of text, and the shards are then averaged.
+    learnt. ``alpha``, ``beta``, ``l1`` and ``l2`` are those of the paper. A task makes ``passes`` over the examples
+    of ``shard_bytes`` of text: once alone, and then in each of the ``rounds`` after which the shards are averaged.
     """
 
     max_examples: int = 40_000
@@ -54,7 +52,7 @@ class ToxicitySettings:
     beta: float = 1.0
     l1: float = 10.0
     l2: float = 0.01
-    rounds: int = 2
+    rounds: int = 3
     passes: int = 6
     shard_bytes: int = 12 * 2**20
 
@@ -138,10 +136,10 @@ class Ftrl:
         self.n[coordinates] = after = before + gradient * gradient
         self.z[coordinates] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.settings.alpha * weights
 
-    def move(self, coordinates: np.ndarray, seen: np.ndarray, position: np.ndarray) -> None:
-        """Take over what others have learnt: further squared gradients, and ``z`` as a multiple of the stiffness."""
-        self.n[coordinates] += seen
-        self.z[coordinates] = position * self.stiffness(self.n[coordinates])
+    def make_passes(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
+        """Learn from the examples in their order, as often as the settings say."""
+        for coordinates, values, label in examples * self.settings.passes:
+            self.learn(coordinates.astype(np.intp), values, label)
 
 
 def sample_labels(labels: DataFrame, limit: int) -> DataFrame:
@@ -186,61 +184,60 @@ def _own_vocabulary(shard: pa.Table, settings: ToxicitySettings) -> Vocabulary:
     return Vocabulary(starts[is_kept], settings)
 
 
-def _learn_shard(shard: pa.Table, vocabulary: Vocabulary, start: Ftrl) -> Ftrl:
-    examples, intercept = [], np.int32(len(vocabulary.features))
+def _with_intercept(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors of the texts, with a last coordinate that is always 1."""
+    coordinates, values, offsets = vocabulary.vectors(texts)
+    coordinates = np.insert(coordinates, offsets[1:], len(vocabulary.features))
+    return coordinates, np.insert(values, offsets[1:], 1), offsets + np.arange(len(offsets))
+
+
+def _weighted_features(shard: pa.Table, settings: ToxicitySettings) -> pa.Table:
+    """The features that get a weight when a shard learns alone."""
+    vocabulary, examples = _own_vocabulary(shard, settings), []
     for texts, labels in _text_slices(shard.sort_by("turn")):
-        coordinates, values, offsets = vocabulary.vectors(texts)
-        coordinates, values = np.insert(coordinates, offsets[1:], intercept), np.insert(values, offsets[1:], 1)
-        offsets += np.arange(len(offsets))
+        coordinates, values, offsets = _with_intercept(vocabulary, texts)
         examples += zip(split_rows(coordinates, offsets), split_rows(values, offsets), labels)
-    learner = Ftrl(start.z.copy(), start.n.copy(), start.settings)
-    for coordinates, values, label in examples * start.settings.passes:
-        learner.learn(coordinates.astype(np.intp), values, label)
-    return learner
+    learner = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
+    learner.make_passes(examples)
+    return pa.table({"feature": vocabulary.features[learner.weights()[:-1] != 0]})
 
 
-def _report(vocabulary: Vocabulary, start: Ftrl, learner: Ftrl, is_reported: np.ndarray) -> pa.Table:
-    """For some coordinates, what a shard has seen there since ``start``, and where it wants them to be."""
-    features, position = np.append(vocabulary.features, _INTERCEPT), learner.z / learner.stiffness(learner.n)
-    report = pa.table({"feature": features, "seen": learner.n - start.n, "position": position})
-    return report.filter(is_reported & (learner.n > start.n))
+def _vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shared = TaskValue(examples.sparkSession, vocabulary)
 
+    def listed(texts: pa.Array) -> pa.Array:
+        *parts, offsets = _with_intercept(shared.value, texts)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, part) for part in parts], _VECTOR)
 
-def _learn_alone(settings: ToxicitySettings, shard: pa.Table) -> pa.Table:
-    vocabulary = _own_vocabulary(shard, settings)
-    start = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
-    learner = _learn_shard(shard, vocabulary, start)
-    return _report(vocabulary, start, learner, np.append(learner.weights()[:-1] != 0, True))
+    vector = sliced_udf(listed, "coordinates array<int>, values array<float>", _SLICE_BYTES)("text")
+    return examples.withColumn("vector", vector).select("shard", "turn", "toxic", "vector.*")
 
 
-def _learn_together(shared: TaskValue, shard: pa.Table) -> pa.Table:
-    vocabulary, start = shared.value
-    return _report(vocabulary, start, _learn_shard(shard, vocabulary, start), np.True_)
+def _train_shard(shard: pa.Table, start: Ftrl) -> pa.Table:
+    """Go on from ``start``, and report for each coordinate touched what it has seen and where it wants to be."""
+    shard, learner = shard.sort_by("turn"), Ftrl(start.z.copy(), start.n.copy(), start.settings)
+    learner.make_passes(list(zip(*(shard[name].to_numpy() for name in _VECTOR), shard["toxic"].to_pylist())))
+    touched = np.flatnonzero(learner.n > start.n)
+    position = learner.z / learner.stiffness(learner.n)
+    return pa.table({"coordinate": touched, "seen": (learner.n - start.n)[touched], "position": position[touched]})
 
 
-def _averaged(shards: DataFrame, learn: Callable[[pa.Table], pa.Table]) -> list[np.ndarray]:
+def _train_round(shards: GroupedData, learner: Ftrl) -> None:
     """Train all shards side by side and average them, each coordinate weighted by the gradients a shard saw there.
 
     Adding the shards' steps would correct a common error many times over, and a plain mean would drown a
     feature that only one shard has met.
     """
-    reports = shards.groupBy("shard").applyInArrow(lambda shard: learn(shard), _REPORT)
+    shared = TaskValue(shards.session, learner)
+    reports = shards.applyInArrow(
+        lambda shard: _train_shard(shard, shared.value), "coordinate bigint, seen double, position double"
+    )
     mean = F.sum(F.col("seen") * F.col("position")) / F.sum("seen")
-    merged = reports.groupBy("feature").agg(F.sum("seen"), mean).toArrow()
-    return [column.to_numpy() for column in merged.sort_by("feature").columns]
-
-
-def _train(shards: DataFrame, settings: ToxicitySettings) -> tuple[Vocabulary, Ftrl]:
-    features, *steps = _averaged(shards, partial(_learn_alone, settings))
-    vocabulary = Vocabulary(features[features != _INTERCEPT], settings)
-    learner = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
-    learner.move(vocabulary.features.searchsorted(features), *steps)
-    for _ in range(1, settings.rounds):
-        shared = TaskValue(shards.sparkSession, (vocabulary, learner))
-        features, *steps = _averaged(shards, partial(_learn_together, shared))
-        shared.destroy()
-        learner.move(vocabulary.features.searchsorted(features), *steps)
-    return vocabulary, learner
+    merged = reports.groupBy("coordinate").agg(F.sum("seen"), mean).toArrow()
+    shared.destroy()
+    coordinates, seen, position = (column.to_numpy() for column in merged.columns)
+    learner.n[coordinates] += seen
+    learner.z[coordinates] = position * learner.stiffness(learner.n[coordinates])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -253,8 +250,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         examples = materialize(_draw_examples(docs, labels, settings.max_examples))
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
         count = math.ceil((size or 1) / settings.shard_bytes)
-        shards = examples.withColumn("shard", F.pmod("turn", F.lit(count)).cast("int")).repartitionById(count, "shard")
-        vocabulary, learner = _train(shards, settings)
+        examples = examples.withColumn("shard", F.pmod("turn", F.lit(count)).cast("int"))
+
+        def by_shard(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(count, "shard").groupBy("shard")
+
+        found = by_shard(examples).applyInArrow(lambda shard: _weighted_features(shard, settings), "feature bigint")
+        vocabulary = Vocabulary(np.sort(found.distinct().toArrow()["feature"]), settings)
+        # The weights start afresh. Each shard has leant on other common words, and together those would outweigh all.
+        learner = Ftrl(*np.zeros((2, len(vocabulary.features) + 1)), settings)
+        vectors = materialize(_vectors(examples, vocabulary))
+        for _ in range(settings.rounds):
+            _train_round(by_shard(vectors), learner)
     weights = learner.weights()
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(Vocabulary(vocabulary.features[used], settings), weights[used], float(weights[-1]))
