@@ -1,4 +1,4 @@
-"""Preparing text for language-model training: filtering, deduplication, formatting, encoding and packing.
+"""Preparing text for language-model training: filtering, selecting, formatting, encoding, packing and sealing it.
 
 Every operator takes DataFrames and returns one. Unless its docstring says otherwise, it keeps the input's
 columns, replaces those that share a name with its results, reads a null text as an empty one, treats a
