@@ -30,6 +30,7 @@ BLOCK_VALUES = 2**19
 SAMPLE_VALUES = 2**21
 
 _MAX_CELLS, _ROWS_PER_CELL = 8192, 32
+_SMALLEST_TREE = 128
 
 
 class _Space(NamedTuple):
@@ -196,7 +197,10 @@ def top_inner_products(
 
     space = _Space(max(*widths, 1), _exact_number(math.prod(norms)) if is_whole else np.float64)
     cells, block_rows = TaskValue(spark, _fit_cells(data, offered, space)), space.rows_in(block_values)
-    index = TaskValue(spark, _build_index(_contenders(data, k), cells, space, block_rows))
+    # Blocks are smaller where there would otherwise be too few for the tasks.
+    data_rows = min(block_rows, max(math.ceil(offered / task_count(spark)), _SMALLEST_TREE))
+    query_rows = min(block_rows, math.ceil(asked / spark.sparkContext.defaultParallelism))
+    index = TaskValue(spark, _build_index(_contenders(data, k), cells, space, data_rows))
 
     def search_block(block: pa.Table) -> pa.Table:
         ids = block["id"].to_numpy()
@@ -205,8 +209,7 @@ def top_inner_products(
         columns = [ids[filled[0]], found[filled], scores[filled].astype(result_number)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    share = math.ceil(asked / spark.sparkContext.defaultParallelism)
-    blocks, _ = _in_blocks(queries.distinct(), cells, space, min(block_rows, share))
+    blocks, _ = _in_blocks(queries.distinct(), cells, space, query_rows)
     best = _by_block(blocks).applyInArrow(search_block, f"query_id bigint, vec_id bigint, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
