@@ -5,48 +5,55 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.functions.dates import day_start, run_day
+from spatecast.functions.dates import day_start, run_day, run_zone_date
 from spatecast.operators import revisions
 from spatecast.operators.merging import DAY_KEYS
 from spatecast.plans.inputs import Inputs
+from spatecast.plans.intake import take_new_readings
 from spatecast.runtime import materialize, short_lived_copies
 from spatecast.settings import DEFAULT_CUTOFF, DEFAULT_RUN_AT
 from spatecast.sinks.output import Output
+from spatecast.sinks.tables import StoredTable
+
+_LEDGER = "revision_files_taken"
+
+
+def _stored_versions(output: Output) -> StoredTable:
+    return output.table("gauge_revisions", DAY_KEYS)
 
 
 class RevisionHistory:
-    """The stored versions. The table's label holds the latest landing day entered, and the number of updates."""
+    """The stored versions of the days in the gauge readings of ``data``."""
 
-    def __init__(self, output: Output):
-        self.table = output.table("gauge_revisions", DAY_KEYS)
+    def __init__(self, data: Inputs, output: Output):
+        self.data, self.table = data, _stored_versions(output)
 
-    def start(self, readings: DataFrame, before: date) -> None:
-        """Replace the history by that of the readings which landed before that day."""
-        earlier = readings.where(F.col("landed_at") < F.lit(day_start(before)))
-        self.table.replace(revisions.versions(revisions.landed_sums(earlier)), f"{before}_0")
+    @property
+    def label(self) -> str | None:
+        return self.table.label
 
-    def enter(self, sums: DataFrame, day: date) -> None:
-        """Add the versions of the landing ``day``, whose ``sums`` these are, and close those that they supersede.
+    def start(self, readings: DataFrame, label: str) -> None:
+        """Replace the history by that of ``readings``."""
+        self.table.replace(revisions.versions(revisions.landed_sums(readings)), label)
+
+    def enter(self, sums: DataFrame, label: str = "") -> None:
+        """Add the versions of one landing day, whose ``sums`` these are, and close those that they supersede.
 
         Only periods in which a date changes are read or written. The update takes effect as a whole or not at
         all, and entering a day again, however much later, doubles nothing.
         """
-        reached, _, updates = self.table.label.partition("_")
-        stored = self.table.read(sums.select(*DAY_KEYS))
-        self.table.upsert(revisions.revised(stored, sums), f"{max(reached, str(day))}_{int(updates) + 1}")
-
-    def catch_up(self, readings: DataFrame) -> None:
-        """Enter the landing days in turn, from the last one entered, on which more may have landed since."""
-        reached = date.fromisoformat(self.table.label.partition("_")[0])
-        later = readings.where(F.col("landed_at") >= F.lit(day_start(reached)))
+        self.table.upsert(revisions.revised(self.table.read(sums.select(*DAY_KEYS)), sums), label)
+
+    def update(self, readings: DataFrame, label: str) -> None:
+        """Enter in turn the days on which ``readings`` landed, each with whatever else landed on it."""
+        landed_on = run_zone_date("landed_at")
+        if not (days := sorted(day for (day,) in readings.select(landed_on).dropna().distinct().collect())):
+            return
+        since_first = self.data.table("gauge_readings").where(F.col("landed_at") >= F.lit(day_start(days[0])))
         with short_lived_copies():
-            by_day = materialize(revisions.landed_sums(later), partition_by="valid_from")
-            for (day,) in sorted(by_day.select("valid_from").distinct().collect()):
-                self.enter(by_day.where(F.col("valid_from") == F.lit(day)), day)
-
-    def read(self) -> DataFrame:
-        """Every version of every day."""
-        return self.table.read().drop("landed")
+            by_day = materialize(revisions.landed_sums(since_first.where(landed_on.isin(days))), "valid_from")
+            for day in days:
+                self.enter(by_day.where(F.col("valid_from") == F.lit(day)), label if day == days[-1] else "")
 
 
 def gauge_revision_history(
@@ -55,17 +62,18 @@ def gauge_revision_history(
     """Store every version of each gauge day, with the days from and until which it held.
 
     A new history starts from the readings that landed before ``cutoff``. Each later landing day is then one
-    update. Run daily with the same ``out_dir``, the job enters only what has landed since.
+    update. Run daily with the same ``out_dir``, the job enters only the landing days of files that are new.
     """
-    readings, history = Inputs(spark, data_dir).table("gauge_readings"), RevisionHistory(Output(spark, out_dir))
-    if history.table.label is None:
-        history.start(readings, cutoff)
-    history.catch_up(readings)
-    return history.read()
+    data, output = Inputs(spark, data_dir), Output(spark, out_dir)
+    history = RevisionHistory(data, output)
+    if history.label is None:
+        take_new_readings(data, output, _LEDGER, history, landed_before=day_start(cutoff))
+    take_new_readings(data, output, _LEDGER, history, landed_before=None)
+    return history.table.read().drop("landed")
 
 
 def gauge_days_as_of(
     spark: SparkSession, data_dir: str, *, out_dir: str, run_at: datetime = DEFAULT_RUN_AT
 ) -> DataFrame:
     """The daily values as they stood on the day of ``run_at``, from the revision history in ``out_dir``."""
-    return revisions.as_of(RevisionHistory(Output(spark, out_dir)).read(), run_day(run_at))
+    return revisions.as_of(_stored_versions(Output(spark, out_dir)).read(), run_day(run_at))
