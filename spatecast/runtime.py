@@ -30,7 +30,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.codegen.cache.maxEntries": "4000",
         # Lets a window rely on the order within a bucket, which spares it the sort.
         "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-        # A stream that catches up on years of readings briefly holds them all as state, so it is kept off the heap.
+        # Streaming state grows with the number of gauges, so it is kept off the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the call site of every column operation would more than double the time to build a plan.

@@ -1,17 +1,19 @@
 """Streams of gauge lines and gauge files."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatecast.functions.dates import run_day
 from spatecast.functions.windows import oldest_first
 from spatecast.operators import floods, merging
 from spatecast.operators.features import MEMORY, add_features
 from spatecast.plans.uploads import upload_days
 from spatecast.runtime import materialize
+from spatecast.settings import DEFAULT_RUN_AT
 from spatecast.sinks.output import Output
 from spatecast.sources import uploads
 from spatecast.sources.tables import read_table, stream_table
@@ -31,13 +33,19 @@ def stream_gauge_daily(
     out_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     lateness: timedelta = USUAL_LATENESS,
+    run_at: datetime = DEFAULT_RUN_AT,
 ) -> DataFrame:
     """Keep every day's level and rain current, however late a reading comes.
 
-    A day stays in the stream's state for ``lateness``, which only decides how often the table must be looked up.
+    A day stays in the stream's state for ``lateness``, unless it was older than that at the ``run_at`` of the first
+    run. Both only decide how often the table must be looked up, never what it holds.
     """
     output = Output(spark, out_dir)
-    sums = totals_and_readings(stream_table(spark, data_dir, "gauge_readings", files_per_batch), lateness)
+    beginning = output.table("live_gauge_days_beginning")
+    if beginning.label is None:
+        beginning.replace(spark.sql("SELECT ? AS first_day", [run_day(run_at - lateness)]))
+    readings = stream_table(spark, data_dir, "gauge_readings", files_per_batch)
+    sums = totals_and_readings(readings, lateness, beginning.read().first().first_day)
     table = output.table("live_gauge_days", merging.DAY_KEYS, merging.days_from_sums(sums, *merging.SUMS).schema)
     consume(sums, output, "live_gauge_days", partial(store_batch, table))
     return table.read().select(*merging.DAY_KEYS, "wl_m", "precip_mm", "reading_count")

@@ -5,29 +5,32 @@ evicts a day once it is old. Spark would drop a reading for such a day, so all r
 those whose day it no longer knows are added to the stored sums instead.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.dates import utc_date, utc_midnight
+from spatecast.functions.parsing import date_sort_key
 from spatecast.operators.gauge import typed_readings
 from spatecast.operators.merging import DAY_KEYS, SUMS, add_sums, days_from_sums, reading_sums
 from spatecast.runtime import materialize
 from spatecast.sinks.tables import StoredTable
 
 
-def totals_and_readings(readings: DataFrame, lateness: timedelta) -> DataFrame:
+def totals_and_readings(readings: DataFrame, lateness: timedelta, first_day: date) -> DataFrame:
     """A stream of the new totals of the days in the state (``is_total``), and of what each reading adds to its day.
 
-    Spark goes by the lower of the two watermarks, so a date that is mistyped into the future evicts nothing.
+    Spark goes by the lower of the two watermarks, so a date that is mistyped into the future evicts nothing. Days
+    before ``first_day`` never enter the state, which spares it a backlog of years. It must not move back.
     """
-    typed, delay = typed_readings(readings, "landed_at"), f"{lateness // timedelta(seconds=1)} seconds"
+    delay = f"{lateness // timedelta(seconds=1)} seconds"
+    recent = typed_readings(readings.where(date_sort_key("reading_date") >= str(first_day)), "landed_at")
     # A line without a date counts for nothing, but needs a time at which it leaves the state.
-    timed = typed.withColumn("day", utc_midnight(F.coalesce("date", utc_date("landed_at"))))
+    timed = recent.withColumn("day", utc_midnight(F.coalesce("date", utc_date("landed_at"))))
     sums = (F.sum(term).alias(name) for name, term in reading_sums().items())
     totals = timed.withWatermark("day", delay).groupBy(*DAY_KEYS, "day").agg(*sums)
-    single = typed.withWatermark("landed_at", delay).withColumns(reading_sums())
+    single = typed_readings(readings, "landed_at").withWatermark("landed_at", delay).withColumns(reading_sums())
     return totals.select(*DAY_KEYS, *SUMS, F.lit(True).alias("is_total")).unionByName(
         single.select(*DAY_KEYS, *SUMS, F.lit(False).alias("is_total"))
     )

@@ -15,8 +15,8 @@ from tests.compare import assert_same_rows, defined_rows
 
 def test_day_sums_leave_the_state_and_a_reading_ten_years_late_still_counts(spark, tmp_path, crash, periods_read):
     def run(*readings: tuple):
-        land(tmp_path / "data", gauge_readings=list(readings))
-        return stream_gauge_daily(spark, tmp_path / "data", out_dir=tmp_path, lateness=timedelta(days=20))
+        data_dir, began = land(tmp_path / "data", gauge_readings=list(readings)), NOON - timedelta(days=3620)
+        return stream_gauge_daily(spark, data_dir, out_dir=tmp_path, lateness=timedelta(days=20), run_at=began)
 
     def days_in_state() -> int:
         return spark.read.load(str(tmp_path / "checkpoints" / "live_gauge_days"), "statestore").count()
@@ -30,7 +30,7 @@ def test_day_sums_leave_the_state_and_a_reading_ten_years_late_still_counts(spar
     periods_read.clear()
     on_the_edge = [reading(1, offset, 9, 9, delay_days=-offset) for offset in range(-22, -17)]
     with crash("live_gauge_days"):
-        run(reading(1, -3653, 9, 9, delay_days=3653), (2, "1969-12-31", "1", "1", NOON), *on_the_edge)
+        run(*(reading(1, -age, 9, 9, age) for age in (3653, 3610)), (2, "1969-12-31", "1", "1", NOON), *on_the_edge)
     assert periods_read["live_gauge_days"] == {"2016", "2026"}
     assert_same_rows(run(*on_the_edge), defined_rows("stream_gauge_daily", tmp_path / "data"))
 
