@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatecast.functions.dates import run_zone_date
+from spatecast.functions.stages import stage_rank
+from spatecast.operators.floods import with_thresholds
 from spatecast.operators.merging import DAY_KEYS, SUMS, day_sums, days_from_sums
+from spatecast.settings import TOLERANCE
 
 _VALUES = ("wl_m", "precip_mm", "reading_count")
 
@@ -45,3 +48,26 @@ def as_of(history: DataFrame, day: date) -> DataFrame:
     """The daily values as they stood at the end of ``day``."""
     holds = (F.col("valid_from") <= F.lit(day)) & (F.isnull("valid_to") | (F.col("valid_to") > F.lit(day)))
     return history.where(holds).select(*DAY_KEYS, *_VALUES, "version")
+
+
+def first_against_latest(history: DataFrame, watersheds: DataFrame) -> DataFrame:
+    """Per configured watershed and year, how the first level known for each day compares with its latest.
+
+    A day is raised or lowered if the revision moves it to another flood stage. Days without any level are left out.
+    """
+    days = history.where("wl_m IS NOT NULL").groupBy(*DAY_KEYS).agg(
+        F.min_by("wl_m", "version").alias("first_wl_m"),
+        F.max_by("wl_m", "version").alias("wl_m"),
+        F.datediff(F.min("valid_from"), "date").alias("first_delay"),
+        F.datediff(F.max("valid_from"), "date").alias("last_delay"),
+    )
+    shift, rise = F.abs(F.col("wl_m") - F.col("first_wl_m")), stage_rank("wl_m") - stage_rank("first_wl_m")
+    return with_thresholds(days, watersheds).groupBy("watershed_id", F.year("date").alias("year")).agg(
+        F.count("*").alias("observed_days"),
+        F.count_if(shift > TOLERANCE).alias("revised_days"),
+        F.count_if(rise > 0).alias("raised_days"),
+        F.count_if(rise < 0).alias("lowered_days"),
+        F.max(shift).alias("largest_revision_m"),
+        F.avg("first_delay").alias("mean_days_to_first_level"),
+        F.max("last_delay").alias("most_days_to_last_reading"),
+    )

@@ -72,8 +72,25 @@ def gauge_revision_history(
     return history.table.read().drop("landed")
 
 
+def gauge_revision_summary(
+    spark: SparkSession, data_dir: str, *, first: date = date.min, last: date = date.max, out_dir: str | None = None
+) -> DataFrame:
+    """How often late readings changed a day's level or flood stage, per watershed and year.
+
+    That tells how far a gauge's fresh levels, from which every forecast starts, can be trusted. The revision history
+    in ``out_dir`` is brought up to date, and then only its periods with days from ``first`` to ``last`` are read.
+    """
+    data, output = Inputs(spark, data_dir), Output(spark, out_dir)
+    history = RevisionHistory(data, output)
+    take_new_readings(data, output, _LEDGER, history, landed_before=None)
+    return revisions.first_against_latest(history.table.read_between(first, last), data.watersheds)
+
+
 def gauge_days_as_of(
-    spark: SparkSession, data_dir: str, *, out_dir: str, run_at: datetime = DEFAULT_RUN_AT
+    spark: SparkSession, data_dir: str, *, out_dir: str, run_at: datetime = DEFAULT_RUN_AT, first: date = date.min
 ) -> DataFrame:
-    """The daily values as they stood on the day of ``run_at``, from the revision history in ``out_dir``."""
-    return revisions.as_of(_stored_versions(Output(spark, out_dir)).read(), run_day(run_at))
+    """The daily values as they stood on the day of ``run_at``, from the revision history in ``out_dir``.
+
+    Days before ``first`` are left out, and their periods are not read.
+    """
+    return revisions.as_of(_stored_versions(Output(spark, out_dir)).read_between(first), run_day(run_at))

@@ -149,6 +149,16 @@ class StoredTable:
             return self._merge(list(contents.live.values()))
         return self._look_up(contents, matching, whole_periods)
 
+    def read_between(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The current rows whose date key lies from ``first`` to ``last``. Other periods are not scanned."""
+        start, end = first.isoformat(), last.isoformat()
+        parts = ((part.rpartition("_")[0], history) for part, history in self._contents().live.items())
+        histories = [history for period, history in parts if start[: len(period)] <= period <= end[: len(period)]]
+        rows = self._merge(histories) if histories else self.read().limit(0)
+        if (day := self._date_key(rows)) is None:
+            raise ValueError(f"None of the keys of {self.path} is a date.")
+        return rows.where(F.col(day).between(start, end))
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         self._write(rows, _FULL, label, self._contents())
