@@ -84,9 +84,7 @@ def _fit(record: Record) -> dict:
 
 def _solve(pieces: pa.Table) -> dict:
     moments = Moments.merged(pieces)
-    scaler = moments.feature_scaler
-    gram = moments.products[:-1, :-1] / np.outer(scaler.scale, scaler.scale)
-    weights = np.linalg.solve(gram + PENALTY * np.eye(len(gram)), moments.products[:-1, -1] / scaler.scale)
+    scaler, weights = moments.feature_scaler, moments.ridge_weights(PENALTY)
     extent = {"fitted_rows": moments.row_count, "fitted_through": pc.max(pieces["last_date"]).as_py()}
     return _terms(scaler, weights, moments.means[-1]) | extent
 

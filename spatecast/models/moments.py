@@ -53,6 +53,18 @@ class Moments(NamedTuple):
         deviation = np.sqrt(self.products.diagonal()[:-1] / self.row_count)
         return Scaler(self.means[:-1], np.where(deviation < TOLERANCE, 1.0, deviation))
 
+    def ridge_weights(self, penalty: float) -> np.ndarray:
+        """The weights of the standardised features in a ridge regression of the level."""
+        scale = self.feature_scaler.scale
+        gram = self.products[:-1, :-1] / np.outer(scale, scale)
+        return np.linalg.solve(gram + penalty * np.eye(len(gram)), self.products[:-1, -1] / scale)
+
+    def errors(self, weights: np.ndarray, constant: float) -> tuple[float, float]:
+        """The mean error and the summed squared errors of predicting the level as a weighted sum of the features."""
+        residual = np.append(weights, -1)
+        bias = constant + residual @ self.means
+        return bias, max(residual @ self.products @ residual, 0) + self.row_count * bias**2
+
 
 def _summarise_group(group: pa.Table, **_: object) -> dict:
     row_count, means, products = Moments.of(matrix(group["values"]), np.ones(len(group)))

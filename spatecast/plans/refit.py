@@ -1,11 +1,12 @@
 """Keeping every watershed's ridge regression up to date without going through its whole record again."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spatecast.models import linear, moments
+from spatecast.models import linear, moments, walk_forward
 from spatecast.operators.features import add_features, complete_rows
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.periods import PERIOD_KEYS, period_of
@@ -15,6 +16,8 @@ from spatecast.runtime import materialize, short_lived_copies, spread
 from spatecast.settings import DEFAULT_CUTOFF
 from spatecast.sinks.output import Output
 
+TRIAL_PENALTIES = (0.1, linear.PENALTY, 10.0, 100.0)
+
 
 def _period_moments(features: DataFrame) -> DataFrame:
     return moments.summarise(complete_rows(features).withColumn("period", period_of()), "period")
@@ -83,3 +86,14 @@ def incremental_model_refit(
     data, output = Inputs(spark, data_dir), Output(spark, out_dir)
     refresh_models(data, output, landed_before=cutoff)
     return refresh_models(data, output).weight_changes()
+
+
+def walk_forward_skill(
+    spark: SparkSession, data_dir: str, *, penalties: Sequence[float] = TRIAL_PENALTIES, out_dir: str | None = None
+) -> DataFrame:
+    """Score every year of each record with the linear model of the years before it, under several penalties.
+
+    It shares the moments in ``out_dir`` with ``incremental_model_refit``, and reads only readings that they lack.
+    """
+    store = refresh_models(Inputs(spark, data_dir), Output(spark, out_dir))
+    return walk_forward.score_periods(spread(store.moments.read(), "watershed_id"), penalties)
