@@ -12,7 +12,7 @@ something new.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -176,6 +176,15 @@ def _remaining_tiles(members: DataFrame, texts: DataFrame, settings: NearDuplica
     return placed.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
 
 
+def _map_tiles(visits: DataFrame, function: Callable[[list[Record]], Iterator[Record]], schema: str) -> DataFrame:
+    """Only large buckets have heavy tiles. So a bucket deals its tiles to the tasks in turn, and they cannot pile up.
+
+    Its tiles of a single block make one such round, and those that pair a block with the later ones another.
+    """
+    round_of = F.when(F.col("low_block") < F.col("high_block"), F.col("low_block"))
+    return map_groups(visits, _TILE, function, schema, turn=F.hash(*_BUCKET, round_of) + F.col("high_block"))
+
+
 def _column(tile: list[Record], name: str) -> np.ndarray:
     return np.array([member[name] for member in tile])
 
@@ -238,11 +247,11 @@ def _link(docs: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) ->
 
     def links_in(tiles: DataFrame, exhaustive: bool) -> DataFrame:
         verify = partial(_verify, settings, exhaustive)
-        return map_groups(tiles.join(texts, "node"), _TILE, verify, "left bigint, right bigint")
+        return _map_tiles(tiles.join(texts, "node"), verify, "left bigint, right bigint")
 
     rough = connected_components(links_in(_first_tiles(members, settings), exhaustive=False))
     tiles = _remaining_tiles(_with_components(members, rough), texts, settings)
-    shortlisted = map_groups(tiles.join(texts.drop("text"), "node"), _TILE, partial(_shortlist, settings), _VISIT)
+    shortlisted = _map_tiles(tiles.join(texts.drop("text"), "node"), partial(_shortlist, settings), _VISIT)
     known_links = rough.select(F.col("node").alias("left"), F.col("component").alias("right"))
     return connected_components(links_in(shortlisted, exhaustive=True).unionByName(known_links))
 

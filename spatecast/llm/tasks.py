@@ -73,16 +73,25 @@ def map_records(rows: DataFrame, function: Callable[[Iterator[Record]], Iterable
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[list[Record]], Iterable[Record]], schema: str
+    rows: DataFrame,
+    keys: list[str],
+    function: Callable[[list[Record]], Iterable[Record]],
+    schema: str,
+    turn: Column | None = None,
 ) -> DataFrame:
     """Apply ``function`` to each group, whose size the caller has bounded.
 
     ``applyInArrow`` opens a stream for every group, which costs more than the work when most groups are tiny.
+    Groups go to the tasks by hash, or else by their ``turn``, a whole number that follows from the keys.
     """
 
     def apply(records: Iterator[Record]) -> Iterator[Record]:
         for _, group in groupby(records, itemgetter(*keys)):
             yield from function(list(group))
 
-    together = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
-    return map_records(together, apply, schema)
+    tasks = task_count(rows.sparkSession)
+    if turn is None:
+        dealt = rows.repartition(tasks, *keys)
+    else:
+        dealt = rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
+    return map_records(dealt.sortWithinPartitions(*keys), apply, schema)

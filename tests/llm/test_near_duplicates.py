@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spatecast.llm import near_duplicates, queries
 from spatecast.llm.arrays import GOLDEN_GAMMA, mix
 from spatecast.llm.components import connected_components
 from spatecast.llm.near_duplicates import NearDuplicateSettings, drop_near_duplicates, near_duplicate_classes
 from spatecast.llm.probminhash import Shingles
+from spatecast.runtime import task_count
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 
@@ -107,6 +109,14 @@ def test_texts_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch
     assert visitors[0] < 2 * 15 * len(rows)
 
 
+@pytest.mark.parametrize("low_block", ["id", "0L"])
+def test_the_tiles_of_a_large_bucket_load_all_tasks_equally(spark, low_block):
+    tasks = task_count(spark)
+    tile = "3 AS band", "7L AS code", f"{low_block} AS low_block", "id AS high_block"
+    dealt = near_duplicates._map_tiles(spark.range(1, 2 * tasks + 1).selectExpr(*tile), iter, "high_block bigint")
+    assert Counter(task for (task,) in dealt.select(F.spark_partition_id()).collect()) == dict.fromkeys(range(tasks), 2)
+
+
 def test_odd_rows_have_their_stated_classes_and_one_of_each_stays(spark):
     long_copy = edited(prose(1, 40_000), range(0, 40_000, 500))
     same_start = f"{prose(1, 20_000)} {prose(9, 20_000)}"
