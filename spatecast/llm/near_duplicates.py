@@ -281,9 +281,15 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
     """One row of each class, with its columns unchanged: that with the smallest id, a null id counting as largest.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. The rows that go are removed by key, so no text is
+    shuffled for that while Spark finds those keys small enough to broadcast.
     """
-    identity = spare_name(docs, "identity")
-    keepers = _keepers(docs, settings).where("digest = keeper.digest").select(F.col("keeper").alias(identity))
-    distinct = docs.withColumn(identity, _identity()).dropDuplicates([identity])
-    return distinct.join(keepers, identity, "left_semi").drop(identity)
+    identity, stays = spare_name(docs, "identity"), F.col("row") == F.col("keeper")
+    counted = docs.groupBy(_identity().alias("row")).count().withColumn("digest", F.col("row.digest"))
+    judged = counted.join(_keepers(docs, settings), "digest").where(~stays | (F.col("count") > 1))
+    contested = materialize(judged.select(F.col("row").alias(identity), stays.alias("stays")))
+    repeated, rows = materialize(contested.where("stays").select(identity)), docs.withColumn(identity, _identity())
+    # Under other keys than the join's, a row with very many repeats can be split there and thinned out on the way.
+    repeats = rows.join(repeated, identity, "left_semi").withColumn(identity, F.col(identity)["digest"])
+    others = rows.join(contested.select(identity), identity, "left_anti").drop(identity)
+    return others.unionByName(repeats.dropDuplicates(["doc_id", identity]).drop(identity))
