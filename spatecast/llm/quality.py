@@ -5,7 +5,7 @@ that rejects the most of the remaining texts per nanosecond goes next. Everythin
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,22 +57,42 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once. Sorting brings equal windows together."""
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting them must bring equal keys together."""
 
-    def window(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("text"), start.alias("start"))
-
-    def covered(windows: Column) -> Column:
+    def among(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["text"] == entry["text"] for step in (-1, 1))
+            before, after = (key(F.get(ordered, place + step)) == key(entry) for step in (-1, 1))
             return before | after
 
-        spans = F.transform(F.filter(windows, has_twin)["start"], lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
+
+
+def _repeated_words(words: Column, negligible_percent: int = 0) -> Column:
+    """How many words lie in a three-word window that occurs more than once. A negligible share may come out as 0.
+
+    Hashes single out the windows that can have a twin, and only those are spelt out and compared. Each repeat of a
+    hash accounts for at most six words, which settles most texts without any sort.
+    """
+
+    def spelt_out(mark: Column) -> Column:
+        start = mark.bitwiseAND(2**32 - 1).cast("int")
+        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(window.alias("text"), start.alias("start"))
+
+    def covered(hashes: Column) -> Column:
+        # Hash and start as one number, which sorts much faster than a struct.
+        marks = F.transform(hashes, lambda code, start: F.shiftleft(code.cast("bigint"), 32) + start)
+        suspects = F.transform(_twins(marks, lambda mark: F.shiftright(mark, 32)), spelt_out)
+        starts = _twins(suspects, lambda window: window["text"])["start"]
+        spans = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
+        may_matter = _exceeds(_repeats(hashes).cast("bigint") * 6, negligible_percent, F.size(words))
+        return F.when(may_matter, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    return let(F.transform(first_words, lambda word, start: F.hash(word, words[start + 1], words[start + 2])), covered)
 
 
 def _exceeds(part: Column, percent: int, whole: Column) -> Column:
@@ -103,12 +123,13 @@ def standard_rules(text: str = "text", limits: Limits = Limits()) -> dict[str, C
     def too_many(kind: str, percent: int) -> Column:
         return _exceeds(_characters(content, kind), percent, F.length(content))
 
+    def too_repetitive(words: Column) -> Column:
+        percent = limits.max_repeated_word_percent
+        return _exceeds(_repeated_words(words, percent), percent, F.size(words))
+
     return {
         "few_words": ~content.rlike(rf"\A(?:{_SPACE}*+{_NOT_SPACE}++){{{limits.min_words}}}"),
-        "repeated_words": let(
-            _words(content),
-            lambda words: _exceeds(_repeated_words(words), limits.max_repeated_word_percent, F.size(words)),
-        ),
+        "repeated_words": let(_words(content), too_repetitive),
         "repeated_lines": let(
             _lines_with_words(content),
             lambda lines: _exceeds(_repeats(lines), limits.max_repeated_line_percent, F.size(lines)),
