@@ -30,6 +30,8 @@ from spatecast.sinks.storage import SharedFolder, shared_folder
 # The profile that the standard defines for a revisit of an identical payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTENT_RECORDS = ("response", "revisit", "resource")
+# What a record is taken to weigh apart from its block.
+_HEADER_BYTES = 512
 _MANIFEST = "file string, pages bigint"
 _RECORD = """record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string,
     date string, http_head string, fields string, payload_digest string, payload_bytes bigint, payload binary"""
@@ -211,29 +213,45 @@ def _companion_captures(contents: DataFrame, records: DataFrame) -> DataFrame:
     return nearest(direct.unionByName(follow(direct))).drop("links")
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def _with_part(companions: DataFrame, row_bytes: int) -> DataFrame:
+    """Deal the records of each capture to as many parts as their size needs. Repeats count once and stay together."""
+    block = (F.zeroifnull(F.octet_length(f"record.{name}")) for name in ("http_head", "fields", "payload"))
+    size, lot = sum(block, F.lit(_HEADER_BYTES).cast("bigint")), F.xxhash64("record")
+    weighed = companions.where("capture_id IS NOT NULL").select("capture_id", lot, size.alias("size")).distinct()
+    crowded = weighed.groupBy("capture_id").agg(F.ceil(F.sum("size") / row_bytes).alias("parts")).where("parts > 1")
+    # Stored first, so that Spark can tell whether it is small enough to spare the records a shuffle.
+    counted = companions.join(materialize(crowded), "capture_id", "left")
+    return counted.withColumn("part", F.zeroifnull(F.pmod(lot, "parts")))
+
+
+def assemble_captures(records: DataFrame, row_bytes: int = 16 * 2**20) -> DataFrame:
     """One row per response, revisit or resource record: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
     The last two list the records that are linked to it in either direction, directly or through one other.
     One that is linked to several goes to the nearest, and then to the smallest id. One that is linked to none
     gets a row of its own with a null ``response``. Other kinds of record describe files and are left out. A repeated
     response gives a repeated row, while a repeated request or metadata record is listed once.
+
+    That row has the ``part`` 0. Where the lists would exceed ``row_bytes``, they are shared out by hash with further
+    parts of about that size, which have the same ``capture_id`` and no ``response``. No record is left out.
     """
     stored = materialize(records.where(F.col("record_type").isin(*_CONTENT_RECORDS, "request", "metadata")))
     is_content, record = F.col("record_type").isin(*_CONTENT_RECORDS), F.struct("*")
     contents = stored.where(is_content)
     companions = stored.where(~is_content).select("record_id", record.alias("record"))
-    companions = companions.join(_companion_captures(contents, stored), "record_id", "left")
+    companions = materialize(companions.join(_companion_captures(contents, stored), "record_id", "left"))
 
     def listed(kind: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("record.record_type") == kind, F.col("record"))))
 
     alone = F.when(F.isnull("capture_id"), content_digest(F.to_json("record"))).alias("alone")
     lists = {"requests": listed("request"), "metadata": listed("metadata")}
-    gathered = companions.groupBy("capture_id", alone).agg(*(column.alias(name) for name, column in lists.items()))
+    parts = _with_part(companions, row_bytes).groupBy("capture_id", "part", alone)
+    gathered = parts.agg(*(column.alias(name) for name, column in lists.items()))
     responses = contents.select(F.col("record_id").alias("capture_id"), record.alias("response"))
-    captures = responses.join(gathered, "capture_id", "full")
-    return captures.select("capture_id", "response", *(F.coalesce(name, F.array()).alias(name) for name in lists))
+    captures = responses.withColumn("part", F.lit(0).cast("bigint")).join(gathered, ["capture_id", "part"], "full")
+    filled = (F.coalesce(name, F.array()).alias(name) for name in lists)
+    return captures.select("capture_id", "response", *filled, "part")
 
 
 def archived_pages(captures: DataFrame) -> DataFrame:
@@ -244,8 +262,12 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     """
     page_id = F.regexp_extract(F.array_join("metadata.fields", "\n"), r"(?m)^page-id: (-?\d+)", 1).try_cast("bigint")
     about = ["payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    pages = captures.where("response IS NOT NULL").select(page_id.alias("page_id"), "response.*")
-    pages = materialize(pages.select("record_id", "page_id", F.col("target_uri").alias("url"), *about))
+    named = F.col("capture_id").alias("record_id"), page_id.alias("page_id"), F.col("response.target_uri").alias("url")
+    parts = captures.where("response IS NOT NULL OR part > 0")
+    parts = materialize(parts.select(*named, *(f"response.{name}" for name in about), "part"))
+    further = materialize(parts.where("part > 0").groupBy("record_id").agg(F.min("page_id").alias("further_id")))
+    pages = parts.where("part = 0").join(further, "record_id", "left")
+    pages = pages.withColumn("page_id", F.coalesce("page_id", "further_id")).drop("part", "further_id")
     originals, revisits = pages.where("record_type != 'revisit'"), pages.where("record_type = 'revisit'")
 
     inherited = {"payload": "payload", "payload_bytes": "payload_bytes", "refers_to": "page_id"}

@@ -76,6 +76,25 @@ def test_records_are_joined_across_files_whichever_end_names_the_other(spark, tm
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_a_crowded_capture_is_shared_among_rows_and_loses_no_record(spark, tmp_path):
+    pages = spark.createDataFrame([(number, "u", f"page {number}") for number in range(4)], PAGES)
+    records = warc.read_archives(warc.write_archives(pages, str(tmp_path), NOON), str(tmp_path))
+    requests = records.where("record_type = 'request'").withColumn("copy", F.expr("explode(sequence(1, 500))"))
+    # One capture has the same request 500 times more, and each of the others 500 further ones.
+    is_repeated = F.col("record_id") == requests.first().record_id
+    renamed = F.when(is_repeated, F.col("record_id")).otherwise(F.concat("record_id", "copy"))
+    crowd = records.unionByName(requests.withColumn("record_id", renamed).drop("copy"))
+    captures = warc.assemble_captures(crowd, row_bytes=20_000)
+
+    rows = captures.collect()
+    listed = [request.record_id for row in rows for request in row.requests]
+    assert len(listed) == len(set(listed)) == 4 + 3 * 500 and max(len(row.requests) for row in rows) < 70
+    assert sum(count == 1 for count in Counter(row.capture_id for row in rows).values()) == 1
+    assert [row.part for row in rows if row.response] == [0] * 4 and any(row.part for row in rows if row.metadata)
+    found = warc.archived_pages(captures).select("page_id", "payload").collect()
+    assert sorted(found) == [(number, f"page {number}".encode()) for number in range(4)]
+
+
 @pytest.mark.parametrize("damage", [lambda data: data[:-9], lambda data: b"junk\r\n" + data])
 def test_a_damaged_file_fails_the_read(spark, tmp_path, damage):
     (tmp_path / "bad.warc").write_bytes(damage(record("response", "r", block=b"0123456789")))
