@@ -1,7 +1,7 @@
 """Jobs on folders of plain gauge and climate files.
 
 A file's name says what it holds: ``gauge_<upload>_<watershed>.csv`` or ``climate_<upload>_<watershed>_<period>.csv``,
-with the period encoded as in a URL, but with ``=`` for ``%``.
+with the period encoded as in a URL, but with ``=`` for ``%``. A compressed file has ``.gz`` or ``.bz2`` after that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from spatecast.sources.csv_files import CsvFiles, refusals
 
 _IDENTITY = ("upload_kind", "upload_id", "watershed_id", "climate_period")
 _DAY = ("date", "wl_m", "precip_mm", "tmean_c", "precip_was_filled", "reading_count")
-_FILE_NAME = r"(?:^|/)(gauge|climate)_(-?\d+)_(-?\d+)(?:_([^/]*))?\.csv$"
+_FILE_NAME = r"(?:^|/)(gauge|climate)_(-?\d+)_(-?\d+)(?:_([^/]*))?\.csv(?:\.gz|\.bz2)?$"
 
 
 def export_uploads(data: Inputs, folder: str) -> None:

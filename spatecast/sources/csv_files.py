@@ -1,7 +1,8 @@
 """Plain CSV files of any size, each with a header of its own.
 
 Only the beginning of each file is read to find its header. The lines are then scanned by Spark, which cuts a
-large file into splits for many tasks, and are joined to their file's header by its path.
+large file into splits for many tasks, and are joined to their file's header by its path. Files may be
+compressed. One in bzip2 is split like a plain one, while gzip allows only one task per file.
 """
 
 import codecs
@@ -18,6 +19,10 @@ from spatecast.runtime import hadoop_path, spread
 from spatecast.sinks.storage import SharedFolder, readable_folder
 from spatecast.sources.uploads import is_accepted, line_readings
 
+# The endings by which Spark recognises a compressed file, and PyArrow's names for those codecs.
+_CODECS = {"gz": "gzip", "bz2": "bz2"}
+CSV_ENDINGS = "{csv," + ",".join(f"csv.{ending}" for ending in _CODECS) + "}"
+
 _HEAD = "size bigint, header_line binary"
 # A first line that is longer than this is no header. Without a limit, a file that lacks line feeds would be loaded.
 _LONGEST_HEADER = 64 * 2**20
@@ -25,9 +30,9 @@ _LONGEST_HEADER = 64 * 2**20
 _SECTION_BYTES = 64 * 2**20
 
 
-def _first_line(file: pa.NativeFile) -> bytes | None:
+def _first_line(file: pa.NativeFile, codec: str | None) -> bytes | None:
     """The first line that is not empty."""
-    lines = io.BufferedReader(file, 2**16)
+    lines = io.BufferedReader(pa.CompressedInputStream(file, codec) if codec else file, 2**16)
     line = lines.readline(_LONGEST_HEADER).removeprefix(codecs.BOM_UTF8)
     while line in (b"\n", b"\r\n"):
         line = lines.readline(_LONGEST_HEADER)
@@ -39,7 +44,10 @@ def _read_heads(folder: SharedFolder, names: pa.Array) -> pa.Array:
     heads = []
     for name in names.to_pylist():
         with folder.open(name) as file:
-            heads.append((file.size(), _first_line(file)))
+            try:
+                heads.append((file.size(), _first_line(file, _CODECS.get(name.rpartition(".")[2]))))
+            except OSError as error:
+                raise OSError(f"{name} cannot be read: {error}") from error
     return pa.array(heads, pa.struct({"size": pa.int64(), "header_line": pa.binary()}))
 
 
@@ -70,9 +78,12 @@ def refusals(files: DataFrame, *keep: str) -> DataFrame:
 
 
 class CsvFiles:
-    """The uncompressed files in and below ``folder`` whose names match ``pattern``, as they are listed now."""
+    """The files in and below ``folder`` whose names match ``pattern``, as they are listed now.
+
+    A file that cannot be decompressed fails the job, because its readable part would pass for a whole record.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str = "*.csv"):
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = f"*.{CSV_ENDINGS}"):
         self.spark, self.folder = spark, folder
         self._text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
 

@@ -12,7 +12,8 @@
     <slug>/boundary.geojson, boundary.kml, polygon.shp, outlet.shp
 
 Only the first file is required. A file's modification time counts as the time at which it landed.
-Gauge records and climate extracts may be of any size. Each other file becomes a single row.
+Gauge records and climate extracts may be of any size, and may be compressed as ``.csv.gz`` or ``.csv.bz2``.
+Each other file becomes a single row.
 """
 
 from collections.abc import Iterable
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spatecast.runtime import materialize
 from spatecast.sources import uploads
-from spatecast.sources.csv_files import CsvFiles, refusals
+from spatecast.sources.csv_files import CSV_ENDINGS, CsvFiles, refusals
 from spatecast.sources.tables import SCHEMAS
 
 _BOUNDARY_KINDS = {
@@ -82,7 +83,7 @@ def landed_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame
         return texts.withColumnsRenamed({"id": "upload_id", "prefix": "climate_period", "text": "csv_text"})
 
     def records(prefixes: tuple[str, ...], layout: dict[str, Column]) -> tuple[CsvFiles, DataFrame]:
-        plain = CsvFiles(spark, folder, f"{_any_of(prefixes)}*.csv")
+        plain = CsvFiles(spark, folder, f"{_any_of(prefixes)}*.{CSV_ENDINGS}")
         path_parts = F.split("path", "/")
         period = F.regexp_extract(F.element_at(path_parts, -1), f"^({'|'.join(prefixes)})", 1)
         files = plain.headers().withColumns({"slug": F.get(F.reverse(path_parts), 1), "climate_period": period})
