@@ -81,12 +81,15 @@ def assess(windows: DataFrame, basin_rain: DataFrame) -> DataFrame:
     )
 
 
-def pooled_status() -> Column:
-    """As the ``status`` of an assessed watershed, for a model that needs no rows of it to learn from."""
+def pooled_status(lead_in: int = 0) -> Column:
+    """As the ``status`` of an assessed watershed, for a model that needs no rows of it to learn from.
+
+    A sequence model still needs ``lead_in`` complete rows to start from.
+    """
     lacks_own_rows = F.col("status").isin("no_model_rows", "too_few_sequences")
     return (
         F.when(~lacks_own_rows, F.col("status"))
-        .when(F.col("observed_days") < MEMORY, "too_few_days")
+        .when(F.col("observed_days") < MEMORY + lead_in, "too_few_days")
         .when(F.exists("future_rain", F.isnull), "rain_missing")
         .otherwise("ok")
     )
