@@ -76,3 +76,11 @@ def summarise(rows: DataFrame, *keys: str) -> DataFrame:
     """The moments of complete feature rows per watershed and ``keys``, in about five kilobytes each."""
     listed = rows.select("watershed_id", *keys, "date", F.array(*_COLUMNS).alias("values"))
     return reduce_each(listed, _summarise_group, _SCHEMA, *keys)
+
+
+def by_column(pieces: DataFrame, *keys: str) -> DataFrame:
+    """A row per piece and ``column_name``, with its ``mean`` and the summed ``squares`` of the deviations from it."""
+    diagonal = F.lit(np.flatnonzero(np.equal(*_UPPER)).tolist())
+    squares = F.transform(diagonal, lambda place: F.get("products", place))
+    columns = F.inline(F.arrays_zip(F.lit(list(_COLUMNS)), "means", squares)).alias("column_name", "mean", "squares")
+    return pieces.select("watershed_id", *keys, "row_count", columns)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatecast.models import linear, moments, walk_forward
+from spatecast.operators.drift import DriftLimits, drift_report
 from spatecast.operators.features import add_features, complete_rows
 from spatecast.operators.joins import join_by_watershed
 from spatecast.operators.periods import PERIOD_KEYS, period_of
@@ -97,3 +98,14 @@ def walk_forward_skill(
     """
     store = refresh_models(Inputs(spark, data_dir), Output(spark, out_dir))
     return walk_forward.score_periods(spread(store.moments.read(), "watershed_id"), penalties)
+
+
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, *, limits: DriftLimits = DriftLimits(), out_dir: str | None = None
+) -> DataFrame:
+    """Hold each year's features and level against the scaler of the years before it, and mark those that drifted.
+
+    It shares the moments in ``out_dir`` with ``incremental_model_refit``, and reads only readings that they lack.
+    """
+    store = refresh_models(Inputs(spark, data_dir), Output(spark, out_dir))
+    return drift_report(moments.by_column(store.moments.read(), "period"), limits)
