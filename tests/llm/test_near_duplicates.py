@@ -130,7 +130,7 @@ def test_odd_rows_have_their_stated_classes_and_one_of_each_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([None, -5, 0, 4, 5, 6, 7, 8, 9, 50, 50, 61])
 
 
-def test_removing_copies_by_key_also_works_without_a_broadcast(spark):
+def test_removing_copies_also_works_without_a_broadcast(spark):
     rows = [(1, "a"), (2, "a"), (2, "b"), (None, "b"), *[(None, None)] * 3, *[(3, "c")] * 50, *[(4, "c")] * 2]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
