@@ -10,12 +10,15 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spatecast.functions.formatting import cell_text, csv_field
 from spatecast.functions.lists import joined
 from spatecast.sinks.storage import SharedFolder
 
+# Files that are read are handed to Spark as soon as they add up to this many bytes.
+_BATCH_BYTES = 4 * 2**20
+
 _PERCENT_CODES = {"%": "%25", "/": "%2F", "\\": "%5C"}
 _WITHDRAWN = "Withdrawn: the latest run has no result for this page."
 _NOTICES = {
@@ -69,14 +72,22 @@ def write_files(documents: DataFrame, folder: SharedFolder) -> DataFrame:
     return documents.mapInArrow(partial(_store, folder), documents.drop("content").schema)
 
 
-def read_files(listing: DataFrame, folder: SharedFolder) -> DataFrame:
-    """Add the stored ``content`` to a list of files that ``write_files`` returned."""
-
-    def load(names: pa.Array) -> pa.Array:
-        texts = []
-        for name in names.to_pylist():
+def _load(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, size = [], 0
+        for end, name in enumerate(batch["stored_name"].to_pylist(), 1):
             with folder.open(name) as file:
                 texts.append(file.read())
-        return pa.array(texts, pa.string())
+            size += len(texts[-1])
+            if size >= _BATCH_BYTES or end == len(batch):
+                yield batch[end - len(texts) : end].append_column("content", pa.array(texts, pa.string()))
+                texts, size = [], 0
 
-    return listing.withColumn("content", F.arrow_udf(load, "string").asNondeterministic()("stored_name"))
+
+def read_files(listing: DataFrame, folder: SharedFolder) -> DataFrame:
+    """Add the stored ``content`` to a list of files that ``write_files`` returned.
+
+    A batch of names says nothing of the size of their files, so a task holds only a few megabytes of them at a time.
+    """
+    with_content = StructType([*listing.schema, StructField("content", StringType())])
+    return listing.mapInArrow(partial(_load, folder), with_content)
