@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spatecast.functions.windows import later_days
 from spatecast.operators.gauge import typed_readings
+from spatecast.runtime import small_groups, spread
 
 DAY_KEYS = ["watershed_id", "date"]
 
@@ -29,14 +30,14 @@ def reading_sums() -> dict[str, Column]:
 def day_sums(readings: DataFrame, *keys: str) -> DataFrame:
     """Per watershed, day and ``keys``, the sums from which its mean level and total rain follow."""
     sums = (F.sum(term).alias(name) for name, term in reading_sums().items())
-    return typed_readings(readings, *keys).groupBy(*DAY_KEYS, *keys).agg(*sums).where("reading_count > 0")
+    return small_groups(typed_readings(readings, *keys), *DAY_KEYS, *keys).agg(*sums).where("reading_count > 0")
 
 
 def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add two tables of day sums. Other columns are dropped."""
     both = arrived.select(*DAY_KEYS, *SUMS).unionByName(stored.select(*DAY_KEYS, *SUMS))
     # Both sides have one row per day already, so one shuffle serves this and the windows that follow.
-    return both.repartition("watershed_id").groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
+    return spread(both, "watershed_id").groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def days_from_sums(sums: DataFrame, *keep: str) -> DataFrame:

@@ -9,12 +9,17 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Of compressed raw readings, this much can hold half a million days, which take about 100 MB to aggregate.
+_GROUPED_BYTES_PER_TASK = 2 * 2**20
+# The size that Spark gives for a source of which it knows none.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _block_end: ContextVar[ExitStack | None] = ContextVar("block_end", default=None)
 
 
@@ -162,6 +167,25 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), key)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that ``rows`` come from, as far as it is known. Nothing is read."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def small_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by ``keys`` that may be nearly as many as the rows, such as the days of raw readings.
+
+    A task that aggregates what it scans holds every key of its split, and a split grows with the table to tens of
+    millions of rows. So the rows of a large table are first dealt by key to tasks whose number follows its size.
+    """
+    spark, tasks = rows.sparkSession, _source_bytes(rows) // _GROUPED_BYTES_PER_TASK
+    if tasks > spark.sparkContext.defaultParallelism:
+        rows = rows.repartition(max(tasks, task_count(spark)), *keys)
+    return rows.groupBy(*keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so one's last tasks overlap with another's first."""
     with ThreadPoolExecutor(len(actions)) as pool:
