@@ -24,7 +24,7 @@ def assert_small_tasks(plan: str) -> None:
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_NUM")
 
 
-@pytest.mark.parametrize("name", ["stream_current_stage"])
+@pytest.mark.parametrize("name", ["stream_current_stage", "stream_latest_features"])
 def test_a_large_batch_is_summed_in_small_tasks(spark, awkward_dir, name, monkeypatch, capsys):
     open_days = merging.open_days
     monkeypatch.setattr(merging, "open_days", lambda sums, depth: sums.explain() or open_days(sums, depth))
