@@ -1,7 +1,7 @@
 """From raw gauge lines to daily series.
 
 Raw rows are unbounded per watershed, days are not. Everything here first aggregates by watershed
-and date, which combines map-side and spreads a hot gauge over all its days. Only the resulting days,
+and date, which spreads a hot gauge over all its days. Only the resulting days,
 at most one per calendar date, are ever brought together by watershed.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spatecast.functions.dates import utc_date
 from spatecast.functions.parsing import readable_date, readable_number
 from spatecast.functions.windows import later_days
+from spatecast.runtime import small_groups
 
 
 @cache
@@ -38,16 +39,12 @@ def undated_lines(readings: DataFrame) -> DataFrame:
 def lines_by_day(readings: DataFrame, *keys: str) -> DataFrame:
     """As ``reported_days``, with a ``line_count``. The lines without a readable date make a row with a null one."""
     rain = F.sum("precip_mm")
-    return (
-        typed_readings(readings, *keys)
-        .groupBy(*keys, "watershed_id", "date")
-        .agg(
-            F.avg("wl_m").alias("wl_m"),
-            F.coalesce(rain, F.lit(0.0)).alias("precip_mm"),
-            rain.isNull().alias("precip_was_filled"),
-            F.count("date").alias("reading_count"),
-            F.count("*").alias("line_count"),
-        )
+    return small_groups(typed_readings(readings, *keys), *keys, "watershed_id", "date").agg(
+        F.avg("wl_m").alias("wl_m"),
+        F.coalesce(rain, F.lit(0.0)).alias("precip_mm"),
+        rain.isNull().alias("precip_was_filled"),
+        F.count("date").alias("reading_count"),
+        F.count("*").alias("line_count"),
     )
 
 

@@ -31,3 +31,11 @@ def test_a_large_batch_is_summed_in_small_tasks(spark, awkward_dir, name, monkey
     rows = jobs()[name](spark, awkward_dir)
     assert_small_tasks(capsys.readouterr().out)
     assert_same_rows(rows, defined_rows(name, awkward_dir))
+
+
+@pytest.mark.parametrize("name", ["observed_flood_stages"])
+def test_a_large_table_is_reduced_to_days_in_small_tasks(spark, awkward_dir, name, capsys):
+    rows = jobs()[name](spark, awkward_dir)
+    rows.explain()
+    assert_small_tasks(capsys.readouterr().out)
+    assert_same_rows(rows, defined_rows(name, awkward_dir))
