@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spatecast.operators import floods, gauge, sketches
 from spatecast.plans.inputs import Inputs
-from spatecast.runtime import concurrently
+from spatecast.runtime import concurrently, spread
 from spatecast.sinks.output import Output
 from spatecast.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def gauge_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages that lag features jump over, with the rain that the models never see."""
-    return gauge.observation_gaps(Inputs(spark, data_dir).gauge_days)
+    return gauge.observation_gaps(spread(Inputs(spark, data_dir).gauge_days, "watershed_id"))
 
 
 def observed_flood_stages(spark: SparkSession, data_dir: str) -> DataFrame:
