@@ -13,6 +13,7 @@ from spatecast.functions.dates import month_name
 from spatecast.functions.lists import as_rows, sorted_list
 from spatecast.functions.parsing import date_sort_key, readable_date, readable_number
 from spatecast.operators.gauge import dated_days
+from spatecast.runtime import small_groups
 
 # The years that stand for each period in comparisons, both ends included.
 PERIOD_YEARS = {"historical": (1970, 2010), "future": (2026, 2100)}
@@ -42,21 +43,18 @@ def in_comparison_years(readings: DataFrame) -> DataFrame:
 
 def lines_by_day(readings: DataFrame, *keys: str) -> DataFrame:
     """As ``daily_means``, with a ``line_count``. The lines without a readable date make a row with a null one."""
-    return (
-        readings.withColumns(
-            {
-                "date": readable_date(F.col("reading_date")),
-                "precip_mm_day": readable_number(F.col("precip_mm_day")),
-                "tmean_c": readable_number(F.col("tmean_c")),
-            }
-        )
-        .groupBy(*keys, "watershed_id", "climate_period", "date")
-        .agg(
-            F.avg("precip_mm_day").alias("precip_mm_day"),
-            F.avg("tmean_c").alias("tmean_c"),
-            F.count("date").alias("reading_count"),
-            F.count("*").alias("line_count"),
-        )
+    typed = readings.withColumns(
+        {
+            "date": readable_date(F.col("reading_date")),
+            "precip_mm_day": readable_number(F.col("precip_mm_day")),
+            "tmean_c": readable_number(F.col("tmean_c")),
+        }
+    )
+    return small_groups(typed, *keys, "watershed_id", "climate_period", "date").agg(
+        F.avg("precip_mm_day").alias("precip_mm_day"),
+        F.avg("tmean_c").alias("tmean_c"),
+        F.count("date").alias("reading_count"),
+        F.count("*").alias("line_count"),
     )
 
 

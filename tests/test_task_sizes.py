@@ -33,7 +33,7 @@ def test_a_large_batch_is_summed_in_small_tasks(spark, awkward_dir, name, monkey
     assert_same_rows(rows, defined_rows(name, awkward_dir))
 
 
-@pytest.mark.parametrize("name", ["observed_flood_stages", "observation_gaps"])
+@pytest.mark.parametrize("name", ["observed_flood_stages", "observation_gaps", "climate_daily_means"])
 def test_a_large_table_is_reduced_to_days_in_small_tasks(spark, awkward_dir, name, capsys):
     rows = jobs()[name](spark, awkward_dir)
     rows.explain()
