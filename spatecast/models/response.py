@@ -1,16 +1,17 @@
 """Long runs of a linear model: what it makes of decades of rain, and how its errors build up over a forecast.
 
 The model's level is a *drive* from rain and season, plus a weighted sum of its own earlier levels. The drive needs
-no recursion, so Spark computes it. What is fed back is the same linear map in every block of steps.
+no recursion, as it is a convolution. What is fed back is the same linear map in every block of steps.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import sorted_list
-from spatecast.operators.features import LEVEL_MEMORY, RAIN_MEMORY, seasonal_features
+from spatecast.models.recursion import seasons
+from spatecast.operators.features import LEVEL_MEMORY, RAIN_MEMORY
 from spatecast.operators.joins import join_by_watershed
 from spatecast.runtime import spread
 
@@ -44,27 +45,35 @@ def _fed_back(level_before: Column, drive: Column) -> Column:
     return run("level_weights", F.array_repeat(level_before, LEVEL_MEMORY), drive)
 
 
+def _simulated_levels(series: pa.StructScalar) -> np.ndarray:
+    lists = "dates", "rain", "rain_weights", "season_weights", "level_weights"
+    dates, rain, rain_weights, season_weights, level_weights = (np.array(series[name].values) for name in lists)
+    with np.errstate(all="ignore"):
+        drive = series["constant"].as_py() + np.correlate(rain, rain_weights)
+        drive += seasons(dates[RAIN_MEMORY:]) @ season_weights
+    return feed_back(level_weights, np.full(LEVEL_MEMORY, series["intercept"].as_py()), drive)
+
+
 def simulate(models: DataFrame, rain_days: DataFrame) -> DataFrame:
     """Per climate series, the ``dates`` and ``levels`` that its watershed's model gives for its ``precip_mm_day``.
 
     The river starts at its mean level, and the days that only fill the model's memory of rain are left out.
     """
-    in_order = Window.partitionBy(*SERIES_KEYS).orderBy("date")
-    recent_rain = (F.lag("precip_mm_day", back).over(in_order) for back in reversed(range(RAIN_MEMORY + 1)))
-    drive = (
-        F.col("constant")
-        + sum(F.col("rain_weights")[at] * rain for at, rain in enumerate(recent_rain))
-        + sum(F.col("season_weights")[at] * season for at, season in enumerate(seasonal_features("date")))
-    )
-    series = (
-        join_by_watershed(spread(rain_days, "watershed_id"), models)
-        .withColumn("drive", drive)
-        .where("drive IS NOT NULL")
+
+    def run(series: pa.Array) -> pa.Array:
+        return pa.array(map(_simulated_levels, series), pa.list_(pa.float64()))
+
+    gathered = (
+        join_by_watershed(spread(rain_days, "watershed_id"), models, "left_semi")
         .groupBy(*SERIES_KEYS)
-        .agg(sorted_list("date", "drive").alias("steps"))
+        .agg(sorted_list("date", "precip_mm_day").alias("steps"))
+        .where(F.size("steps") > RAIN_MEMORY)
     )
-    levels = _fed_back(F.col("intercept"), F.col("steps.drive")).alias("levels")
-    return join_by_watershed(series, models).select(*SERIES_KEYS, F.col("steps.date").alias("dates"), levels)
+    terms = "intercept", "constant", "rain_weights", "season_weights", "level_weights"
+    series = F.struct(F.col("steps.date").alias("dates"), F.col("steps.precip_mm_day").alias("rain"), *terms)
+    levels = F.arrow_udf(run, "array<double>").asNondeterministic()(series).alias("levels")
+    dates = F.slice("steps.date", RAIN_MEMORY + 1, F.size("steps")).alias("dates")
+    return join_by_watershed(gathered, models).select(*SERIES_KEYS, dates, levels)
 
 
 def replay_errors(models: DataFrame, days: DataFrame) -> DataFrame:
