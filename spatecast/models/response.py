@@ -6,8 +6,9 @@ no recursion, as it is a convolution. What is fed back is the same linear map in
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from spatecast.functions.lists import sorted_list
 from spatecast.models.recursion import seasons
@@ -34,17 +35,6 @@ def feed_back(level_weights: np.ndarray, known: np.ndarray, drive: np.ndarray) -
     return levels[memory:]
 
 
-def _fed_back(level_before: Column, drive: Column) -> Column:
-    """``feed_back`` with the row's ``level_weights``, from a steady level."""
-
-    def apply(weights: pa.Array, known: pa.Array, drives: pa.Array) -> pa.Array:
-        rows = ([value.values.to_numpy() for value in row] for row in zip(weights, known, drives))
-        return pa.array([feed_back(*row) for row in rows], pa.list_(pa.float64()))
-
-    run = F.arrow_udf(apply, "array<double>").asNondeterministic()
-    return run("level_weights", F.array_repeat(level_before, LEVEL_MEMORY), drive)
-
-
 def _simulated_levels(series: pa.StructScalar) -> np.ndarray:
     lists = "dates", "rain", "rain_weights", "season_weights", "level_weights"
     dates, rain, rain_weights, season_weights, level_weights = (np.array(series[name].values) for name in lists)
@@ -76,26 +66,25 @@ def simulate(models: DataFrame, rain_days: DataFrame) -> DataFrame:
     return join_by_watershed(gathered, models).select(*SERIES_KEYS, dates, levels)
 
 
+def _with_errors(days: pa.Table, holdout: pa.Table) -> pa.Table:
+    if not (len(days) and len(holdout)):
+        return days[:0].append_column("errors", pa.array([], pa.list_(pa.float64())))
+    one_step, weights = (holdout[name][0].values.to_numpy() for name in ("one_step", "level_weights"))
+    leads = days["lead_step"].to_pylist()
+    impulse = np.eye(1, min(max(leads), len(one_step)))[0]
+    echo = feed_back(weights, np.zeros(LEVEL_MEMORY), impulse)
+    sums = [np.convolve(one_step, echo[:lead], "valid") if lead <= len(one_step) else [] for lead in leads]
+    return days.append_column("errors", pa.array(sums, pa.list_(pa.float64())))
+
+
 def replay_errors(models: DataFrame, days: DataFrame) -> DataFrame:
     """Add to each of ``days`` the ``errors``, observed less predicted, of all holdout replays at its ``lead_step``.
 
     A replay's error is the sum of the one-step errors on its way, each as far as its ``echo`` has died down by then.
-    So the echo is run once per watershed, and no replay step by step. ``days`` is read twice.
+    So the echo is run once per watershed, and no replay step by step. A task holds one watershed's errors at a time.
     """
-    longest = days.groupBy("watershed_id").agg(F.max("lead_step").alias("longest"))
-    impulse = F.array_prepend(F.array_repeat(F.lit(0.0), F.least("longest", F.size("test_levels")) - 1), 1.0)
-    holdouts = join_by_watershed(models, longest).select(
-        "watershed_id",
-        F.zip_with("test_levels", "estimates", lambda level, estimate: level - estimate).alias("one_step"),
-        _fed_back(F.lit(0.0), impulse).alias("echo"),
-    )
-
-    def convolve(one_step: pa.Array, echoes: pa.Array, leads: pa.Array) -> pa.Array:
-        sums = [
-            np.convolve(errors.values, echo.values[:lead], "valid") if lead <= len(errors) else []
-            for errors, echo, lead in zip(one_step, echoes, leads.to_pylist())
-        ]
-        return pa.array(sums, pa.list_(pa.float64()))
-
-    errors = F.arrow_udf(convolve, "array<double>").asNondeterministic()("one_step", "echo", "lead_step")
-    return join_by_watershed(days, holdouts).withColumn("errors", errors).drop("one_step", "echo")
+    one_step = F.zip_with("test_levels", "estimates", lambda level, estimate: level - estimate)
+    holdouts = models.select("watershed_id", "level_weights", one_step.alias("one_step"))
+    result_type = StructType([*days.schema, StructField("errors", ArrayType(DoubleType()))])
+    asked, known = (spread(rows, "watershed_id").groupBy("watershed_id") for rows in (days, holdouts))
+    return asked.cogroup(known).applyInArrow(_with_errors, result_type)
