@@ -205,10 +205,37 @@ def hindcast_skill(models: DataFrame) -> DataFrame:
     )
 
 
+def _sequence_ridge(rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
+    """``_ridge`` on the sequences of standardised rows, without multiplying out what overlapping sequences share.
+
+    The products of two steps are those of the steps before them, less one pair of rows and plus another. So only
+    the first step's are summed. With fewer sequences than inputs, the smaller dual system is solved instead.
+    """
+    count, width, steps = len(target), rows.shape[1], sequences(rows)
+    mean_input, mean_target = steps.mean(axis=0).ravel(), Scaler.of(target).center
+    if count < mean_input.size:
+        centered = steps.reshape(count, -1) - mean_input
+        weights = np.linalg.solve(centered @ centered.T + PENALTY * np.eye(count), target - mean_target) @ centered
+    else:
+        by_step = [rows[step : step + count] for step in range(SEQUENCE_STEPS)]
+        gram, products = np.empty((mean_input.size,) * 2), np.hstack([by_step[0].T @ later for later in by_step])
+        ends = np.stack([rows[count:].ravel(), rows[: SEQUENCE_STEPS - 1].ravel()])
+        for at in range(0, len(gram), width):
+            centered = products - np.outer(count * mean_input[at : at + width], mean_input[at:])
+            gram[at : at + width, at:], gram[at:, at : at + width] = centered, centered.T
+            if at + width < len(gram):
+                products = products[:, :-width] + (ends[:, at : at + width].T * [1, -1]) @ ends[:, at:]
+        gram[np.diag_indices_from(gram)] += PENALTY
+        deviations = target - mean_target
+        moments = np.concatenate([deviations @ step for step in by_step]) - deviations.sum() * mean_input
+        weights = np.linalg.solve(gram, moments)
+    return weights.reshape(SEQUENCE_STEPS, width), float(mean_target - mean_input @ weights)
+
+
 def _sequence_predictor(record: Record) -> Predictor:
     training = record.features[record.train]
     scaler = Scaler.of(training)
-    weights, intercept = _ridge(sequences(scaler.apply(training)), record.sequence_targets)
+    weights, intercept = _sequence_ridge(scaler.apply(training), record.sequence_targets)
     return lambda steps: np.tensordot(scaler.apply(steps), weights) + intercept
 
 
