@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spatecast.functions.lists import sorted_list, tail
-from spatecast.operators.features import MEMORY
+from spatecast.functions.windows import oldest_first, whole_record
+from spatecast.operators.features import MEMORY, add_features
+from spatecast.runtime import task_count
 from spatecast.settings import STORAGE_PERIOD
 
 PERIOD_KEYS = ["watershed_id", "period"]
@@ -19,6 +21,20 @@ def period_of(day: str = "date") -> Column:
     return F.trunc(day, STORAGE_PERIOD).alias("period")
 
 
+def features_by_period(observed: DataFrame) -> DataFrame:
+    """``add_features``, in partitions of about equal size that each hold a few periods or a share of one.
+
+    Feature rows are ten times the size of their days. So the days are brought together by period, each period with
+    a copy of the days that lead up to it, and the features are computed where they are going to be written.
+    """
+    own = F.trunc("date", STORAGE_PERIOD)
+    last_reached = F.coalesce(F.lead("date", MEMORY).over(oldest_first()), F.max("date").over(whole_record()))
+    reached = F.sequence(own, F.trunc("last_reached", STORAGE_PERIOD), F.expr(f"INTERVAL 1 {STORAGE_PERIOD}"))
+    copies = observed.withColumn("last_reached", last_reached).withColumn("period", F.explode(reached))
+    dealt = copies.drop("last_reached").repartitionByRange(task_count(observed.sparkSession), "period", "watershed_id")
+    return add_features(dealt, "period").where(F.col("period") == own).drop("period")
+
+
 def period_summaries(observed: DataFrame) -> DataFrame:
     """Per watershed and period, the number of observed days and the last ``MEMORY`` of them as its ``tail``.
 
