@@ -86,10 +86,15 @@ class VectorIndex:
 
         rough = points.astype(np.float64)
         first_blocks = (self.ends[best_columns(rough, self.centres)] - 1) // self.block_rows
+
+        def may_serve(block: int) -> np.ndarray:
+            return ~(self.upper_bounds(rough, block) < scores[:, -1])
+
+        # While a tree is open, the queries that have had their first block meet it too, which spares a second reading.
         for block in np.unique(first_blocks).tolist():
-            visit(block, first_blocks == block)
+            visit(block, (first_blocks == block) | ((first_blocks < block) & may_serve(block)))
         for block in range(math.ceil(self.ends[-1] / self.block_rows)):
-            visit(block, (first_blocks != block) & ~(self.upper_bounds(rough, block) < scores[:, -1]))
+            visit(block, ((first_blocks > block) | (block not in first_blocks)) & may_serve(block))
         return scores, found
 
 
