@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spatecast.functions.windows import later_days
 from spatecast.operators.gauge import typed_readings
-from spatecast.runtime import small_groups, spread
+from spatecast.runtime import small_groups, spread_by_size
 
 DAY_KEYS = ["watershed_id", "date"]
 
@@ -37,7 +37,7 @@ def add_sums(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Add two tables of day sums. Other columns are dropped."""
     both = arrived.select(*DAY_KEYS, *SUMS).unionByName(stored.select(*DAY_KEYS, *SUMS))
     # Both sides have one row per day already, so one shuffle serves this and the windows that follow.
-    return spread(both, "watershed_id").groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
+    return spread_by_size(both, "watershed_id").groupBy(*DAY_KEYS).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def days_from_sums(sums: DataFrame, *keep: str) -> DataFrame:

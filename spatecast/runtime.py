@@ -174,6 +174,11 @@ def _source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def spread_by_size(rows: DataFrame, key: str) -> DataFrame:
+    """As ``spread``, ahead of steps that hold a whole partition of days. A large table gets more tasks, not larger."""
+    return rows.repartition(max(_source_bytes(rows) // _GROUPED_BYTES_PER_TASK, task_count(rows.sparkSession)), key)
+
+
 def small_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group by ``keys`` that may be nearly as many as the rows, such as the days of raw readings.
 

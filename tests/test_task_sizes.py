@@ -7,6 +7,7 @@ import pytest
 from spatecast import runtime
 from spatecast.catalog import jobs
 from spatecast.operators import merging
+from spatecast.sources.tables import read_table
 from tests.compare import assert_same_rows, defined_rows
 
 
@@ -39,3 +40,9 @@ def test_a_large_table_is_reduced_to_days_in_small_tasks(spark, awkward_dir, nam
     rows.explain()
     assert_small_tasks(capsys.readouterr().out)
     assert_same_rows(rows, defined_rows(name, awkward_dir))
+
+
+def test_the_days_of_a_large_batch_meet_in_more_tasks_than_the_session_has_partitions(spark, awkward_dir):
+    days = merging.day_sums(read_table(spark, awkward_dir, "gauge_readings"))
+    latest = merging.open_days(merging.add_sums(days, spark.createDataFrame([], merging.DAY_SUMS_SCHEMA)), 30)
+    assert latest.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism + 9 > runtime.task_count(spark)
