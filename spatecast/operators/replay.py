@@ -55,10 +55,13 @@ def arrival_sums(readings: DataFrame, first: date, last: date) -> DataFrame:
     step, is_revision = F.col("step"), F.col("is_revision")
     by_step = Window.partitionBy("watershed_id").orderBy(step)
     is_at_end = F.max(step).over(by_step.rowsBetween(*_WHOLE)) - step < max(RAIN_TAIL, LEVEL_TAIL)
-    flags = {
-        "is_open": F.max(is_revision).over(by_step.rangeBetween(-MEMORY, 0)),
-        "is_copied": F.max(is_revision).over(by_step.rangeBetween(-MEMORY, MEMORY)) | is_at_end,
-    }
+
+    def is_near_revision(ahead: int) -> Column:
+        # A growing frame visits each day once, whereas a sliding one goes through all its days again for every row.
+        latest = F.max(F.when(is_revision, step)).over(by_step.rangeBetween(Window.unboundedPreceding, ahead))
+        return F.coalesce(latest >= step - MEMORY, F.lit(False))
+
+    flags = {"is_open": is_near_revision(0), "is_copied": is_near_revision(MEMORY) | is_at_end}
     return (
         spread(sums, "watershed_id")
         .withColumn("is_revision", F.col("known_from") > F.lit(first))
