@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Of compressed raw readings, this much can hold half a million days, which take about 100 MB to aggregate.
@@ -129,6 +130,21 @@ def short_lived_copies() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def arrow_batches_of(spark: SparkSession, size: int) -> Iterator[None]:
+    """In the jobs that this thread starts within the block, hand rows to Python once they add up to ``size`` bytes.
+
+    The session and its other threads are left as they are. A size that the session itself sets goes first.
+    """
+    context = spark.sparkContext
+    earlier = context.getLocalProperty(_ARROW_BATCH_SETTING)
+    context.setLocalProperty(_ARROW_BATCH_SETTING, str(size))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_ARROW_BATCH_SETTING, earlier)
+
+
 class TaskValue:
     """A broadcast of an object of this package, whose size the caller has bounded.
 

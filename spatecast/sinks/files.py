@@ -16,8 +16,8 @@ from spatecast.functions.formatting import cell_text, csv_field
 from spatecast.functions.lists import joined
 from spatecast.sinks.storage import SharedFolder
 
-# Files that are read are handed to Spark as soon as they add up to this many bytes.
-_BATCH_BYTES = 4 * 2**20
+# Files pass between Spark and Python as soon as they add up to this many bytes.
+BATCH_BYTES = 4 * 2**20
 
 _PERCENT_CODES = {"%": "%25", "/": "%2F", "\\": "%5C"}
 _WITHDRAWN = "Withdrawn: the latest run has no result for this page."
@@ -79,7 +79,7 @@ def _load(folder: SharedFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             with folder.open(name) as file:
                 texts.append(file.read())
             size += len(texts[-1])
-            if size >= _BATCH_BYTES or end == len(batch):
+            if size >= BATCH_BYTES or end == len(batch):
                 yield batch[end - len(texts) : end].append_column("content", pa.array(texts, pa.string()))
                 texts, size = [], 0
 

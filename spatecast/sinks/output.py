@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spatecast.runtime import hadoop_path, materialize, scratch_path, short_lived_copies
+from spatecast.runtime import arrow_batches_of, hadoop_path, materialize, scratch_path, short_lived_copies
 from spatecast.settings import STORAGE_PERIOD
-from spatecast.sinks.files import read_files, withdrawal_notice, write_files
+from spatecast.sinks.files import BATCH_BYTES, read_files, withdrawal_notice, write_files
 from spatecast.sinks.storage import SharedFolder, shared_folder
 from spatecast.sinks.tables import StoredTable
 from spatecast.sinks.tally import Tally
@@ -98,7 +98,9 @@ class Output:
                 notices = outdated.withColumn("content", withdrawal_notice("file_name"))
                 documents = documents.unionByName(notices, allowMissingColumns=True)
             claims.replace(documents.select("file_name"), label)
-            return listed.replace(write_files(documents, self.files).where("is_current").drop("is_current"), label)
+            written = write_files(documents, self.files).where("is_current").drop("is_current")
+            with arrow_batches_of(self.spark, BATCH_BYTES):
+                return listed.replace(written, label)
 
     def read_back(self, listing: DataFrame) -> DataFrame:
         """Add the stored ``content`` to a list of published files."""
